@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextcase.operators.deliveries import CELL
-from nextcase.operators.joins import restrict
+from nextcase.operators.deliveries import CELL, STORE
+from nextcase.operators.joins import Selection
 from nextcase.operators.model import FactorModel
 from nextcase.operators.offers import top_products
-from nextcase.session import cut_lineage
 from nextcase.sources.tables import KeyedTable
 
-STORE = ("market", "store")
 _SLOT = (*STORE, "rank")
 
 
@@ -39,15 +37,19 @@ class OfferTable:
 
         ``delivered`` holds all pairs delivered since the period that ``bought`` covers.
         """
-        losers = cut_lineage(self.read().join(delivered, list(CELL), "left_semi").select(*STORE).distinct())
-        if not losers.isEmpty():
-            self.revise(model, bought.select(*CELL).unionByName(delivered.select(*CELL)).distinct(), losers)
-
-    def revise(self, model: FactorModel, bought: DataFrame, stores: DataFrame | None = None, tag: str | None = None) -> None:
-        """Rank again for ``stores``, or for all, and write those whose offers come out differently."""
-        old = self.read()
-        if stores is not None:
-            model, bought, old = model.for_stores(stores).stored(), restrict(bought, stores), restrict(old, stores)
+        losers = Selection(self.read().join(delivered, list(CELL), "left_semi"), STORE)
+        if not losers.keys.isEmpty():
+            held = losers.narrow(bought.select(*CELL).unionByName(delivered.select(*CELL))).distinct()
+            self.revise(model.for_stores(losers), held, losers)
+
+    def revise(
+        self, model: FactorModel, bought: DataFrame, stores: Selection | None = None, tag: str | None = None
+    ) -> None:
+        """Rank again, and write the stores whose offers come out differently.
+
+        If ``model`` and ``bought`` cover only some stores, ``stores`` says which.
+        """
+        old = self.read() if stores is None else stores.narrow(self.read())
         lists = _as_lists(old, "_old").join(_as_lists(top_products(model, bought, self._n), "_new"), list(STORE), "full")
         slots = F.greatest(F.array_size("_old"), F.array_size("_new"))
         changed = (

@@ -56,12 +56,11 @@ def train_until_converged(
         if not sweeps.parts():
             save(products.withColumn("loss", F.lit(None).cast("double")), 0)
         for sweep in range(len(sweeps.parts()), params.iterations + 1):
-            recent = sweeps.read(*sweeps.parts()[-2:])
-            falling = _losses(recent, tolerance).where((F.col("sweep") == sweep - 1) & ~F.col("converged"))
-            unfinished = cut_lineage(recent.join(falling, ["market", "sweep"], "left_semi"))
-            if unfinished.isEmpty():
+            recent, is_latest = sweeps.read(*sweeps.parts()[-2:]), F.col("sweep") == sweep - 1
+            falling = cut_lineage(_losses(recent, tolerance).where(is_latest & ~F.col("converged")))
+            if falling.isEmpty():
                 break
-            save(matrix.sweep(as_only_fit(unfinished), fits), sweep)
+            save(matrix.sweep(as_only_fit(recent.where(is_latest).join(falling, "market", "left_semi")), fits), sweep)
             log.info("%s: finished sweep %d", folder, sweep)
 
         history = sweeps.read()

@@ -8,6 +8,9 @@ The ratings are packed into tiles once and stay where they are. In each sweep th
 travel to the tiles, every tile solves its stores and sums their part of each product's equations,
 and those sums are shuffled by product and solved. A product that every store buys thus costs one
 row per tile, and no task ever needs all of its buyers. Many groups and many fits share each stage.
+
+If every group is small enough for a single tile, a tile's sums are already complete. It then solves
+them on the spot, and Spark spreads the groups and fits instead of the stores.
 """
 
 import itertools
@@ -26,6 +29,7 @@ from pyspark.sql import functions as F
 from nextcase.functions.arrays import Columns, keyed_batch, positions, to_matrix, to_vectors
 from nextcase.functions.least_squares import solve_equations
 from nextcase.limits import TILE_PRODUCTS, TILE_RATINGS
+from nextcase.operators.joins import table_bytes
 from nextcase.operators.model import FactorModel
 from nextcase.operators.parameters import Fit, Params
 from nextcase.operators.rating_tile import PACKED_SCHEMA, RatingTile, pack_tiles
@@ -33,6 +37,9 @@ from nextcase.operators.scoring import keyed_schema
 from nextcase.operators.tiling import Tiling, every_block, other_axis, own_block
 from nextcase.session import cut_lineage
 
+# Below an eighth of a full tile, exchanging equations takes longer than the work that it spreads.
+_MOST_PIECES = 8
+
 # The most partial sums that one task adds up; more are added in a tree.
 _FAN_IN = 32
 
@@ -46,6 +53,7 @@ _FITS_PER_TASK = 4
 _SPLIT_CATALOGUE_SHRINK = 32
 
 _PARTIAL_SCHEMA = "source long, terms array<double>"
+_SOLVED_SCHEMA = "features array<double>, loss double"
 
 # What to do with one fit on one tile, given the vectors that were sent there by axis.
 TileWork = Callable[[RatingTile, Fit, dict[str, np.ndarray]], Columns]
@@ -80,11 +88,16 @@ def refit(ratings: DataFrame, products: DataFrame, params: Params, by: Sequence[
         return FactorModel(stores.drop("fit"), products.drop("fit", "loss"), tuple(by)).stored()
 
 
-def solve_products(parts: DataFrame, regularization: float, by: Sequence[str] = ()) -> DataFrame:
-    """Add each product's few rows of ``terms``, each times its ``sign``, and solve for ``features``."""
+def update_products(parts: DataFrame, regularization: float, by: Sequence[str] = ()) -> DataFrame:
+    """Add up each product's few rows of ``terms``, each times its ``sign``, and solve for ``features``.
+
+    The products of a group that has no terms at all keep the ``features`` on their rows.
+    """
 
     def solve(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("product")
+        if rows["terms"].null_count == len(rows):
+            return rows.select([*by, "product", "terms", "features"])
+        rows = rows.filter(rows["terms"].is_valid()).sort_by("product")
         codes = pc.unique(rows["product"])
         firsts = np.searchsorted(positions(rows["product"], codes), np.arange(len(codes)))
         terms = np.add.reduceat(to_matrix(rows["terms"]) * rows["sign"].to_numpy()[:, None], firsts)
@@ -110,7 +123,8 @@ class TrainingMatrix:
 
     The methods take and return vector tables with the ``by`` columns, ``fit``, a code and
     ``features``, where ``fit`` is a position in the list ``fits``. With ``products`` given, the
-    matrix has exactly those columns. ``concurrent_fits`` says how many fits will share a sweep.
+    matrix has exactly those columns. ``concurrent_fits`` says how many fits of the largest
+    size a sweep will amount to.
     """
 
     def __init__(
@@ -124,7 +138,8 @@ class TrainingMatrix:
         self._layout = (*by, "store_blocks", "product_blocks")
         self._place = (*self._layout, "store_block", "product_block", "lane", "task")
         catalogue = cut_lineage(_catalogue(ratings, products, by))
-        self._tiling = Tiling(_sizes(catalogue, by), by, concurrent_fits)
+        self._tiling = Tiling(_sizes(catalogue, by), by, _MOST_PIECES, concurrent_fits)
+        self._spans_tiles = max(self._tiling.most_blocks.values()) > 1
         self._tiles = self._pack(ratings, catalogue.where("modelled").select(*by, "product"))
 
     def __enter__(self) -> Self:
@@ -136,10 +151,8 @@ class TrainingMatrix:
 
     def fit_products(self, fits: Sequence[Fit], seed: int) -> DataFrame:
         """The stored product vectors of every fit, trained from a random start."""
-        # Where no group spans tiles there is nothing to exchange, and Spark spreads the fits instead.
-        exchange = max(self._tiling.most_blocks.values()) > 1
-        start = self._start(fits, seed, sweep_in_place=not exchange)
-        if not exchange:
+        start = self._start(fits, seed, sweep_in_place=not self._spans_tiles)
+        if not self._spans_tiles:
             return cut_lineage(start)
         results = []
         for sweeps in sorted({fit.params.iterations for fit in fits}):
@@ -150,6 +163,8 @@ class TrainingMatrix:
 
     def sweeps(self, products: DataFrame, fits: Sequence[Fit], count: int) -> DataFrame:
         """The stored product vectors after ``count`` sweeps."""
+        if count and not self._spans_tiles:
+            return cut_lineage(self._sweep_in_place(products, fits, count).drop("loss"))
         for done in range(1, count + 1):
             products = self.sweep(products, fits).drop("loss")
             if done == count or done % _SWEEPS_PER_CHECKPOINT == 0:
@@ -158,6 +173,8 @@ class TrainingMatrix:
 
     def sweep(self, products: DataFrame, fits: Sequence[Fit]) -> DataFrame:
         """Solve the stores, then the products. The new vectors' ``loss`` values sum to the fit's."""
+        if not self._spans_tiles:
+            return self._sweep_in_place(products, fits, 1)
         return self._solve("product", self._with_stores(products, fits, *_equations("product")), fits)
 
     def solve_stores(self, products: DataFrame, fits: Sequence[Fit]) -> DataFrame:
@@ -174,8 +191,7 @@ class TrainingMatrix:
     def product_equations(self, stores: DataFrame, fits: Sequence[Fit]) -> DataFrame:
         """Each product's summed ``terms``, given a vector for every store of the matrix."""
         partials = self._visit({"store": stores}, fits, *_equations("product"))
-        summed = self._add_up("product", self._gather("product", partials), _pass_on, _PARTIAL_SCHEMA)
-        return summed.select(*self._by, "fit", "product", "terms")
+        return self._gather("product", partials, until=1).select(*self._by, "fit", "product", "terms")
 
     def squared_errors(self, products: DataFrame, fits: Sequence[Fit]) -> DataFrame:
         """Per fit, the ``added`` error over the grid, and the ``held_out`` cells' ``held_out_error``."""
@@ -215,14 +231,23 @@ class TrainingMatrix:
                 for number in _by_repeat(range(row["lane"].as_py(), len(fits), lanes), fits):
                     fit = fits[number]
                     vectors = tile.random_products(fit, seed)
-                    for _ in range(fit.params.iterations if sweep_in_place else 0):
-                        vectors = tile.solve("product", fit, tile.solve("store", fit, vectors))
+                    if sweep_in_place:
+                        vectors = tile.sweep(fit, vectors, fit.params.iterations)
                     key = {**{name: row[name] for name in by}, "fit": pa.scalar(number, pa.int32())}
                     yield keyed_batch(key, {"product": tile.codes["product"], "features": to_vectors(vectors)})
 
         schema = keyed_schema(self._types, by, "fit int, product {product}, features array<double>")
         return self._tiles.where(F.col("store_block") == 0).mapInArrow(start, schema)
 
+    def _sweep_in_place(self, products: DataFrame, fits: Sequence[Fit], count: int) -> DataFrame:
+        def sweep(tile: RatingTile, fit: Fit, vectors: dict[str, np.ndarray]) -> Columns:
+            stores = tile.solve("store", fit, tile.sweep(fit, vectors["product"], count - 1))
+            solved, loss = solve_equations(tile.equations("product", fit, stores), fit.params.regularization)
+            return {"product": tile.codes["product"], "features": to_vectors(solved), "loss": loss}
+
+        swept = self._visit({"product": products}, fits, sweep, f"product {{product}}, {_SOLVED_SCHEMA}")
+        return swept.drop("store_blocks", "product_blocks")
+
     def _with_stores(self, products: DataFrame, fits: Sequence[Fit], work: TileWork, schema: str) -> DataFrame:
         """Run ``work`` on every tile with the product vectors and the store vectors that they imply."""
         if self._tiling.most_blocks["product"] > 1:
@@ -265,13 +290,13 @@ class TrainingMatrix:
             vectors, loss = solve_equations(terms, fits[fit].params.regularization)
             return {"features": to_vectors(vectors), "loss": loss}
 
-        solved = self._add_up(axis, self._gather(axis, partials), solve, "features array<double>, loss double")
+        solved = self._add_up(axis, self._gather(axis, partials, until=_FAN_IN), solve, _SOLVED_SCHEMA)
         return solved.select(*self._by, "fit", axis, "features", *(["loss"] if axis == "product" else []))
 
-    def _gather(self, axis: str, partials: DataFrame) -> DataFrame:
-        """Add partial equations in a tree until each code has at most `_FAN_IN` left."""
+    def _gather(self, axis: str, partials: DataFrame, until: int) -> DataFrame:
+        """Add partial equations in a tree, ``until`` each code has at most that many left."""
         sources = self._tiling.most_blocks[other_axis(axis)]
-        while sources > _FAN_IN:
+        while sources > until:
             partials = self._add_up(axis, partials, _pass_on, _PARTIAL_SCHEMA)
             sources = math.ceil(sources / _FAN_IN)
         return partials
@@ -314,8 +339,8 @@ def _sizes(catalogue: DataFrame, by: Sequence[str]) -> DataFrame:
     spark = catalogue.sparkSession
     blocks = F.ceil(F.count("modelled") / TILE_PRODUCTS.of(spark))
     load = F.sum("cells") / TILE_RATINGS.of(spark) * F.when(blocks > 1, _SPLIT_CATALOGUE_SHRINK).otherwise(1)
-    sizes = catalogue.groupBy(*by).agg(load.alias("load"), blocks.alias("product_blocks"))
-    return sizes.where((F.col("load") > 0) & (F.col("product_blocks") > 0))
+    code_bytes = table_bytes(catalogue.select(*by, "product")).alias("catalogue_bytes")
+    return catalogue.groupBy(*by).agg(load.alias("load"), blocks.alias("product_blocks"), code_bytes)
 
 
 def _equations(axis: str) -> tuple[TileWork, str]:

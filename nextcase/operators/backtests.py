@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from nextcase.operators.als import fit_model
 from nextcase.operators.evaluation import percentile_ranks
 from nextcase.operators.holdout import Holdout, mask, positive_cells, split
+from nextcase.operators.joins import Selection
 from nextcase.operators.model import FactorModel
 from nextcase.operators.offers import top_products
 from nextcase.operators.parameters import Params
 from nextcase.operators.ratings import binary_rating, log_rating, store_share_rating
-from nextcase.session import cut_lineage
+from nextcase.session import spool
 
 
 def predict_held_out(ratings: DataFrame, params: Params = Params(), holdout: Holdout = Holdout()) -> DataFrame:
     """Every positive rating with ``held_out``, and its ``prediction`` and ``percentile`` by a fit of the rest."""
-    cells = cut_lineage(split(ratings.select("store", "product", "rating"), holdout))
+    cells = spool(split(ratings.select("store", "product", "rating"), holdout))
     positives = positive_cells(cells, holdout.threshold).select("store", "product", "rating", "held_out")
     ranks = percentile_ranks(_fit_training_set(cells, params, holdout), positives.withColumn("wanted", F.lit(True)))
     return positives.join(ranks, ["store", "product"])
@@ -28,7 +29,7 @@ def compare_rating_schemes(cells: DataFrame, params: Params, holdout: Holdout =
 
     The three models are fitted side by side. ``is_best`` marks the least ``mean_percentile``.
     """
-    drawn = cut_lineage(split(cells, holdout))
+    drawn = spool(split(cells, holdout))
     bought = F.col("quantity") > holdout.threshold
 
     def scheme(name: str, rated: DataFrame, applies=bought) -> DataFrame:
@@ -53,7 +54,7 @@ def compare_rating_schemes(cells: DataFrame, params: Params, holdout: Holdout =
 def backtest_offers(past_ratings: DataFrame, later_cells: DataFrame, params: Params = Params(), n: int = 10) -> DataFrame:
     """The ``n`` offers that a fit of the past makes each active store, and whether each was ``adopted``."""
     bought = positive_cells(past_ratings)
-    model = fit_model(past_ratings, params).for_stores(cut_lineage(bought.select("store").distinct()))
+    model = fit_model(past_ratings, params).for_stores(Selection(bought, ["store"]))
     adopted = later_cells.where(F.col("quantity") > 0).select("store", "product", F.lit(True).alias("adopted"))
     offers = top_products(model, bought, n, decimals=None)
     return offers.join(adopted, ["store", "product"], "left").fillna(False).select(*offers.columns, "adopted")

@@ -11,8 +11,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nextcase.operators.joins import fits_broadcast, with_group_values
-from nextcase.session import cut_lineage
+from nextcase.operators.joins import with_group_values
+
+# A cell is hidden if its ticket is at most the repeat's last one. The codes settle the rare equal draws.
+_REPEAT_IF_HIDDEN = """
+    if(xxhash64(_cell, {0}) < _cutoffs[{0}].last.draw
+       OR xxhash64(_cell, {0}) = _cutoffs[{0}].last.draw AND struct(store, product) <= _cutoffs[{0}].last.codes,
+       {0}, -1)
+"""
 
 
 @dataclass(frozen=True)
@@ -40,17 +46,13 @@ def draw_repeats(cells: DataFrame, repeats: int, holdout: Holdout = Holdout(), b
 
     The repeats are independent. ``cells`` is read three times, so store it first if it is costly.
     """
-    cutoffs = cut_lineage(_cutoffs(positive_cells(cells, holdout.threshold), repeats, holdout, by))
-
-    def hides(cutoff: Column) -> Column:
-        draw, last = _draw(cutoff["repeat_no"]), cutoff["last"]
-        return (draw <= last["draw"]) & (_ticket(draw) <= last)
-
-    hiding = F.when(F.col("rating") > holdout.threshold, F.filter("_cutoffs", hides)["repeat_no"])
-    drawn = _with_stored_values(_with_cell_hash(cells, holdout), cutoffs, by)
-    return drawn.select(
+    cutoffs = _cutoffs(positive_cells(cells, holdout.threshold), repeats, holdout, by)
+    # One term per repeat rather than a lambda over the cutoffs, which Spark could not compile.
+    terms = ", ".join(_REPEAT_IF_HIDDEN.format(repeat_no) for repeat_no in range(repeats))
+    hiding = F.when(F.col("rating") > holdout.threshold, F.expr(f"array_remove(array({terms}), -1)"))
+    return with_group_values(_with_cell_hash(cells, holdout), cutoffs, by).select(
         *cells.columns,
-        F.coalesce(hiding, F.array()).alias("held_out_in"),
+        hiding.otherwise(F.array()).alias("held_out_in"),
         F.coalesce("sample_size", F.lit(0)).alias("sample_size"),
     )
 
@@ -80,8 +82,9 @@ def _cutoffs(positives: DataFrame, repeats: int, holdout: Holdout, by: Sequence[
     below 1e-21 (Hoeffding's inequality). Draws below this band are only counted, and just the
     ``10·√n`` or so inside it are sorted. A miss would fail the job rather than bend the sample.
     """
-    sizes = cut_lineage(sample_sizes(positives, holdout, by)).where(F.col("sample_size") > 0)
-    draw = _draw(F.col("repeat_no"))
+    sizes = sample_sizes(positives, holdout, by).where(F.col("sample_size") > 0)
+    draw = F.xxhash64("_cell", "repeat_no")
+    ticket = F.struct(draw.alias("draw"), F.struct("store", "product").alias("codes"))
     offset = draw / 2.0**64 + 0.5 - holdout.fraction
     margin = 5 / F.sqrt("positives") + 1 / F.col("positives")
     keys = [*by, "sample_size", "repeat_no"]
@@ -89,10 +92,10 @@ def _cutoffs(positives: DataFrame, repeats: int, holdout: Holdout, by: Sequence[
     last = F.max(F.when(F.col("_reached") == F.col("sample_size"), F.col("_ticket")))
     missed = F.raise_error("No exact sample can be drawn; a store and product may occur only once")
     return (
-        _with_stored_values(_with_cell_hash(positives, holdout), sizes, by)
+        with_group_values(_with_cell_hash(positives, holdout), sizes, by)
         .withColumn("repeat_no", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))))
         .where(offset <= margin)
-        .groupBy(*keys, F.when(offset >= -margin, _ticket(draw)).alias("_ticket"))
+        .groupBy(*keys, F.when(offset >= -margin, ticket).alias("_ticket"))
         .count()
         .withColumn("_reached", reached)
         .groupBy(*keys)
@@ -102,18 +105,5 @@ def _cutoffs(positives: DataFrame, repeats: int, holdout: Holdout, by: Sequence[
     )
 
 
-def _with_stored_values(rows: DataFrame, values: DataFrame, by: Sequence[str]) -> DataFrame:
-    return with_group_values(rows, values, by, small=not by or fits_broadcast(values))
-
-
 def _with_cell_hash(cells: DataFrame, holdout: Holdout) -> DataFrame:
     return cells.withColumn("_cell", F.xxhash64(F.lit(holdout.seed).cast("long"), "store", "product"))
-
-
-def _draw(repeat_no: Column) -> Column:
-    return F.xxhash64("_cell", repeat_no)
-
-
-def _ticket(draw: Column) -> Column:
-    """A total order on cells: the codes settle the rare equal draws."""
-    return F.struct(draw.alias("draw"), "store", "product")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from nextcase.limits import BROADCAST_BYTES, ROWS_PER_KEY
+from nextcase.session import cut_lineage
 
 # Any key outside the most frequent ones holds less than 1/10,000 of the rows and joins unsalted.
 _MOST_HOT_KEYS = 10_000
@@ -41,24 +42,25 @@ def lookup(
     return _salted_join(rows, table, on, how, nulls_match)
 
 
-def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The evenly keyed ``rows`` that match a row of ``keys``; a small selection shuffles nothing."""
-    return rows.join(F.broadcast(keys) if fits_broadcast(keys) else keys, keys.columns, "left_semi")
+class Selection:
+    """Some keys, such as the stores of one batch, computed and measured once to narrow large tables."""
 
+    def __init__(self, rows: DataFrame, on: Sequence[str]):
+        self.keys = cut_lineage(rows.select(*on).distinct())
+        self._side = F.broadcast(self.keys) if fits_broadcast(self.keys) else self.keys
 
-def with_group_values(
-    rows: DataFrame, values: DataFrame, by: Sequence[str], *, small: bool | None = None
-) -> DataFrame:
-    """Put each group's single row of ``values`` on all its ``rows``; null is a group like any other.
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """The evenly keyed ``rows`` that have one of the keys. A small selection shuffles nothing."""
+        return rows.join(self._side, self.keys.columns, "left_semi")
 
-    ``values`` is not computed to learn its size: the distinct groups of ``rows`` are measured instead.
-    """
-    if not by:
-        packed = values.select(F.struct(*values.columns)).scalar()
-        return rows.withColumn("_values", packed).select(*rows.columns, "_values.*")
-    if small is None:
-        small = fits_broadcast(rows.select(*by).distinct())
-    return lookup(rows, values, by, small=small, nulls_match=True)
+
+def with_group_values(rows: DataFrame, values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Compute ``values``, a row per group, and put each on its group's ``rows``; null is a group too."""
+    values = cut_lineage(values)
+    if by:
+        return lookup(rows, values, by, nulls_match=True)
+    packed = values.select(F.struct(*values.columns)).scalar()
+    return rows.withColumn("_values", packed).select(*rows.columns, "_values.*")
 
 
 def equi_join(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from nextcase.functions.columns import any_null, total
 from nextcase.operators.joins import lookup, with_group_values
 from nextcase.operators.ranking import number_rows
-from nextcase.session import cut_lineage
+from nextcase.session import spool
 
 AXES = ("store", "product")
 
@@ -84,9 +84,8 @@ def rating_matrix(ratings: DataFrame, by: Sequence[str] = (), repeated: str = "r
     keys = [*by, *AXES]
     cells = _complete(ratings, by).select(*keys, "rating")
     if repeated == "sum":
-        cells = cells.groupBy(*keys).agg(total("rating").alias("rating"))
-    cells = cut_lineage(cells)
-    if repeated == "refuse":
+        cells = spool(cells.groupBy(*keys).agg(total("rating").alias("rating")))
+    elif repeated == "refuse":
         example = repeated_pairs(cells, by, of="rating").select(*keys, "row_count").first()
         if example:
             raise RepeatedPairError(f"A pair occurs more than once: {example.asDict()}")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextcase.functions.columns import is_zero_vector, zero_vector
-from nextcase.operators.joins import restrict, with_group_values
+from nextcase.operators.joins import Selection, with_group_values
 from nextcase.operators.matrix import AXES, codes_by_axis, once_per_axis
 from nextcase.session import cut_lineage
 
@@ -49,9 +49,9 @@ class FactorModel:
         by = tuple(name for name in self.by if name not in key)
         return replace(model, stores=model.stores.drop(*key), products=model.products.drop(*key), by=by)
 
-    def for_stores(self, stores: DataFrame) -> Self:
-        """The model with only the stores that ``stores`` names."""
-        return replace(self, stores=restrict(self.stores, stores))
+    def for_stores(self, stores: Selection) -> Self:
+        """The model with only the selected stores."""
+        return replace(self, stores=stores.narrow(self.stores))
 
     def padded_to(self, cells: DataFrame) -> Self:
         """The model with exactly the stores and products of ``cells``; missing ones score 0."""

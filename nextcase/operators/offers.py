@@ -5,7 +5,7 @@ scores rank by code. ``bought`` lists the distinct pairs that must not be offere
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from nextcase.functions.arrays import Columns, best_per_row
 from nextcase.functions.columns import any_null, is_zero_vector, rounded
 from nextcase.operators.catalog import with_one_description
-from nextcase.operators.joins import lookup, restrict
+from nextcase.operators.joins import Selection, fits_broadcast, lookup
+from nextcase.operators.matrix import UnknownStoreError
 from nextcase.operators.model import FactorModel
 from nextcase.operators.ranking import top_per_group
 from nextcase.operators.scoring import Tile, map_tiles, tiling_of
@@ -109,6 +110,28 @@ def compare_with_actual(model: FactorModel, ratings: DataFrame, decimals: int |
     return report.withColumn("rank", F.row_number().over(best_first))
 
 
+@dataclass(frozen=True)
+class StoreReport:
+    """Three parallel lists of one store's best new products, and all its products side by side."""
+
+    scores: list[float]
+    products: list[str]
+    descriptions: list[str | None]
+    comparison: DataFrame
+
+
+def store_report(model: FactorModel, ratings: DataFrame, catalog: DataFrame, store: str | int, n: int) -> StoreReport:
+    """Look at one store of a single market's model; an unknown store raises."""
+    is_it = F.col("store") == store
+    compared = compare_with_actual(replace(model, stores=model.stores.where(is_it)), ratings.where(is_it))
+    ranked = cut_lineage(with_one_description(compared, catalog)).orderBy("rank")
+    if ranked.isEmpty():
+        raise UnknownStoreError(f"The model has no scores for store {store!r}")
+    best = ranked.where(F.col("actual") == 0).take(max(n, 0))
+    lists = ([offer[name] for offer in best] for name in ("predict", "product", "description"))
+    return StoreReport(*lists, ranked.select("product", "description", "actual", "predict"))
+
+
 def answer_requests(
     requests: DataFrame, model: FactorModel, bought: DataFrame, catalog: DataFrame, decimals: int | None = 2
 ) -> DataFrame:
@@ -119,8 +142,10 @@ def answer_requests(
     """
     keys = [*model.by, "store"]
     asked = cut_lineage(requests.where(~any_null(keys)).groupBy(*keys).agg(F.max("top_n").alias("top_n")).fillna(0))
-    stores = cut_lineage(lookup(model.stores, asked, keys, "inner"))
-    offers = top_products(replace(model, stores=stores), restrict(bought, stores.select(*keys)), "top_n", decimals)
+    few = fits_broadcast(asked)
+    stores = cut_lineage(lookup(model.stores, asked, keys, "inner", small=few))
+    bought = lookup(bought, asked, keys, "left_semi", small=few)
+    offers = top_products(replace(model, stores=stores), bought, "top_n", decimals)
     offer = F.struct("rank", "product", "description", "prediction")
     lists = (
         stores.select(*keys)
@@ -147,21 +172,19 @@ def count_buyers(bought: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return bought.groupBy(*by, "product").agg(F.count("*").alias("buyers"))
 
 
-def cold_stores(cells: DataFrame, model: FactorModel) -> DataFrame:
+def cold_stores(cells: DataFrame, model: FactorModel) -> Selection:
     """The stores of ``cells`` that the model can't tell apart: no vector, or only zeros."""
     keys = [*model.by, "store"]
-    return cells.select(*keys).distinct().join(model.stores.where(~is_zero_vector("features")), keys, "left_anti")
+    known = model.stores.where(~is_zero_vector("features"))
+    return Selection(cells.select(*keys).distinct().join(known, keys, "left_anti"), keys)
 
 
-def popular_products(stores: DataFrame, bought: DataFrame, n: int = 5, by: Sequence[str] = ()) -> DataFrame:
+def popular_products(stores: Selection, bought: DataFrame, n: int = 5, by: Sequence[str] = ()) -> DataFrame:
     """For each of ``stores``, the ``n`` products with the most ``buyers`` among those it lacks."""
     # Popularity is a model with one factor: 1 for every store, and the buyers for a product.
-    popularity = FactorModel(
-        stores.select(*by, "store", F.array(F.lit(1.0)).alias("features")),
-        count_buyers(bought, by).select(*by, "product", F.array(F.col("buyers") * 1.0).alias("features")),
-        tuple(by),
-    ).stored()
-    offers = top_products(popularity, restrict(bought, popularity.stores.drop("features")), n, decimals=None)
+    products = count_buyers(bought, by).select(*by, "product", F.array(F.col("buyers") * 1.0).alias("features"))
+    popularity = FactorModel(stores.keys.withColumn("features", F.array(F.lit(1.0))), cut_lineage(products), tuple(by))
+    offers = top_products(popularity, stores.narrow(bought), n, decimals=None)
     return offers.withColumn("buyers", F.col("prediction").cast("long")).drop("prediction")
 
 

@@ -5,8 +5,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nextcase.operators.joins import equi_join, lookup
-from nextcase.session import cut_lineage
+from nextcase.operators.joins import equi_join, with_group_values
+from nextcase.session import spool
 
 # Values share a bucket when they differ by less than about one part in 24,000.
 _BUCKETS_PER_DOUBLING = 16_384
@@ -21,7 +21,7 @@ def number_rows(
     partition plus the rows that its group has in earlier partitions.
     """
     # The input partition is the last sort key, so that a long run of equal rows can be split.
-    placed = cut_lineage(
+    placed = spool(
         rows.withColumn("_origin", F.spark_partition_id())
         .orderBy(*by, *order, "_origin")
         .select(
@@ -32,12 +32,12 @@ def number_rows(
     )
     running = Window.partitionBy(*by).orderBy("_range")
     earlier_rows = F.sum("_rows").over(running) - F.col("_rows")
-    shifts = cut_lineage(
+    shifts = (
         placed.groupBy(*by, "_range")
         .agg(F.count("*").alias("_rows"), F.min("_place").alias("_first"))
         .select(*by, "_range", (earlier_rows - F.col("_first")).alias("_shift"))
     )
-    numbered = lookup(placed, shifts, [*by, "_range"], "inner", nulls_match=True)
+    numbered = with_group_values(placed, shifts, [*by, "_range"])
     return numbered.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
 
 
@@ -78,7 +78,7 @@ def values_at_ranks(
 
 
 def top_per_group(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], places: int | Column, name: str = "rank"
+    rows: DataFrame, by: Sequence[Column | str], order: Sequence[Column | str], places: int | Column, name: str = "rank"
 ) -> DataFrame:
     """Each group's first rows, numbered from 1 as ``name``. Spark trims groups before the shuffle."""
     rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))

@@ -71,6 +71,12 @@ class RatingTile:
         """The vectors of ``axis``, for a tile that spans the whole other axis."""
         return self._training_rows(axis, fit).solve(fixed, fit.params.alpha, fit.params.regularization)
 
+    def sweep(self, fit: Fit, products: np.ndarray, count: int) -> np.ndarray:
+        """The product vectors after ``count`` sweeps, for a tile that spans both axes."""
+        for _ in range(count):
+            products = self.solve("product", fit, self.solve("store", fit, products))
+        return products
+
     def equations(self, axis: str, fit: Fit, fixed: np.ndarray) -> np.ndarray:
         """This tile's part of the equations of ``axis``."""
         terms = self._training_rows(axis, fit).equations(fixed, fit.params.alpha)

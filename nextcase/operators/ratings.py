@@ -16,7 +16,7 @@ from nextcase.functions.columns import any_null, finite, total
 from nextcase.operators.history import apply_step, history, source_column, untransformed
 from nextcase.operators.joins import lookup, with_group_values
 from nextcase.operators.ranking import number_rows, values_at_ranks
-from nextcase.session import cut_lineage
+from nextcase.session import cut_lineage, spool
 
 MARKET = ("market",)
 
@@ -66,6 +66,13 @@ def sum_cells(ratings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return summed.select(*keys, *untransformed(F.col("raw_quantity"), source_column(ratings)))
 
 
+def spool_cells(cells: DataFrame) -> DataFrame:
+    """Store the result of `sum_cells` for several readers, writing its three equal values once."""
+    stored = spool(cells.drop("quantity", "rating"))
+    codes = [name for name in stored.columns if name != "raw_quantity"]
+    return stored.select(*codes, *untransformed(F.col("raw_quantity"), source_column(cells)))
+
+
 def number_in_order(ratings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add ``row_no``, counting from 0 by store, product and quantity, with nulls last."""
     order = [F.asc_nulls_last(name) for name in ("store", "product", "quantity")]
@@ -194,11 +201,15 @@ def store_share_rating(ratings: DataFrame, by: Sequence[str] = (), of: str = "ra
 
 
 def training_ratings(sales: DataFrame, roles: Roles = SINGLE_MARKET_ROLES) -> DataFrame:
-    """The standard preparation, per market if there is one: sum, drop returns, clamp, take logs."""
+    """The standard preparation, per market if there is one: sum, drop returns, clamp, take logs.
+
+    The sales are read and shuffled once, and the result is cheap to read again.
+    """
     by = MARKET if roles.market else ()
     return (
         bind_roles(sales, roles)
         .transform(sum_cells, by)
+        .transform(spool_cells)
         .transform(replace_at_or_below)
         .transform(winsorize, by=by)
         .transform(log_rating)

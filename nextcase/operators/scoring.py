@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 from nextcase.functions.arrays import Columns, keyed_batch, positions, to_matrix
 from nextcase.functions.columns import dot
 from nextcase.limits import TILE_PRODUCTS, TILE_STORES
-from nextcase.operators.joins import lookup
+from nextcase.operators.joins import lookup, table_bytes
 from nextcase.operators.model import FactorModel
 from nextcase.operators.tiling import Tiling
 
 # Vectors longer than this, such as blends of many fits, count as several towards a tile's size.
 _USUAL_WIDTH = 256
 
+# A few hundred stores are still worth a task of their own.
+_MOST_PIECES = 40
+
 # The scores that a task holds in memory at a time.
 _SCORES_PER_CHUNK = 1_000_000
 
@@ -109,7 +112,7 @@ def map_tiles(
             for columns in work(Tile(stores, products)):
                 yield keyed_batch(dict(zip(by, key)), columns)
 
-    stores = model.stores if cells is None else _with_cells(model, cells)
+    stores = model.stores if cells is None else _with_cells(model, cells, tiling)
     both = tiling.to_tiles(stores, "store").unionByName(
         tiling.to_tiles(model.products, "product"), allowMissingColumns=True
     )
@@ -122,13 +125,13 @@ def tiling_of(model: FactorModel) -> Tiling:
     spark = model.stores.sparkSession
     size = F.sum(F.greatest(F.size("features") / _USUAL_WIDTH, F.lit(1.0)))
     stores = model.stores.groupBy(*model.by).agg((size / TILE_STORES.of(spark)).alias("load"))
-    products = model.products.groupBy(*model.by).agg(F.ceil(size / TILE_PRODUCTS.of(spark)).alias("product_blocks"))
-    sizes = (
-        stores.unionByName(products, allowMissingColumns=True)
-        .groupBy(*model.by)
-        .agg(F.max("load").alias("load"), F.max("product_blocks").alias("product_blocks"))
+    products = model.products.groupBy(*model.by).agg(
+        F.ceil(size / TILE_PRODUCTS.of(spark)).alias("product_blocks"),
+        table_bytes(model.products.select(*model.by, "product")).alias("catalogue_bytes"),
     )
-    return Tiling(sizes.dropna(), model.by)
+    figures = (F.max(name).alias(name) for name in ("load", "product_blocks", "catalogue_bytes"))
+    sizes = stores.unionByName(products, allowMissingColumns=True).groupBy(*model.by).agg(*figures)
+    return Tiling(sizes, model.by, _MOST_PIECES)
 
 
 def keyed_schema(rows: DataFrame, keys: Iterable[str], schema: str) -> str:
@@ -157,7 +160,7 @@ def score_pairs(pairs: DataFrame, model: FactorModel) -> DataFrame:
     return joined.select(*pairs.columns, dot("_store_vector", "_product_vector").alias("prediction"))
 
 
-def _with_cells(model: FactorModel, cells: DataFrame) -> DataFrame:
+def _with_cells(model: FactorModel, cells: DataFrame, tiling: Tiling) -> DataFrame:
     """The stores with the list of their cells, null for a store that has none.
 
     Only products of the model are listed, so a list is never longer than the catalogue.
@@ -165,10 +168,12 @@ def _with_cells(model: FactorModel, cells: DataFrame) -> DataFrame:
     by = model.shared_keys(cells)
     modelled = model.products.select(*by, "product").distinct().withColumn("_modelled", F.lit(True))
     cell = F.struct(*(name for name in cells.columns if name not in (*by, "store")))
+    # The store leads the keys because Spark's sorts are fastest when the first key tells rows apart.
+    keys = ["store", *by]
     lists = (
-        lookup(cells, modelled, [*by, "product"])
-        .repartition(*by, "store")
-        .groupBy(*by, "store")
+        lookup(cells, modelled, [*by, "product"], small=tiling.small_catalogue)
+        .repartition(*keys)
+        .groupBy(*keys)
         .agg(F.collect_list(F.when(F.col("_modelled"), cell)).alias("cells"))
     )
-    return model.stores.join(lists, [*by, "store"], "left")
+    return model.stores.join(lists, keys, "left")

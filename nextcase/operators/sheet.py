@@ -28,10 +28,11 @@ def to_sheet(cells: DataFrame, value: str = "rating", *, check_pairs: bool = Tru
     if len(header) > MOST_PRODUCTS:
         raise ValueError(f"A sheet holds at most {MOST_PRODUCTS} products; use rating_matrix instead")
     codes = [str(row["product"]) for row in header]
-    entry = F.struct(F.col("product").cast("string"), F.col(value).cast("double"))
-    rows = cells.groupBy("store").agg(F.map_from_entries(F.collect_list(entry)).alias("_row"))
-    columns = [f"coalesce(_row[{_literal(code)}], 0D) AS `{column_name(code)}`" for code in codes]
-    return rows.selectExpr("store", *columns)
+    # Partitioned by store first, so that narrow cells are shuffled rather than partial wide rows.
+    by_store = cells.withColumn("product", F.col("product").cast("string")).repartition("store").groupBy("store")
+    wide = by_store.pivot("product", codes).agg(F.sum(F.col(value).cast("double")))
+    names = [column_name(code) for code in codes]
+    return wide.toDF("store", *names).selectExpr("store", *(f"coalesce(`{name}`, 0D) AS `{name}`" for name in names))
 
 
 def from_sheet(sheet: DataFrame, value: str = "rating") -> DataFrame:

@@ -40,15 +40,15 @@ def similar_stores(
         raise ValueError(f"recall must be above 0 and at most 1, got {recall}")
     unit = _unit_vectors(stores, "store", by)
     sizes = unit.groupBy(*by).agg(F.count("*").alias("_stores"), F.min(_lot("centre")).alias("_least_lot"))
-    unit = cut_lineage(with_group_values(unit, sizes, by))
+    unit = cut_lineage(with_group_values(unit.repartition(*by, "code"), sizes, by))
     # Ties go to the smallest code, so of many copies of one vector only the first few can be found.
-    findable = cut_lineage(top_per_group(unit, [*by, "features"], ["code"], n + 1).drop("rank"))
+    findable = cut_lineage(top_per_group(unit, [F.xxhash64("features"), *by, "features"], ["code"], n + 1).drop("rank"))
 
     regions = F.least(F.sqrt("_stores"), F.col("_stores") / region_stores)
     is_centre = _lot("centre") <= F.greatest(regions / F.col("_stores"), "_least_lot")
     centres = cut_lineage(unit.where(is_centre).groupBy(*by, "features").agg(F.min("code").alias("code")))
     members = cut_lineage(_in_regions(findable, centres, 1, by))
-    probes = cut_lineage(_probes_needed(unit, members, centres, n, by, recall))
+    probes = _probes_needed(unit, members, centres, n, by, recall)
     probing = with_group_values(unit, probes, by).fillna(1, ["probes"])
     askers = cut_lineage(_in_regions(probing, centres, "probes", by))
 

@@ -12,34 +12,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextcase.limits import BROADCAST_BYTES
-from nextcase.operators.joins import lookup, table_bytes
+from nextcase.operators.joins import lookup
 from nextcase.session import cut_lineage
 
-# To keep idle cores busy, a full block of stores is cut into at most this many pieces.
-_MOST_PIECES = 40
-
 
 class Tiling:
     """The number of blocks in every group, and the task that each tile goes to.
 
-    ``sizes`` has a row per group: its ``load``, in full blocks of stores, and its ``product_blocks``.
-    When there are fewer tiles than cores and ``uses`` independent things to do with each, the tiles
-    are copied into ``lanes`` instead of being cut smaller.
+    ``sizes`` has a row per group: its ``load`` in full blocks of stores, its ``product_blocks``, and
+    the ``catalogue_bytes`` of its product codes. If full blocks would leave cores idle, each is cut
+    into up to ``most_pieces``. But tiles that have several equally costly ``uses`` are first copied
+    into ``lanes`` that share those out.
     """
 
-    def __init__(self, sizes: DataFrame, by: Sequence[str], uses: int = 1):
+    def __init__(self, sizes: DataFrame, by: Sequence[str], most_pieces: int, uses: int = 1):
         spark = sizes.sparkSession
-        self.by = tuple(by)
-        self._sizes = cut_lineage(sizes) if by else sizes
+        sizes = cut_lineage(sizes) if by else sizes
         load, blocks = F.col("load"), F.col("product_blocks")
-        summary = self._sizes.agg(F.sum(load * blocks), F.max(load), F.max(blocks), table_bytes(sizes))
-        total_load, largest_load, product_blocks, size = (value or 1 for value in summary.first())
+        summary = sizes.agg(F.count("*"), F.sum(load * blocks), F.max(load), F.max(blocks), F.sum("catalogue_bytes"))
+        groups, total_load, largest_load, product_blocks, catalogue_bytes = (value or 1 for value in summary.first())
         cores = spark.sparkContext.defaultParallelism
+
+        self.by = tuple(by)
+        self.small_catalogue = catalogue_bytes <= BROADCAST_BYTES.of(spark)
         self.lanes = min(uses, math.ceil(cores / math.ceil(total_load)))
-        self._block_load = min(1.0, max(total_load / math.ceil(cores / self.lanes), 1 / _MOST_PIECES))
-        self._tasks = self._blocks_for(total_load) * self.lanes
-        self._small = size <= BROADCAST_BYTES.of(spark)
-        self.most_blocks = {"store": self._blocks_for(largest_load), "product": product_blocks}
+        # A hair more than an even share, so that rounding never makes one block too many.
+        even_share = total_load / math.ceil(cores / self.lanes) * 1.000001
+        block_load = min(1.0, max(even_share, 1 / most_pieces))
+        self.most_blocks = {"store": math.ceil(largest_load / block_load), "product": product_blocks}
+        # Groups start at unrelated tasks; spare tasks keep their tiles from piling up on one.
+        self._tasks = (math.ceil(total_load / block_load) + 2 * min(groups - 1, cores)) * self.lanes
+        counts = sizes.select(*by, F.ceil(load / block_load).alias("store_blocks"), blocks)
+        self._counts = counts.where(F.col("store_blocks") * blocks > 0)
 
     def with_block_counts(self, rows: DataFrame) -> DataFrame:
         """Add ``store_blocks`` and ``product_blocks``, dropping the rows of groups without tiles."""
@@ -47,18 +51,14 @@ class Tiling:
             return rows.withColumns(
                 {f"{axis}_blocks": F.lit(count).cast("long") for axis, count in self.most_blocks.items()}
             )
-        store_blocks = F.ceil(F.col("load") / self._block_load).alias("store_blocks")
-        counts = self._sizes.select(*self.by, store_blocks, "product_blocks")
-        return lookup(rows, counts, self.by, "inner", small=self._small)
+        # Every group with tiles has a product, so the counts are about as small as the catalogue at most.
+        return lookup(rows, self._counts, self.by, "inner", small=self.small_catalogue)
 
     def to_tiles(self, rows: DataFrame, axis: str) -> DataFrame:
         """Copy each store or product row to every tile that it belongs to."""
         other = other_axis(axis)
-        return (
-            self.with_block_counts(rows)
-            .withColumn(f"{axis}_block", own_block(axis))
-            .withColumn(f"{other}_block", every_block(other))
-        )
+        blocks = own_block(axis).alias(f"{axis}_block"), every_block(other).alias(f"{other}_block")
+        return self.with_block_counts(rows).select("*", *blocks)
 
     def route(self, rows: DataFrame, turn: Column, *keys: str) -> DataFrame:
         """Shuffle ``rows`` by a new ``task`` column.
@@ -67,12 +67,9 @@ class Tiling:
         leave some tasks with several heavy tiles and others with none.
         """
         start = F.hash(F.lit(0), *self.by, *keys).cast("long")
-        routed = rows.withColumn("task", F.pmod(start + turn, F.lit(self._tasks)).cast("int"))
+        routed = rows.select("*", F.pmod(start + turn, F.lit(self._tasks)).cast("int").alias("task"))
         return routed.repartitionById(self._tasks, "task")
 
-    def _blocks_for(self, load: float) -> int:
-        return max(1, math.ceil(round(load / self._block_load, 9)))
-
 
 def other_axis(axis: str) -> str:
     return "product" if axis == "store" else "store"

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from nextcase.operators.backtests import backtest_offers, compare_rating_schemes, predict_held_out
 from nextcase.operators.blending import final_errors, running_errors
-from nextcase.operators.deliveries import CELL, delivered_pairs
+from nextcase.operators.deliveries import CELL, STORE, delivered_pairs
 from nextcase.operators.evaluation import adoption_ranks, grid_rmse, rmse, store_rmse
 from nextcase.operators.holdout import draw_repeats, positive_cells, split
-from nextcase.operators.joins import restrict
+from nextcase.operators.joins import Selection
 from nextcase.operators.model import coverage
 from nextcase.operators.offers import purchases, top_products, uptake
 from nextcase.operators.parameters import Params
 from nextcase.operators.ratings import MARKET
-from nextcase.session import cut_lineage, new_work_folder
+from nextcase.session import cut_lineage, new_work_folder, spool
 from nextcase.sources.dataset import Dataset
 from nextcase.sources.warehouse import create_table
 
@@ -24,12 +24,12 @@ log = logging.getLogger(__name__)
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The home market's cells with exactly 30% of the positive ones hidden from the training set."""
-    return split(cut_lineage(Dataset(spark, data_dir).home_sales().cells().select("store", "product", "rating")))
+    return split(Dataset(spark, data_dir).home_sales().stored_cells().select("store", "product", "rating"))
 
 
 def market_holdout_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every market's positive cells, each with the ones of 30 independent splits that hide it."""
-    cells = cut_lineage(positive_cells(Dataset(spark, data_dir).market_sales().cells()).select(*CELL, "rating"))
+    cells = spool(positive_cells(Dataset(spark, data_dir).market_sales().cells()).select(*CELL, "rating"))
     return draw_repeats(cells, repeats=30, by=MARKET).withColumnRenamed("rating", "quantity")
 
 
@@ -42,13 +42,13 @@ def rmse_observed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def rmse_full_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved model's error as a search measures it: over every store and product."""
     data = Dataset(spark, data_dir)
-    return grid_rmse(data.models(), data.market_sales().stored_ratings())
+    return grid_rmse(data.models(), data.market_sales().ratings())
 
 
 def saved_search_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of every saved fit, folded over the repeats, with the best candidate marked."""
     data = Dataset(spark, data_dir)
-    errors = grid_rmse(data.trial_fits(), data.home_sales().stored_ratings())
+    errors = grid_rmse(data.trial_fits(), data.home_sales().ratings())
     running = cut_lineage(running_errors(errors.select("param_id", "repeat_no", "rmse")))
     return running.join(final_errors(running).select("param_id", "is_best"), "param_id")
 
@@ -62,8 +62,8 @@ def model_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def offer_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the offers to the stores in the delivery feed were followed by a delivery."""
     data = Dataset(spark, data_dir)
-    in_feed = cut_lineage(data.lines().select("market", "store").distinct())
-    offers = top_products(data.models().for_stores(in_feed), restrict(purchases(data.market_sales().cells()), in_feed))
+    in_feed = Selection(data.lines(), STORE)
+    offers = top_products(data.models().for_stores(in_feed), in_feed.narrow(purchases(data.market_sales().cells())))
     return uptake(offers, delivered_pairs(data.lines()), MARKET)
 
 
@@ -79,7 +79,7 @@ def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     The error over the hidden purchases is logged, and saved beside the predictions.
     """
     folder = new_work_folder(spark, "holdout")
-    ratings = Dataset(spark, data_dir).home_sales().stored_ratings()
+    ratings = Dataset(spark, data_dir).home_sales().ratings()
     predictions = create_table(predict_held_out(ratings), f"{folder}/predictions")
     error = create_table(rmse(predictions.where(F.col("held_out"))), f"{folder}/error").first()
     log.info("RMSE over %d held-out ratings: %s", error["cells"], error["rmse"])
@@ -88,11 +88,11 @@ def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_scheme_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Binary, logarithmic and store-share ratings compared on the same hidden home purchases."""
-    cells = cut_lineage(Dataset(spark, data_dir).home_sales().cells())
+    cells = Dataset(spark, data_dir).home_sales().stored_cells()
     return compare_rating_schemes(cells, Params(alpha=10, factors=10, regularization=0.1))
 
 
 def year_over_year_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten offers per home store that last year's quantities lead to, and which were bought this year."""
     sales = Dataset(spark, data_dir).home_sales()
-    return backtest_offers(sales.last_year().stored_ratings(), sales.cells(), n=10)
+    return backtest_offers(sales.last_year().ratings(), sales.cells(), n=10)

@@ -10,9 +10,9 @@ from nextcase.operators import similarity
 from nextcase.operators.als import fit_model
 from nextcase.operators.blending import blend_repeats
 from nextcase.operators.catalog import stocked, with_one_description
-from nextcase.operators.deliveries import CELL, delivered_pairs
+from nextcase.operators.deliveries import CELL, STORE, delivered_pairs
 from nextcase.operators.holdout import positive_cells
-from nextcase.operators.joins import restrict
+from nextcase.operators.joins import Selection
 from nextcase.operators.offers import (
     cold_stores,
     compare_with_actual,
@@ -26,7 +26,7 @@ from nextcase.operators.offers import (
 from nextcase.operators.ratings import MARKET
 from nextcase.operators.scoring import score_all
 from nextcase.operators.shortlist import shortlisted_top_products
-from nextcase.session import cut_lineage, new_work_folder
+from nextcase.session import new_work_folder, spool
 from nextcase.sources.dataset import Dataset
 from nextcase.sources.tables import Table
 from nextcase.sources.warehouse import create_table
@@ -35,7 +35,7 @@ from nextcase.sources.warehouse import create_table
 def new_product_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw totals to a table of the five products to offer each home store, by a fresh model."""
     data = Dataset(spark, data_dir)
-    ratings = data.home_sales().stored_ratings()
+    ratings = data.home_sales().ratings()
     offers = with_one_description(top_products(fit_model(ratings), purchases(ratings)), stocked(data.catalog()))
     columns = ["store", "rank", "product", "description", "prediction"]
     return create_table(offers.select(*columns), new_work_folder(spark, "offers"))
@@ -81,8 +81,8 @@ def store_request_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_comparison_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every store asked about, all products with actual and predicted rating, best score first."""
     data = Dataset(spark, data_dir)
-    asked = cut_lineage(data.requests().select("market", "store").distinct())
-    report = compare_with_actual(data.models().for_stores(asked), restrict(data.market_sales().ratings(), asked))
+    asked = Selection(data.requests(), STORE)
+    report = compare_with_actual(data.models().for_stores(asked), asked.narrow(data.market_sales().ratings()))
     described = with_one_description(report, stocked(data.catalog()))
     return described.select(*CELL, "description", "actual", "predict", "rank")
 
@@ -102,14 +102,14 @@ def top_stores_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
 def offer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offers summed up by product: where new demand would fall, and what is never offered."""
     data = Dataset(spark, data_dir)
-    bought = cut_lineage(purchases(data.market_sales().cells()).select(*CELL, "rating"))
+    bought = spool(purchases(data.market_sales().cells()).select(*CELL, "rating"))
     return reach(top_products(data.models(), bought), data.models(), count_buyers(positive_cells(bought), MARKET))
 
 
 def offer_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published offers after those that stores have since been delivered are replaced."""
     data, offers = Dataset(spark, data_dir), OfferTable(spark, new_work_folder(spark, "offers"))
-    bought = cut_lineage(purchases(data.market_sales().cells()).select(*CELL))
+    bought = spool(purchases(data.market_sales().cells()).select(*CELL))
     offers.publish(data.models(), bought)
     offers.withdraw_delivered(data.models(), bought, delivered_pairs(data.lines()))
     return offers.read()
@@ -118,7 +118,7 @@ def offer_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def cold_start_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For stores that the saved models can't score, the five most widely bought products they lack."""
     data = Dataset(spark, data_dir)
-    cells = cut_lineage(data.market_sales().cells().select(*CELL, "rating"))
+    cells = data.market_sales().stored_cells()
     return popular_products(cold_stores(cells, data.models()), positive_cells(cells), by=MARKET)
 
 

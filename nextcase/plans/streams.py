@@ -13,7 +13,7 @@ from nextcase.operators.deliveries import CELL
 from nextcase.operators.holdout import positive_cells
 from nextcase.operators.offers import purchases
 from nextcase.plans.training import SERVICE_PARAMS
-from nextcase.session import cut_lineage, new_work_folder
+from nextcase.session import new_work_folder, spool
 from nextcase.sources.dataset import SCHEMAS, Dataset, as_lines, with_short_names
 from nextcase.sources.extracts import stream_extracts
 from nextcase.sources.object_store import ObjectStore
@@ -41,7 +41,7 @@ def stream_store_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_new_placements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product that a store starts to buy, with the score that the saved model had given it."""
     data = Dataset(spark, data_dir)
-    bought = cut_lineage(positive_cells(data.market_sales().cells()).select(*CELL))
+    bought = spool(positive_cells(data.market_sales().cells()).select(*CELL))
     job = NewPlacements(spark, new_work_folder(spark, "placements"), bought, data.models())
     _play_deliveries(data, job)
     return job.placements.read()
@@ -60,7 +60,7 @@ def stream_model_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_request_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One answer per request, as parallel lists of scores, product codes and descriptions."""
     data = Dataset(spark, data_dir)
-    bought = cut_lineage(purchases(data.market_sales().cells()).select(*CELL))
+    bought = spool(purchases(data.market_sales().cells()).select(*CELL))
     job = RequestDesk(spark, new_work_folder(spark, "answers"), data.models(), bought, stocked(data.catalog()))
     _play(data, "store_requests", "requested_at", with_short_names, job)
     return job.answers.read()

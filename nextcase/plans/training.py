@@ -63,7 +63,7 @@ def publish_best_saved_candidate(spark: SparkSession, data_dir: str) -> DataFram
 
 def factor_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store and product vectors learned from the home market, saved and loaded back."""
-    ratings, params = Dataset(spark, data_dir).home_sales().stored_ratings(), Params()
+    ratings, params = Dataset(spark, data_dir).home_sales().ratings(), Params()
     table = Table(spark, new_work_folder(spark, "model"))
     save_model(fit_model(ratings, params), params, table)
     return vectors_with_support(load_model(table), ratings)
@@ -71,21 +71,21 @@ def factor_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_factor_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """A separate model for every market, from the largest to the tiniest, saved and loaded back."""
-    ratings = Dataset(spark, data_dir).market_sales().stored_ratings()
+    ratings = Dataset(spark, data_dir).market_sales().ratings()
     return vectors_with_support(train_markets(ratings, MarketTable(spark, new_work_folder(spark, "models"))), ratings)
 
 
 def store_fold_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """An up-to-date vector for every store against the saved product vectors, without retraining."""
     data = Dataset(spark, data_dir)
-    stores = fold_in(data.market_sales().stored_ratings(), data.models().products, SERVICE_PARAMS, MARKET)
+    stores = fold_in(data.market_sales().ratings(), data.models().products, SERVICE_PARAMS, MARKET)
     return stores.select("market", "store", F.posexplode("features").alias("factor_no", "factor_value"))
 
 
 def warm_start_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's vectors after ten sweeps on current sales, starting from its saved product vectors."""
     data, table = Dataset(spark, data_dir), MarketTable(spark, new_work_folder(spark, "models"))
-    model = refit(data.market_sales().stored_ratings(), data.models().products, SERVICE_PARAMS, MARKET)
+    model = refit(data.market_sales().ratings(), data.models().products, SERVICE_PARAMS, MARKET)
     save_model(model, SERVICE_PARAMS, table)
     code = F.coalesce("store", "product").alias("code")
     return table.read().select("market", "axis", code, F.posexplode("features").alias("factor_no", "factor_value"))
@@ -94,5 +94,5 @@ def warm_start_refit(spark: SparkSession, data_dir: str) -> DataFrame:
 def refit_until_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loss after each sweep of retraining every market until it falls by 1% or less, 30 at most."""
     data, params = Dataset(spark, data_dir), replace(SERVICE_PARAMS, iterations=30)
-    ratings = data.market_sales().stored_ratings()
+    ratings = data.market_sales().ratings()
     return train_until_converged(ratings, data.models().products, params, new_work_folder(spark, "refit"))

@@ -6,19 +6,21 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nextcase.sources.storage import Location
+
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.unix.domain.socket.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The streams remember every id they have seen, which must not have to fit in the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -53,3 +55,16 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def spool(rows: DataFrame) -> DataFrame:
+    """Like `cut_lineage`, for rows as many as the sales: Parquet is smaller and is read by column.
+
+    The new folder is removed when the application ends.
+    """
+    spark = rows.sparkSession
+    folder = new_work_folder(spark, "spool")
+    rows.write.parquet(folder)
+    written = Location(spark, folder)
+    written.files.deleteOnExit(written.path)
+    return spark.read.schema(rows.schema).parquet(folder)

@@ -14,10 +14,11 @@ from nextcase.operators.ratings import (
     SINGLE_MARKET_ROLES,
     Roles,
     bind_roles,
+    spool_cells,
     sum_cells,
     training_ratings,
 )
-from nextcase.session import cut_lineage, new_work_folder
+from nextcase.session import new_work_folder
 from nextcase.sources.object_store import ObjectStore
 
 _STORE, _PRODUCT, _VECTOR = "tdlinx_store_cd string", "master_pkg_sku_cd string", "features array<float>"
@@ -67,13 +68,12 @@ class Sales:
     def cells(self) -> DataFrame:
         return sum_cells(self.rows(), MARKET if self.roles.market else ())
 
+    def stored_cells(self) -> DataFrame:
+        return spool_cells(self.cells())
+
     def ratings(self) -> DataFrame:
         return training_ratings(self.raw, self.roles)
 
-    def stored_ratings(self) -> DataFrame:
-        """The codes and ratings computed once, for work that reads them several times."""
-        return cut_lineage(self.ratings().select(*self.roles.codes, "rating"))
-
 
 class Dataset:
     def __init__(self, spark: SparkSession, folder: str):

@@ -9,11 +9,11 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         unresolved = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-        self._files = unresolved.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = self._files.makeQualified(unresolved)
+        self.files = unresolved.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = self.files.makeQualified(unresolved)
 
     def __str__(self) -> str:
-        return self._path.toString()
+        return self.path.toString()
 
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self}/{name}")
@@ -21,22 +21,22 @@ class Location:
     @property
     def uri(self) -> str:
         """The location with its special characters percent-encoded."""
-        return self._path.toUri().toASCIIString()
+        return self.path.toUri().toASCIIString()
 
     def exists(self) -> bool:
-        return self._files.exists(self._path)
+        return self.files.exists(self.path)
 
     def names(self) -> list[str]:
         """What the folder holds, in sorted order; nothing if there is no such folder."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
+        return sorted(status.getPath().getName() for status in self.files.listStatus(self.path))
 
     def make_folder(self) -> None:
-        self._files.mkdirs(self._path)
+        self.files.mkdirs(self.path)
 
     def read_text(self) -> str:
-        stream = self._files.open(self._path)
+        stream = self.files.open(self.path)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -44,11 +44,11 @@ class Location:
 
     def create_text(self, text: str) -> None:
         """Write a new file that appears whole or not at all."""
-        draft = self._path.suffix(".draft")
-        stream = self._files.create(draft, False)
+        draft = self.path.suffix(".draft")
+        stream = self.files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._files.rename(draft, self._path):
+        if not self.files.rename(draft, self.path):
             raise OSError(f"Could not create {self}")

@@ -135,6 +135,10 @@ class KeyedTable:
         if len(_current([*parts, part])[1]) >= self._most_changes:
             self.replace(self.read())
 
+    def upserted(self, tag: str) -> DataFrame:
+        """The rows that one upsert wrote."""
+        return _present(self._table.read(_change(tag)))
+
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the upsert with the given tag."""
         parts = self._table.parts()
@@ -145,10 +149,13 @@ class KeyedTable:
             return self._table.read(base or "base")
         changed = self._table.read(*changes)
         latest = top_per_group(changed, self.keys, [F.desc("_change_no")], 1, "_age") if changes[1:] else changed
-        rows = latest.where(~F.col("_removed")).drop("_removed", "_change_no", "_age")
         if base is None:
-            return rows
-        return rows.unionByName(self._table.read(base).join(changed, self.keys, "left_anti"))
+            return _present(latest)
+        return _present(latest).unionByName(self._table.read(base).join(changed, self.keys, "left_anti"))
+
+
+def _present(changes: DataFrame) -> DataFrame:
+    return changes.where(~F.col("_removed")).drop("_removed", "_change_no", "_age")
 
 
 def _change(tag: str) -> str:

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextcase.functions.columns import any_null, total
-from nextcase.operators.deliveries import CELL, first_deliveries, rolling_totals
-from nextcase.operators.joins import restrict
+from nextcase.operators.deliveries import CELL, STORE, first_deliveries, rolling_totals
+from nextcase.operators.joins import Selection
 from nextcase.operators.model import FactorModel
 from nextcase.operators.ratings import MARKET, binary_rating, log_rating, replace_at_or_below, store_share_rating
 from nextcase.operators.scoring import score_pairs
+from nextcase.session import cut_lineage
 from nextcase.sources.tables import KeyedTable
 from nextcase.streaming.feeds import FeedJob
 
@@ -52,9 +53,9 @@ class StoreRatings(FeedJob):
             return
         # One delivery changes all the shares of its store, so every cell of a touched store is rated again.
         if self.ratings.exists():
-            held = restrict(self.ratings.read(), batch.select("market", "store").distinct())
+            held = Selection(batch, STORE).narrow(self.ratings.read())
             batch = batch.unionByName(held.select(*batch.columns))
-        cells = batch.groupBy(*CELL).agg(total("raw_quantity").alias("raw_quantity"))
+        cells = cut_lineage(batch.groupBy(*CELL).agg(total("raw_quantity").alias("raw_quantity")))
         rated = replace_at_or_below(cells.withColumn("quantity", F.col("raw_quantity")))
         rated = binary_rating(rated).withColumnRenamed("rating", "binary_rating")
         rated = log_rating(rated).withColumnRenamed("rating", "log_rating")
@@ -80,8 +81,8 @@ class NewPlacements(FeedJob):
 
     def apply(self, batch: DataFrame, tag: str) -> None:
         # The large tables are narrowed to the batch first, so that they are scanned but not shuffled.
-        new = batch.join(restrict(self._bought, batch.select(*CELL)), list(CELL), "left_anti")
+        stores = Selection(batch, STORE)
+        new = batch.join(stores.narrow(self._bought), list(CELL), "left_anti")
         placed_on = F.col("delivered_at").cast("date").alias("placed_on")
         placements = new.select(*CELL, "line_id", placed_on, F.col("quantity").alias("qty"))
-        model = self._model.for_stores(batch.select("market", "store").distinct())
-        self.placements.upsert(score_pairs(placements, model), tag)
+        self.placements.upsert(score_pairs(placements, self._model.for_stores(stores)), tag)

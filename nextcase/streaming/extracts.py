@@ -4,11 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nextcase.jobs.intake import set_aside_faults
 from nextcase.operators.deliveries import CELL
-from nextcase.operators.joins import restrict
+from nextcase.operators.joins import Selection
 from nextcase.operators.restatements import combine_restatements, latest_restatements, with_incomplete_fault
 from nextcase.sources.extracts import with_position, with_upload_times
 from nextcase.sources.tables import KeyedTable, Table
-from nextcase.streaming.feeds import FeedJob
+from nextcase.streaming.feeds import FeedJob, no_rows
+
+_TOTALS = (
+    "market string, store string, product string, "
+    "quantity double, uploaded_at timestamp_ntz, source_key string, restatements long"
+)
 
 
 class ExtractIngest(FeedJob):
@@ -23,12 +28,12 @@ class ExtractIngest(FeedJob):
         self.totals = KeyedTable(spark, f"{folder}/totals", CELL)
         self.quarantine = Table(spark, f"{folder}/quarantine")
         self._uploads = uploads
+        if not self.totals.exists():
+            self.totals.replace(no_rows(spark, _TOTALS))
 
     def apply(self, batch: DataFrame, tag: str) -> None:
         if self.totals.has(tag):
             return
         usable = set_aside_faults(with_incomplete_fault(with_position(batch)), self.quarantine, tag)
         latest = latest_restatements(with_upload_times(usable, self._uploads))
-        if self.totals.exists():
-            latest = combine_restatements(restrict(self.totals.read(), usable.select(*CELL).distinct()), latest)
-        self.totals.upsert(latest, tag)
+        self.totals.upsert(combine_restatements(Selection(usable, CELL).narrow(self.totals.read()), latest), tag)

@@ -43,8 +43,12 @@ class FeedJob(ABC):
     def _take(self, batch: DataFrame, batch_id: int) -> None:
         # The batch is stored so that its state is updated once however often it is read. It then
         # joins the job's own session, because the stream's session has adaptive execution off.
-        nothing = self.spark.createDataFrame([], batch.schema).limit(0)
-        self.apply(nothing.unionByName(cut_lineage(batch)), f"batch-{batch_id}")
+        self.apply(no_rows(self.spark, batch.schema).unionByName(cut_lineage(batch)), f"batch-{batch_id}")
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
 
 
 def read_feed(spark: SparkSession, folder: str, schema: StructType | str, **options: str | int) -> DataFrame:

@@ -6,14 +6,16 @@ new one, and solves the products. Both steps are exact, as if all stores had bee
 the training touches only the batch's stores.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextcase.functions.columns import total
-from nextcase.jobs.offer_table import STORE, OfferTable
-from nextcase.operators.als import TrainingMatrix, as_only_fit, solve_products
-from nextcase.operators.deliveries import CELL
-from nextcase.operators.joins import lookup, restrict
+from nextcase.jobs.offer_table import OfferTable
+from nextcase.operators.als import TrainingMatrix, as_only_fit, update_products
+from nextcase.operators.deliveries import CELL, STORE
+from nextcase.operators.joins import Selection, lookup
 from nextcase.operators.model import FactorModel
 from nextcase.operators.offers import purchases
 from nextcase.operators.parameters import Fit, Params
@@ -29,8 +31,8 @@ _PRODUCT = ("market", "product")
 class ModelUpdates(FeedJob):
     """Adds deliveries to the ``cells``, updates the vectors and republishes the ``offers`` that change.
 
-    New stores get a vector with their first delivery. New products, markets without a model and the
-    outlier bounds wait for the next full search. Call `begin` once before the first batch.
+    A store that the model lacks gets a vector as soon as it has sales. New products, markets without a
+    model and the outlier bounds wait for the next full search. Call `begin` once before the first batch.
     """
 
     def __init__(self, spark: SparkSession, folder: str, params: Params, n: int = 5):
@@ -40,7 +42,7 @@ class ModelUpdates(FeedJob):
         self._stores = KeyedTable(spark, f"{folder}/stores", STORE)
         self._products = Table(spark, f"{folder}/products")
         self._bounds = Table(spark, f"{folder}/bounds")
-        self._params = params
+        self._fits = [Fit(params)]
 
     def model(self) -> FactorModel:
         """The current vectors."""
@@ -53,45 +55,46 @@ class ModelUpdates(FeedJob):
             return
         self.cells.replace(cells.select(*CELL, "quantity"))
         self._bounds.write(clamp_bounds(replace_at_or_below(self.cells.read()), by=MARKET))
-        self._stores.replace(_in_double_precision(model.stores.select(*STORE, "features")))
-        ratings = self._rated(self.cells.read())
-        with TrainingMatrix(ratings, MARKET, model.products) as matrix:
-            terms = matrix.product_equations(as_only_fit(model.padded_to(ratings).stores), [Fit(self._params)])
-            self._products.write(_in_double_precision(model.products).join(terms.drop("fit"), list(_PRODUCT), "left"), "start")
-        self.offers.publish(model, purchases(self.cells.read(), "quantity"))
+        saved, products = _in_double_precision(model.stores), _in_double_precision(model.products)
+        with TrainingMatrix(self._rated(self.cells.read()), MARKET, products) as matrix:
+            solved = matrix.solve_stores(as_only_fit(products), self._fits).withColumnRenamed("features", "_solved")
+            stores = saved.join(solved, list(STORE), "full").withColumn("features", F.coalesce("features", "_solved"))
+            stores = cut_lineage(stores.drop("_solved"))
+            self._stores.replace(stores.drop("fit"))
+            terms = matrix.product_equations(stores.where(F.col("fit").isNotNull()), self._fits).drop("fit")
+            self._products.write(products.join(terms, list(_PRODUCT), "left"), "start")
+        self.offers.publish(self.model(), purchases(self.cells.read(), "quantity"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return usable_once(stream).select(*CELL, "quantity")
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        touched = cut_lineage(batch.select(*STORE).distinct())
-        before = cut_lineage(restrict(self.cells.read(before=tag), touched))
-        after = cut_lineage(before.unionByName(batch).groupBy(*CELL).agg(total("quantity").alias("quantity")))
-        self.cells.upsert(after, tag)
+        touched = Selection(batch, STORE)
+        before = cut_lineage(touched.narrow(self.cells.read(before=tag)))
+        self.cells.upsert(before.unionByName(batch).groupBy(*CELL).agg(total("quantity").alias("quantity")), tag)
+        after = self.cells.upserted(tag)
         # The products are written after the stores, so with them the batch's learning is complete.
         if tag not in self._products.parts():
-            self._learn(before, after, restrict(self._stores.read(before=tag), touched), tag)
-        self.offers.revise(self.model(), purchases(after, "quantity"), touched, tag)
+            self._learn(before, after, touched.narrow(self._stores.read(before=tag)), tag)
+        model = replace(self.model(), stores=self._stores.upserted(tag))
+        self.offers.revise(model, purchases(after, "quantity"), touched, tag)
 
     def revise_all_offers(self) -> None:
         """Bring the offers of stores without deliveries in line with the moved product vectors too."""
-        self.offers.revise(self.model().stored(), purchases(self.cells.read(), "quantity"))
+        self.offers.revise(self.model(), purchases(self.cells.read(), "quantity"))
 
     def _learn(self, before: DataFrame, after: DataFrame, old_stores: DataFrame, tag: str) -> None:
         """The touched stores' old and new cells are two groups of one matrix, told apart by ``sign``."""
-        fits, by = [Fit(self._params)], (*MARKET, "sign")
         state = self._products.read(self._products.parts()[-1])
-        products = state.drop("terms")
+        products = state.drop("terms").withColumn("sign", F.explode(F.lit([-1, 1])))
         ratings = self._rated(_signed(before, -1).unionByName(_signed(after, 1)))
-        with TrainingMatrix(ratings, by, _signed(products, -1).unionByName(_signed(products, 1))) as matrix:
-            new = cut_lineage(matrix.solve_stores(as_only_fit(_signed(products, 1)), fits))
-            self._stores.upsert(new.select(*STORE, "features"), tag)
-            old = FactorModel(old_stores, products, MARKET).padded_to(before).stores
-            parts = matrix.product_equations(new.unionByName(as_only_fit(_signed(old, -1))), fits)
-            parts = parts.drop("fit").unionByName(_signed(state.select(*_PRODUCT, "terms").dropna(), 1))
-            solved = solve_products(parts, self._params.regularization, MARKET).withColumnRenamed("features", "_solved")
-            updated = products.join(solved, list(_PRODUCT), "left")
-            self._products.write(updated.select(*_PRODUCT, F.coalesce("_solved", "features").alias("features"), "terms"), tag)
+        with TrainingMatrix(ratings, (*MARKET, "sign"), products) as matrix:
+            solved = matrix.solve_stores(as_only_fit(products.where(F.col("sign") == 1)), self._fits)
+            self._stores.upsert(solved.select(*STORE, "features"), tag)
+            old, new = old_stores.join(before, list(STORE), "left_semi"), self._stores.upserted(tag)
+            changes = matrix.product_equations(as_only_fit(_signed(old, -1).unionByName(_signed(new, 1))), self._fits)
+            parts = _signed(state, 1).unionByName(changes.drop("fit"), allowMissingColumns=True)
+            self._products.write(update_products(parts, self._fits[0].params.regularization, MARKET), tag)
 
     def _rated(self, cells: DataFrame) -> DataFrame:
         return log_rating(clamp_to_bounds(lookup(replace_at_or_below(cells), self._bounds.read(), MARKET)))
