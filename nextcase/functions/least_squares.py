@@ -13,10 +13,10 @@ from collections.abc import Iterator
 import numpy as np
 
 # Rows whose lengths differ by less than this ratio are padded to one length and handled together.
-_LENGTH_RATIO = 1.25
+_LENGTH_RATIO = 1.15
 
 # Ratings per batched product; keeps the gathered vectors in the processor's cache.
-_BATCH_RATINGS = 2048
+_BATCH_RATINGS = 1024
 
 
 class SparseRows:

@@ -50,7 +50,8 @@ class OfferTable:
         If ``model`` and ``bought`` cover only some stores, ``stores`` says which.
         """
         old = self.read() if stores is None else stores.narrow(self.read())
-        lists = _as_lists(old, "_old").join(_as_lists(top_products(model, bought, self._n), "_new"), list(STORE), "full")
+        new = top_products(model, bought, self._n)
+        lists = _as_lists(old, "_old").join(_as_lists(new, "_new"), list(STORE), "full")
         slots = F.greatest(F.array_size("_old"), F.array_size("_new"))
         changed = (
             lists.where(~F.col("_old").eqNullSafe(F.col("_new")))
@@ -63,4 +64,5 @@ class OfferTable:
 
 
 def _as_lists(offers: DataFrame, name: str) -> DataFrame:
-    return offers.groupBy(*STORE).agg(F.sort_array(F.collect_list(F.struct("rank", "product", "prediction"))).alias(name))
+    offer = F.struct("rank", "product", "prediction")
+    return offers.groupBy(*STORE).agg(F.sort_array(F.collect_list(offer)).alias(name))

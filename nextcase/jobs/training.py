@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextcase.limits import WORK_PER_SAVE
-from nextcase.operators.als import TrainingMatrix, as_only_fit, fit_model
+from nextcase.operators.als import as_only_fit, fit_model
 from nextcase.operators.joins import lookup
 from nextcase.operators.model import FactorModel
 from nextcase.operators.parameters import Fit, Params
 from nextcase.operators.ratings import MARKET
+from nextcase.operators.training_matrix import TrainingMatrix
 from nextcase.session import cut_lineage
-from nextcase.sources.models import load_model, save_model
+from nextcase.sources.models import load_model, save_model, saved_params
 from nextcase.sources.tables import MarketTable, Table
 
 log = logging.getLogger(__name__)
@@ -26,11 +27,16 @@ def train_markets(ratings: DataFrame, models: MarketTable, params: Params = Para
     """
     sizes = ratings.groupBy("market").agg(F.count("*").alias("cells"))
     if models.parts():
+        if saved_params(models.read()) not in (params, None):
+            raise ValueError("The table holds models with other parameters")
         sizes = sizes.join(models.read().select("market").distinct(), "market", "left_anti")
     cells_before = F.sum("cells").over(Window.orderBy(F.desc("cells"), "market")) - F.col("cells")
-    schedule = cut_lineage(sizes.select("market", F.floor(cells_before / WORK_PER_SAVE.of(ratings.sparkSession)).alias("turn")))
-    for turn in schedule.agg(F.sort_array(F.collect_set("turn"))).first()[0] or ([] if models.parts() else [0]):
-        markets = schedule.where(F.col("turn") == turn).select("market")
+    turn_of_market = F.floor(cells_before / WORK_PER_SAVE.of(ratings.sparkSession))
+    pending = cut_lineage(sizes.select("market", turn_of_market.alias("turn")))
+    turns = pending.agg(F.sort_array(F.collect_set("turn"))).first()[0]
+    # A first run always saves, so that even empty ratings leave a table to read.
+    for turn in turns if turns or models.parts() else [0]:
+        markets = pending.where(F.col("turn") == turn).select("market")
         model = fit_model(lookup(ratings, markets, MARKET, "left_semi"), params, MARKET, seed)
         save_model(model, params, models, f"markets-{len(models.parts())}")
     return load_model(models, MARKET)
@@ -50,7 +56,8 @@ def train_until_converged(
 
     def save(vectors: DataFrame, sweep: int) -> None:
         features = F.col("features").cast("array<double>")
-        sweeps.write(vectors.select("market", F.lit(sweep).alias("sweep"), "product", features, "loss"), f"sweep-{sweep}")
+        rows = vectors.select("market", F.lit(sweep).alias("sweep"), "product", features, "loss")
+        sweeps.write(rows, f"sweep-{sweep}")
 
     with TrainingMatrix(ratings, MARKET, products) as matrix:
         if not sweeps.parts():

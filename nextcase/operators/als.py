@@ -2,23 +2,14 @@
 
 The loss is ``Σ w·(p - score)²`` over all stores and products, plus ``regularization`` times all
 squared vector elements. Positive ratings have ``p = 1`` and ``w = alpha·rating``; all other pairs
-have ``p = 0`` and ``w = 1``.
+have ``p = 0`` and ``w = 1``. A *sweep* minimises it exactly over the store vectors and then over
+the product vectors; `TrainingMatrix` does that on Spark.
 
-The ratings are packed into tiles once and stay where they are. In each sweep the product vectors
-travel to the tiles, every tile solves its stores and sums their part of each product's equations,
-and those sums are shuffled by product and solved. A product that every store buys thus costs one
-row per tile, and no task ever needs all of its buyers. Many groups and many fits share each stage.
-
-If every group is small enough for a single tile, a tile's sums are already complete. It then solves
-them on the spot, and Spark spreads the groups and fits instead of the stores.
+MLlib's ALS is not used because it minimises a differently weighted loss, can't start from saved
+vectors, fits one model per run, and gathers all buyers of a product in one task.
 """
 
-import itertools
-import math
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
-from functools import reduce
-from typing import Self
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -26,42 +17,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextcase.functions.arrays import Columns, keyed_batch, positions, to_matrix, to_vectors
+from nextcase.functions.arrays import keyed_batch, positions, to_matrix, to_vectors
 from nextcase.functions.least_squares import solve_equations
-from nextcase.limits import TILE_PRODUCTS, TILE_RATINGS
-from nextcase.operators.joins import table_bytes
 from nextcase.operators.model import FactorModel
 from nextcase.operators.parameters import Fit, Params
-from nextcase.operators.rating_tile import PACKED_SCHEMA, RatingTile, pack_tiles
-from nextcase.operators.scoring import keyed_schema
-from nextcase.operators.tiling import Tiling, every_block, other_axis, own_block
+from nextcase.operators.tiling import keyed_schema
+from nextcase.operators.training_matrix import TrainingMatrix
 from nextcase.session import cut_lineage
 
-# Below an eighth of a full tile, exchanging equations takes longer than the work that it spreads.
-_MOST_PIECES = 8
-
-# The most partial sums that one task adds up; more are added in a tree.
-_FAN_IN = 32
-
-# A lost executor costs at most this many sweeps, and older shuffle files can be released.
-_SWEEPS_PER_CHECKPOINT = 5
-
-# The fits whose equations one task holds at a time.
-_FITS_PER_TASK = 4
+# The pieces in which one group's products are solved by `update_products`.
+_PRODUCT_SLICES = 32
 
-# With several product blocks the stores' equations are shuffled too, so tiles must be smaller.
-_SPLIT_CATALOGUE_SHRINK = 32
 
-_PARTIAL_SCHEMA = "source long, terms array<double>"
-_SOLVED_SCHEMA = "features array<double>, loss double"
-
-# What to do with one fit on one tile, given the vectors that were sent there by axis.
-TileWork = Callable[[RatingTile, Fit, dict[str, np.ndarray]], Columns]
-
-
-def fit_model(
-    ratings: DataFrame, params: Params = Params(), by: Sequence[str] = (), seed: int = 0
-) -> FactorModel:
+def fit_model(ratings: DataFrame, params: Params = Params(), by: Sequence[str] = (), seed: int = 0) -> FactorModel:
     """Fit each group its own model. Codes without a positive rating get zeros.
 
     ``ratings`` has one row per cell and is read twice, so store it first if it is costly.
@@ -106,263 +74,14 @@ def update_products(parts: DataFrame, regularization: float, by: Sequence[str] =
         return pa.table(keyed_batch(dict(zip(by, key)), solved))
 
     schema = keyed_schema(parts, (*by, "product"), "terms array<double>, features array<double>")
-    sliced = parts.withColumn("slice", F.pmod(F.xxhash64("product"), F.lit(_FAN_IN)))
+    sliced = parts.withColumn("slice", F.pmod(F.xxhash64("product"), F.lit(_PRODUCT_SLICES)))
     return sliced.groupBy(*by, "slice").applyInArrow(solve, schema)
 
 
 def as_only_fit(vectors: DataFrame) -> DataFrame:
+    """Label ``vectors`` for a `TrainingMatrix` call whose list has a single fit."""
     return vectors.withColumn("fit", F.lit(0))
 
 
 def single_precision(vectors: DataFrame) -> DataFrame:
     return vectors.withColumn("features", F.col("features").cast("array<float>"))
-
-
-class TrainingMatrix:
-    """Ratings packed into cached tiles, for use in a ``with`` block.
-
-    The methods take and return vector tables with the ``by`` columns, ``fit``, a code and
-    ``features``, where ``fit`` is a position in the list ``fits``. With ``products`` given, the
-    matrix has exactly those columns. ``concurrent_fits`` says how many fits of the largest
-    size a sweep will amount to.
-    """
-
-    def __init__(
-        self,
-        ratings: DataFrame,
-        by: Sequence[str] = (),
-        products: DataFrame | None = None,
-        concurrent_fits: int = 1,
-    ):
-        self._by = tuple(by)
-        self._layout = (*by, "store_blocks", "product_blocks")
-        self._place = (*self._layout, "store_block", "product_block", "lane", "task")
-        catalogue = cut_lineage(_catalogue(ratings, products, by))
-        self._tiling = Tiling(_sizes(catalogue, by), by, _MOST_PIECES, concurrent_fits)
-        self._spans_tiles = max(self._tiling.most_blocks.values()) > 1
-        self._tiles = self._pack(ratings, catalogue.where("modelled").select(*by, "product"))
-
-    def __enter__(self) -> Self:
-        self._tiles.persist().count()
-        return self
-
-    def __exit__(self, *error: object) -> None:
-        self._tiles.unpersist()
-
-    def fit_products(self, fits: Sequence[Fit], seed: int) -> DataFrame:
-        """The stored product vectors of every fit, trained from a random start."""
-        start = self._start(fits, seed, sweep_in_place=not self._spans_tiles)
-        if not self._spans_tiles:
-            return cut_lineage(start)
-        results = []
-        for sweeps in sorted({fit.params.iterations for fit in fits}):
-            numbers = [number for number, fit in enumerate(fits) if fit.params.iterations == sweeps]
-            for some in itertools.batched(numbers, _FITS_PER_TASK * self._tiling.lanes):
-                results.append(self.sweeps(start.where(F.col("fit").isin(*some)), fits, sweeps))
-        return reduce(DataFrame.unionByName, results)
-
-    def sweeps(self, products: DataFrame, fits: Sequence[Fit], count: int) -> DataFrame:
-        """The stored product vectors after ``count`` sweeps."""
-        if count and not self._spans_tiles:
-            return cut_lineage(self._sweep_in_place(products, fits, count).drop("loss"))
-        for done in range(1, count + 1):
-            products = self.sweep(products, fits).drop("loss")
-            if done == count or done % _SWEEPS_PER_CHECKPOINT == 0:
-                products = cut_lineage(products)
-        return products
-
-    def sweep(self, products: DataFrame, fits: Sequence[Fit]) -> DataFrame:
-        """Solve the stores, then the products. The new vectors' ``loss`` values sum to the fit's."""
-        if not self._spans_tiles:
-            return self._sweep_in_place(products, fits, 1)
-        return self._solve("product", self._with_stores(products, fits, *_equations("product")), fits)
-
-    def solve_stores(self, products: DataFrame, fits: Sequence[Fit]) -> DataFrame:
-        """The store vectors that minimise the loss for the given product vectors."""
-        if self._tiling.most_blocks["product"] > 1:
-            return self._solve("store", self._visit({"product": products}, fits, *_equations("store")), fits)
-
-        def labelled(tile: RatingTile, fit: Fit, vectors: dict[str, np.ndarray]) -> Columns:
-            return {"store": tile.codes["store"], "features": to_vectors(vectors["store"])}
-
-        stores = self._with_stores(products, fits, labelled, "store {store}, features array<double>")
-        return stores.select(*self._by, "fit", "store", "features")
-
-    def product_equations(self, stores: DataFrame, fits: Sequence[Fit]) -> DataFrame:
-        """Each product's summed ``terms``, given a vector for every store of the matrix."""
-        partials = self._visit({"store": stores}, fits, *_equations("product"))
-        return self._gather("product", partials, until=1).select(*self._by, "fit", "product", "terms")
-
-    def squared_errors(self, products: DataFrame, fits: Sequence[Fit]) -> DataFrame:
-        """Per fit, the ``added`` error over the grid, and the ``held_out`` cells' ``held_out_error``."""
-        schema = "added double, held_out long, held_out_error double"
-        per_tile = self._with_stores(products, fits, RatingTile.squared_errors, schema)
-        sums = (F.sum(name).alias(name) for name in ("added", "held_out", "held_out_error"))
-        return per_tile.groupBy(*self._by, "fit").agg(*sums)
-
-    def _pack(self, ratings: DataFrame, products: DataFrame) -> DataFrame:
-        tiling, keys = self._tiling, (*self._layout, "store_block")
-        hidden = F.col("held_out_in") if "held_out_in" in ratings.columns else F.array().cast("array<int>")
-        rating = F.coalesce(F.col("rating").cast("double"), F.lit(0.0))
-        cells = ratings.select(*self._by, "store", "product", rating.alias("rating"), hidden.alias("held_out_in"))
-        cells = tiling.with_block_counts(cells).withColumn("store_block", own_block("store"))
-
-        def pack(key: tuple[pa.Scalar, ...], cells: pa.Table, products: pa.Table) -> pa.Table:
-            return pa.table(keyed_batch(dict(zip(keys, key)), pack_tiles(cells, products)))
-
-        # Both sides may stem from the ratings, and a cogroup needs columns that it can tell apart.
-        sides = (side.toDF(*side.columns) for side in (cells, tiling.to_tiles(products, "product")))
-        left, right = (tiling.route(side, F.col("store_block")).groupBy(*keys, "task") for side in sides)
-        self._types = cells
-        packed = left.cogroup(right).applyInArrow(pack, keyed_schema(cells, keys, PACKED_SCHEMA))
-        lanes = packed.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(tiling.lanes - 1))))
-        return self._to_tasks(lanes).sortWithinPartitions(*self._place)
-
-    def _to_tasks(self, rows: DataFrame) -> DataFrame:
-        turn = F.col("store_block") * self._tiling.lanes + F.col("lane")
-        return self._tiling.route(rows, turn, "product_block")
-
-    def _start(self, fits: Sequence[Fit], seed: int, sweep_in_place: bool) -> DataFrame:
-        by, lanes = self._by, self._tiling.lanes
-
-        def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for row in itertools.chain.from_iterable(batch.to_struct_array() for batch in batches):
-                tile = RatingTile(row)
-                for number in _by_repeat(range(row["lane"].as_py(), len(fits), lanes), fits):
-                    fit = fits[number]
-                    vectors = tile.random_products(fit, seed)
-                    if sweep_in_place:
-                        vectors = tile.sweep(fit, vectors, fit.params.iterations)
-                    key = {**{name: row[name] for name in by}, "fit": pa.scalar(number, pa.int32())}
-                    yield keyed_batch(key, {"product": tile.codes["product"], "features": to_vectors(vectors)})
-
-        schema = keyed_schema(self._types, by, "fit int, product {product}, features array<double>")
-        return self._tiles.where(F.col("store_block") == 0).mapInArrow(start, schema)
-
-    def _sweep_in_place(self, products: DataFrame, fits: Sequence[Fit], count: int) -> DataFrame:
-        def sweep(tile: RatingTile, fit: Fit, vectors: dict[str, np.ndarray]) -> Columns:
-            stores = tile.solve("store", fit, tile.sweep(fit, vectors["product"], count - 1))
-            solved, loss = solve_equations(tile.equations("product", fit, stores), fit.params.regularization)
-            return {"product": tile.codes["product"], "features": to_vectors(solved), "loss": loss}
-
-        swept = self._visit({"product": products}, fits, sweep, f"product {{product}}, {_SOLVED_SCHEMA}")
-        return swept.drop("store_blocks", "product_blocks")
-
-    def _with_stores(self, products: DataFrame, fits: Sequence[Fit], work: TileWork, schema: str) -> DataFrame:
-        """Run ``work`` on every tile with the product vectors and the store vectors that they imply."""
-        if self._tiling.most_blocks["product"] > 1:
-            products = cut_lineage(products)
-            return self._visit({"product": products, "store": self.solve_stores(products, fits)}, fits, work, schema)
-
-        def solve_first(tile: RatingTile, fit: Fit, vectors: dict[str, np.ndarray]) -> Columns:
-            return work(tile, fit, {**vectors, "store": tile.solve("store", fit, vectors["product"])})
-
-        return self._visit({"product": products}, fits, solve_first, schema)
-
-    def _visit(self, vectors: dict[str, DataFrame], fits: Sequence[Fit], work: TileWork, schema: str) -> DataFrame:
-        """Send ``vectors`` to their tiles and run ``work`` there once per fit."""
-        layout, axes = self._layout, list(vectors)
-
-        def visit(key: tuple[pa.Scalar, ...], packed: pa.Table, sent: pa.Table) -> pa.Table:
-            if not len(packed) or not len(sent):
-                return pa.table({})
-            tile, results = RatingTile(packed.to_struct_array()[0]), []
-            for number in _by_repeat(pc.unique(sent["fit"]).to_pylist(), fits):
-                own = sent.filter(pc.equal(sent["fit"], number))
-                matrices = {axis: _matrix_in_code_order(own, axis) for axis in axes}
-                labels = {**dict(zip(layout, key)), "fit": own["fit"][0]}
-                results.append(keyed_batch(labels, work(tile, fits[number], matrices)))
-            return pa.Table.from_batches(results)
-
-        sides = [
-            self._tiling.to_tiles(rows.select(*self._by, "fit", axis, "features"), axis)
-            for axis, rows in vectors.items()
-        ]
-        sent = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), sides)
-        sent = self._to_tasks(sent.withColumn("lane", F.col("fit") % self._tiling.lanes))
-        pairs = self._tiles.groupBy(*self._place).cogroup(sent.groupBy(*self._place))
-        return pairs.applyInArrow(visit, keyed_schema(self._types, layout, f"fit int, {schema}"))
-
-    def _solve(self, axis: str, partials: DataFrame, fits: Sequence[Fit]) -> DataFrame:
-        """Add up each code's partial equations from all tiles and solve them."""
-
-        def solve(fit: int, bundle: int, terms: np.ndarray) -> Columns:
-            vectors, loss = solve_equations(terms, fits[fit].params.regularization)
-            return {"features": to_vectors(vectors), "loss": loss}
-
-        solved = self._add_up(axis, self._gather(axis, partials, until=_FAN_IN), solve, _SOLVED_SCHEMA)
-        return solved.select(*self._by, "fit", axis, "features", *(["loss"] if axis == "product" else []))
-
-    def _gather(self, axis: str, partials: DataFrame, until: int) -> DataFrame:
-        """Add partial equations in a tree, ``until`` each code has at most that many left."""
-        sources = self._tiling.most_blocks[other_axis(axis)]
-        while sources > until:
-            partials = self._add_up(axis, partials, _pass_on, _PARTIAL_SCHEMA)
-            sources = math.ceil(sources / _FAN_IN)
-        return partials
-
-    def _add_up(
-        self, axis: str, partials: DataFrame, finish: Callable[[int, int, np.ndarray], Columns], schema: str
-    ) -> DataFrame:
-        """Sum up to `_FAN_IN` sources per code, in a fixed order. A group holds about one tile's worth."""
-        labels = (*self._layout, "fit")
-
-        def add_up(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-            rows = rows.sort_by([(axis, "ascending"), ("source", "ascending")])
-            codes = pc.unique(rows[axis])
-            terms = to_matrix(rows["terms"])
-            summed = terms.reshape(len(codes), -1, terms.shape[1]).sum(axis=1)
-            result = finish(rows["fit"][0].as_py(), rows["bundle"][0].as_py(), summed)
-            return pa.table(keyed_batch(dict(zip(labels, key)), {axis: codes, **result}))
-
-        slices = F.col(f"{axis}_blocks") * F.least(f"{other_axis(axis)}_blocks", F.lit(_FAN_IN))
-        sliced = partials.withColumns(
-            {"slice": F.pmod(F.xxhash64(axis), slices), "bundle": F.floor(F.col("source") / _FAN_IN)}
-        )
-        return (
-            self._tiling.route(sliced, F.col("fit") * slices + F.col("slice"), "bundle")
-            .groupBy(*labels, "slice", "bundle", "task")
-            .applyInArrow(add_up, keyed_schema(partials, (*labels, axis), schema))
-        )
-
-
-def _catalogue(ratings: DataFrame, products: DataFrame | None, by: Sequence[str]) -> DataFrame:
-    """Every product with its number of ``cells``, and whether it is to be ``modelled``."""
-    keys = [*by, "product"]
-    counts = ratings.groupBy(*keys).agg(F.count("*").alias("cells"))
-    if products is None:
-        return counts.withColumn("modelled", F.lit(True))
-    return counts.join(products.select(*keys, F.lit(True).alias("modelled")), keys, "full")
-
-
-def _sizes(catalogue: DataFrame, by: Sequence[str]) -> DataFrame:
-    spark = catalogue.sparkSession
-    blocks = F.ceil(F.count("modelled") / TILE_PRODUCTS.of(spark))
-    load = F.sum("cells") / TILE_RATINGS.of(spark) * F.when(blocks > 1, _SPLIT_CATALOGUE_SHRINK).otherwise(1)
-    code_bytes = table_bytes(catalogue.select(*by, "product")).alias("catalogue_bytes")
-    return catalogue.groupBy(*by).agg(load.alias("load"), blocks.alias("product_blocks"), code_bytes)
-
-
-def _equations(axis: str) -> tuple[TileWork, str]:
-    """The work that gives a tile's part of one axis' equations, and its schema."""
-
-    def work(tile: RatingTile, fit: Fit, vectors: dict[str, np.ndarray]) -> Columns:
-        terms = tile.equations(axis, fit, vectors[other_axis(axis)])
-        source = np.full(len(terms), tile.blocks[other_axis(axis)])
-        return {axis: tile.codes[axis], "source": source, "terms": to_vectors(terms)}
-
-    return work, f"{axis} {{{axis}}}, {_PARTIAL_SCHEMA}"
-
-
-def _pass_on(fit: int, bundle: int, terms: np.ndarray) -> Columns:
-    return {"source": np.full(len(terms), bundle), "terms": to_vectors(terms)}
-
-
-def _matrix_in_code_order(vectors: pa.Table, axis: str) -> np.ndarray:
-    order = pc.sort_indices(vectors[axis]).to_numpy()[: len(vectors) - vectors[axis].null_count]
-    return to_matrix(vectors["features"])[order]
-
-
-def _by_repeat(numbers: Sequence[int], fits: Sequence[Fit]) -> list[int]:
-    """Fits that hide the same cells come together, so that a tile arranges its rows once for them."""
-    return sorted(numbers, key=lambda number: fits[number].repeat_no or 0)

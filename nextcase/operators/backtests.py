@@ -51,7 +51,9 @@ def compare_rating_schemes(cells: DataFrame, params: Params, holdout: Holdout =
     return report.withColumn("is_best", place == 1)
 
 
-def backtest_offers(past_ratings: DataFrame, later_cells: DataFrame, params: Params = Params(), n: int = 10) -> DataFrame:
+def backtest_offers(
+    past_ratings: DataFrame, later_cells: DataFrame, params: Params = Params(), n: int = 10
+) -> DataFrame:
     """The ``n`` offers that a fit of the past makes each active store, and whether each was ``adopted``."""
     bought = positive_cells(past_ratings)
     model = fit_model(past_ratings, params).for_stores(Selection(bought, ["store"]))

@@ -19,7 +19,7 @@ from nextcase.functions.columns import dot
 from nextcase.limits import TILE_PRODUCTS, TILE_STORES
 from nextcase.operators.joins import lookup, table_bytes
 from nextcase.operators.model import FactorModel
-from nextcase.operators.tiling import Tiling
+from nextcase.operators.tiling import Tiling, keyed_schema
 
 # Vectors longer than this, such as blends of many fits, count as several towards a tile's size.
 _USUAL_WIDTH = 256
@@ -134,12 +134,6 @@ def tiling_of(model: FactorModel) -> Tiling:
     return Tiling(sizes, model.by, _MOST_PIECES)
 
 
-def keyed_schema(rows: DataFrame, keys: Iterable[str], schema: str) -> str:
-    """``keys`` followed by ``schema``, in which ``{name}`` is the type of that column of ``rows``."""
-    types = dict(rows.dtypes)
-    return ", ".join([*(f"`{key}` {types[key]}" for key in keys), schema.format_map(types)])
-
-
 def score_all(model: FactorModel) -> DataFrame:
     """The ``prediction`` of every store for every product of its model, bought or not."""
 

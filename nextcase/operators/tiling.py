@@ -6,7 +6,7 @@ half of all stores is spread over half of all tasks. Training and scoring both w
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,12 @@ from nextcase.limits import BROADCAST_BYTES
 from nextcase.operators.joins import lookup
 from nextcase.session import cut_lineage
 
+# Beyond this many tasks per core, a task takes several tiles in turn, which keeps shuffle blocks large.
+_TASKS_PER_CORE = 8
+
+# Rows that are to be copied more often than this are first spread over the cluster.
+_COPIES_IN_PLACE = 32
+
 
 class Tiling:
     """The number of blocks in every group, and the task that each tile goes to.
@@ -41,7 +47,8 @@ class Tiling:
         block_load = min(1.0, max(even_share, 1 / most_pieces))
         self.most_blocks = {"store": math.ceil(largest_load / block_load), "product": product_blocks}
         # Groups start at unrelated tasks; spare tasks keep their tiles from piling up on one.
-        self._tasks = (math.ceil(total_load / block_load) + 2 * min(groups - 1, cores)) * self.lanes
+        tasks = (math.ceil(total_load / block_load) + 2 * min(groups - 1, cores)) * self.lanes
+        self._tasks = min(tasks, max(_TASKS_PER_CORE * cores, int(spark.conf.get("spark.sql.shuffle.partitions"))))
         counts = sizes.select(*by, F.ceil(load / block_load).alias("store_blocks"), blocks)
         self._counts = counts.where(F.col("store_blocks") * blocks > 0)
 
@@ -57,6 +64,8 @@ class Tiling:
     def to_tiles(self, rows: DataFrame, axis: str) -> DataFrame:
         """Copy each store or product row to every tile that it belongs to."""
         other = other_axis(axis)
+        if self.most_blocks[other] > _COPIES_IN_PLACE:
+            rows = rows.repartition(self._tasks, axis)
         blocks = own_block(axis).alias(f"{axis}_block"), every_block(other).alias(f"{other}_block")
         return self.with_block_counts(rows).select("*", *blocks)
 
@@ -71,6 +80,12 @@ class Tiling:
         return routed.repartitionById(self._tasks, "task")
 
 
+def keyed_schema(rows: DataFrame, keys: Iterable[str], schema: str) -> str:
+    """``keys`` followed by ``schema``, in which ``{name}`` is the type of that column of ``rows``."""
+    types = dict(rows.dtypes)
+    return ", ".join([*(f"`{key}` {types[key]}" for key in keys), schema.format_map(types)])
+
+
 def other_axis(axis: str) -> str:
     return "product" if axis == "store" else "store"
 

@@ -38,6 +38,12 @@ def sparse_rating_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved.with_shape()
 
 
+def decoded_rating_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every market's matrix of net cases, repeated pairs summed, with the codes behind its coordinates."""
+    matrix = rating_matrix(Dataset(spark, data_dir).market_sales().rows(), MARKET, repeated="sum")
+    return matrix.decode(matrix.entries).select("market", "store_idx", "product_idx", "store", "product", "rating")
+
+
 def rating_sheet_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The home market's ratings saved as a wide sheet with its gaps filled, then melted back into rows."""
     ratings = Dataset(spark, data_dir).home_sales().ratings()

@@ -28,6 +28,13 @@ FROM ratings JOIN stores USING (market, store) JOIN products USING (market, prod
 WHERE rating <> 0
 """
 
+DECODED_RATING_MATRIX = f"""
+WITH {MARKET_CELLS}, {_DICTIONARIES}
+SELECT market, store_idx, product_idx, store, product, cell AS rating
+FROM cells JOIN stores USING (market, store) JOIN products USING (market, product)
+WHERE cell <> 0
+"""
+
 RATING_SHEET_ROUND_TRIP = f"WITH {HOME_RATINGS}, {GRID} SELECT store, product, rating FROM grid"
 
 CONFIDENCE_MATRIX = f"""

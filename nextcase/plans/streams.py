@@ -82,7 +82,7 @@ def _play_deliveries(data: Dataset, job: FeedJob) -> None:
 
 
 def _play(data: Dataset, table: str, arrival: str, rename: Callable[[DataFrame], DataFrame], job: FeedJob) -> None:
-    inbox = f"{job.folder}/inbox"
+    inbox, cores = f"{job.folder}/inbox", data.spark.sparkContext.defaultParallelism
     for rows in instalments(data.table(table), arrival):
         rows.write.mode("append").parquet(inbox)
-        job.catch_up(rename(read_feed(data.spark, inbox, SCHEMAS[table])))
+        job.catch_up(rename(read_feed(data.spark, inbox, SCHEMAS[table])), state_partitions=cores)

@@ -42,6 +42,12 @@ def grid_search_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_search(ratings, QUICK_SEARCH, new_work_folder(spark, "search")).report.drop("iterations")
 
 
+def held_out_search_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same four candidates measured on the hidden ratings alone, which no fit can have memorised."""
+    ratings, search = Dataset(spark, data_dir).home_sales().ratings(), replace(QUICK_SEARCH, scope="held_out")
+    return run_search(ratings, search, new_work_folder(spark, "search")).report.drop("iterations", "zero_rmse")
+
+
 def repeated_search_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default candidate's error in each of 30 splits of the home market, every model being kept."""
     ratings = Dataset(spark, data_dir).home_sales().ratings()

@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from nextcase.session import cut_lineage
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class FeedJob(ABC):
     """A stream that maintains tables below ``folder``, where it also saves its progress.
@@ -30,15 +32,23 @@ class FeedJob(ABC):
     def apply(self, batch: DataFrame, tag: str) -> None:
         """Write what a batch changes. Must be safe to repeat with the same ``tag``."""
 
-    def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        """Run in the background, for example with ``processingTime="10 minutes"``."""
+    def start(self, stream: DataFrame, state_partitions: int | None = None, **trigger: str | bool) -> StreamingQuery:
+        """Run in the background, for example with ``processingTime="10 minutes"``.
+
+        The first start fixes ``state_partitions`` for good; it defaults to the session's shuffle partitions.
+        """
         writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self._take)
         writer = writer.option("checkpointLocation", f"{self.folder}/progress")
-        return (writer.trigger(**trigger) if trigger else writer).start()
-
-    def catch_up(self, stream: DataFrame) -> None:
+        usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
+        self.spark.conf.set(_SHUFFLE_PARTITIONS, state_partitions or usual)
+        try:
+            return (writer.trigger(**trigger) if trigger else writer).start()
+        finally:
+            self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
+    def catch_up(self, stream: DataFrame, state_partitions: int | None = None) -> None:
         """Take in everything that has arrived since the last run, then stop."""
-        self.start(stream, availableNow=True).awaitTermination()
+        self.start(stream, state_partitions, availableNow=True).awaitTermination()
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
         # The batch is stored so that its state is updated once however often it is read. It then

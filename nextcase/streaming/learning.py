@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from nextcase.functions.columns import total
 from nextcase.jobs.offer_table import OfferTable
-from nextcase.operators.als import TrainingMatrix, as_only_fit, update_products
+from nextcase.operators.als import as_only_fit, update_products
 from nextcase.operators.deliveries import CELL, STORE
 from nextcase.operators.joins import Selection, lookup
 from nextcase.operators.model import FactorModel
 from nextcase.operators.offers import purchases
 from nextcase.operators.parameters import Fit, Params
 from nextcase.operators.ratings import MARKET, clamp_bounds, clamp_to_bounds, log_rating, replace_at_or_below
+from nextcase.operators.training_matrix import TrainingMatrix
 from nextcase.session import cut_lineage
 from nextcase.sources.tables import KeyedTable, Table
 from nextcase.streaming.deliveries import usable_once

@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from nextcase.limits import TILE_PRODUCTS, TILE_RATINGS
-from nextcase.operators.als import TrainingMatrix, as_only_fit, fit_model, fold_in, refit
+from nextcase.operators.als import as_only_fit, fit_model, fold_in, refit
 from nextcase.operators.offers import purchases, top_products
 from nextcase.operators.parameters import Fit, Params
+from nextcase.operators.training_matrix import TrainingMatrix
 from tests.helpers import (
     cells_of,
     code,

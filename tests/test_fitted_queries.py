@@ -163,6 +163,14 @@ def test_the_search_report_marks_the_candidate_with_the_least_error(spark, mediu
     assert errors[1] < errors[0] and errors[3] < errors[2] and min(errors) < 0.87 * zero_error
 
 
+def test_on_hidden_ratings_alone_the_largest_models_no_longer_win(spark, medium_tables, home):
+    report, positives = sorted(training.held_out_search_report(spark, medium_tables).collect()), home[2][home[2] > 0]
+    (best,) = [row for row in report if row.is_best]
+    assert [row.held_out for row in report] == [math.ceil(0.3 * len(positives))] * 4
+    assert best.rmse_ave == min(row.rmse_ave for row in report) < root_mean_square(positives)
+    assert best.factors == 10
+
+
 def test_the_ledger_has_thirty_different_repeats_and_their_running_error(spark, medium_tables, home):
     ledger = sorted(training.repeated_search_ledger(spark, medium_tables).collect())
     assert [row[:2] for row in ledger] == [(repeat, math.ceil(0.3 * (home[2] > 0).sum())) for repeat in range(30)]
@@ -211,7 +219,8 @@ def test_every_rating_scheme_ranks_hidden_purchases_better_than_chance(spark, me
     shares = cells / np.where(totals > 0, totals, np.inf)
     report = sorted(evaluation.rating_scheme_comparison(spark, medium_tables).collect())
     assert [row[:2] for row in report] == [(name, math.ceil(0.3 * bought.sum())) for name in ("binary", "log", "share")]
-    assert [row.mean_rating for row in report] == pytest.approx([1, np.log1p(cells[bought]).mean(), shares[bought].mean()])
+    means = [1, np.log1p(cells[bought]).mean(), shares[bought].mean()]
+    assert [row.mean_rating for row in report] == pytest.approx(means)
     percentiles = [row.mean_percentile for row in report]
     assert all(found < limit for found, limit in zip(percentiles, [0.3, 0.3, 0.4]))
     assert [row.is_best for row in report] == [found == min(percentiles) for found in percentiles]

@@ -63,7 +63,8 @@ def test_large_samples_are_exact_even_and_independent(spark):
     for one, other in itertools.combinations(samples, 2):
         assert len(one & other) / size == pytest.approx(0.09, abs=0.01)
     for group_of in (lambda row: row.product, lambda row: row.rating, lambda row: row.store // 201):
-        everything, hidden = Counter(map(group_of, rows)), Counter(group_of(row) for row in rows if 0 in row.held_out_in)
+        everything = Counter(map(group_of, rows))
+        hidden = Counter(group_of(row) for row in rows if 0 in row.held_out_in)
         assert all(0.25 < hidden[group] / count < 0.35 for group, count in everything.items())
 
 

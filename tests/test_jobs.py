@@ -15,10 +15,10 @@ from nextcase.jobs.search import Search
 from nextcase.jobs.training import train_markets, train_until_converged
 from nextcase.jobs.tuning import run_per_market, run_single_market
 from nextcase.limits import WORK_PER_SAVE
-from nextcase.operators.als import TrainingMatrix
 from nextcase.operators.deliveries import delivered_pairs
 from nextcase.operators.offers import purchases
 from nextcase.operators.parameters import Params
+from nextcase.operators.training_matrix import TrainingMatrix
 from nextcase.sources.dataset import Dataset
 from nextcase.sources.models import load_market_model
 from nextcase.sources.tables import KeyedTable, MarketTable, Table

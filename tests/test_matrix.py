@@ -24,7 +24,8 @@ def test_a_sheet_sorts_its_products_and_fills_its_gaps(spark):
 
 
 def test_coordinates_follow_code_order_and_decode_again(spark):
-    matrix = rating_matrix(ratings_of(spark, [*UNSORTED_SALES, ("AA", "1234", 0), ("AA", "5678", None), (None, "0", 1)]))
+    without_entries = [("AA", "1234", 0), ("AA", "5678", None), (None, "0", 1)]
+    matrix = rating_matrix(ratings_of(spark, UNSORTED_SALES + without_entries))
     assert tuples(matrix.with_shape()) == [
         (0, 0, 10, 3, 3),
         (0, 1, 20, 3, 3),

@@ -57,6 +57,7 @@ STATEMENTS = {
     ratings.transformation_history: ratings_sql.TRANSFORMATION_HISTORY,
     matrix.key_dictionaries: matrix_sql.KEY_DICTIONARIES,
     matrix.sparse_rating_matrix: matrix_sql.SPARSE_RATING_MATRIX,
+    matrix.decoded_rating_matrix: matrix_sql.DECODED_RATING_MATRIX,
     matrix.rating_sheet_round_trip: matrix_sql.RATING_SHEET_ROUND_TRIP,
     matrix.confidence_matrix: matrix_sql.CONFIDENCE_MATRIX,
     matrix.store_index_lookup: matrix_sql.STORE_INDEX_LOOKUP,

@@ -28,7 +28,9 @@ from tests.helpers import (
     tuples,
 )
 
-tied_scores = arrays(float, array_shapes(min_dims=2, max_dims=2, max_side=70), elements=st.sampled_from([-np.inf, 0, 1, 2]))
+tied_scores = arrays(
+    float, array_shapes(min_dims=2, max_dims=2, max_side=70), elements=st.sampled_from([-np.inf, 0, 1, 2])
+)
 
 
 @examples(deadline=None, derandomize=True, database=None)
@@ -103,8 +105,8 @@ def test_a_large_market_is_spread_over_bounded_tiles(spark, tiny_tiles):
     def shape(tile):
         yield {"stores": np.array([len(tile.stores)]), "products": np.array([len(tile.products)])}
 
-    model = FactorModel(vectors("store", {"big": 80, "small": 2}), vectors("product", {"big": 12, "small": 3}), ("market",))
-    tiles = tuples(map_tiles(model, shape, "stores long, products long"))
+    sides = vectors("store", {"big": 80, "small": 2}), vectors("product", {"big": 12, "small": 3})
+    tiles = tuples(map_tiles(FactorModel(*sides, ("market",)), shape, "stores long, products long"))
     assert tiles[-1] == ("small", 2, 3)
     assert sum(stores * products for _, stores, products in tiles[:-1]) == 80 * 12
     assert max(stores for _, stores, _ in tiles) < 20 and max(products for *_, products in tiles) < 12
@@ -129,7 +131,7 @@ def test_errors_fold_by_halving_or_by_mean_and_the_earliest_wins_ties(spark):
 def test_a_blended_model_scores_the_blend_of_its_fits(spark, blend, weights):
     generator = np.random.default_rng(0)
     sides = [(generator.normal(size=(5, width)), generator.normal(size=(4, width))) for width in (2, 3, 2)]
-    first, second, third = (model_of(spark, *fit).rows().withColumn("repeat_no", F.lit(n)) for n, fit in enumerate(sides))
-    fits = FactorModel.from_rows(third.union(first).union(second), ["repeat_no"])
+    rows = [model_of(spark, *fit).rows().withColumn("repeat_no", F.lit(n)) for n, fit in enumerate(sides)]
+    fits = FactorModel.from_rows(rows[2].union(rows[0]).union(rows[1]), ["repeat_no"])
     expected = sum(weight * stores @ products.T for weight, (stores, products) in zip(weights, sides))
     np.testing.assert_allclose(scores_of(blend_repeats(fits, blend)), expected, atol=1e-12)
