@@ -49,7 +49,7 @@ class OfferTable:
 
         If ``model`` and ``bought`` cover only some stores, ``stores`` says which.
         """
-        old = self.read() if stores is None else stores.narrow(self.read())
+        old = self._table.read(stores)
         new = top_products(model, bought, self._n)
         lists = _as_lists(old, "_old").join(_as_lists(new, "_new"), list(STORE), "full")
         slots = F.greatest(F.array_size("_old"), F.array_size("_new"))

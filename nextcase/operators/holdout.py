@@ -8,18 +8,11 @@ retried task draws the same cells again.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextcase.operators.joins import with_group_values
 
-# A cell is hidden if its ticket is at most the repeat's last one. The codes settle the rare equal draws.
-_REPEAT_IF_HIDDEN = """
-    if(xxhash64(_cell, {0}) < _cutoffs[{0}].last.draw
-       OR xxhash64(_cell, {0}) = _cutoffs[{0}].last.draw AND struct(store, product) <= _cutoffs[{0}].last.codes,
-       {0}, -1)
-"""
-
 
 @dataclass(frozen=True)
 class Holdout:
@@ -48,8 +41,8 @@ def draw_repeats(cells: DataFrame, repeats: int, holdout: Holdout = Holdout(), b
     """
     cutoffs = _cutoffs(positive_cells(cells, holdout.threshold), repeats, holdout, by)
     # One term per repeat rather than a lambda over the cutoffs, which Spark could not compile.
-    terms = ", ".join(_REPEAT_IF_HIDDEN.format(repeat_no) for repeat_no in range(repeats))
-    hiding = F.when(F.col("rating") > holdout.threshold, F.expr(f"array_remove(array({terms}), -1)"))
+    terms = [F.when(_draw(F.lit(n)) <= F.col("_cutoffs")[n], n).otherwise(-1) for n in range(repeats)]
+    hiding = F.when(F.col("rating") > holdout.threshold, F.array_remove(F.array(*terms), -1))
     return with_group_values(_with_cell_hash(cells, holdout), cutoffs, by).select(
         *cells.columns,
         hiding.otherwise(F.array()).alias("held_out_in"),
@@ -76,34 +69,37 @@ def sample_sizes(cells: DataFrame, holdout: Holdout = Holdout(), by: Sequence[st
 
 
 def _cutoffs(positives: DataFrame, repeats: int, holdout: Holdout, by: Sequence[str]) -> DataFrame:
-    """Per group, the ticket of the last hidden cell of every repeat.
+    """Per group, the draw of the last hidden cell of every repeat.
 
-    Draws are uniform, so that ticket lies within ``5/√n`` of ``fraction`` except with probability
-    below 1e-21 (Hoeffding's inequality). Draws below this band are only counted, and just the
-    ``10·√n`` or so inside it are sorted. A miss would fail the job rather than bend the sample.
+    Draws are uniform, so that one lies within ``5/√n`` of ``fraction`` except with probability below
+    1e-21 (Hoeffding's inequality). Draws below this band are only counted, and just the ``10·√n`` or
+    so inside it are sorted. A miss, or a tie at the very cutoff, fails the job rather than bend the sample.
     """
     sizes = sample_sizes(positives, holdout, by).where(F.col("sample_size") > 0)
-    draw = F.xxhash64("_cell", "repeat_no")
-    ticket = F.struct(draw.alias("draw"), F.struct("store", "product").alias("codes"))
+    draw = _draw(F.col("repeat_no"))
     offset = draw / 2.0**64 + 0.5 - holdout.fraction
     margin = 5 / F.sqrt("positives") + 1 / F.col("positives")
     keys = [*by, "sample_size", "repeat_no"]
-    reached = F.sum("count").over(Window.partitionBy(*keys).orderBy(F.asc_nulls_first("_ticket")))
-    last = F.max(F.when(F.col("_reached") == F.col("sample_size"), F.col("_ticket")))
-    missed = F.raise_error("No exact sample can be drawn; a store and product may occur only once")
+    reached = F.sum("count").over(Window.partitionBy(*keys).orderBy(F.asc_nulls_first("_draw")))
+    cutoff = F.max(F.when(F.col("_reached") == F.col("sample_size"), F.col("_draw")))
+    missed = F.raise_error("No exact sample with this seed; does a store and product occur more than once?")
     return (
         with_group_values(_with_cell_hash(positives, holdout), sizes, by)
         .withColumn("repeat_no", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))))
         .where(offset <= margin)
-        .groupBy(*keys, F.when(offset >= -margin, ticket).alias("_ticket"))
+        .groupBy(*keys, F.when(offset >= -margin, draw).alias("_draw"))
         .count()
         .withColumn("_reached", reached)
         .groupBy(*keys)
-        .agg(F.coalesce(last, missed).alias("last"))
+        .agg(F.coalesce(cutoff, missed).alias("cutoff"))
         .groupBy(*by, "sample_size")
-        .agg(F.sort_array(F.collect_list(F.struct("repeat_no", "last"))).alias("_cutoffs"))
+        .agg(F.sort_array(F.collect_list(F.struct("repeat_no", "cutoff")))["cutoff"].alias("_cutoffs"))
     )
 
 
+def _draw(repeat_no: Column) -> Column:
+    return F.xxhash64("_cell", repeat_no)
+
+
 def _with_cell_hash(cells: DataFrame, holdout: Holdout) -> DataFrame:
     return cells.withColumn("_cell", F.xxhash64(F.lit(holdout.seed).cast("long"), "store", "product"))

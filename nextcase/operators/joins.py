@@ -79,7 +79,7 @@ def _salted_join(
 ) -> DataFrame:
     """Spread each hot key over as many tasks as it needs, and copy only its table rows to them."""
     per_task = ROWS_PER_KEY.of(rows.sparkSession)
-    hot_keys = (
+    hot_keys = cut_lineage(
         rows.groupBy(*on)
         .agg(F.ceil(F.count("*") / per_task).alias("_salts"))
         .where(F.col("_salts") > 1)
@@ -92,8 +92,8 @@ def _salted_join(
         marked = equi_join(side, F.broadcast(hot_keys), on, "left", nulls_match=True)
         return marked.withColumn("_salt", salt).drop("_salts")
 
-    # The input partition takes part so that exact copies of one row spread out too.
-    one_salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), salts)
+    # Salting by input partition spreads even exact copies, and gives a retried task the same salts.
+    one_salt = F.pmod(F.spark_partition_id(), salts)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     joined = equi_join(salted(rows, one_salt), salted(table, every_salt), [*on, "_salt"], how, nulls_match)
     return joined.drop("_salt")

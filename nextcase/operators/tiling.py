@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextcase.limits import BROADCAST_BYTES
-from nextcase.operators.joins import lookup
+from nextcase.operators.joins import lookup, table_bytes
 from nextcase.session import cut_lineage
 
 # Beyond this many tasks per core, a task takes several tiles in turn, which keeps shuffle blocks large.
@@ -35,8 +35,9 @@ class Tiling:
         spark = sizes.sparkSession
         sizes = cut_lineage(sizes) if by else sizes
         load, blocks = F.col("load"), F.col("product_blocks")
-        summary = sizes.agg(F.count("*"), F.sum(load * blocks), F.max(load), F.max(blocks), F.sum("catalogue_bytes"))
-        groups, total_load, largest_load, product_blocks, catalogue_bytes = (value or 1 for value in summary.first())
+        figures = F.sum(load * blocks), F.max(load), F.max(blocks), F.sum("catalogue_bytes"), table_bytes(sizes)
+        summary = (value or 1 for value in sizes.agg(F.count("*"), *figures).first())
+        groups, total_load, largest_load, product_blocks, catalogue_bytes, own_bytes = summary
         cores = spark.sparkContext.defaultParallelism
 
         self.by = tuple(by)
@@ -51,6 +52,7 @@ class Tiling:
         self._tasks = min(tasks, max(_TASKS_PER_CORE * cores, int(spark.conf.get("spark.sql.shuffle.partitions"))))
         counts = sizes.select(*by, F.ceil(load / block_load).alias("store_blocks"), blocks)
         self._counts = counts.where(F.col("store_blocks") * blocks > 0)
+        self._small_counts = own_bytes <= BROADCAST_BYTES.of(spark)
 
     def with_block_counts(self, rows: DataFrame) -> DataFrame:
         """Add ``store_blocks`` and ``product_blocks``, dropping the rows of groups without tiles."""
@@ -58,8 +60,7 @@ class Tiling:
             return rows.withColumns(
                 {f"{axis}_blocks": F.lit(count).cast("long") for axis, count in self.most_blocks.items()}
             )
-        # Every group with tiles has a product, so the counts are about as small as the catalogue at most.
-        return lookup(rows, self._counts, self.by, "inner", small=self.small_catalogue)
+        return lookup(rows, self._counts, self.by, "inner", small=self._small_counts)
 
     def to_tiles(self, rows: DataFrame, axis: str) -> DataFrame:
         """Copy each store or product row to every tile that it belongs to."""

@@ -40,7 +40,7 @@ _FAN_IN = 32
 # A lost executor costs at most this many sweeps, and older shuffle files can be released.
 _SWEEPS_PER_CHECKPOINT = 5
 
-# The fits whose equations one task holds at a time.
+# The fits whose equations or store vectors one task holds at a time.
 _FITS_PER_TASK = 4
 
 # With several product blocks the stores' equations are shuffled too, so tiles must be smaller.
@@ -92,11 +92,10 @@ class TrainingMatrix:
         start = self._start(fits, seed, sweep_in_place=not self._spans_tiles)
         if not self._spans_tiles:
             return cut_lineage(start)
-        results = []
-        for sweeps in sorted({fit.params.iterations for fit in fits}):
-            numbers = [number for number, fit in enumerate(fits) if fit.params.iterations == sweeps]
-            for some in itertools.batched(numbers, _FITS_PER_TASK * self._tiling.lanes):
-                results.append(self.sweeps(start.where(F.col("fit").isin(*some)), fits, sweeps))
+        results = [
+            self.sweeps(start.where(F.col("fit").isin(*some)), fits, fits[some[0]].params.iterations)
+            for some in self._passes(fits)
+        ]
         return reduce(DataFrame.unionByName, results)
 
     def sweeps(self, products: DataFrame, fits: Sequence[Fit], count: int) -> DataFrame:
@@ -117,14 +116,8 @@ class TrainingMatrix:
 
     def solve_stores(self, products: DataFrame, fits: Sequence[Fit]) -> DataFrame:
         """The store vectors that minimise the loss for the given product vectors."""
-        if self._tiling.most_blocks["product"] > 1:
-            return self._solve("store", self._visit({"product": products}, fits, *_equations("store")), fits)
-
-        def labelled(tile: RatingTile, fit: Fit, vectors: dict[str, np.ndarray]) -> Columns:
-            return {"store": tile.codes["store"], "features": to_vectors(vectors["store"])}
-
-        stores = self._with_stores(products, fits, labelled, "store {store}, features array<double>")
-        return stores.select(*self._by, "fit", "store", "features")
+        results = [self._solve_stores(products.where(F.col("fit").isin(*some)), fits) for some in self._passes(fits)]
+        return reduce(DataFrame.unionByName, results)
 
     def product_equations(self, stores: DataFrame, fits: Sequence[Fit]) -> DataFrame:
         """Each product's summed ``terms``, given a vector for every store of the matrix."""
@@ -138,6 +131,15 @@ class TrainingMatrix:
         sums = (F.sum(name).alias(name) for name in ("added", "held_out", "held_out_error"))
         return per_tile.groupBy(*self._by, "fit").agg(*sums)
 
+    def _passes(self, fits: Sequence[Fit]) -> Iterator[Sequence[int]]:
+        """The fits that run together: equally long ones, and no more than a task has room for."""
+        if not self._spans_tiles:
+            yield range(len(fits))
+            return
+        for sweeps in sorted({fit.params.iterations for fit in fits}):
+            numbers = [number for number, fit in enumerate(fits) if fit.params.iterations == sweeps]
+            yield from itertools.batched(numbers, _FITS_PER_TASK * self._tiling.lanes)
+
     def _pack(self, products: DataFrame) -> DataFrame:
         """The tiles, one copy per lane, partitioned and sorted as every later cogroup needs them."""
         cells, tiling, keys = self._cells, self._tiling, (*self._layout, "store_block")
@@ -183,6 +185,16 @@ class TrainingMatrix:
         swept = self._visit({"product": products}, fits, sweep, f"product {{product}}, {_SOLVED_SCHEMA}")
         return swept.drop("store_blocks", "product_blocks")
 
+    def _solve_stores(self, products: DataFrame, fits: Sequence[Fit]) -> DataFrame:
+        if self._tiling.most_blocks["product"] > 1:
+            return self._solve("store", self._visit({"product": products}, fits, *_equations("store")), fits)
+
+        def labelled(tile: RatingTile, fit: Fit, vectors: dict[str, np.ndarray]) -> Columns:
+            return {"store": tile.codes["store"], "features": to_vectors(vectors["store"])}
+
+        stores = self._with_stores(products, fits, labelled, "store {store}, features array<double>")
+        return stores.select(*self._by, "fit", "store", "features")
+
     def _with_stores(self, products: DataFrame, fits: Sequence[Fit], work: TileWork, schema: str) -> DataFrame:
         """Run ``work`` on every tile with the product vectors and the store vectors that they imply."""
         if self._tiling.most_blocks["product"] > 1:

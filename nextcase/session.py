@@ -10,12 +10,16 @@ from nextcase.sources.storage import Location
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-_SESSION_DEFAULTS = {
+_START_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Sweeps and stream batches build the same plans again and again; these two make that cheaper.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # The streams remember every id they have seen, which must not have to fit in the heap.
+}
+
+# The streams remember every id they have seen, which must not have to fit in the heap.
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -26,8 +30,11 @@ _SESSION_DEFAULTS = {
 
 def build_session(app_name: str = "nextcase", conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with settings that suit these jobs; ``conf`` overrides them."""
-    settings = {**_SESSION_DEFAULTS, **(conf or {})}
-    return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map={**_START_SETTINGS, **(conf or {})}).getOrCreate()
+    for key, value in _STATE_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

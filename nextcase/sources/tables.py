@@ -8,6 +8,7 @@ disturbed, and a stopped job leaves the table as it was. A table has one writing
 import json
 import re
 import threading
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 from urllib.parse import quote, unquote
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from nextcase.operators.joins import Selection
 from nextcase.operators.ranking import top_per_group
 from nextcase.sources.storage import Location
 
@@ -59,9 +61,9 @@ class Table:
         reader = self.spark.read.format(self._format).options(**self._options).schema(self._schemas[chosen[-1]])
         return reader.load([f"{self.path}/{folder}" for folder in chosen])
 
-    def unused_folders(self) -> list[str]:
-        """Replaced and unfinished writes, which the owner may remove while no job uses the table."""
-        used = set(self._folders().values())
+    def unused_folders(self, obsolete: Sequence[str] = ()) -> list[str]:
+        """Replaced and unfinished writes, and ``obsolete`` parts, which the owner may remove between runs."""
+        used = {folder for part, folder in self._folders().items() if part not in obsolete}
         return [f"{self.path}/{found[0]}" for found in self._writes() if found[0] not in used]
 
     def _writes(self) -> list[re.Match]:
@@ -119,7 +121,7 @@ class KeyedTable:
         return _change(tag) in self._table.parts()
 
     def replace(self, rows: DataFrame) -> None:
-        self._table.write(rows, f"base-{len(self._table.parts())}")
+        self._table.write(rows, f"base-{uuid.uuid4().hex}")
 
     def upsert(self, rows: DataFrame, tag: str | None = None, remove_where: Column | None = None) -> None:
         """Insert or replace ``rows``, or remove their keys where ``remove_where`` holds, all at once.
@@ -127,31 +129,43 @@ class KeyedTable:
         An upsert whose ``tag`` has been applied before does nothing, which makes a retry harmless.
         """
         parts = self._table.parts()
-        part = _change(tag or f"no-{len(parts)}")
+        part = _change(tag or uuid.uuid4().hex)
         if part in parts:
             return
         removed = F.lit(False) if remove_where is None else remove_where
-        self._table.write(rows.withColumns({"_removed": removed, "_change_no": F.lit(len(parts))}), part)
-        if len(_current([*parts, part])[1]) >= self._most_changes:
+        change_no = len(_current(parts)[1]) + 1
+        self._table.write(rows.withColumns({"_removed": removed, "_change_no": F.lit(change_no)}), part)
+        if change_no >= self._most_changes:
             self.replace(self.read())
 
     def upserted(self, tag: str) -> DataFrame:
         """The rows that one upsert wrote."""
         return _present(self._table.read(_change(tag)))
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before the upsert with the given tag."""
+    def read(self, within: Selection | None = None, before: str | None = None) -> DataFrame:
+        """The rows, or those ``within`` a selection, as they are now or were ``before`` a tagged upsert."""
         parts = self._table.parts()
         if before is not None and _change(before) in parts:
             parts = parts[: parts.index(_change(before))]
         base, changes = _current(parts)
+
+        def rows_of(*names: str) -> DataFrame:
+            rows = self._table.read(*names)
+            return rows if within is None else within.narrow(rows)
+
         if not changes:
-            return self._table.read(base or "base")
-        changed = self._table.read(*changes)
+            return rows_of(base or "base")
+        changed = rows_of(*changes)
         latest = top_per_group(changed, self.keys, [F.desc("_change_no")], 1, "_age") if changes[1:] else changed
         if base is None:
             return _present(latest)
-        return _present(latest).unionByName(self._table.read(base).join(changed, self.keys, "left_anti"))
+        return _present(latest).unionByName(rows_of(base).join(changed, self.keys, "left_anti"))
+
+    def unused_folders(self) -> list[str]:
+        """What the owner may remove between runs. The base before the latest stays, for a retried batch."""
+        parts = self._table.parts()
+        bases = _base_positions(parts)
+        return self._table.unused_folders(parts[: bases[-2]] if bases[1:] else [])
 
 
 def _present(changes: DataFrame) -> DataFrame:
@@ -162,9 +176,13 @@ def _change(tag: str) -> str:
     return f"change-{tag}"
 
 
+def _base_positions(parts: Sequence[str]) -> list[int]:
+    return [position for position, part in enumerate(parts) if part.startswith("base-")]
+
+
 def _current(parts: Sequence[str]) -> tuple[str | None, Sequence[str]]:
     """The latest base, if any, and the changes after it."""
-    bases = [position for position, part in enumerate(parts) if part.startswith("base-")]
+    bases = _base_positions(parts)
     return (parts[bases[-1]], parts[bases[-1] + 1 :]) if bases else (None, parts)
 
 

@@ -53,7 +53,7 @@ class StoreRatings(FeedJob):
             return
         # One delivery changes all the shares of its store, so every cell of a touched store is rated again.
         if self.ratings.exists():
-            held = Selection(batch, STORE).narrow(self.ratings.read())
+            held = self.ratings.read(Selection(batch, STORE))
             batch = batch.unionByName(held.select(*batch.columns))
         cells = cut_lineage(batch.groupBy(*CELL).agg(total("raw_quantity").alias("raw_quantity")))
         rated = replace_at_or_below(cells.withColumn("quantity", F.col("raw_quantity")))

@@ -36,4 +36,4 @@ class ExtractIngest(FeedJob):
             return
         usable = set_aside_faults(with_incomplete_fault(with_position(batch)), self.quarantine, tag)
         latest = latest_restatements(with_upload_times(usable, self._uploads))
-        self.totals.upsert(combine_restatements(Selection(usable, CELL).narrow(self.totals.read()), latest), tag)
+        self.totals.upsert(combine_restatements(self.totals.read(Selection(usable, CELL)), latest), tag)

@@ -71,12 +71,12 @@ class ModelUpdates(FeedJob):
 
     def apply(self, batch: DataFrame, tag: str) -> None:
         touched = Selection(batch, STORE)
-        before = cut_lineage(touched.narrow(self.cells.read(before=tag)))
+        before = cut_lineage(self.cells.read(touched, before=tag))
         self.cells.upsert(before.unionByName(batch).groupBy(*CELL).agg(total("quantity").alias("quantity")), tag)
         after = self.cells.upserted(tag)
         # The products are written after the stores, so with them the batch's learning is complete.
         if tag not in self._products.parts():
-            self._learn(before, after, touched.narrow(self._stores.read(before=tag)), tag)
+            self._learn(before, after, self._stores.read(touched, before=tag), tag)
         model = replace(self.model(), stores=self._stores.upserted(tag))
         self.offers.revise(model, purchases(after, "quantity"), touched, tag)
 

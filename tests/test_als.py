@@ -38,6 +38,10 @@ TILINGS = {
 }
 
 
+def start_vectors(spark):
+    return vectors_of(spark, "product", START)
+
+
 @pytest.fixture(params=TILINGS)
 def any_tiling(spark, request):
     with settings(spark, TILINGS[request.param]):
@@ -46,7 +50,7 @@ def any_tiling(spark, request):
 
 def test_a_sweep_is_exact_however_the_matrix_is_cut(spark, any_tiling):
     stores, products, loss = next(dense_sweeps(RATINGS, START, PARAMS))
-    start, fits = as_only_fit(vectors_of(spark, "product", START)), [Fit(PARAMS)]
+    start, fits = as_only_fit(start_vectors(spark)), [Fit(PARAMS)]
     with TrainingMatrix(cells_of(spark, RATINGS)) as matrix:
         np.testing.assert_allclose(matrix_of(matrix.solve_stores(start, fits), "store"), stores, atol=1e-10)
         swept = tuples(matrix.sweep(start, fits), "product", "features", "loss")
@@ -59,7 +63,7 @@ def test_a_refit_returns_both_sides_of_its_last_sweep(spark, tiling):
     params = replace(PARAMS, iterations=7)
     *_, (stores, products, _) = dense_sweeps(RATINGS, START, params)
     with settings(spark, TILINGS[tiling]):
-        model = refit(cells_of(spark, RATINGS), vectors_of(spark, "product", START), params)
+        model = refit(cells_of(spark, RATINGS), start_vectors(spark), params)
     np.testing.assert_allclose(matrix_of(model.stores, "store"), stores, atol=1e-9)
     np.testing.assert_allclose(matrix_of(model.products, "product"), products, atol=1e-9)
 
@@ -73,7 +77,7 @@ def test_folding_in_ignores_products_without_a_vector(spark):
 
 def test_a_sweep_does_not_shuffle_the_ratings_again(spark):
     with settings(spark, TILINGS["store blocks"]), TrainingMatrix(cells_of(spark, RATINGS)) as matrix:
-        plan = physical_plan(matrix.sweep(as_only_fit(vectors_of(spark, "product", START)), [Fit(PARAMS)]))
+        plan = physical_plan(matrix.sweep(as_only_fit(start_vectors(spark)), [Fit(PARAMS)]))
     assert "InMemoryTableScan" in plan.split("FlatMapCoGroupsInArrow")[1].splitlines()[1]
 
 
@@ -98,6 +102,15 @@ def test_groups_of_any_size_are_fitted_as_if_alone(spark):
         np.testing.assert_allclose(scores_of(together.only(market=name)), alone, atol=1e-6)
 
 
+def test_many_sweeps_stay_exact_when_nothing_can_be_broadcast(spark, no_broadcast):
+    params = replace(PARAMS, iterations=6)
+    *_, (_, products, _) = dense_sweeps(RATINGS, START, params)
+    sides = (rows.withColumn("market", F.lit("IL")) for rows in (cells_of(spark, RATINGS), start_vectors(spark)))
+    with settings(spark, TILINGS["store blocks"]):
+        model = refit(*sides, params, ["market"])
+    np.testing.assert_allclose(matrix_of(model.products, "product"), products, atol=1e-9)
+
+
 def test_fits_of_different_shapes_share_a_matrix_and_never_see_their_holdout(spark):
     hidden = (F.col("product") == code(3)) | (F.col("store") == code(5))
     cells = cells_of(spark, RATINGS).withColumn("held_out_in", F.when(hidden, F.array(F.lit(1))).otherwise(F.array()))

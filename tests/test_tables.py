@@ -1,5 +1,6 @@
 """Tables, warehouse sinks, exports and the shared folder."""
 
+import shutil
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -69,6 +70,18 @@ def test_upserts_apply_once_and_survive_compaction(spark, tmp_path):
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
+def test_a_keyed_table_goes_on_without_the_folders_it_calls_unused(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path / "full", ["id"], most_changes=2)
+    for number in range(5):
+        table.upsert(pairs(spark, (0, str(number)), (number + 1, "new")))
+    unused = [Path(folder).name for folder in table.unused_folders()]
+    assert len(unused) == 2
+    shutil.copytree(tmp_path / "full", tmp_path / "pruned", ignore=shutil.ignore_patterns(*unused))
+    pruned = KeyedTable(spark, tmp_path / "pruned", ["id"])
+    pruned.upsert(pairs(spark, (0, "last")))
+    assert tuples(pruned.read()) == [(0, "last"), *((number, "new") for number in range(1, 6))]
+
+
 @pytest.mark.parametrize("kind", ["catalog", "folder", "external"])
 def test_a_table_is_created_once_and_can_then_be_appended_to(spark, tmp_path, kind):
     path = str(tmp_path / "scores")
