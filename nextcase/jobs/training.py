@@ -63,11 +63,12 @@ def train_until_converged(
         if not sweeps.parts():
             save(products.withColumn("loss", F.lit(None).cast("double")), 0)
         for sweep in range(len(sweeps.parts()), params.iterations + 1):
-            recent, is_latest = sweeps.read(*sweeps.parts()[-2:]), F.col("sweep") == sweep - 1
-            falling = cut_lineage(_losses(recent, tolerance).where(is_latest & ~F.col("converged")))
-            if falling.isEmpty():
+            recent = sweeps.read(*(f"sweep-{done}" for done in range(sweep)[-2:]))
+            markets = _still_falling(recent, sweep - 1, tolerance)
+            if not markets:
                 break
-            save(matrix.sweep(as_only_fit(recent.where(is_latest).join(falling, "market", "left_semi")), fits), sweep)
+            start = recent.where((F.col("sweep") == sweep - 1) & F.col("market").isin(markets))
+            save(matrix.sweep(as_only_fit(start), fits), sweep)
             log.info("%s: finished sweep %d", folder, sweep)
 
         history = sweeps.read()
@@ -76,10 +77,18 @@ def train_until_converged(
         before_final = history.join(last.withColumn("sweep", F.col("sweep") - 1), ["market", "sweep"])
         stores = matrix.solve_stores(as_only_fit(before_final), fits).drop("fit")
         save_model(FactorModel(stores, final, MARKET), params, MarketTable(spark, f"{folder}/model"))
-    return _losses(history, tolerance).where(F.col("sweep") > 0)
+    previous = F.lag("loss").over(Window.partitionBy("market").orderBy("sweep"))
+    losses = history.where(F.col("sweep") > 0).groupBy("market", "sweep").agg(F.sum("loss").alias("loss"))
+    return losses.withColumn("converged", _converged(previous, F.col("loss"), tolerance))
 
 
-def _losses(vectors: DataFrame, tolerance: float) -> DataFrame:
-    previous = F.lag("loss").over(Window.partitionBy("market").orderBy("sweep"))
-    converged = F.coalesce(previous - F.col("loss") <= tolerance * previous, F.lit(False))
-    return vectors.groupBy("market", "sweep").agg(F.sum("loss").alias("loss")).withColumn("converged", converged)
+def _still_falling(recent: DataFrame, sweep: int, tolerance: float) -> list[str]:
+    """The markets that took part in ``sweep`` without converging, from its vectors and those before."""
+    is_last = F.col("sweep") == sweep
+    previous, loss = (F.sum(F.when(which, F.col("loss"))) for which in (~is_last, is_last))
+    falling = F.bool_or(is_last) & ~_converged(previous, loss, tolerance)
+    return [row["market"] for row in recent.groupBy("market").agg(falling.alias("falling")).where("falling").collect()]
+
+
+def _converged(previous: Column, loss: Column, tolerance: float) -> Column:
+    return F.coalesce(previous - loss <= tolerance * previous, F.lit(False))

@@ -78,10 +78,11 @@ def values_at_ranks(
 
 
 def top_per_group(
-    rows: DataFrame, by: Sequence[Column | str], order: Sequence[Column | str], places: int | Column, name: str = "rank"
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], places: int | Column, name: str = "rank"
 ) -> DataFrame:
     """Each group's first rows, numbered from 1 as ``name``. Spark trims groups before the shuffle."""
-    rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    # Led by a hash, the sort tells most rows apart without comparing their keys.
+    rank = F.row_number().over(Window.partitionBy(F.xxhash64(*by), *by).orderBy(*order))
     return rows.withColumn(name, rank).where(F.col(name) <= places)
 
 

@@ -1,5 +1,6 @@
 """Wide sheets with a row per store and a column per product, and the way back to rows."""
 
+import json
 import re
 from urllib.parse import unquote
 
@@ -36,21 +37,22 @@ def to_sheet(cells: DataFrame, value: str = "rating", *, check_pairs: bool = Tru
 
 
 def from_sheet(sheet: DataFrame, value: str = "rating") -> DataFrame:
-    """Melt a sheet into a row per store and product, with the product codes as text."""
-    names = [name for name in sheet.columns if name.startswith(_PREFIX)]
-    codes = ", ".join(_literal(unquote(name.removeprefix(_PREFIX))) for name in names)
-    values = ", ".join(f"`{name}`" for name in names)
+    """Melt a sheet into a row per store and product, with the product codes as text.
+
+    Every column but ``store`` is a product, named either by `column_name` or by its plain code.
+    """
+    names = [name for name in sheet.columns if name != "store"]
+    codes = [unquote(name.removeprefix(_PREFIX)) if name.startswith(_PREFIX) else name for name in names]
+    # One array is exploded because ``unpivot`` would compile a separate projection for every column.
+    values = F.array(*(f"`{name.replace('`', '``')}`" for name in names)).cast("array<double>")
+    code_of_column = F.from_json(F.lit(json.dumps(codes)), "array<string>")[F.col("_column")]
     return (
-        sheet.selectExpr("store", f"CAST(array({values}) AS array<double>) AS _values")
+        sheet.select("store", values.alias("_values"))
         .select("store", F.posexplode("_values").alias("_column", value))
-        .select("store", F.expr(f"CAST(array({codes}) AS array<string>)[_column]").alias("product"), value)
+        .select("store", code_of_column.alias("product"), value)
     )
 
 
 def column_name(code: str) -> str:
     """The sheet's column for a product. Codes that differ only by case or padding stay apart."""
     return _PREFIX + re.sub(r"[^0-9a-z]", lambda found: "%" + found[0].encode().hex("%"), code)
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"

@@ -80,7 +80,7 @@ def audit_extracts(archive: DataFrame, layout: ExtractFormat = ExtractFormat())
     is_record = (F.col("_line") >= int(layout.header)) & (F.col("raw") != "")
     fault = F.col("fault")
     files = cut_lineage(
-        _judged(lines, F.size(fields) == len(_FIELDS), layout)
+        _typed(lines, F.size(fields) == len(_FIELDS), layout)
         .groupBy("object_key", "uploaded_at", "_digest")
         .agg(
             F.count_if(is_record).alias("records"),
@@ -103,14 +103,14 @@ def _from_csv(records: DataFrame, layout: ExtractFormat) -> DataFrame:
     lines = records.withColumns(
         {"raw": _without_return(F.coalesce("malformed_text", rejoined)), "quantity": _without_return(F.col("quantity"))}
     )
-    return _judged(lines, F.col("malformed_text").isNull(), layout).drop("malformed_text")
+    return _typed(lines, F.col("malformed_text").isNull(), layout).drop("malformed_text")
 
 
 def _without_return(text: Column) -> Column:
     return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
-def _judged(lines: DataFrame, has_four_fields: Column, layout: ExtractFormat) -> DataFrame:
+def _typed(lines: DataFrame, has_four_fields: Column, layout: ExtractFormat) -> DataFrame:
     """Turn fields of text into typed, nullable ones, and add the ``fault``."""
     quantity = F.col("quantity")
     fault = F.when(~has_four_fields, WRONG_WIDTH).when(~quantity.rlike(_PLAIN_DECIMAL), BAD_QUANTITY)

@@ -1,7 +1,7 @@
 """Tables that follow the delivery feed: rolling totals, ratings and new placements.
 
 Lines come weeks late and may be sent again at any time, and none may be dropped. So these streams
-set no watermark, and their state grows with the feed; `build_session` keeps it on disk.
+set no watermark, and their state grows with the feed; it is kept on disk, in RocksDB.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -8,9 +8,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from nextcase.session import cut_lineage
+from nextcase.session import cut_lineage, session_settings
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# The streams remember every id they have seen, which must not have to fit in the heap.
+# A session that sets one of these keeps its own value.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class FeedJob(ABC):
@@ -39,16 +47,18 @@ class FeedJob(ABC):
         """
         writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self._take)
         writer = writer.option("checkpointLocation", f"{self.folder}/progress")
-        usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
-        self.spark.conf.set(_SHUFFLE_PARTITIONS, state_partitions or usual)
-        try:
+        settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = state_partitions
+        with session_settings(self.spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
-        finally:
-            self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
 
     def catch_up(self, stream: DataFrame, state_partitions: int | None = None) -> None:
         """Take in everything that has arrived since the last run, then stop."""
-        self.start(stream, state_partitions, availableNow=True).awaitTermination()
+        # Left alone, Spark would list a backlog of small files with a task for each.
+        cores = self.spark.sparkContext.defaultParallelism
+        with session_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
+            self.start(stream, state_partitions, availableNow=True).awaitTermination()
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
         # The batch is stored so that its state is updated once however often it is read. It then

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from nextcase.operators.model import FactorModel
 from nextcase.operators.ratings import Roles, bind_roles
+from nextcase.session import session_settings
 
 
 def frame(spark, schema: str, rows):
@@ -32,17 +33,9 @@ def tuples(rows, *columns):
     return sorted((tuple(row) for row in rows.select(*columns or rows.columns).collect()), key=_order)
 
 
-@contextmanager
 def settings(spark, values):
     """Set limits, or Spark settings by name, for the length of a block."""
-    keys = {getattr(setting, "key", setting): value for setting, value in values.items()}
-    for key, value in keys.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key in keys:
-            spark.conf.unset(key)
+    return session_settings(spark, {getattr(setting, "key", setting): value for setting, value in values.items()})
 
 
 class Stop(Exception):

@@ -23,6 +23,11 @@ def test_a_sheet_sorts_its_products_and_fills_its_gaps(spark):
     assert tuples(from_sheet(sheet)) == sorted([*UNSORTED_SALES, ("A1234", "9012", 0)])
 
 
+def test_a_sheet_made_elsewhere_melts_under_its_own_column_names(spark):
+    sheet = frame(spark, "store string, `0012` int, `1.5 l` double", [("A", 1, 0.5)])
+    assert tuples(from_sheet(sheet, "prediction")) == [("A", "0012", 1), ("A", "1.5 l", 0.5)]
+
+
 def test_coordinates_follow_code_order_and_decode_again(spark):
     without_entries = [("AA", "1234", 0), ("AA", "5678", None), (None, "0", 1)]
     matrix = rating_matrix(ratings_of(spark, UNSORTED_SALES + without_entries))

@@ -23,6 +23,7 @@ from nextcase.operators.ratings import (
     winsorize,
 )
 from nextcase.plans.ratings import approx_clamp_bounds
+from nextcase.session import session_settings
 from nextcase.sources.dataset import Dataset
 from tests.helpers import assert_same_rows, frame, physical_plan, ratings_of, run_sql, tuples
 
@@ -163,8 +164,8 @@ def test_a_market_is_prepared_as_if_it_were_alone(spark, small_tables):
 
 
 def test_a_market_filter_and_the_needed_columns_reach_the_scan(spark, small_tables):
-    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
-    plan = physical_plan(Dataset(spark, small_tables).market_sales().cells().where("market = 'AK'"))
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        plan = physical_plan(Dataset(spark, small_tables).market_sales().cells().where("market = 'AK'"))
     assert "EqualTo(mkt_cd,AK)" in plan
     assert "l90_ly_qty" not in plan
 
