@@ -19,6 +19,7 @@ from nextcase.sources.warehouse import create_table
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of `nextcase.plans`, by name."""
     return {
         name: function
         for module in (catalog, evaluation, intake, matrix, offers, ratings, streams, training)
@@ -28,6 +29,7 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, in ``spark`` if a session is given."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
         for name, query in sorted(ready_made_queries().items()):

@@ -32,7 +32,7 @@ def rounded(value: Column, decimals: int | None = 2) -> Column:
     """Scale, round half to even and scale back; ``decimals=None`` leaves the value alone.
 
     ``round`` and ``bround`` work on the decimal expansion and disagree with NumPy on values such
-    as 1.015. This form gives what the scoring tasks give.
+    as 1.015. This form gives what the scoring tasks give. Here as there, adding 0 turns -0.0 into 0.0.
     """
     if decimals is None:
         return value

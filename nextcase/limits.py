@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Limit:
+    """A session setting and the value that applies while it is unset."""
+
     key: str
     default: int
 

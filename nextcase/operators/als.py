@@ -84,4 +84,5 @@ def as_only_fit(vectors: DataFrame) -> DataFrame:
 
 
 def single_precision(vectors: DataFrame) -> DataFrame:
+    """Fits are computed in doubles, but floats are enough to score with and take half the room."""
     return vectors.withColumn("features", F.col("features").cast("array<float>"))

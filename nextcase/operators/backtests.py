@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextcase.operators.als import fit_model
@@ -32,7 +32,7 @@ def compare_rating_schemes(cells: DataFrame, params: Params, holdout: Holdout =
     drawn = spool(split(cells, holdout))
     bought = F.col("quantity") > holdout.threshold
 
-    def scheme(name: str, rated: DataFrame, applies=bought) -> DataFrame:
+    def scheme(name: str, rated: DataFrame, applies: Column = bought) -> DataFrame:
         rating = F.when(applies, F.col("rating")).otherwise(0.0).alias("rating")
         return rated.select(F.lit(name).alias("scheme"), "store", "product", "quantity", "held_out", rating)
 

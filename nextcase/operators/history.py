@@ -17,6 +17,8 @@ _TARGETS = ("quantity", "rating")
 
 
 class Step(NamedTuple):
+    """One transform: which column it set, where the values came from, and what it did."""
+
     step_no: int
     target: str
     source_column: str

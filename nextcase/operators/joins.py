@@ -37,7 +37,9 @@ def lookup(
     The table is broadcast if it measures small enough and goes through a salted shuffle if not.
     A caller that has already measured it passes the outcome as ``small``.
     """
-    if fits_broadcast(table) if small is None else small:
+    if small is None:
+        small = fits_broadcast(table)
+    if small:
         return equi_join(rows, F.broadcast(table), on, how, nulls_match)
     return _salted_join(rows, table, on, how, nulls_match)
 
@@ -63,9 +65,7 @@ def with_group_values(rows: DataFrame, values: DataFrame, by: Sequence[str]) ->
     return rows.withColumn("_values", packed).select(*rows.columns, "_values.*")
 
 
-def equi_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, nulls_match: bool
-) -> DataFrame:
+def equi_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
     """A join on equally named columns in which null keys may be made to match each other."""
     if not nulls_match:
         return left.join(right, list(on), how)
@@ -74,9 +74,7 @@ def equi_join(
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def _salted_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, nulls_match: bool
-) -> DataFrame:
+def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
     """Spread each hot key over as many tasks as it needs, and copy only its table rows to them."""
     per_task = ROWS_PER_KEY.of(rows.sparkSession)
     hot_keys = cut_lineage(

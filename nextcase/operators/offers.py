@@ -78,6 +78,7 @@ def top_stores(model: FactorModel, bought: DataFrame, n: int = 20, decimals: int
         for chunk in tile.chunks():
             scores = chunk.open_scores(decimals).T
             columns, rows, ranks = best_per_row(scores, n)
+            # A chunk's count rides on its first lead only, so that the counts can simply be summed.
             prospects = np.count_nonzero(scores > -np.inf, axis=1)[columns] * (ranks == 1)
             yield {**chunk.codes(rows, columns), "prediction": scores[columns, rows] + 0.0, "prospects": prospects}
 

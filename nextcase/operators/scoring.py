@@ -56,6 +56,7 @@ class Tile:
         return rows, positions(self.cell_field("product"), self.products["product"])
 
     def cell_field(self, name: str) -> pa.Array:
+        """One field of all cells, in the order of `cell_positions`."""
         return self.stores["cells"].flatten().field(name)
 
     def cell_matrix(self, name: str) -> np.ndarray:
@@ -81,6 +82,7 @@ class Tile:
         return scores
 
     def codes(self, rows: np.ndarray, columns: np.ndarray) -> dict[str, pa.Array]:
+        """The store and product of each given position."""
         return {"store": self.stores["store"].take(rows), "product": self.products["product"].take(columns)}
 
     def chunks(self) -> Iterator["Tile"]:

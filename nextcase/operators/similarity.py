@@ -64,6 +64,7 @@ def similar_stores(
 
 
 def _unit_vectors(vectors: DataFrame, axis: str, by: Sequence[str]) -> DataFrame:
+    # Exploding the one-element array keeps Spark from recomputing the scale for every element.
     return (
         vectors.where(~is_zero_vector("features"))
         .withColumn("_scale", F.explode(F.array(1 / F.sqrt(dot("features", "features")))))

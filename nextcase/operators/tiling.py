@@ -92,8 +92,10 @@ def other_axis(axis: str) -> str:
 
 
 def own_block(axis: str) -> Column:
+    """The block that a row's code falls into."""
     return F.pmod(F.xxhash64(axis), F.col(f"{axis}_blocks"))
 
 
 def every_block(axis: str) -> Column:
+    """A row for each block of ``axis``."""
     return F.explode(F.sequence(F.lit(0), F.col(f"{axis}_blocks") - 1))

@@ -60,22 +60,29 @@ class Sales:
         self.roles = roles
 
     def last_year(self) -> "Sales":
+        """The same table with the quantities of a year before."""
         return Sales(self.raw, replace(self.roles, quantity="l90_ly_qty"))
 
     def rows(self) -> DataFrame:
+        """A row per sales row, bound to its roles."""
         return bind_roles(self.raw, self.roles)
 
     def cells(self) -> DataFrame:
+        """A row per store and product, whose rating is still the plain sum of cases."""
         return sum_cells(self.rows(), MARKET if self.roles.market else ())
 
     def stored_cells(self) -> DataFrame:
+        """The `cells`, computed once for work that reads them several times."""
         return spool_cells(self.cells())
 
     def ratings(self) -> DataFrame:
+        """The cells cleaned and rated for training."""
         return training_ratings(self.raw, self.roles)
 
 
 class Dataset:
+    """The tables of one folder. Nothing is read until a result needs it."""
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self._folder = str(folder).rstrip("/")
@@ -84,6 +91,7 @@ class Dataset:
         return f"{self._folder}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
+        """One table as it is stored."""
         reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
         return reader.parquet(self.path(name))
 
@@ -92,9 +100,11 @@ class Dataset:
         return Sales(self.table("depletions"), MARKET_ROLES)
 
     def home_sales(self) -> Sales:
+        """The 90-day totals of the home market, which have no market column."""
         return Sales(self.table("home_depletions"), SINGLE_MARKET_ROLES)
 
     def lines(self) -> DataFrame:
+        """The feed of single deliveries, copies included."""
         return as_lines(self.table("depletion_lines"))
 
     def requests(self) -> DataFrame:
@@ -102,6 +112,7 @@ class Dataset:
         return with_short_names(self.table("store_requests")).drop("requested_at").distinct()
 
     def catalog(self) -> DataFrame:
+        """The catalogue as last loaded into the warehouse."""
         return with_short_names(self.table("product_info"))
 
     def models(self) -> FactorModel:

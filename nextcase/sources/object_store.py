@@ -19,18 +19,20 @@ _UNSAFE_IN_NAMES = re.compile(r"[%:*?\[\]{}\\\x00-\x1f]|(?<![^/])[._/]|/\Z")
 
 
 class ObjectStore:
+    """A root on any file system that Spark can reach. A file's key is its path below that root."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self._root = Location(spark, root)
 
-    def read_csv(self, schema: StructType | str, key: str = "", **options: str | bool) -> DataFrame:
+    def read_csv(self, schema: StructType | str | None, key: str = "", **options: str | bool) -> DataFrame:
         """The records of the file at ``key``, or of all files below it, read with Spark's CSV options.
 
         Each record gets its file's ``object_key`` and ``uploaded_at``, and the ``split_start``
-        offset of the piece of the file in which it lies.
+        offset of the piece of the file in which it lies. Without a ``schema`` the options decide the columns.
         """
-        reader = self.spark.read.schema(schema).options(recursiveFileLookup=True, **options)
-        return self._with_origin(reader.csv(str(self._root / key)))
+        reader = self.spark.read.options(recursiveFileLookup=True, **options)
+        return self._with_origin(reader.csv(str(self._root / key), schema))
 
     def stream_csv(self, schema: StructType | str, **options: str | bool) -> DataFrame:
         """Like `read_csv`, as a stream of the files that appear below the root."""

@@ -121,6 +121,7 @@ class KeyedTable:
         return _change(tag) in self._table.parts()
 
     def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the table."""
         self._table.write(rows, f"base-{uuid.uuid4().hex}")
 
     def upsert(self, rows: DataFrame, tag: str | None = None, remove_where: Column | None = None) -> None:

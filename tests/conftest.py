@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             # Not UTC, so that any result that depends on the session's zone shows up.
             "spark.sql.session.timeZone": "America/Chicago",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
         },

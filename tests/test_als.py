@@ -81,6 +81,15 @@ def test_a_sweep_does_not_shuffle_the_ratings_again(spark):
     assert "InMemoryTableScan" in plan.split("FlatMapCoGroupsInArrow")[1].splitlines()[1]
 
 
+def test_tiles_lost_from_the_cache_are_rebuilt_the_same(spark):
+    *_, (_, expected, _) = dense_sweeps(RATINGS, START, PARAMS)
+    fits = [Fit(PARAMS)]
+    with settings(spark, TILINGS["store blocks"]), TrainingMatrix(cells_of(spark, RATINGS)) as matrix:
+        products = matrix.sweeps(as_only_fit(start_vectors(spark)), fits, 1)
+        spark.catalog.clearCache()
+        np.testing.assert_allclose(matrix_of(matrix.sweep(products, fits), "product"), expected, atol=1e-10)
+
+
 def test_the_seed_alone_decides_the_model(spark):
     cells = cells_of(spark, RATINGS)
     scores = scores_of(fit_model(cells, PARAMS, seed=3))

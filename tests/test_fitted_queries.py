@@ -7,6 +7,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from nextcase.operators.parameters import Params
 from nextcase.plans import evaluation, offers, training
 from nextcase.plans.shared_sql import HOME_CELLS, HOME_RATINGS, MARKET_RATINGS
 from nextcase.plans.training import SERVICE_PARAMS
@@ -39,9 +40,14 @@ def home_cells(folder, column="l90_ty_qty") -> np.ndarray:
     return dense(run_sql(folder, statement)[1])[2]
 
 
+def home_ratings(folder, column="l90_ty_qty"):
+    statement = f"WITH {HOME_RATINGS} SELECT store, product, rating FROM ratings".replace("l90_ty_qty", column)
+    return dense(run_sql(folder, statement)[1])
+
+
 @pytest.fixture(scope="module")
 def home(medium_tables):
-    return dense(run_sql(medium_tables, f"WITH {HOME_RATINGS} SELECT store, product, rating FROM ratings")[1])
+    return home_ratings(medium_tables)
 
 
 @pytest.fixture(scope="module")
@@ -86,6 +92,13 @@ def assert_whole_score_table(rows, folder, stores, products, ratings):
     assert_good_fit(dense([row[:3] for row in rows])[2], ratings, 0.87, 0.25)
 
 
+def dense_fit_scores(ratings, params=Params()):
+    """The scores of a dense fit that starts from the same random vectors as a fit with seed 0."""
+    start = np.random.default_rng([0, 0, 0]).normal(scale=0.1, size=(ratings.shape[1], params.factors))
+    *_, (_, products, _) = dense_sweeps(ratings, start, params)
+    return least_squares_rows(ratings, products, params) @ products.T
+
+
 def best_sellers_hit_rate(bought, wanted, n):
     """How often offering each store the most widely bought products it lacks hits a ``wanted`` pair."""
     choices = np.argsort(np.where(bought, 1, -bought.sum(axis=0)), axis=1, kind="stable")[:, :n]
@@ -129,6 +142,49 @@ def test_each_market_stops_when_its_own_loss_levels_off(spark, awkward_tables, w
     assert_same_rows(training.refit_until_converged(spark, awkward_tables), expected)
 
 
+def test_fresh_offers_on_awkward_rows_are_those_of_a_dense_fit(spark, awkward_tables):
+    stores, products, ratings = home_ratings(awkward_tables)
+    scores = dense_fit_scores(ratings).round(2)
+    expected = [
+        (store, rank, products[column], line[column])
+        for store, line, rated in zip(stores, scores, ratings.round(2))
+        for rank, column in enumerate(sorted(np.flatnonzero(rated == 0), key=lambda column: -line[column])[:5], 1)
+    ]
+    assert_same_rows(offers.new_product_offers(spark, awkward_tables).drop("description"), expected)
+
+
+def test_the_backtest_on_awkward_rows_offers_the_best_of_a_dense_fit(spark, awkward_tables):
+    stores, products, before = home_ratings(awkward_tables, "l90_ly_qty")
+    scores, now = dense_fit_scores(before), home_cells(awkward_tables) > 0
+    lists = by_first(tuples(evaluation.year_over_year_backtest(spark, awkward_tables)))
+    assert list(lists) == [store for store, rated in zip(stores, before) if rated.any()]
+    for store, entries in lists.items():
+        row, columns = stores.index(store), [products.index(entry[1]) for entry in entries]
+        best = np.sort(scores[row, before[row] == 0])[::-1][:10]
+        assert [entry[2] for entry in entries] == pytest.approx(best, abs=1e-5)
+        assert scores[row, columns] == pytest.approx(best, abs=1e-5)
+        assert not before[row, columns].any() and [entry[3] for entry in entries] == now[row, columns].tolist()
+
+
+def test_holdout_predictions_on_awkward_rows_are_those_of_a_dense_fit_of_the_rest(spark, awkward_tables):
+    stores, products, ratings = home_ratings(awkward_tables)
+    rows = evaluation.holdout_predictions(spark, awkward_tables).collect()
+    cells = {(stores.index(row.store), products.index(row.product)): row for row in rows}
+    assert len(rows) == len(cells) == (ratings > 0).sum()
+    for cell, row in cells.items():
+        ratings[cell] *= not row.held_out
+    scores = dense_fit_scores(ratings)
+    for cell, row in cells.items():
+        lead = scores[cell[0]] - scores[cell]
+        assert row.prediction == pytest.approx(scores[cell], abs=1e-5)
+        assert (lead > 1e-5).mean() <= row.percentile < (lead > -1e-5).mean()
+
+
+def test_the_single_market_job_scores_every_pair_of_awkward_rows(spark, awkward_tables):
+    rows = training.single_market_job(spark, awkward_tables).collect()
+    assert_whole_score_table(rows, awkward_tables, *home_ratings(awkward_tables))
+
+
 def test_the_home_model_fits_its_ratings(spark, medium_tables, home):
     assert_good_vectors(tuples(training.factor_model_fit(spark, medium_tables)), *home)
 

@@ -114,6 +114,8 @@ def test_one_csv_object_is_read_with_the_callers_options(spark, tmp_path):
     (tmp_path / "other.csv").write_text("8;x\n")
     found = ObjectStore(spark, tmp_path).read_csv("id long, value string", "a+b c.csv", sep=";", nullValue="-")
     assert tuples(found, "object_key", "id", "value") == [("a+b c.csv", 7, None)]
+    inferred = ObjectStore(spark, tmp_path).read_csv(None, "other.csv", sep=";", inferSchema=True)
+    assert tuples(inferred, "_c0", "_c1") == [(8, "x")]
 
 
 def test_intermediate_results_go_below_the_sessions_checkpoint_folder(spark):
