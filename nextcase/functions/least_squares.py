@@ -11,6 +11,7 @@ term is a sum over ``y``, so the equations of a row that spans several tiles sim
 from collections.abc import Iterator
 
 import numpy as np
+from pandas.util import hash_array
 
 # Rows whose lengths differ by less than this ratio are padded to one length and handled together.
 _LENGTH_RATIO = 1.15
@@ -18,6 +19,9 @@ _LENGTH_RATIO = 1.15
 # Ratings per batched product; keeps the gathered vectors in the processor's cache.
 _BATCH_RATINGS = 1024
 
+# The width of the range around 0 that starting vectors are drawn from.
+_START_RANGE = 0.35
+
 
 class SparseRows:
     """A tile's positive ratings seen from one side, arranged for batched matrix products."""
@@ -67,6 +71,13 @@ class SparseRows:
             yield members, padded[columns], alpha * ratings[:, :, None]
 
 
+def starting_vectors(codes: np.ndarray, factors: int, seed: int, repeat_no: int) -> np.ndarray:
+    """A random vector for each code, which doesn't depend on the other codes or on how they are split."""
+    salts = np.random.default_rng([seed % 2**64, repeat_no]).integers(2**64, size=factors, dtype=np.uint64)
+    draws = hash_array((hash_array(codes)[:, None] ^ salts).ravel()) / 2.0**64
+    return (draws.reshape(-1, factors) - 0.5) * _START_RANGE
+
+
 def shared_terms(fixed: np.ndarray) -> np.ndarray:
     """The terms that ``fixed`` adds to every row's equations, rated or not.
 

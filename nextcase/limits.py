@@ -1,4 +1,4 @@
-"""Size limits that decide how work is split. They change speed and memory use, never results.
+"""Size limits that decide how work is split. They change speed and memory use, not exact results.
 
 Each can be set per session, for example ``--conf spark.nextcase.tileStores=4096``.
 """

@@ -5,7 +5,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from nextcase.functions.arrays import Columns, positions
-from nextcase.functions.least_squares import SparseRows, error_beyond_zero_scores, pair_scores, shared_terms
+from nextcase.functions.least_squares import (
+    SparseRows,
+    error_beyond_zero_scores,
+    pair_scores,
+    shared_terms,
+    starting_vectors,
+)
 from nextcase.operators.parameters import Fit
 from nextcase.operators.tiling import other_axis
 
@@ -15,9 +21,6 @@ PACKED_SCHEMA = (
 
 _CELL = np.dtype([("store", "<i4"), ("product", "<i4"), ("rating", "<f8")])
 
-# The spread of the random product vectors that a fit starts from.
-_START_SCALE = 0.1
-
 
 def pack_tiles(cells: pa.Table, products: pa.Table) -> Columns:
     """One block of stores as a row per product block, with positions in place of codes.
@@ -63,9 +66,9 @@ class RatingTile:
         self._arranged: dict[str, tuple[int | None, SparseRows]] = {}
 
     def random_products(self, fit: Fit, seed: int) -> np.ndarray:
-        """Starting vectors that depend on the seed and the repeat, but not on how stores are split."""
-        generator = np.random.default_rng([seed % 2**64, fit.repeat_no or 0, self.blocks["product"]])
-        return generator.normal(scale=_START_SCALE, size=(len(self.codes["product"]), fit.params.factors))
+        """The product vectors that ``fit`` starts from."""
+        codes = self.codes["product"].to_numpy(zero_copy_only=False)
+        return starting_vectors(codes, fit.params.factors, seed, fit.repeat_no or 0)
 
     def solve(self, axis: str, fit: Fit, fixed: np.ndarray) -> np.ndarray:
         """The vectors of ``axis``, for a tile that spans the whole other axis."""

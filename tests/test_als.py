@@ -94,8 +94,9 @@ def test_the_seed_alone_decides_the_model(spark):
     cells = cells_of(spark, RATINGS)
     scores = scores_of(fit_model(cells, PARAMS, seed=3))
     assert (scores_of(fit_model(cells.orderBy(F.desc("rating")).repartition(3), PARAMS, seed=3)) == scores).all()
-    with settings(spark, TILINGS["store blocks"]):
-        np.testing.assert_allclose(scores_of(fit_model(cells, PARAMS, seed=3)), scores, atol=1e-6)
+    for tiling in ("store blocks", "store and product blocks"):
+        with settings(spark, TILINGS[tiling]):
+            np.testing.assert_allclose(scores_of(fit_model(cells, PARAMS, seed=3)), scores, atol=1e-6)
     assert not np.allclose(scores_of(fit_model(cells, PARAMS, seed=4)), scores)
     assert not scores[0].any() and not scores[:, 0].any()
 

@@ -7,6 +7,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from nextcase.functions.least_squares import starting_vectors
 from nextcase.operators.parameters import Params
 from nextcase.plans import evaluation, offers, training
 from nextcase.plans.shared_sql import HOME_CELLS, HOME_RATINGS, MARKET_RATINGS
@@ -92,11 +93,11 @@ def assert_whole_score_table(rows, folder, stores, products, ratings):
     assert_good_fit(dense([row[:3] for row in rows])[2], ratings, 0.87, 0.25)
 
 
-def dense_fit_scores(ratings, params=Params()):
+def dense_fit_scores(products, ratings, params=Params()):
     """The scores of a dense fit that starts from the same random vectors as a fit with seed 0."""
-    start = np.random.default_rng([0, 0, 0]).normal(scale=0.1, size=(ratings.shape[1], params.factors))
-    *_, (_, products, _) = dense_sweeps(ratings, start, params)
-    return least_squares_rows(ratings, products, params) @ products.T
+    start = starting_vectors(np.array(products, dtype=object), params.factors, seed=0, repeat_no=0)
+    *_, (_, vectors, _) = dense_sweeps(ratings, start, params)
+    return least_squares_rows(ratings, vectors, params) @ vectors.T
 
 
 def best_sellers_hit_rate(bought, wanted, n):
@@ -144,7 +145,7 @@ def test_each_market_stops_when_its_own_loss_levels_off(spark, awkward_tables, w
 
 def test_fresh_offers_on_awkward_rows_are_those_of_a_dense_fit(spark, awkward_tables):
     stores, products, ratings = home_ratings(awkward_tables)
-    scores = dense_fit_scores(ratings).round(2)
+    scores = dense_fit_scores(products, ratings).round(2)
     expected = [
         (store, rank, products[column], line[column])
         for store, line, rated in zip(stores, scores, ratings.round(2))
@@ -155,7 +156,7 @@ def test_fresh_offers_on_awkward_rows_are_those_of_a_dense_fit(spark, awkward_ta
 
 def test_the_backtest_on_awkward_rows_offers_the_best_of_a_dense_fit(spark, awkward_tables):
     stores, products, before = home_ratings(awkward_tables, "l90_ly_qty")
-    scores, now = dense_fit_scores(before), home_cells(awkward_tables) > 0
+    scores, now = dense_fit_scores(products, before), home_cells(awkward_tables) > 0
     lists = by_first(tuples(evaluation.year_over_year_backtest(spark, awkward_tables)))
     assert list(lists) == [store for store, rated in zip(stores, before) if rated.any()]
     for store, entries in lists.items():
@@ -173,7 +174,7 @@ def test_holdout_predictions_on_awkward_rows_are_those_of_a_dense_fit_of_the_res
     assert len(rows) == len(cells) == (ratings > 0).sum()
     for cell, row in cells.items():
         ratings[cell] *= not row.held_out
-    scores = dense_fit_scores(ratings)
+    scores = dense_fit_scores(products, ratings)
     for cell, row in cells.items():
         lead = scores[cell[0]] - scores[cell]
         assert row.prediction == pytest.approx(scores[cell], abs=1e-5)
