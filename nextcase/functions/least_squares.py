@@ -30,13 +30,14 @@ class SparseRows:
         order = np.argsort(rows.astype(np.min_scalar_type(height)), kind="stable")
         lengths = np.bincount(rows, minlength=height)
         starts = np.cumsum(lengths) - lengths
+        # One more entry at the end is the padding: no rating, for the zero vector in column -1.
+        columns, ratings = np.append(columns[order], -1), np.append(ratings[order], 0.0)
         self._height = height
         self._batches = []
         for members in _batches_of_similar_length(lengths):
             slots = np.arange(lengths[members].max())
-            filled = slots < lengths[members, None]
-            at = order[np.where(filled, starts[members, None] + slots, 0)]
-            self._batches.append((members, np.where(filled, columns[at], -1), ratings[at] * filled))
+            at = np.where(slots < lengths[members, None], starts[members, None] + slots, -1)
+            self._batches.append((members, columns[at], ratings[at]))
 
     def solve(self, fixed: np.ndarray, alpha: float, regularization: float) -> np.ndarray:
         """The vector of every row, when ``fixed`` holds all vectors of the other side."""
@@ -68,7 +69,7 @@ class SparseRows:
     def _gather(self, fixed: np.ndarray, alpha: float) -> Iterator[tuple[np.ndarray, ...]]:
         padded = np.vstack([fixed, np.zeros(fixed.shape[1])])
         for members, columns, ratings in self._batches:
-            yield members, padded[columns], alpha * ratings[:, :, None]
+            yield members, padded.take(columns, axis=0), alpha * ratings[:, :, None]
 
 
 def starting_vectors(codes: np.ndarray, factors: int, seed: int, repeat_no: int) -> np.ndarray:
@@ -104,7 +105,7 @@ def pair_scores(stores: np.ndarray, products: np.ndarray, rows: np.ndarray, colu
     scores = np.empty(len(rows))
     for start in range(0, len(rows), _BATCH_RATINGS):
         batch = slice(start, start + _BATCH_RATINGS)
-        scores[batch] = np.einsum("ij,ij->i", stores[rows[batch]], products[columns[batch]])
+        scores[batch] = np.einsum("ij,ij->i", stores.take(rows[batch], axis=0), products.take(columns[batch], axis=0))
     return scores
 
 

@@ -92,7 +92,7 @@ class RatingTile:
     def squared_errors(self, fit: Fit, vectors: dict[str, np.ndarray]) -> Columns:
         """The tile's part of the error over the grid, and of that over the cells the fit never saw."""
         sides = vectors["store"], vectors["product"]
-        cells, unseen = self._cells, self._cells[self._hidden_in(fit)]
+        cells, unseen = self._cells, self._cells.compress(self._hidden_in(fit))
         misses = pair_scores(*sides, unseen["store"], unseen["product"]) - unseen["rating"]
         added = error_beyond_zero_scores(*sides, cells["store"], cells["product"], cells["rating"])
         figures = {"added": added, "held_out": len(unseen), "held_out_error": misses @ misses}
@@ -100,7 +100,7 @@ class RatingTile:
 
     def _training_rows(self, axis: str, fit: Fit) -> SparseRows:
         if axis not in self._arranged or self._arranged[axis][0] != fit.repeat_no:
-            seen = self._cells[(self._cells["rating"] > 0) & ~self._hidden_in(fit)]
+            seen = self._cells.compress((self._cells["rating"] > 0) & ~self._hidden_in(fit))
             rows = SparseRows(seen[axis], seen[other_axis(axis)], seen["rating"], len(self.codes[axis]))
             self._arranged[axis] = fit.repeat_no, rows
         return self._arranged[axis][1]
