@@ -175,7 +175,9 @@ def _count_windows(window_words: int, dictionary: bytes, batches: Iterator[pa.Re
     decompress = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary)).decompress
     for batch in whole_groups(batches, ["minimiser", "part"]):
         _, sizes = runs(batch["minimiser"].to_numpy(), batch["part"].to_numpy())
-        batch = batch.filter(pc.or_(batch["recurs"], np.repeat(sizes > 1, sizes)))
+        # Most runs have a whole bucket to themselves, and need not even be unpacked.
+        has_company = pc.or_(batch["parts"].is_valid(), np.repeat(sizes > 1, sizes))
+        batch = batch.filter(pc.or_(has_company, batch["recurs"]))
         bounds = offsets_of(runs(batch["minimiser"].to_numpy(), batch["part"].to_numpy())[1])
         for buckets in portions(np.diff(offsets_of(batch["windows"].to_numpy())[bounds]) * window_words, 2**20):
             some = batch[bounds[buckets.start] : bounds[buckets.stop]]
