@@ -45,7 +45,7 @@ class Packing:
     def piece_lengths(self, tokens: int) -> Iterator[int]:
         while tokens:
             length = min(tokens, self.capacity)
-            if self.capacity % length > self.max_padding * self.capacity:
+            while self.capacity % length > self.max_padding * self.capacity:
                 length = self.capacity // (self.capacity // length + 1)
             yield length
             tokens -= length
