@@ -1,5 +1,6 @@
 """Quality rules from the lines that a host's documents share. Built-in column functions only."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -47,7 +48,8 @@ def apply_quality_rules(docs: DataFrame, limits: QualityLimits = QualityLimits()
 
     each_line = F.explode(F.transform(F.split("text", "\n"), _line_key))
     lines = staged(
-        rows.select(*document, F.monotonically_increasing_id().alias("row"), each_line.alias("key"))
+        rows.withColumn("row", F.monotonically_increasing_id())
+        .select(*document, "row", each_line.alias("key"))
         .groupBy(*document, "row", "key.line", "key.words")
         .agg(F.count("*").alias("times"))
         .where("words > 0")
@@ -113,24 +115,34 @@ def text_measures(text: Column) -> Column:
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
-    """Sorting brings equal windows together, so this takes ``n log n`` steps within the row."""
+    """Sorting brings equal windows together: all of them by hash, then the few with a twin by their spelling."""
 
-    def window(start: Column) -> Column:
-        spelling = F.concat_ws(" ", words[start], words[start + 1], words[start + 2])
-        return F.struct(spelling.alias("spelling"), start.alias("start"))
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(words[start], words[start + 1], words[start + 2]), 32).bitwiseOR(start)
 
-    def repeated_starts(windows: Column) -> Column:
-        def has_twin(each: Column, place: Column) -> Column:
-            return each["spelling"].isin(F.get(windows, place - 1)["spelling"], F.get(windows, place + 1)["spelling"])
-
-        return F.sort_array(F.filter(windows, has_twin)["start"])
+    def spelled(hashed_window: Column) -> Column:
+        start = hashed_window.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", F.slice(words, start + 1, 3)).alias("spelling"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         gains = F.transform(starts, lambda start, place: F.least(F.get(starts, place + 1) - start, F.lit(3)))
         return F.aggregate(gains, F.lit(0), lambda so_far, gain: so_far + gain)
 
-    sorted_windows = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), window))
-    return let(let(sorted_windows, repeated_starts), covered)
+    likely = _with_twin(F.transform(F.sequence(F.lit(0), F.size(words) - 3), hashed), lambda x: F.shiftright(x, 32))
+    repeated = _with_twin(F.transform(likely, spelled), lambda window: window["spelling"])
+    return let(F.sort_array(repeated["start"]), covered)
+
+
+def _with_twin(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their ``key``, by which they sort, with another."""
+
+    def beside_twin(ordered: Column) -> Column:
+        def has_twin(item: Column, place: Column) -> Column:
+            return key(item).isin(key(F.get(ordered, place - 1)), key(F.get(ordered, place + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(items), beside_twin)
 
 
 def _line_key(line: Column) -> Column:

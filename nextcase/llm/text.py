@@ -15,11 +15,14 @@ def whole_text(column: Column | str = "text") -> Column:
 
 
 def words_of(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    """The matches of `WORD`. Splitting at single spaces is faster than matching them."""
+    for space in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def word_count(text: Column) -> Column:
-    return F.regexp_count(text, F.lit(WORD)).cast("long")
+    return F.size(words_of(text)).cast("long")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
