@@ -49,25 +49,29 @@ def cycled_weights(weights: Sequence[float]) -> Weighting:
 
 @dataclass(frozen=True)
 class Mix:
-    """A row of ``thresholds`` for each source and budget: ``source_size``, ``target``, ``passes`` and ``threshold``."""
+    """A row of ``thresholds`` for each source and budget: ``source_size``, ``target``, ``passes`` and ``threshold``.
+
+    ``sizes`` holds ``doc_id``, ``source``, ``size`` and ``draw`` of each row that the mix was planned on.
+    """
 
     thresholds: DataFrame
+    sizes: DataFrame
     budgets: tuple[float, ...]
     seed: int
 
-    def report(self, docs: DataFrame, budget: float) -> DataFrame:
-        """``(doc_id, source, size, source_size, target, copies)`` for each row of ``docs``."""
-        return self._with_copies(docs, budget).select("row.doc_id", "source", "size", "source_size", "target", "copies")
+    def report(self, budget: float) -> DataFrame:
+        """``(doc_id, source, size, source_size, target, copies)`` for each row, without reading the texts again."""
+        rows = self._with_copies(self.sizes, budget)
+        return rows.select("doc_id", "source", "size", "source_size", "target", "copies")
 
     def apply(self, docs: DataFrame, budget: float) -> DataFrame:
         """The mix itself: each row of ``docs``, with all its columns, once for each of its copies."""
-        rows = self._with_copies(docs, budget)
+        rows = self._with_copies(wrapped(docs, source=F.col("source"), draw=_draw(self.seed)), budget)
         return rows.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("row.*")
 
-    def _with_copies(self, docs: DataFrame, budget: float) -> DataFrame:
+    def _with_copies(self, rows: DataFrame, budget: float) -> DataFrame:
         if budget not in self.budgets:
             raise ValueError(f"The mix was planned for the budgets {self.budgets}, not {budget}")
-        rows = wrapped(docs, source=F.col("source"), size=word_count(whole_text()), draw=_draw(self.seed))
         rows = lookup(rows, self.thresholds.where(F.col("budget") == budget), ["source"], nulls_match=True)
         copies = F.col("passes") + (F.col("draw") < F.col("threshold")).cast("long")
         return rows.withColumn("copies", F.coalesce(copies, F.lit(0)))
@@ -88,7 +92,7 @@ def plan_mix(
     if max_passes < 1 or not budgets or min(budgets) < 0:
         raise ValueError("A mix needs at least one pass and at least one budget, none of them negative")
     budgets = tuple(sorted({float(budget) for budget in budgets}))
-    sized = staged(docs.select("source", word_count(whole_text()).alias("size"), _draw(seed).alias("draw")))
+    sized = staged(docs.select("doc_id", "source", word_count(whole_text()).alias("size"), _draw(seed).alias("draw")))
     sources = staged(weighting(sized.groupBy("source").agg(F.sum("size").alias("source_size"))))
     targets = reduce(DataFrame.union, (_targets(sources, budget, max_passes) for budget in budgets))
     passes = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
@@ -96,7 +100,7 @@ def plan_mix(
 
     found = _thresholds(sized.where("size > 0"), targets.where("wanted > 0").select("source", "budget", "wanted"))
     thresholds = equi_join(targets, found, ["source", "budget"], "left", nulls_match=True).fillna(0, "threshold")
-    return Mix(staged(thresholds.drop("wanted")), budgets, seed)
+    return Mix(staged(thresholds.drop("wanted")), sized, budgets, seed)
 
 
 def _check_weights(weights: Sequence[float]) -> None:

@@ -78,8 +78,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the mix of `standard_mix` takes from each document, beside its source's size and target."""
-    docs = read(spark, data_dir, "documents")
-    report = standard_mix(docs).report(docs, MIX_BUDGET)
+    report = standard_mix(read(spark, data_dir, "documents")).report(MIX_BUDGET)
     return report.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies", "source")
 
 
