@@ -28,10 +28,11 @@ class Tiling:
     ``sizes`` has a row per group: its ``load`` in full blocks of stores, its ``product_blocks``, and
     the ``catalogue_bytes`` of its product codes. If full blocks would leave cores idle, each is cut
     into up to ``most_pieces``. But tiles that have several equally costly ``uses`` are first copied
-    into ``lanes`` that share those out.
+    into ``lanes`` that share those out. A task takes up to ``tiles_per_task`` tiles of one lane, where
+    that leaves no core idle, so that it can add up their results before they are shuffled.
     """
 
-    def __init__(self, sizes: DataFrame, by: Sequence[str], most_pieces: int, uses: int = 1):
+    def __init__(self, sizes: DataFrame, by: Sequence[str], most_pieces: int, uses: int = 1, tiles_per_task: int = 1):
         spark = sizes.sparkSession
         sizes = cut_lineage(sizes) if by else sizes
         load, blocks = F.col("load"), F.col("product_blocks")
@@ -42,14 +43,17 @@ class Tiling:
 
         self.by = tuple(by)
         self.small_catalogue = catalogue_bytes <= BROADCAST_BYTES.of(spark)
-        self.lanes = min(uses, math.ceil(cores / math.ceil(total_load)))
+        self.lanes = min(uses, math.ceil(cores / math.ceil(total_load / tiles_per_task)))
         # A hair more than an even share, so that rounding never makes one block too many.
         even_share = total_load / math.ceil(cores / self.lanes) * 1.000001
         block_load = min(1.0, max(even_share, 1 / most_pieces))
         self.most_blocks = {"store": math.ceil(largest_load / block_load), "product": product_blocks}
+        tiles = math.ceil(total_load / block_load)
+        tasks = min(tiles, max(math.ceil(tiles / tiles_per_task), math.ceil(cores / self.lanes)))
+        most_tasks = max(_TASKS_PER_CORE * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
         # Groups start at unrelated tasks; spare tasks keep their tiles from piling up on one.
-        tasks = (math.ceil(total_load / block_load) + 2 * min(groups - 1, cores)) * self.lanes
-        self._tasks = min(tasks, max(_TASKS_PER_CORE * cores, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+        self.tasks_per_lane = min(tasks + 2 * min(groups - 1, cores), most_tasks // self.lanes)
+        self._tasks = self.tasks_per_lane * self.lanes
         counts = sizes.select(*by, F.ceil(load / block_load).alias("store_blocks"), blocks)
         self._counts = counts.where(F.col("store_blocks") * blocks > 0)
         self._small_counts = own_bytes <= BROADCAST_BYTES.of(spark)

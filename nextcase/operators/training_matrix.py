@@ -1,17 +1,18 @@
 """Alternating least squares as Spark stages.
 
 The ratings are packed into tiles once and stay where they are. In each sweep the product vectors
-travel to the tiles, every tile solves its stores and sums their part of each product's equations,
-and those sums are shuffled by product and solved. A product that every store buys thus costs one
-row per tile, and no task ever needs all of its buyers. Many groups and many fits share each stage.
+travel to the tiles, every tile solves its stores, each task sums its tiles' part of each product's
+equations, and those sums are shuffled by product and solved. A product that every store buys thus costs
+one row per task, and no task ever needs all of its buyers. Many groups and many fits share each stage.
 
 Equations are shuffled only if they are incomplete. So a catalogue too large for one block makes the
-stores' equations travel as well, and if no group is larger than a tile, nothing travels and Spark
-spreads the groups and fits instead of the stores.
+stores' equations travel as well. If there are enough fits to give each task all tiles of a group, only
+vectors travel, and if no group is larger than a tile, nothing does.
 """
 
 import itertools
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from typing import Self
@@ -34,6 +35,9 @@ from nextcase.session import cut_lineage
 # Below an eighth of a full tile, exchanging equations takes longer than the work that it spreads.
 _MOST_PIECES = 8
 
+# The tiles whose equations one task works out in turn and adds up.
+_TILES_PER_TASK = 8
+
 # The most partial sums that one task adds up; more are added in a tree.
 _FAN_IN = 32
 
@@ -52,13 +56,17 @@ _SOLVED_SCHEMA = "features array<double>, loss double"
 # What to do with one fit on one tile, given the vectors that were sent there by axis.
 TileWork = Callable[[RatingTile, Fit, dict[str, np.ndarray]], Columns]
 
+# What to make of summed equations, given the number of their fit and of their source.
+Finish = Callable[[int, int, np.ndarray], Columns]
+
 
 class TrainingMatrix:
     """Ratings packed into cached tiles, for use in a ``with`` block.
 
     ``ratings`` has one row per cell, and ``held_out_in`` if fits are to hide some. With ``products``
     given, the matrix has exactly those columns. ``concurrent_fits`` says how many fits of the
-    largest size a sweep will amount to.
+    largest size a sweep will amount to. If ``fits_waiting`` for a later turn could keep the cores busy
+    instead, tiles are not cut to do so.
 
     The methods take and return vector tables with the ``by`` columns, ``fit``, a code and
     ``features``, where ``fit`` is a position in the list ``fits``.
@@ -70,13 +78,18 @@ class TrainingMatrix:
         by: Sequence[str] = (),
         products: DataFrame | None = None,
         concurrent_fits: int = 1,
+        fits_waiting: bool = False,
     ):
         self._by = tuple(by)
         self._layout = (*by, "store_blocks", "product_blocks")
-        self._place = (*self._layout, "store_block", "product_block", "lane", "task")
+        self._place = (*self._layout, "product_block", "store_block", "lane", "task")
         catalogue = cut_lineage(_catalogue(ratings, products, by))
-        self._tiling = Tiling(_sizes(catalogue, by), by, _MOST_PIECES, concurrent_fits)
-        self._spans_tiles = max(self._tiling.most_blocks.values()) > 1
+        pieces = 1 if fits_waiting else _MOST_PIECES
+        self._tiling = Tiling(_sizes(catalogue, by), by, pieces, concurrent_fits, _TILES_PER_TASK)
+        blocks = self._tiling.most_blocks
+        # The tasks from which a code of each axis gets a part of its equations.
+        self._sources = {"store": blocks["product"], "product": min(blocks["store"], self._tiling.tasks_per_lane)}
+        self._spans_tiles = max(blocks.values()) > 1
         self._cells = self._tiling.with_block_counts(_cells(ratings, by)).withColumn("store_block", own_block("store"))
         self._tiles = self._pack(catalogue.where("modelled").select(*by, "product"))
 
@@ -121,7 +134,8 @@ class TrainingMatrix:
 
     def product_equations(self, stores: DataFrame, fits: Sequence[Fit]) -> DataFrame:
         """Each product's summed ``terms``, given a vector for every store of the matrix."""
-        partials = self._visit({"store": stores}, fits, *_equations("product"))
+        per_tile = self._visit({"store": stores}, fits, *_equations("product"))
+        partials = self._sum_in_tasks("product", per_tile, _pass_on, _PARTIAL_SCHEMA)
         return self._gather("product", partials, until=1).select(*self._by, "fit", "product", "terms")
 
     def squared_errors(self, products: DataFrame, fits: Sequence[Fit]) -> DataFrame:
@@ -230,27 +244,49 @@ class TrainingMatrix:
         pairs = self._tiles.groupBy(*self._place).cogroup(sent.groupBy(*self._place))
         return pairs.applyInArrow(visit, keyed_schema(self._cells, layout, f"fit int, {schema}"))
 
-    def _solve(self, axis: str, partials: DataFrame, fits: Sequence[Fit]) -> DataFrame:
+    def _solve(self, axis: str, per_tile: DataFrame, fits: Sequence[Fit]) -> DataFrame:
         """Add up each code's partial equations from all tiles and solve them."""
 
         def solve(fit: int, bundle: int, terms: np.ndarray) -> Columns:
             vectors, loss = solve_equations(terms, fits[fit].params.regularization)
             return {"features": to_vectors(vectors), "loss": loss}
 
-        solved = self._add_up(axis, self._gather(axis, partials, until=_FAN_IN), solve, _SOLVED_SCHEMA)
+        if self._sources[axis] == 1:
+            solved = self._sum_in_tasks(axis, per_tile, solve, _SOLVED_SCHEMA)
+        else:
+            partials = self._sum_in_tasks(axis, per_tile, _pass_on, _PARTIAL_SCHEMA)
+            solved = self._add_up(axis, self._gather(axis, partials, until=_FAN_IN), solve, _SOLVED_SCHEMA)
         return solved.select(*self._by, "fit", axis, "features", *(["loss"] if axis == "product" else []))
 
+    def _sum_in_tasks(self, axis: str, per_tile: DataFrame, finish: Finish, schema: str) -> DataFrame:
+        """Add up the equations of each task's tiles, without a shuffle, into a row per code and fit."""
+        labels, sources = (*self._layout, "fit"), self._sources[axis]
+        same_codes = (*self._layout, "own_block")
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            tiles = itertools.chain.from_iterable(batch.to_struct_array() for batch in batches)
+            for _, alike in itertools.groupby(tiles, lambda tile: [tile[name].as_py() for name in same_codes]):
+                sums = defaultdict(float)
+                for tile in alike:
+                    key = tile["fit"].as_py(), tile["other_block"].as_py() % sources
+                    sums[key] += np.frombuffer(tile["terms"].as_buffer())
+                codes = tile["codes"].values
+                for (fit, source), terms in sums.items():
+                    key = {**{name: tile[name] for name in labels}, "fit": pa.scalar(fit, pa.int32())}
+                    yield keyed_batch(key, {axis: codes, **finish(fit, source, terms.reshape(len(codes), -1))})
+
+        schema = keyed_schema(self._cells, self._layout, f"fit int, {axis} {{{axis}}}, {schema}")
+        return per_tile.mapInArrow(add_up, schema)
+
     def _gather(self, axis: str, partials: DataFrame, until: int) -> DataFrame:
         """Add partial equations in a tree, ``until`` each code has at most that many left."""
-        sources = self._tiling.most_blocks[other_axis(axis)]
+        sources = self._sources[axis]
         while sources > until:
             partials = self._add_up(axis, partials, _pass_on, _PARTIAL_SCHEMA)
             sources = math.ceil(sources / _FAN_IN)
         return partials
 
-    def _add_up(
-        self, axis: str, partials: DataFrame, finish: Callable[[int, int, np.ndarray], Columns], schema: str
-    ) -> DataFrame:
+    def _add_up(self, axis: str, partials: DataFrame, finish: Finish, schema: str) -> DataFrame:
         """Sum up to `_FAN_IN` sources per code, in a fixed order. A group holds about one tile's worth."""
         labels = (*self._layout, "fit")
 
@@ -262,7 +298,8 @@ class TrainingMatrix:
             result = finish(rows["fit"][0].as_py(), rows["bundle"][0].as_py(), summed)
             return pa.table(keyed_batch(dict(zip(labels, key)), {axis: codes, **result}))
 
-        slices = F.col(f"{axis}_blocks") * F.least(f"{other_axis(axis)}_blocks", F.lit(_FAN_IN))
+        sources = F.least(f"{other_axis(axis)}_blocks", F.lit(min(_FAN_IN, self._sources[axis])))
+        slices = F.col(f"{axis}_blocks") * sources
         sliced = partials.withColumns(
             {"slice": F.pmod(F.xxhash64(axis), slices), "bundle": F.floor(F.col("source") / _FAN_IN)}
         )
@@ -297,14 +334,18 @@ def _sizes(catalogue: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _equations(axis: str) -> tuple[TileWork, str]:
-    """The work that gives a tile's part of one axis' equations, and its schema."""
+    """The work that gives a tile's part of one axis' equations as a single row, and its schema."""
 
     def work(tile: RatingTile, fit: Fit, vectors: dict[str, np.ndarray]) -> Columns:
         terms = tile.equations(axis, fit, vectors[other_axis(axis)])
-        source = np.full(len(terms), tile.blocks[other_axis(axis)])
-        return {axis: tile.codes[axis], "source": source, "terms": to_vectors(terms)}
-
-    return work, f"{axis} {{{axis}}}, {_PARTIAL_SCHEMA}"
+        return {
+            "own_block": np.array([tile.blocks[axis]]),
+            "other_block": np.array([tile.blocks[other_axis(axis)]]),
+            "codes": pa.ListArray.from_arrays([0, len(terms)], tile.codes[axis]),
+            "terms": pa.array([terms.tobytes()]),
+        }
+
+    return work, f"own_block long, other_block long, codes array<{{{axis}}}>, terms binary"
 
 
 def _pass_on(fit: int, bundle: int, terms: np.ndarray) -> Columns:

@@ -13,7 +13,9 @@ import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from nextcase.functions.least_squares import starting_vectors
 from nextcase.operators.model import FactorModel
+from nextcase.operators.parameters import Params
 from nextcase.operators.ratings import Roles, bind_roles
 from nextcase.session import session_settings
 
@@ -168,5 +170,12 @@ def dense_sweeps(ratings: np.ndarray, products: np.ndarray, params):
         yield stores, products, (weights * ((ratings > 0) - stores @ products.T) ** 2).sum() + penalty
 
 
+def dense_fit_scores(products, ratings: np.ndarray, params=Params(), repeat_no: int = 0) -> np.ndarray:
+    """The scores of a dense fit that starts from the same random vectors as a fit with seed 0."""
+    start = starting_vectors(np.array(products, dtype=object), params.factors, seed=0, repeat_no=repeat_no)
+    *_, (_, vectors, _) = dense_sweeps(ratings, start, params)
+    return least_squares_rows(ratings, vectors, params) @ vectors.T
+
+
 def root_mean_square(values: np.ndarray) -> float:
     return float(np.sqrt(np.mean(values**2)))

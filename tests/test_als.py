@@ -14,6 +14,7 @@ from nextcase.operators.training_matrix import TrainingMatrix
 from tests.helpers import (
     cells_of,
     code,
+    dense_fit_scores,
     dense_sweeps,
     frame,
     least_squares_rows,
@@ -24,6 +25,7 @@ from tests.helpers import (
     settings,
     tuples,
     vectors_of,
+    watch,
 )
 
 PARAMS = Params(alpha=5, factors=4, regularization=0.1, iterations=2)
@@ -33,7 +35,7 @@ START = np.random.default_rng(1).normal(size=(14, 4))
 TILINGS = {
     "one tile": {},
     "store blocks": {TILE_RATINGS: 100},
-    "tree of sums with empty blocks": {TILE_RATINGS: 8},
+    "tree of sums with empty blocks": {TILE_RATINGS: 1, "spark.sql.shuffle.partitions": 40},
     "store and product blocks": {TILE_RATINGS: 3000, TILE_PRODUCTS: 4},
 }
 
@@ -81,6 +83,26 @@ def test_a_sweep_does_not_shuffle_the_ratings_again(spark):
     assert "InMemoryTableScan" in plan.split("FlatMapCoGroupsInArrow")[1].splitlines()[1]
 
 
+def test_a_task_sends_one_partial_sum_per_product_and_fit_however_many_tiles_it_has(spark):
+    with settings(spark, {TILE_RATINGS: 12}), TrainingMatrix(cells_of(spark, RATINGS)) as matrix:
+        with watch(TrainingMatrix, "_add_up") as shuffles:
+            matrix.sweep(as_only_fit(start_vectors(spark)), [Fit(PARAMS)])
+        sent = tuples(shuffles[0][2].select(F.spark_partition_id().alias("task"), "fit", "product"))
+    assert matrix._tiling.most_blocks["store"] > 24 and len(sent) == len(set(sent)) == 4 * 14
+
+
+def test_no_equations_travel_when_there_are_fits_enough_to_give_each_task_all_tiles(spark):
+    fits = [Fit(replace(PARAMS, alpha=alpha), 0) for alpha in (1, 2, 3, 4, 5)]
+    with settings(spark, TILINGS["store blocks"]), TrainingMatrix(cells_of(spark, RATINGS), (), None, 5) as matrix:
+        with watch(TrainingMatrix, "_add_up") as shuffles:
+            products = matrix.fit_products(fits, seed=0)
+    assert matrix._tiling.most_blocks["store"] == 4 and shuffles == []
+    for number, fit in enumerate(fits):
+        vectors = matrix_of(products.where(F.col("fit") == number), "product")
+        expected = dense_fit_scores([code(product) for product in range(14)], RATINGS, fit.params)
+        np.testing.assert_allclose(least_squares_rows(RATINGS, vectors, fit.params) @ vectors.T, expected, atol=1e-8)
+
+
 def test_tiles_lost_from_the_cache_are_rebuilt_the_same(spark):
     *_, (_, expected, _) = dense_sweeps(RATINGS, START, PARAMS)
     fits = [Fit(PARAMS)]
