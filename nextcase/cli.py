@@ -1,4 +1,4 @@
-"""The command line: the two end-to-end jobs, and any ready-made query."""
+"""The command line: the two end-to-end jobs, reports from their saved searches, and any ready-made query."""
 
 import argparse
 import inspect
@@ -6,16 +6,22 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nextcase.jobs.search import Search, SearchResult
+from nextcase.jobs.search import SavedSearch, Search
 from nextcase.jobs.tuning import FULL_SEARCH, MAIN_MARKETS, QUICK_SEARCH, run_per_market, run_single_market
+from nextcase.operators.catalog import stocked
 from nextcase.operators.holdout import Holdout
 from nextcase.operators.ratings import MARKET_ROLES, Roles
 from nextcase.plans import catalog, evaluation, intake, matrix, offers, ratings, streams, training
 from nextcase.session import build_session
-from nextcase.sources.warehouse import create_table
+from nextcase.sources.catalog_files import read_catalog
+from nextcase.sources.object_store import ObjectStore
+from nextcase.sources.warehouse import ExternalTable, TableName, create_table
+
+_TABLE_HELP = "a catalog name, a Parquet location, or @FILE with the format and options of a data source as JSON"
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -50,28 +56,50 @@ def _single_market(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _per_market(spark: SparkSession, options: argparse.Namespace) -> None:
     roles = Roles(options.store_column, options.product_column, options.quantity_column, options.market_column)
-    result = run_per_market(
-        spark, options.sales, options.catalog, options.target, options.markets, roles, _search(options)
-    )
+    arguments = options.sales, options.catalog, options.target, options.markets, roles, _search(options)
+    result = run_per_market(spark, *arguments, refresh=options.refresh)
     for market, search in result.searches.items():
         _print_winner(search, market=market)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = ready_made_queries()[options.name](spark, options.data)
-    if options.target:
-        create_table(result, options.target)
+    _deliver(ready_made_queries()[options.name](spark, options.data), options.target)
+
+
+def _candidate_scores(spark: SparkSession, options: argparse.Namespace) -> None:
+    _deliver(SavedSearch(spark, options.search_folder).scores(*options.param_id), options.target)
+
+
+def _store_report(spark: SparkSession, options: argparse.Namespace) -> None:
+    names = stocked(read_catalog(ObjectStore(spark, options.catalog)))
+    report = SavedSearch(spark, options.search_folder).store_report(names, options.store, options.offers)
+    print(json.dumps({"products": report.products, "scores": report.scores, "descriptions": report.descriptions}))
+    _deliver(report.comparison, options.target)
+
+
+def _deliver(result: DataFrame, target: TableName | None) -> None:
+    if target:
+        create_table(result, target)
     else:
         result.show(truncate=40)
 
 
+def _table(argument: str) -> TableName:
+    """The options of another data source come from a file, which keeps its password off the command line."""
+    if not argument.startswith("@"):
+        return argument
+    options = json.loads(Path(argument[1:]).read_text())
+    return ExternalTable(options.pop("format", "jdbc"), options)
+
+
 def _search(options: argparse.Namespace) -> Search:
     holdout = Holdout(fraction=options.holdout, seed=options.seed)
-    return replace(options.search, grid=options.grid, repeats=options.repeats, holdout=holdout)
+    chosen = {name: getattr(options, name) for name in ("grid", "repeats", "repeats_per_save")}
+    return replace(options.search, holdout=holdout, **chosen)
 
 
-def _print_winner(search: SearchResult, **labels: str) -> None:
-    print(json.dumps({**labels, **asdict(search.best), "rmse": search.best_error}))
+def _print_winner(search: SavedSearch, **labels: str) -> None:
+    print(json.dumps({**labels, **asdict(search.best), "rmse": search.best_error, "search_folder": search.folder}))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -80,11 +108,14 @@ def _parser() -> argparse.ArgumentParser:
 
     single = commands.add_parser("single-market", help="tune one market and publish its scores as a new table")
     _add_job_options(single, QUICK_SEARCH)
+    single.add_argument("--target", required=True, type=_table, help=f"the new table of scores: {_TABLE_HELP}")
     single.add_argument("--search-folder", help="where to keep the search, so that a second run can resume it")
     single.set_defaults(run=_single_market)
 
-    several = commands.add_parser("per-market", help="tune each market and add its scores to one table folder")
+    several = commands.add_parser("per-market", help="tune each market and publish its scores in one table")
     _add_job_options(several, FULL_SEARCH)
+    several.add_argument("--target", required=True, help="the table of scores: a catalog name or a Parquet location")
+    several.add_argument("--refresh", action="store_true", help="also publish markets whose inputs are unchanged")
     several.add_argument("--markets", nargs="+", default=MAIN_MARKETS)
     several.add_argument("--market-column", default=MARKET_ROLES.market)
     several.set_defaults(run=_per_market)
@@ -92,21 +123,35 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="run a ready-made query")
     query.add_argument("name", choices=sorted(ready_made_queries()), metavar="name")
     query.add_argument("--data", required=True, help="the folder that holds the standard tables")
-    query.add_argument("--target", help="a new table for the result; without it the first rows are shown")
     query.set_defaults(run=_query)
 
+    candidates = commands.add_parser("candidate-scores", help="score with any candidates of a saved search")
+    candidates.add_argument("--search-folder", required=True)
+    candidates.add_argument("--param-id", type=int, nargs="+", default=[], help="default: all candidates")
+    candidates.set_defaults(run=_candidate_scores)
+
+    report = commands.add_parser("store-report", help="show one store's offers by the winner of a saved search")
+    report.add_argument("--search-folder", required=True)
+    report.add_argument("--catalog", required=True, help="the catalogue's CSV file, or a folder of such files")
+    report.add_argument("--store", required=True)
+    report.add_argument("--offers", type=int, default=5)
+    report.set_defaults(run=_store_report)
+
+    for command in (query, candidates, report):
+        command.add_argument("--target", type=_table, help="a new table for the result; without it, rows are shown")
+
     commands.add_parser("list", help="list the ready-made queries")
     return parser
 
 
 def _add_job_options(job: argparse.ArgumentParser, search: Search) -> None:
-    job.add_argument("--sales", required=True, help="the sales table: a catalog name or a Parquet location")
+    job.add_argument("--sales", required=True, type=_table, help=f"the sales table: {_TABLE_HELP}")
     job.add_argument("--catalog", required=True, help="the catalogue's CSV file, or a folder of such files")
-    job.add_argument("--target", required=True, help="where to publish the scores")
     for role in ("store", "product", "quantity"):
         job.add_argument(f"--{role}-column", default=getattr(MARKET_ROLES, role))
     job.add_argument("--grid", type=json.loads, default=search.grid, help="JSON; default: %(default)s")
     job.add_argument("--repeats", type=int, default=search.repeats)
+    job.add_argument("--repeats-per-save", type=int, default=search.repeats_per_save)
     job.add_argument("--holdout", type=float, default=search.holdout.fraction, help="the fraction to hide")
     job.add_argument("--seed", type=int, default=search.holdout.seed)
     job.set_defaults(search=search)

@@ -1,44 +1,56 @@
 """Training every market's model in one run that can be stopped and resumed."""
 
+import itertools
 import logging
+from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nextcase.limits import WORK_PER_SAVE
 from nextcase.operators.als import as_only_fit, fit_model
-from nextcase.operators.joins import lookup
+from nextcase.operators.fingerprints import ratings_fingerprint, rows_fingerprint, same_ratings, short_digest
 from nextcase.operators.model import FactorModel
 from nextcase.operators.parameters import Fit, Params
 from nextcase.operators.ratings import MARKET
 from nextcase.operators.training_matrix import TrainingMatrix
-from nextcase.session import cut_lineage
-from nextcase.sources.models import load_model, save_model, saved_params
+from nextcase.session import concurrently
+from nextcase.sources.models import load_model, save_model
 from nextcase.sources.tables import MarketTable, Table
 
 log = logging.getLogger(__name__)
 
 
-def train_markets(ratings: DataFrame, models: MarketTable, params: Params = Params(), seed: int = 0) -> FactorModel:
+def train_markets(
+    ratings: DataFrame,
+    models: MarketTable,
+    params: Params = Params(),
+    seed: int = 0,
+    markets_per_save: int = 1,
+    saves_at_once: int = 4,
+) -> FactorModel:
     """Fit and save the markets that ``models`` lacks, largest first, and return all as loaded back.
 
-    A large market is saved as soon as it is done; small ones share their Spark stages and one save.
+    Each market is saved as soon as it is done. Thousands of small ones go faster if ``markets_per_save``
+    share their Spark stages and one save. A saved market whose ratings or settings differ from these raises.
     ``ratings`` is read several times, so store it first if it is costly.
     """
-    sizes = ratings.groupBy("market").agg(F.count("*").alias("cells"))
-    if models.parts():
-        if saved_params(models.read()) not in (params, None):
-            raise ValueError("The table holds models with other parameters")
-        sizes = sizes.join(models.read().select("market").distinct(), "market", "left_anti")
-    cells_before = F.sum("cells").over(Window.orderBy(F.desc("cells"), "market")) - F.col("cells")
-    turn_of_market = F.floor(cells_before / WORK_PER_SAVE.of(ratings.sparkSession))
-    pending = cut_lineage(sizes.select("market", turn_of_market.alias("turn")))
-    turns = pending.agg(F.sort_array(F.collect_set("turn"))).first()[0]
+    summary = ratings.groupBy("market").agg(ratings_fingerprint("store", "product"), F.count("*").alias("cells"))
+    fingerprints = {row[0]: row[1] for row in summary.orderBy(F.desc("cells"), "market").collect()}
+    settings, pending = {**asdict(params), "seed": seed}, dict(fingerprints)
+    for note in models.notes().values():
+        unchanged = all([same_ratings(saved, pending.pop(market, saved)) for market, saved in note["ratings"]])
+        if not unchanged or note["settings"] != settings:
+            raise ValueError("The table holds models of other ratings or settings")
+
+    def train(markets: Sequence[str]) -> None:
+        model = fit_model(ratings.where(F.col("market").isin(list(markets))), params, MARKET, seed)
+        note = {"settings": settings, "ratings": [(market, fingerprints[market]) for market in markets]}
+        save_model(model, params, models, f"markets-{short_digest(*markets)}", note)
+
+    saves = list(itertools.batched(pending, markets_per_save))
     # A first run always saves, so that even empty ratings leave a table to read.
-    for turn in turns if turns or models.parts() else [0]:
-        markets = pending.where(F.col("turn") == turn).select("market")
-        model = fit_model(lookup(ratings, markets, MARKET, "left_semi"), params, MARKET, seed)
-        save_model(model, params, models, f"markets-{len(models.parts())}")
+    concurrently(ratings.sparkSession, train, saves if saves or models.parts() else [()], saves_at_once)
     return load_model(models, MARKET)
 
 
@@ -48,16 +60,25 @@ def train_until_converged(
     """Sweep from the ``products`` vectors until a market's loss falls by at most ``tolerance`` of itself.
 
     ``params.iterations`` is the most sweeps. Each is saved to the table ``sweeps`` in ``folder``, and
-    a second run goes on from there. The final vectors go to the `MarketTable` ``model``. Returns the
-    ``loss`` after each market's every ``sweep``, and whether it had ``converged``.
+    a second run goes on from there, or raises if its ratings, start or settings differ. The final vectors
+    go to the `MarketTable` ``model``. Returns the ``loss`` after each market's every ``sweep``, and whether
+    it had ``converged``.
     """
     spark, fits = ratings.sparkSession, [Fit(params)]
     sweeps = Table(spark, f"{folder}/sweeps")
+    origin = products.agg(rows_fingerprint("market", "product", "features")).first()[0]
+    note = {
+        "ratings": ratings.agg(ratings_fingerprint("market", "store", "product")).first()[0],
+        "settings": [origin, params.alpha, params.regularization, tolerance],
+    }
+    begun = sweeps.notes().get("sweep-0", note)
+    if begun["settings"] != note["settings"] or not same_ratings(begun["ratings"], note["ratings"]):
+        raise ValueError(f"{folder} holds sweeps over other ratings or settings")
 
     def save(vectors: DataFrame, sweep: int) -> None:
         features = F.col("features").cast("array<double>")
         rows = vectors.select("market", F.lit(sweep).alias("sweep"), "product", features, "loss")
-        sweeps.write(rows, f"sweep-{sweep}")
+        sweeps.write(rows, f"sweep-{sweep}", note=note)
 
     with TrainingMatrix(ratings, MARKET, products) as matrix:
         if not sweeps.parts():

@@ -33,6 +33,3 @@ TILE_PRODUCTS = Limit("spark.nextcase.tileProducts", 4_096)
 
 # The ratings that one task trains on.
 TILE_RATINGS = Limit("spark.nextcase.tileRatings", 2_000_000)
-
-# The training work, as ratings times fits, after which a long job saves its progress.
-WORK_PER_SAVE = Limit("spark.nextcase.workPerSave", 100_000_000)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextcase.operators.joins import with_group_values
+from nextcase.operators.ranking import number_rows
 
 
 @dataclass(frozen=True)
@@ -56,6 +57,15 @@ def split(cells: DataFrame, holdout: Holdout = Holdout(), by: Sequence[str] = ()
     return mask(drawn).select(*cells.columns, "held_out", "train_rating", "sample_size")
 
 
+def draw_folds(cells: DataFrame, folds: int, seed: int = 0) -> DataFrame:
+    """Add ``fold``: the positive cells are dealt out in a random order, so sizes differ by one at most. Else null."""
+    if folds < 2:
+        raise ValueError(f"Cross-validation needs at least two folds, got {folds}")
+    order = [F.xxhash64(F.lit(seed).cast("long"), "store", "product"), "store", "product"]
+    dealt = number_rows(positive_cells(cells), order, "fold").withColumn("fold", (F.col("fold") % folds).cast("int"))
+    return dealt.unionByName(cells.where(F.coalesce("rating", F.lit(0)) <= 0), allowMissingColumns=True)
+
+
 def mask(cells: DataFrame) -> DataFrame:
     """Add ``train_rating``: 0 where ``held_out``, else the rating, so the matrix keeps its shape."""
     return cells.withColumn("train_rating", F.when(F.col("held_out"), 0.0).otherwise(F.col("rating")))

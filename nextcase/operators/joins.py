@@ -12,6 +12,8 @@ from nextcase.session import cut_lineage
 # Any key outside the most frequent ones holds less than 1/10,000 of the rows and joins unsalted.
 _MOST_HOT_KEYS = 10_000
 
+_HASHED_TYPES = (NumericType, StringType, BinaryType)
+
 
 def table_bytes(table: DataFrame) -> Column:
     """An aggregate that measures about how many bytes ``table`` takes in memory."""
@@ -55,6 +57,10 @@ class Selection:
         """The evenly keyed ``rows`` that have one of the keys. A small selection shuffles nothing."""
         return rows.join(self._side, self.keys.columns, "left_semi")
 
+    def exclude(self, rows: DataFrame) -> DataFrame:
+        """The opposite of `narrow`."""
+        return rows.join(self._side, self.keys.columns, "left_anti")
+
 
 def with_group_values(rows: DataFrame, values: DataFrame, by: Sequence[str]) -> DataFrame:
     """Compute ``values``, a row per group, and put each on its group's ``rows``; null is a group too."""
@@ -90,8 +96,10 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str,
         marked = equi_join(side, F.broadcast(hot_keys), on, "left", nulls_match=True)
         return marked.withColumn("_salt", salt).drop("_salts")
 
-    # Salting by input partition spreads even exact copies, and gives a retried task the same salts.
-    one_salt = F.pmod(F.spark_partition_id(), salts)
+    # The row's values spread a key that arrives in one partition, and the partition spreads exact copies.
+    # Both give a retried task the same salts.
+    values = [rows[place] for place, field in enumerate(rows.schema) if isinstance(field.dataType, _HASHED_TYPES)]
+    one_salt = F.pmod(F.hash(F.lit(0), *values).cast("long") + F.spark_partition_id(), salts)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     joined = equi_join(salted(rows, one_salt), salted(table, every_salt), [*on, "_salt"], how, nulls_match)
     return joined.drop("_salt")

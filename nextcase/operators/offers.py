@@ -31,25 +31,30 @@ def purchases(cells: DataFrame, of: str = "rating", decimals: int | None = 2) ->
 
 
 def top_products(
-    model: FactorModel, bought: DataFrame | None, n: int | str = 5, decimals: int | None = 2
+    model: FactorModel,
+    bought: DataFrame | None,
+    n: int | str = 5,
+    decimals: int | None = 2,
+    tiling: Tiling | None = None,
 ) -> DataFrame:
     """Each store's ``n`` best products outside ``bought``, with ``rank`` and ``prediction``.
 
     ``n`` is a number, or the name of a column of ``model.stores`` that gives each store its own.
+    The ``tiling`` of a larger model saves measuring this one.
     """
     own_n = isinstance(n, str)
 
     def best(tile: Tile) -> Iterator[Columns]:
         for chunk in tile.chunks():
-            yield best_in_tile(chunk, n, decimals)
+            yield _best_in_tile(chunk, n, decimals)
 
-    tiling = tiling_of(model)
+    tiling = tiling or tiling_of(model)
     schema = f"{OFFER_SCHEMA}, {n} {{{n}}}" if own_n else OFFER_SCHEMA
-    offers = merge_tiles(map_tiles(model, best, schema, pairs_of(model, bought), tiling), tiling, n)
+    offers = _merge_tiles(map_tiles(model, best, schema, _pairs_of(model, bought), tiling), tiling, n)
     return offers.drop(n) if own_n else offers
 
 
-def best_in_tile(tile: Tile, n: int | str, decimals: int | None) -> Columns:
+def _best_in_tile(tile: Tile, n: int | str, decimals: int | None) -> Columns:
     """The offers of a tile's stores among its products, laid out as `OFFER_SCHEMA`."""
     scores = tile.open_scores(decimals)
     own_n = isinstance(n, str)
@@ -58,7 +63,7 @@ def best_in_tile(tile: Tile, n: int | str, decimals: int | None) -> Columns:
     return {**offers, n: tile.stores[n].take(rows)} if own_n else offers
 
 
-def merge_tiles(offers: DataFrame, tiling: Tiling, n: int | str) -> DataFrame:
+def _merge_tiles(offers: DataFrame, tiling: Tiling, n: int | str) -> DataFrame:
     """Keep a store's best offers across tiles. Nothing is to do if each tile saw all products."""
     if tiling.most_blocks["product"] == 1:
         return offers
@@ -66,7 +71,7 @@ def merge_tiles(offers: DataFrame, tiling: Tiling, n: int | str) -> DataFrame:
     return top_per_group(offers, [*tiling.by, "store"], [F.desc("prediction"), "product"], places)
 
 
-def pairs_of(model: FactorModel, cells: DataFrame | None) -> DataFrame | None:
+def _pairs_of(model: FactorModel, cells: DataFrame | None) -> DataFrame | None:
     """``cells`` without their values."""
     return None if cells is None else cells.select(*model.shared_keys(cells), "store", "product")
 
@@ -83,7 +88,7 @@ def top_stores(model: FactorModel, bought: DataFrame, n: int = 20, decimals: int
             yield {**chunk.codes(rows, columns), "prediction": scores[columns, rows] + 0.0, "prospects": prospects}
 
     schema = "product {product}, store {store}, prediction double, prospects long"
-    per_tile = cut_lineage(map_tiles(model, leads, schema, pairs_of(model, bought)))
+    per_tile = cut_lineage(map_tiles(model, leads, schema, _pairs_of(model, bought)))
     keys = [*model.by, "product"]
     best = top_per_group(per_tile.drop("prospects"), keys, [F.desc("prediction"), "store"], n)
     prospects = per_tile.groupBy(*keys).agg(F.sum("prospects").alias("prospects"))

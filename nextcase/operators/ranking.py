@@ -82,7 +82,7 @@ def top_per_group(
 ) -> DataFrame:
     """Each group's first rows, numbered from 1 as ``name``. Spark trims groups before the shuffle."""
     # Led by a hash, the sort tells most rows apart without comparing their keys.
-    rank = F.row_number().over(Window.partitionBy(F.xxhash64(*by), *by).orderBy(*order))
+    rank = F.row_number().over(Window.partitionBy(*([F.xxhash64(*by), *by] if by else [])).orderBy(*order))
     return rows.withColumn(name, rank).where(F.col(name) <= places)
 
 

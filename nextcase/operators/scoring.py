@@ -85,6 +85,18 @@ class Tile:
         """The store and product of each given position."""
         return {"store": self.stores["store"].take(rows), "product": self.products["product"].take(columns)}
 
+    def every_pair(self, *fields: str) -> dict[str, pa.Array]:
+        """The codes of all pairs, store by store, and ``fields`` of their cells, null where there is none."""
+        shape = len(self.stores), len(self.products)
+        pairs = self.codes(*np.indices(shape, dtype=np.int32).reshape(2, -1))
+        if fields:
+            rows, columns = self.cell_positions
+            cell = np.full(shape, -1)
+            cell[rows[columns >= 0], columns[columns >= 0]] = np.flatnonzero(columns >= 0)
+            found = pa.array(cell.ravel(), mask=cell.ravel() < 0)
+            pairs |= {name: self.cell_field(name).take(found) for name in fields}
+        return pairs
+
     def chunks(self) -> Iterator["Tile"]:
         """The tile in runs of stores whose scores fit comfortably in memory."""
         step = max(1, _SCORES_PER_CHUNK // len(self.products))
@@ -122,13 +134,13 @@ def map_tiles(
     return tiles.groupBy(*by, "task", "store_block", "product_block").applyInArrow(run, keyed_schema(both, by, schema))
 
 
-def tiling_of(model: FactorModel) -> Tiling:
-    """Count the vectors of every model to decide how many tiles it needs."""
+def tiling_of(model: FactorModel, whole_catalogue: bool = False) -> Tiling:
+    """Count the vectors of every model to decide how many tiles it needs, splitting products only if allowed."""
     spark = model.stores.sparkSession
     size = F.sum(F.greatest(F.size("features") / _USUAL_WIDTH, F.lit(1.0)))
     stores = model.stores.groupBy(*model.by).agg((size / TILE_STORES.of(spark)).alias("load"))
     products = model.products.groupBy(*model.by).agg(
-        F.ceil(size / TILE_PRODUCTS.of(spark)).alias("product_blocks"),
+        F.ceil(size / (size if whole_catalogue else TILE_PRODUCTS.of(spark))).alias("product_blocks"),
         table_bytes(model.products.select(*model.by, "product")).alias("catalogue_bytes"),
     )
     figures = (F.max(name).alias(name) for name in ("load", "product_blocks", "catalogue_bytes"))
@@ -136,16 +148,20 @@ def tiling_of(model: FactorModel) -> Tiling:
     return Tiling(sizes, model.by, _MOST_PIECES)
 
 
-def score_all(model: FactorModel) -> DataFrame:
-    """The ``prediction`` of every store for every product of its model, bought or not."""
+def score_all(model: FactorModel, cells: DataFrame | None = None) -> DataFrame:
+    """The ``prediction`` of every store for every product of its model, bought or not.
+
+    The values of ``cells`` are put beside it without shuffling the grid, null where there is no cell.
+    """
+    keys = (*model.by, "store", "product")
+    values = {} if cells is None else {name: kind for name, kind in cells.dtypes if name not in keys}
 
     def every_pair(tile: Tile) -> Iterator[Columns]:
         for chunk in tile.chunks():
-            scores = chunk.scores()
-            rows, columns = np.indices(scores.shape, dtype=np.int32).reshape(2, -1)
-            yield {**chunk.codes(rows, columns), "prediction": scores.ravel() + 0.0}
+            yield {**chunk.every_pair(*values), "prediction": chunk.scores().ravel() + 0.0}
 
-    return map_tiles(model, every_pair, "store {store}, product {product}, prediction double")
+    beside = "".join(f"`{name}` {kind}, " for name, kind in values.items())
+    return map_tiles(model, every_pair, f"store {{store}}, product {{product}}, {beside}prediction double", cells)
 
 
 def score_pairs(pairs: DataFrame, model: FactorModel) -> DataFrame:

@@ -1,7 +1,9 @@
 """Wide sheets with a row per store and a column per product, and the way back to rows."""
 
+import itertools
 import json
 import re
+from collections.abc import Iterator
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -9,26 +11,46 @@ from pyspark.sql import functions as F
 
 from nextcase.functions.columns import any_null
 from nextcase.operators.matrix import RepeatedPairError, repeated_pairs
+from nextcase.sources.warehouse import create_table, require_absent
 
 _PREFIX = "product_"
 
-# The most columns that common spreadsheet programs open, less one for the store.
-MOST_PRODUCTS = 16_383
-
 
 def to_sheet(cells: DataFrame, value: str = "rating", *, check_pairs: bool = True) -> DataFrame:
     """Pivot ``value`` to a column per product, in code order, with 0 where there is no cell.
 
     A repeated pair raises; pass ``check_pairs=False`` for cells that are known to have none.
-    A catalogue too wide for a sheet raises too: `rating_matrix` holds the same data at any width.
+    Spark slows down at some thousands of columns, so use `write_sheet` for wider catalogues.
+    """
+    cells = _usable(cells, value, check_pairs)
+    return _pivot(cells, value, list(_product_codes(cells)))
+
+
+def write_sheet(
+    cells: DataFrame, folder: str, value: str = "rating", *, check_pairs: bool = True, band_products: int = 1_000
+) -> list[DataFrame]:
+    """Write a sheet of any width to a new ``folder``, and return its bands of columns as read back.
+
+    Each band is a Parquet table, such as ``band-00000``, with all stores and the next ``band_products`` products.
     """
+    require_absent(cells.sparkSession, folder)
+    cells = _usable(cells, value, check_pairs)
+    bands = list(itertools.batched(_product_codes(cells), band_products)) or [()]
+    return [create_table(_pivot(cells, value, list(codes)), f"{folder}/band-{n:05d}") for n, codes in enumerate(bands)]
+
+
+def _usable(cells: DataFrame, value: str, check_pairs: bool) -> DataFrame:
     cells = cells.where(~any_null(["store", "product"]))
     if check_pairs and not repeated_pairs(cells, of=value).isEmpty():
         raise RepeatedPairError("A sheet has room for one value per store and product")
-    header = cells.select("product").distinct().orderBy("product").take(MOST_PRODUCTS + 1)
-    if len(header) > MOST_PRODUCTS:
-        raise ValueError(f"A sheet holds at most {MOST_PRODUCTS} products; use rating_matrix instead")
-    codes = [str(row["product"]) for row in header]
+    return cells
+
+
+def _product_codes(cells: DataFrame) -> Iterator[str]:
+    return (str(row["product"]) for row in cells.select("product").distinct().orderBy("product").collect())
+
+
+def _pivot(cells: DataFrame, value: str, codes: list[str]) -> DataFrame:
     # Partitioned by store first, so that narrow cells are shuffled rather than partial wide rows.
     by_store = cells.withColumn("product", F.col("product").cast("string")).repartition("store").groupBy("store")
     wide = by_store.pivot("product", codes).agg(F.sum(F.col(value).cast("double")))

@@ -1,72 +1,63 @@
-"""Nearly exact offers from a fraction of the scores.
+"""Nearly exact offers from a fraction of the scores and of the purchases.
 
-Stores whose vectors point the same way want much the same products. Within a tile, the stores are
-grouped around a few directions, the products are ranked once per direction, and each store is
-scored only against the head of its direction's ranking. The length of that head is not guessed: a
-sample of the tile's stores is scored in full, and the head is made long enough for them.
+Most offers of a market go to a small part of its catalogue. A sample of its stores is scored in full to find that
+shortlist, once per market. All stores are then scored against the shortlist alone, and only purchases of listed
+products are summed and shuffled. Nothing here depends on how the work is split.
 """
 
-from collections.abc import Iterator
+from dataclasses import replace
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from nextcase.functions.arrays import Columns, best_per_row
+from nextcase.functions.columns import is_zero_vector
+from nextcase.operators.joins import Selection
 from nextcase.operators.model import FactorModel
-from nextcase.operators.offers import OFFER_SCHEMA, best_in_tile, merge_tiles, pairs_of
-from nextcase.operators.scoring import Tile, map_tiles, tiling_of
+from nextcase.operators.offers import top_products
+from nextcase.operators.ranking import top_per_group
+from nextcase.operators.scoring import tiling_of
+from nextcase.session import spool
 
-_DIRECTIONS = 16
-_SAMPLE_STORES = 256
 
-
-def shortlisted_top_products(model: FactorModel, bought: DataFrame, n: int = 10, recall: float = 0.97) -> DataFrame:
+def shortlisted_top_products(
+    model: FactorModel, bought: DataFrame, n: int = 10, recall: float = 0.96, sample_stores: int = 512
+) -> DataFrame:
     """Like `top_products`, unrounded, finding about ``recall`` of the true best products.
 
-    Predictions are true scores, and a store gets as many offers as an exact search would give it.
+    Predictions are true scores. A store that buys so much of the shortlist that it runs out is scored in full, so it
+    gets as many offers as an exact search would give it. ``bought`` has the model's ``by`` columns; it is scanned three
+    times, each time narrowed before anything is shuffled.
     """
     if not 0 < recall <= 1:
         raise ValueError(f"recall must be above 0 and at most 1, got {recall}")
+    store, tiling = [*model.by, "store"], tiling_of(model)
 
-    def best(tile: Tile) -> Iterator[Columns]:
-        for narrowed in _shortlists(tile, n, recall):
-            for chunk in narrowed.chunks():
-                yield best_in_tile(chunk, n, None)
-
-    tiling = tiling_of(model)
-    return merge_tiles(map_tiles(model, best, OFFER_SCHEMA, pairs_of(model, bought), tiling), tiling, n)
+    def in_full(chosen: Selection) -> DataFrame:
+        return top_products(model.for_stores(chosen), chosen.narrow(bought), n, None, tiling)
 
+    informative = model.stores.where(~is_zero_vector("features")).select(*store)
+    sample = top_per_group(informative, model.by, [F.xxhash64("store"), "store"], sample_stores)
+    listed = _shortlist(model, in_full(Selection(sample, store)), recall)
+    narrowed = replace(model, products=listed.narrow(model.products))
+    offers = spool(top_products(narrowed, listed.narrow(bought), n, None, tiling))
 
-def _shortlists(tile: Tile, n: int, recall: float) -> Iterator[Tile]:
-    """Split a tile into narrower ones that between them hold each store once."""
-    vectors = tile.store_vectors
-    informative = np.random.default_rng(0).permutation(np.flatnonzero(vectors.any(axis=1)))
-    if len(informative) <= _SAMPLE_STORES:
-        yield tile
-        return
-    directions = _main_directions(vectors[informative[-4 * _SAMPLE_STORES :]])
-    nearest = (vectors @ directions.T).argmax(axis=1)
-    places = (-directions @ tile.product_vectors.T).argsort(axis=1, kind="stable").argsort(axis=1)
+    short = Selection(model.stores.join(offers.where(F.col("rank") == n), store, "left_anti"), store)
+    return short.exclude(offers).unionByName(in_full(short))
 
-    sample = informative[:_SAMPLE_STORES]
-    rows, columns, _ = best_per_row(Tile(tile.stores.take(sample), tile.products).open_scores(), n)
-    needed = places[nearest[sample[rows]], columns]
-    length = max(n, int(np.quantile(needed, recall, method="higher")) + 1 if len(needed) else 0)
 
-    # A store that already buys most of its shortlist would run out, so it sees every product.
-    rows, columns = tile.cell_positions
-    listed = (columns >= 0) & (places[nearest[rows], columns] < length)
-    runs_out = length - np.bincount(rows[listed], minlength=len(vectors)) < n
-    yield Tile(tile.stores.filter(runs_out), tile.products)
-    for direction, place in enumerate(places):
-        yield Tile(tile.stores.filter((nearest == direction) & ~runs_out), tile.products.filter(place < length))
+def _shortlist(model: FactorModel, sample_offers: DataFrame, recall: float) -> Selection:
+    """The products that the sample was offered at least ``t`` times.
 
-
-def _main_directions(vectors: np.ndarray) -> np.ndarray:
-    """Two steps of spherical k-means, started from the first vectors."""
-    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    directions = unit[:_DIRECTIONS].copy()
-    for _ in range(2):
-        np.add.at(directions, (unit @ directions.T).argmax(axis=1), unit)
-        directions /= np.maximum(np.linalg.norm(directions, axis=1, keepdims=True), 1e-12)
-    return directions
+    Other stores miss about as large a share of their offers as went to products with at most ``t`` (Good, 1953), so
+    ``t`` is as high as ``recall`` allows. Where tastes vary too much it is 0, and every product is listed.
+    """
+    product, market = [*model.by, "product"], Window.partitionBy(*model.by)
+    votes = sample_offers.select(*product, F.lit(1).alias("offers")).union(model.products.select(*product, F.lit(0)))
+    too_many_missed = F.sum("offers").over(market.orderBy("offers")) > (1 - recall) * F.sum("offers").over(market)
+    counted = (
+        votes.groupBy(*product)
+        .agg(F.sum("offers").alias("offers"))
+        .withColumn("_too_high", F.when(too_many_missed, F.col("offers")))
+        .withColumn("_least", F.coalesce(F.min("_too_high").over(market) - 1, F.lit(0)))
+    )
+    return Selection(counted.where(F.col("offers") >= F.col("_least")), product)

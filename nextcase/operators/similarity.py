@@ -5,6 +5,7 @@ Both are top-N searches in which the same codes stand on both sides, so they bor
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +17,6 @@ from nextcase.operators.offers import top_products
 from nextcase.operators.ranking import top_per_group
 from nextcase.session import cut_lineage
 
-# The stores per group whose exact neighbours decide how far the search has to look.
-_CALIBRATION_STORES = 200
-
 
 def similar_products(products: DataFrame, n: int = 10, by: Sequence[str] = (), decimals: int | None = 9) -> DataFrame:
     """Each product's ``n`` nearest other products, exactly. All-zero vectors are left out."""
@@ -27,13 +25,19 @@ def similar_products(products: DataFrame, n: int = 10, by: Sequence[str] = (), d
 
 
 def similar_stores(
-    stores: DataFrame, n: int = 10, by: Sequence[str] = (), recall: float = 0.93, region_stores: int = 128
+    stores: DataFrame,
+    n: int = 10,
+    by: Sequence[str] = (),
+    recall: float = 0.93,
+    region_stores: int = 128,
+    sample_stores: int = 200,
 ) -> DataFrame:
     """Each store's ``n`` nearest other stores, finding about ``recall`` of the true ones.
 
     A group of ``N`` stores is divided into at most ``√N`` regions of ``region_stores`` or more, each
     around a randomly chosen store, and a store is compared only with the members of its nearest
-    regions. How many regions that takes is measured per group on a sample with exact answers.
+    regions. How many regions that takes is measured per group on about ``sample_stores`` stores with
+    exact answers. A store whose regions hold too few others looks at four times as many, and so on.
     Similarities are true cosines, every list is full, and all-zero vectors are left out.
     """
     if not 0 < recall <= 1:
@@ -48,19 +52,19 @@ def similar_stores(
     is_centre = _lot("centre") <= F.greatest(regions / F.col("_stores"), "_least_lot")
     centres = cut_lineage(unit.where(is_centre).groupBy(*by, "features").agg(F.min("code").alias("code")))
     members = cut_lineage(_in_regions(findable, centres, 1, by))
-    probes = _probes_needed(unit, members, centres, n, by, recall)
-    probing = with_group_values(unit, probes, by).fillna(1, ["probes"])
-    askers = cut_lineage(_in_regions(probing, centres, "probes", by))
+    sample = unit.where(_lot("sample") * F.col("_stores") <= sample_stores)
+    probing = with_group_values(unit, _probes_needed(sample, members, centres, n, by, recall), by).fillna(1, ["probes"])
 
-    keys = [*by, "code"]
-    candidates = _nearest_others(askers, members, n, [*by, "region"]).drop("region")
-    found = cut_lineage(top_per_group(candidates, keys, [F.desc("similarity"), "neighbor"], n))
-    # A store in sparse regions may come up short; those few are compared with everyone.
-    last_place = unit.withColumn("rank", F.least(F.lit(n), F.col("_stores") - 1)).where(F.col("rank") > 0)
-    short = cut_lineage(last_place.join(found, [*keys, "rank"], "left_anti"))
-    if not short.isEmpty():
-        found = found.join(short, keys, "left_anti").unionByName(_nearest_others(short, findable, n, by))
-    return found.withColumnRenamed("code", "store")
+    keys, full_lists = [*by, "code"], []
+    while not full_lists or not probing.isEmpty():
+        askers = cut_lineage(_in_regions(probing, centres, "probes", by))
+        candidates = _nearest_others(askers, members, n, [*by, "region"]).drop("region")
+        found = cut_lineage(top_per_group(candidates, keys, [F.desc("similarity"), "neighbor"], n))
+        last_place = probing.withColumn("rank", F.least(F.lit(n), F.col("_stores") - 1)).where("probes < _stores")
+        short = last_place.join(found, [*keys, "rank"], "left_anti").drop("rank")
+        probing = cut_lineage(short.withColumn("probes", 4 * F.col("probes")))
+        full_lists.append(found.join(probing, keys, "left_anti"))
+    return reduce(DataFrame.unionByName, full_lists).withColumnRenamed("code", "store")
 
 
 def _unit_vectors(vectors: DataFrame, axis: str, by: Sequence[str]) -> DataFrame:
@@ -106,10 +110,9 @@ def _in_regions(vectors: DataFrame, centres: DataFrame, count: int | str, by: Se
 
 
 def _probes_needed(
-    unit: DataFrame, members: DataFrame, centres: DataFrame, n: int, by: Sequence[str], recall: float
+    sample: DataFrame, members: DataFrame, centres: DataFrame, n: int, by: Sequence[str], recall: float
 ) -> DataFrame:
     """Per group, the number of nearest regions that hold ``recall`` of a sample's true neighbours."""
-    sample = unit.where(_lot("sample") * F.col("_stores") <= _CALIBRATION_STORES)
     homes = members.select(*by, F.col("code").alias("neighbor"), "region")
     truth = lookup(homes, cut_lineage(_nearest_others(sample, members, n, by).drop("rank")), [*by, "neighbor"], "inner")
     looked_at = truth.join(_nearest_regions(sample, centres, "_stores", by), [*by, "code", "region"])

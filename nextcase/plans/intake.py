@@ -4,10 +4,16 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nextcase.jobs.intake import export_markets, load_extracts, merge_extracts, start_sales_table, validate_sales
+from nextcase.jobs.intake import (
+    export_markets,
+    load_extracts,
+    merge_extracts,
+    start_sales_table,
+    validate_sales,
+    write_period_totals,
+)
 from nextcase.jobs.tuning import MAIN_MARKETS
-from nextcase.operators.deliveries import CELL, period_totals
-from nextcase.operators.ratings import MARKET_ROLES
+from nextcase.operators.deliveries import CELL
 from nextcase.session import new_work_folder
 from nextcase.sources.dataset import Dataset
 from nextcase.sources.extracts import audit_extracts
@@ -54,7 +60,4 @@ def sales_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ninety_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last 90 days of the delivery feed, summed and saved in the layout of the sales table."""
-    totals = period_totals(Dataset(spark, data_dir).lines(), days=90)
-    table = Table(spark, new_work_folder(spark, "totals"))
-    table.write(totals.withColumnsRenamed({**MARKET_ROLES.codes, "quantity": MARKET_ROLES.quantity}))
-    return table.read()
+    return write_period_totals(Dataset(spark, data_dir).lines(), Table(spark, new_work_folder(spark, "totals")))

@@ -1,5 +1,7 @@
 """Queries that build and describe the store-by-product rating matrix."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from nextcase.operators.matrix import (
@@ -14,10 +16,9 @@ from nextcase.operators.matrix import (
 )
 from nextcase.operators.ranking import number_rows
 from nextcase.operators.ratings import MARKET
-from nextcase.operators.sheet import from_sheet, to_sheet
+from nextcase.operators.sheet import from_sheet, write_sheet
 from nextcase.session import new_work_folder
 from nextcase.sources.dataset import Dataset
-from nextcase.sources.warehouse import create_table
 
 
 def key_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +48,8 @@ def decoded_rating_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_sheet_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The home market's ratings saved as a wide sheet with its gaps filled, then melted back into rows."""
     ratings = Dataset(spark, data_dir).home_sales().ratings()
-    return from_sheet(create_table(to_sheet(ratings, check_pairs=False), new_work_folder(spark, "sheet")))
+    bands = write_sheet(ratings, new_work_folder(spark, "sheet"), check_pairs=False)
+    return reduce(DataFrame.union, map(from_sheet, bands))
 
 
 def confidence_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from nextcase.jobs.offer_table import OfferTable
 from nextcase.jobs.publishing import publish_markets, publish_request_offers
-from nextcase.jobs.tuning import MAIN_MARKETS
+from nextcase.jobs.store_reports import export_reports, report_requested_stores, search_markets
+from nextcase.jobs.tuning import MAIN_MARKETS, QUICK_SEARCH
 from nextcase.operators import similarity
 from nextcase.operators.als import fit_model
 from nextcase.operators.blending import blend_repeats
 from nextcase.operators.catalog import stocked, with_one_description
 from nextcase.operators.deliveries import CELL, STORE, delivered_pairs
+from nextcase.operators.explanations import explained_offers
 from nextcase.operators.holdout import positive_cells
 from nextcase.operators.joins import Selection
 from nextcase.operators.offers import (
@@ -23,11 +25,14 @@ from nextcase.operators.offers import (
     top_products,
     top_stores,
 )
-from nextcase.operators.ratings import MARKET
+from nextcase.operators.ratings import MARKET, MARKET_ROLES
 from nextcase.operators.scoring import score_all
 from nextcase.operators.shortlist import shortlisted_top_products
+from nextcase.plans.training import SERVICE_PARAMS
 from nextcase.session import new_work_folder, spool
 from nextcase.sources.dataset import Dataset
+from nextcase.sources.object_store import ObjectStore
+from nextcase.sources.published import published_table
 from nextcase.sources.tables import Table
 from nextcase.sources.warehouse import create_table
 
@@ -48,7 +53,8 @@ def score_all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_market_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main markets' described scores, rolled out in steps: one market, the rest, the first anew."""
-    data, target = Dataset(spark, data_dir), Table(spark, new_work_folder(spark, "scores"))
+    data = Dataset(spark, data_dir)
+    target = published_table(spark, new_work_folder(spark, "scores"), MARKET_ROLES.market)
     models, catalog, first = data.models(), data.catalog(), MAIN_MARKETS[:1]
     publish_markets(models, catalog, first, target)
     publish_markets(models, catalog, MAIN_MARKETS, target)
@@ -65,7 +71,7 @@ def top_new_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_new_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly every store's ten best new products, scoring only a shortlist for each."""
+    """Nearly every store's ten best new products, scoring only its market's shortlist."""
     data = Dataset(spark, data_dir)
     return shortlisted_top_products(data.models(), positive_cells(data.market_sales().cells()), n=10)
 
@@ -87,6 +93,21 @@ def store_comparison_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return described.select(*CELL, "description", "actual", "predict", "rank")
 
 
+def tuned_store_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every store asked about, actual beside predicted ratings by its market's freshly tuned model, exported."""
+    data, folder = Dataset(spark, data_dir), new_work_folder(spark, "store-reports")
+    ratings, unknown = data.market_sales().ratings(), Table(spark, f"{folder}/unknown-stores")
+    searches = search_markets(ratings, QUICK_SEARCH, f"{folder}/searches")
+    reports = report_requested_stores(searches, ratings, data.requests(), data.catalog(), unknown)
+    return export_reports(reports, ObjectStore(spark, f"{folder}/exports"), "store reports")
+
+
+def offer_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every store's five offers, each with the three purchases that contribute most to its score."""
+    data = Dataset(spark, data_dir)
+    return explained_offers(data.market_sales().ratings(), data.models().products, SERVICE_PARAMS, MARKET)
+
+
 def blended_model_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five offers that each candidate of the saved search would make, its repeats blended."""
     data = Dataset(spark, data_dir)

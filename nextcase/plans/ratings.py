@@ -76,7 +76,7 @@ def market_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_clamp_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's outlier bounds, and how many cells and cases they change."""
-    return clamp_effect(Dataset(spark, data_dir).market_sales().cells(), by=MARKET)
+    return clamp_effect(Dataset(spark, data_dir).market_sales().stored_cells(), by=MARKET)
 
 
 def approx_clamp_bounds(spark: SparkSession, data_dir: str) -> DataFrame:

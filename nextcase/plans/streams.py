@@ -53,7 +53,6 @@ def stream_model_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     job = ModelUpdates(spark, new_work_folder(spark, "model-updates"), SERVICE_PARAMS)
     job.begin(data.market_sales().cells(), data.models())
     _play_deliveries(data, job)
-    job.revise_all_offers()
     return job.offers.read()
 
 

@@ -1,15 +1,19 @@
 """Queries that fit, tune and publish models."""
 
+import uuid
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nextcase.jobs.cross_validation import cross_validate
+from nextcase.jobs.intake import write_period_totals
 from nextcase.jobs.publishing import publish_best_fit
-from nextcase.jobs.search import Search, run_search, work_list
+from nextcase.jobs.search import SavedSearch, Search, run_search, work_list
 from nextcase.jobs.training import train_markets, train_until_converged
 from nextcase.jobs.tuning import FULL_SEARCH, MAIN_MARKETS, QUICK_SEARCH, run_per_market, run_single_market
 from nextcase.operators.als import fit_model, fold_in, refit
+from nextcase.operators.joins import with_group_values
 from nextcase.operators.model import vectors_with_support
 from nextcase.operators.parameters import Params
 from nextcase.operators.ratings import MARKET
@@ -36,6 +40,32 @@ def per_market_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_per_market(spark, data.path("depletions"), catalog, target).scores
 
 
+def score_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog table of the per-market job after a second run, on the next period's sales."""
+    data, folder, name = Dataset(spark, data_dir), new_work_folder(spark, "refresh"), f"scores_{uuid.uuid4().hex}"
+    catalog = data.restore_files("catalog_files")
+    run_per_market(spark, data.path("depletions"), catalog, name, table_folder=f"{folder}/scores")
+    write_period_totals(data.lines(), Table(spark, f"{folder}/totals"))
+    return run_per_market(spark, f"{folder}/totals", catalog, name).scores
+
+
+def search_candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every candidate's score for every pair of the home market, from a search that was saved and opened again."""
+    folder = new_work_folder(spark, "search")
+    run_search(Dataset(spark, data_dir).home_sales().ratings(), QUICK_SEARCH, folder, keep_store_vectors=True)
+    saved = SavedSearch(spark, folder)
+    return with_group_values(saved.scores(), saved.report.select("param_id", "rmse_ave", "is_best"), ["param_id"])
+
+
+def cross_validated_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The home market's scores by the candidate that wins three-fold cross-validation, refitted on all ratings."""
+    ratings = Dataset(spark, data_dir).home_sales().ratings()
+    result = cross_validate(ratings, QUICK_SEARCH.grid, new_work_folder(spark, "cross-validation"))
+    winner = F.lit(result.best.alpha).alias("alpha"), F.lit(result.best.factors).alias("factors")
+    error = F.lit(result.best_error).cast("double").alias("cv_rmse")
+    return result.scores().select("store", "product", "rating", "fold", *winner, "cv_prediction", error, "prediction")
+
+
 def grid_search_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of each of four candidates on one split of the home market, and the winner."""
     ratings = Dataset(spark, data_dir).home_sales().ratings()

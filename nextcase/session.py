@@ -2,10 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.util import inheritable_thread_target
 
 from nextcase.sources.storage import Location
 
@@ -41,6 +43,17 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
                 spark.conf.set(key, value)
 
 
+def concurrently[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterable[T], at_once: int) -> list[R]:
+    """Run ``job`` for several items at a time, since a small one can't fill a cluster.
+
+    All items get their turn; then the first failure, if any, is raised.
+    """
+    with ThreadPoolExecutor(at_once) as threads:
+        # Wrapped anew each time, because threads must not share one copy of the job's properties.
+        running = [threads.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    return [future.result() for future in running]
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -1,8 +1,10 @@
 """Sales extracts: delimited text files of market, store, product and quantity, without quoting.
 
-A record comes with its ``raw`` text and its ``fault``, which is null if it is well-formed.
+A record comes with its ``raw`` text and its ``fault``, which is null if it is well-formed. Loading, streaming
+and auditing share one parser of lines, because Spark's CSV reader drops blank lines and alters odd characters.
 """
 
+import codecs
 import re
 from dataclasses import dataclass
 
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 
 from nextcase.functions.columns import total
 from nextcase.operators.joins import lookup
-from nextcase.session import cut_lineage
+from nextcase.session import cut_lineage, spool
 from nextcase.sources.object_store import ObjectStore
 
 WRONG_WIDTH = "wrong width"
@@ -19,8 +21,7 @@ BAD_QUANTITY = "bad quantity"
 
 _FIELDS = ("market", "store", "product", "quantity")
 
-# The quantity is read as text too: Spark's number parser would accept 1e3, NaN or " 5".
-_SCHEMA = ", ".join(f"{name} string" for name in (*_FIELDS, "malformed_text"))
+# Spark's own number parser would also accept 1e3, NaN or " 5".
 _PLAIN_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
 
@@ -33,33 +34,38 @@ class ExtractFormat:
     null_marker: str = "NA"
     encoding: str = "UTF-8"
 
-    @property
-    def csv_options(self) -> dict[str, str | bool]:
-        return {
-            "sep": self.separator,
-            "header": self.header,
-            "encoding": self.encoding,
-            "quote": "",
-            "lineSep": "\n",
-            "columnNameOfCorruptRecord": "malformed_text",
-        }
+    def __post_init__(self):
+        if not self.separator or "\n".encode(self.encoding) != b"\n":
+            raise ValueError(f"Extracts need a separator, and an encoding in which a line feed is one byte: {self}")
 
 
 def read_extracts(store: ObjectStore, layout: ExtractFormat = ExtractFormat()) -> DataFrame:
-    """The records of all files. A large file is split over several tasks."""
-    return with_position(_from_csv(store.read_csv(_SCHEMA, **layout.csv_options), layout))
+    """The `extract_records` of all files. A large file is split over several tasks."""
+    return extract_records(store.read_lines(), layout)
 
 
-def stream_extracts(store: ObjectStore, layout: ExtractFormat = ExtractFormat(), **options: str) -> DataFrame:
-    """The records of files as they appear; ``options`` go to Spark's file stream source."""
+def stream_extracts(store: ObjectStore, **options: str) -> DataFrame:
+    """The lines of files as they appear; ``options`` go to Spark's file stream source."""
     # By default the source would ignore a file that is dated a week before the newest one.
-    return _from_csv(store.stream_csv(_SCHEMA, **{"maxFileAge": "36500d", **layout.csv_options, **options}), layout)
+    return store.stream_lines(**{"maxFileAge": "36500d", **options})
 
 
-def with_position(records: DataFrame) -> DataFrame:
-    """Add a ``position`` that rises through each file. The records must still be in reading order."""
+def extract_records(lines: DataFrame, layout: ExtractFormat = ExtractFormat()) -> DataFrame:
+    """The records in the ``lines`` of whole files, which must still be in reading order and are stored once.
+
+    A record's ``position`` rises through its file.
+    """
     position = F.struct("split_start", F.monotonically_increasing_id().alias("row"))
-    return records.withColumn("position", position).drop("split_start")
+    lines = spool(lines.withColumn("position", position))
+    # Counting an LF for each line gives a byte too many if the last has none, less three for a byte order mark.
+    lacks_last_ending = (F.sum(F.length("content") + 1) - F.max("file_size")).isin(1, -2)
+    ends = F.min("position").alias("_first"), F.when(lacks_last_ending, F.max("position")).alias("_unended")
+    files = cut_lineage(lines.groupBy("object_key").agg(*ends))
+    in_utf8 = codecs.lookup(layout.encoding).name == "utf-8"
+    text = F.make_valid_utf8(F.col("content").cast("string")) if in_utf8 else F.decode("content", layout.encoding)
+    is_first, is_ended = F.col("position") == F.col("_first"), ~F.col("position").eqNullSafe(F.col("_unended"))
+    records = _parsed(lookup(lines, files, ["object_key"]), text, is_first, is_ended, layout).where("_is_record")
+    return records.select("object_key", "uploaded_at", "position", "raw", *_FIELDS, "fault")
 
 
 def with_upload_times(records: DataFrame, uploads: DataFrame | None) -> DataFrame:
@@ -71,16 +77,16 @@ def with_upload_times(records: DataFrame, uploads: DataFrame | None) -> DataFram
 
 def audit_extracts(archive: DataFrame, layout: ExtractFormat = ExtractFormat()) -> DataFrame:
     """Per archived file, its good and bad records, its cases, and the file it is a ``copy_of``."""
-    fields = F.split("raw", re.escape(layout.separator))
-    lines = (
-        archive.select("object_key", "uploaded_at", F.sha2("body", 256).alias("_digest"), "body")
-        .select("object_key", "uploaded_at", "_digest", F.posexplode(F.split("body", r"\r?\n")).alias("_line", "raw"))
-        .withColumns({name: F.get(fields, position) for position, name in enumerate(_FIELDS)})
-    )
-    is_record = (F.col("_line") >= int(layout.header)) & (F.col("raw") != "")
-    fault = F.col("fault")
+    lines = archive.select(
+        "object_key",
+        "uploaded_at",
+        F.sha2("body", 256).alias("_digest"),
+        F.regexp_count("body", F.lit("\n")).alias("_endings"),
+        F.split("body", "\n").alias("_lines"),
+    ).select("object_key", "uploaded_at", "_digest", "_endings", F.posexplode("_lines").alias("_line", "_text"))
+    is_record, fault = F.col("_is_record"), F.col("fault")
     files = cut_lineage(
-        _typed(lines, F.size(fields) == len(_FIELDS), layout)
+        _parsed(lines, F.col("_text"), F.col("_line") == 0, F.col("_line") < F.col("_endings"), layout)
         .groupBy("object_key", "uploaded_at", "_digest")
         .agg(
             F.count_if(is_record).alias("records"),
@@ -98,24 +104,17 @@ def audit_extracts(archive: DataFrame, layout: ExtractFormat = ExtractFormat())
     )
 
 
-def _from_csv(records: DataFrame, layout: ExtractFormat) -> DataFrame:
-    rejoined = F.concat_ws(layout.separator, *(F.coalesce(name, F.lit("")) for name in _FIELDS))
-    lines = records.withColumns(
-        {"raw": _without_return(F.coalesce("malformed_text", rejoined)), "quantity": _without_return(F.col("quantity"))}
-    )
-    return _typed(lines, F.col("malformed_text").isNull(), layout).drop("malformed_text")
-
-
-def _without_return(text: Column) -> Column:
-    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-
-
-def _typed(lines: DataFrame, has_four_fields: Column, layout: ExtractFormat) -> DataFrame:
-    """Turn fields of text into typed, nullable ones, and add the ``fault``."""
+def _parsed(lines: DataFrame, text: Column, is_first: Column, is_ended: Column, layout: ExtractFormat) -> DataFrame:
+    """Add ``raw``, the typed fields, ``fault`` and ``_is_record``. A CR is dropped only if an LF ended the line."""
+    raw = F.when(is_ended & text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    fields = {name: F.get("_fields", place) for place, name in enumerate(_FIELDS)}
     quantity = F.col("quantity")
-    fault = F.when(~has_four_fields, WRONG_WIDTH).when(~quantity.rlike(_PLAIN_DECIMAL), BAD_QUANTITY)
+    fault = F.when(F.size("_fields") != len(_FIELDS), WRONG_WIDTH).when(~quantity.rlike(_PLAIN_DECIMAL), BAD_QUANTITY)
     return (
-        lines.withColumns({name: F.when(~F.col(name).isin("", layout.null_marker), F.col(name)) for name in _FIELDS})
+        lines.withColumn("raw", raw)
+        .withColumn("_fields", F.split("raw", re.escape(layout.separator)))
+        .withColumns({name: F.when(~field.isin("", layout.null_marker), field) for name, field in fields.items()})
         .withColumn("fault", fault)
         .withColumn("quantity", F.when(F.col("fault").isNull(), quantity.try_cast("double")))
+        .withColumn("_is_record", (F.col("raw") != "") & ~(is_first & layout.header))
     )

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from nextcase.sources.published import PublishedFolder
 from nextcase.sources.storage import Location
-from nextcase.sources.tables import Table
 
 # What a key may hold but a file name that Spark is to find may not: such characters are percent-encoded.
 _UNSAFE_IN_NAMES = re.compile(r"[%:*?\[\]{}\\\x00-\x1f]|(?<![^/])[._/]|/\Z")
@@ -34,20 +34,33 @@ class ObjectStore:
         reader = self.spark.read.options(recursiveFileLookup=True, **options)
         return self._with_origin(reader.csv(str(self._root / key), schema))
 
-    def stream_csv(self, schema: StructType | str, **options: str | bool) -> DataFrame:
-        """Like `read_csv`, as a stream of the files that appear below the root."""
-        reader = self.spark.readStream.schema(schema).options(recursiveFileLookup=True, **options)
-        return self._with_origin(reader.csv(str(self._root)))
+    def read_files(self, key: str = "") -> DataFrame:
+        """Like `read_csv`, with each whole file as binary ``content``."""
+        files = self.spark.read.text(str(self._root / key), wholetext=True, recursiveFileLookup=True)
+        return _as_bytes(self._with_origin(files))
+
+    def read_lines(self, key: str = "") -> DataFrame:
+        """Like `read_files`, with a row for each line, empty or not, without its LF. Large files are split."""
+        lines = self.spark.read.text(str(self._root / key), lineSep="\n", recursiveFileLookup=True)
+        return _as_bytes(self._with_origin(lines, "file_size"))
+
+    def stream_lines(self, **options: str | bool) -> DataFrame:
+        """Like `read_lines`, as a stream of the files that appear below the root."""
+        reader = self.spark.readStream.options(lineSep="\n", recursiveFileLookup=True, **options)
+        return _as_bytes(self._with_origin(reader.text(str(self._root)), "file_size"))
 
     def export(self, rows: DataFrame, key: str | None, file_format: str = "parquet", **options: str | bool) -> str:
-        """Make ``rows`` the content of ``key``, with blanks turned into hyphens, and return that key."""
+        """Make ``rows`` the content of ``key``, with blanks turned into hyphens, and return that key.
+
+        The key is then a plain folder of just these files. Earlier exports are kept below ``_versions`` in the root.
+        """
         key = export_key(key)
-        Table(self.spark, self._root / key, file_format, **options).write(rows)
+        PublishedFolder(self._root / key, file_format, **options).replace(rows, self._root / "_versions" / key)
         return key
 
     def read_export(self, key: str, file_format: str = "parquet", **options: str | bool) -> DataFrame:
         """The rows last exported to ``key``, with the ``object_key`` that they were found under."""
-        rows = Table(self.spark, self._root / export_key(key), file_format, **options).read()
+        rows = PublishedFolder(self._root / export_key(key), file_format, **options).read(self.spark)
         return rows.select(F.lit(export_key(key)).alias("object_key"), "*")
 
     def restore(self, archive: DataFrame) -> None:
@@ -68,11 +81,12 @@ class ObjectStore:
         bodies = archive.select("object_key", F.col("body").cast("binary"))
         bodies.mapInArrow(write_files, "object_key string").count()
 
-    def _with_origin(self, records: DataFrame) -> DataFrame:
+    def _with_origin(self, records: DataFrame, *more: str) -> DataFrame:
         return records.select(
             self._key_of(F.col("_metadata.file_path")).alias("object_key"),
             F.convert_timezone(None, F.lit("UTC"), F.col("_metadata.file_modification_time")).alias("uploaded_at"),
             F.col("_metadata.file_block_start").alias("split_start"),
+            *(f"_metadata.{name}" for name in more),
             "*",
         )
 
@@ -91,5 +105,9 @@ def export_key(key: str | None) -> str:
     return key.replace(" ", "-")
 
 
+def _as_bytes(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("content", F.col("value").cast("binary")).drop("value")
+
+
 def _percent_decoded(text: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)

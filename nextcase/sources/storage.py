@@ -35,6 +35,12 @@ class Location:
     def make_folder(self) -> None:
         self.files.mkdirs(self.path)
 
+    def move_to(self, target: "Location") -> None:
+        """Give this folder a path that is not taken yet."""
+        self.files.mkdirs(target.path.getParent())
+        if target.exists() or not self.files.rename(self.path, target.path):
+            raise OSError(f"Could not move {self} to {target}")
+
     def read_text(self) -> str:
         stream = self.files.open(self.path)
         try:

@@ -9,7 +9,7 @@ import json
 import re
 import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from urllib.parse import quote, unquote
 
@@ -17,11 +17,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from nextcase.operators.fingerprints import short_digest
 from nextcase.operators.joins import Selection
 from nextcase.operators.ranking import top_per_group
 from nextcase.sources.storage import Location
 
 _SCHEMA_FILE = "_schema.json"
+_NOTE_FILE = "_note.json"
 _WRITE_NAME = re.compile(r"(\d{8})\.(.*)")
 
 
@@ -41,13 +43,17 @@ class Table:
         """The names of the finished parts, in the order in which they were first written."""
         return list(self._folders())
 
-    def write(self, rows: DataFrame, part: str = "all", partition_by: Sequence[str] = ()) -> None:
-        """Add ``part``, or replace it, and leave the other parts alone. Returns when it is done."""
+    def write(
+        self, rows: DataFrame, part: str = "all", partition_by: Sequence[str] = (), note: Mapping | None = None
+    ) -> None:
+        """Add ``part``, or replace it, with a ``note`` in JSON. Leaves other parts alone and returns when done."""
         with self._numbering:
             self._last_number = max([self._last_number, *(int(found[1]) for found in self._writes())]) + 1
             folder = f"{self._last_number:08d}.{quote(part, safe='')}"
         writer = rows.write.format(self._format).options(**self._options)
         (writer.partitionBy(*partition_by) if partition_by else writer).save(f"{self.path}/{folder}")
+        if note:
+            Location(self.spark, f"{self.path}/{folder}/{_NOTE_FILE}").create_text(json.dumps(note))
         self._schema_file(folder).create_text(rows.schema.json())
         self._schemas[folder] = rows.schema
 
@@ -61,6 +67,11 @@ class Table:
         reader = self.spark.read.format(self._format).options(**self._options).schema(self._schemas[chosen[-1]])
         return reader.load([f"{self.path}/{folder}" for folder in chosen])
 
+    def notes(self) -> dict[str, dict]:
+        """The note of each finished part; empty for a part without one."""
+        files = {part: Location(self.spark, f"{self.path}/{at}/{_NOTE_FILE}") for part, at in self._folders().items()}
+        return {part: json.loads(file.read_text()) if file.exists() else {} for part, file in files.items()}
+
     def unused_folders(self, obsolete: Sequence[str] = ()) -> list[str]:
         """Replaced and unfinished writes, and ``obsolete`` parts, which the owner may remove between runs."""
         used = {folder for part, folder in self._folders().items() if part not in obsolete}
@@ -90,8 +101,12 @@ class MarketTable:
     def parts(self) -> list[str]:
         return self._table.parts()
 
-    def write(self, rows: DataFrame, part: str = "all") -> None:
-        self._table.write(rows.withColumn("market_folder", _folder_name(F.col("market"))), part, ["market_folder"])
+    def notes(self) -> dict[str, dict]:
+        return self._table.notes()
+
+    def write(self, rows: DataFrame, part: str = "all", note: Mapping | None = None) -> None:
+        rows = rows.withColumn("market_folder", _folder_name(F.col("market")))
+        self._table.write(rows, part, ["market_folder"], note)
 
     def read(self, market: str | None = None) -> DataFrame:
         """The rows of one market, or of all."""
@@ -122,7 +137,7 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._table.write(rows, f"base-{uuid.uuid4().hex}")
+        self._table.write(rows, f"base-{uuid.uuid4().hex}", note={"keys": self.keys})
 
     def upsert(self, rows: DataFrame, tag: str | None = None, remove_where: Column | None = None) -> None:
         """Insert or replace ``rows``, or remove their keys where ``remove_where`` holds, all at once.
@@ -135,7 +150,8 @@ class KeyedTable:
             return
         removed = F.lit(False) if remove_where is None else remove_where
         change_no = len(_current(parts)[1]) + 1
-        self._table.write(rows.withColumns({"_removed": removed, "_change_no": F.lit(change_no)}), part)
+        changes = rows.withColumns({"_removed": removed, "_change_no": F.lit(change_no)})
+        self._table.write(changes, part, note=None if parts else {"keys": self.keys})
         if change_no >= self._most_changes:
             self.replace(self.read())
 
@@ -169,6 +185,22 @@ class KeyedTable:
         return self._table.unused_folders(parts[: bases[-2]] if bases[1:] else [])
 
 
+def read_versioned(spark: SparkSession, path: str) -> DataFrame | None:
+    """The current rows of whichever kind of table lies at ``path``, or None if it is none of them."""
+    table = Table(spark, path)
+    if not (notes := table.notes()):
+        return None
+    if keys := next((note["keys"] for note in notes.values() if "keys" in note), None):
+        return KeyedTable(spark, path, keys).read()
+    by_market = "market_folder" in table.read(next(iter(notes))).columns
+    return MarketTable(spark, path).read() if by_market else table.read()
+
+
+def market_folder(market: str) -> str:
+    """A readable folder name that is this market's alone, whatever its code."""
+    return f"market-{re.sub(r'[^0-9A-Za-z]', '_', market[:32])}-{short_digest(market)[:8]}"
+
+
 def _present(changes: DataFrame) -> DataFrame:
     return changes.where(~F.col("_removed")).drop("_removed", "_change_no", "_age")
 

@@ -6,7 +6,7 @@ from nextcase.jobs.intake import set_aside_faults
 from nextcase.operators.deliveries import CELL
 from nextcase.operators.joins import Selection
 from nextcase.operators.restatements import combine_restatements, latest_restatements, with_incomplete_fault
-from nextcase.sources.extracts import with_position, with_upload_times
+from nextcase.sources.extracts import ExtractFormat, extract_records, with_upload_times
 from nextcase.sources.tables import KeyedTable, Table
 from nextcase.streaming.feeds import FeedJob, no_rows
 
@@ -17,23 +17,30 @@ _TOTALS = (
 
 
 class ExtractIngest(FeedJob):
-    """Keeps each cell's latest restated quantity in ``totals``, from the records of `stream_extracts`.
+    """Keeps each cell's latest restated quantity in ``totals``, from the lines of `stream_extracts`.
 
     An older file that arrives late is counted but changes no quantity. Records that can't be used
     go to ``quarantine``. ``uploads`` may list the files' upload times in place of their own.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, uploads: DataFrame | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        uploads: DataFrame | None = None,
+        layout: ExtractFormat = ExtractFormat(),
+    ):
         super().__init__(spark, folder)
         self.totals = KeyedTable(spark, f"{folder}/totals", CELL)
         self.quarantine = Table(spark, f"{folder}/quarantine")
         self._uploads = uploads
+        self._layout = layout
         if not self.totals.exists():
             self.totals.replace(no_rows(spark, _TOTALS))
 
     def apply(self, batch: DataFrame, tag: str) -> None:
         if self.totals.has(tag):
             return
-        usable = set_aside_faults(with_incomplete_fault(with_position(batch)), self.quarantine, tag)
+        usable = set_aside_faults(with_incomplete_fault(extract_records(batch, self._layout)), self.quarantine, tag)
         latest = latest_restatements(with_upload_times(usable, self._uploads))
         self.totals.upsert(combine_restatements(self.totals.read(Selection(usable, CELL)), latest), tag)

@@ -34,10 +34,16 @@ class ModelUpdates(FeedJob):
 
     A store that the model lacks gets a vector as soon as it has sales. New products, markets without a
     model and the outlier bounds wait for the next full search. Call `begin` once before the first batch.
+
+    Every batch moves the product vectors, and with them all scores. So all stores are ranked again in every
+    ``revise_all_every``-th batch, and only those with a delivery in the others. Either way, only changes are written.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, params: Params, n: int = 5):
+    def __init__(self, spark: SparkSession, folder: str, params: Params, n: int = 5, revise_all_every: int = 1):
+        if revise_all_every < 1:
+            raise ValueError(f"revise_all_every counts batches and must be at least 1, got {revise_all_every}")
         super().__init__(spark, folder)
+        self._revise_all_every = revise_all_every
         self.cells = KeyedTable(spark, f"{folder}/cells", CELL)
         self.offers = OfferTable(spark, f"{folder}/offers", n)
         self._stores = KeyedTable(spark, f"{folder}/stores", STORE)
@@ -77,12 +83,11 @@ class ModelUpdates(FeedJob):
         # The products are written after the stores, so with them the batch's learning is complete.
         if tag not in self._products.parts():
             self._learn(before, after, self._stores.read(touched, before=tag), tag)
-        model = replace(self.model(), stores=self._stores.upserted(tag))
-        self.offers.revise(model, purchases(after, "quantity"), touched, tag)
-
-    def revise_all_offers(self) -> None:
-        """Bring the offers of stores without deliveries in line with the moved product vectors too."""
-        self.offers.revise(self.model(), purchases(self.cells.read(), "quantity"))
+        if self._products.parts().index(tag) % self._revise_all_every == 0:
+            self.offers.revise(self.model(), purchases(self.cells.read(), "quantity"), tag=tag)
+        else:
+            model = replace(self.model(), stores=self._stores.upserted(tag))
+            self.offers.revise(model, purchases(after, "quantity"), touched, tag)
 
     def _learn(self, before: DataFrame, after: DataFrame, old_stores: DataFrame, tag: str) -> None:
         """The touched stores' old and new cells are two groups of one matrix, told apart by ``sign``."""

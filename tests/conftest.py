@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "6g",
+            # The jobs are too short to repay the optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
@@ -31,15 +33,29 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def sample_folder(name: str) -> Path:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return str(sample_folder("sf0.001"))
 
 
 @pytest.fixture(scope="session")
 def medium_tables() -> str:
     """Enough stores for a model to learn something."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(sample_folder("sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def odd_tables() -> str:
+    """Sample tables with nulls, repeated rows and repeated keys, where the installation has them."""
+    if not sample_folder("odd").is_dir():
+        pytest.skip("TEST_DATA_DIR has no folder named odd")
+    return str(sample_folder("odd"))
 
 
 @pytest.fixture(scope="session")

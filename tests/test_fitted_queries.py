@@ -1,25 +1,31 @@
 """The queries that fit models: exact ones against dense maths, the others by what a good fit achieves."""
 
+import csv
 import math
 from collections import defaultdict
 from dataclasses import replace
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
-from nextcase.functions.least_squares import starting_vectors
+from nextcase.jobs.search import SavedSearch
+from nextcase.jobs.tuning import QUICK_SEARCH
 from nextcase.operators.parameters import Params
-from nextcase.plans import evaluation, offers, training
+from nextcase.plans import evaluation, intake_sql, offers, training
 from nextcase.plans.shared_sql import HOME_CELLS, HOME_RATINGS, MARKET_RATINGS
 from nextcase.plans.training import SERVICE_PARAMS
+from nextcase.sources.tables import Table, market_folder
 from tests.helpers import (
     assert_same_rows,
     catalog_records,
     dense,
+    dense_fit_scores,
     dense_sweeps,
     least_squares_rows,
     root_mean_square,
     run_sql,
+    scores_of,
     tuples,
 )
 
@@ -93,13 +99,6 @@ def assert_whole_score_table(rows, folder, stores, products, ratings):
     assert_good_fit(dense([row[:3] for row in rows])[2], ratings, 0.87, 0.25)
 
 
-def dense_fit_scores(products, ratings, params=Params()):
-    """The scores of a dense fit that starts from the same random vectors as a fit with seed 0."""
-    start = starting_vectors(np.array(products, dtype=object), params.factors, seed=0, repeat_no=0)
-    *_, (_, vectors, _) = dense_sweeps(ratings, start, params)
-    return least_squares_rows(ratings, vectors, params) @ vectors.T
-
-
 def best_sellers_hit_rate(bought, wanted, n):
     """How often offering each store the most widely bought products it lacks hits a ``wanted`` pair."""
     choices = np.argsort(np.where(bought, 1, -bought.sum(axis=0)), axis=1, kind="stable")[:, :n]
@@ -281,3 +280,74 @@ def test_every_rating_scheme_ranks_hidden_purchases_better_than_chance(spark, me
     percentiles = [row.mean_percentile for row in report]
     assert all(found < limit for found, limit in zip(percentiles, [0.3, 0.3, 0.4]))
     assert [row.is_best for row in report] == [found == min(percentiles) for found in percentiles]
+
+
+def test_each_offer_is_explained_by_the_purchases_that_add_most_to_it(spark, awkward_tables, warm_starts, tiny_tiles):
+    expected = []
+    for market, (stores, products, ratings, vectors) in warm_starts.items():
+        for store, row in zip(stores, ratings):
+            weights, bought = np.where(row > 0, 10 * row, 1), np.flatnonzero(row)
+            system = vectors.T * weights @ vectors + 0.1 * np.eye(vectors.shape[1])
+            terms = vectors @ np.linalg.inv(system) @ vectors.T * weights
+            scores = terms[:, bought].sum(axis=1).round(2)
+            ranked = sorted(np.flatnonzero(row == 0), key=lambda i: (-scores[i], products[i]))
+            for rank, i in enumerate(ranked[:5] if len(bought) else [], 1):
+                order = sorted(bought, key=lambda j: (-round(terms[i, j], 10), products[j]))
+                why = [products[j] for j in order[:3]], list(terms[i, order[:3]]), terms[i, order[3:]].sum()
+                expected.append((market, store, rank, products[i], scores[i], *why))
+    assert_same_rows(offers.offer_explanations(spark, awkward_tables), expected)
+
+
+def test_every_candidate_of_a_reopened_search_has_the_error_of_its_scores(spark, small_tables):
+    _, _, ratings = home_ratings(small_tables)
+    candidates = by_first(tuples(training.search_candidate_scores(spark, small_tables)))
+    errors = [root_mean_square(np.array([row[4] - row[2] for row in rows])) for rows in candidates.values()]
+    assert list(candidates) == list(range(len(QUICK_SEARCH.candidates)))
+    for rows, error in zip(candidates.values(), errors):
+        np.testing.assert_allclose(dense([row[:3] for row in rows])[2], ratings)
+        assert sum(row[3] for row in rows) == math.ceil(0.3 * (ratings > 0).sum())
+        assert all(row[5:] == [pytest.approx(error, rel=1e-6), error == min(errors)] for row in rows)
+
+
+def test_the_cross_validated_model_scores_seen_purchases_above_unseen_ones(spark, medium_tables, home):
+    columns = "rating", "cv_prediction", "cv_rmse", "prediction"
+    rows = tuples(training.cross_validated_model(spark, medium_tables), "store", "product", *columns)
+    ratings, unseen, errors, scores = np.array([row[2:] for row in rows]).T.reshape(4, *home[2].shape)
+    np.testing.assert_allclose(ratings, home[2])
+    np.testing.assert_allclose(errors, root_mean_square(unseen - ratings))
+    assert_good_fit(scores, ratings, 0.87, 0.25)
+    assert (scores - unseen)[ratings > 0].mean() >= 0.05 and errors.max() < 0.93 * root_mean_square(ratings)
+
+
+def test_a_refreshed_score_table_holds_only_the_next_periods_pairs(spark, small_tables):
+    scores = by_first(tuples(training.score_table_refresh(spark, small_tables)))
+    totals = by_first(run_sql(small_tables, intake_sql.NINETY_DAY_TOTALS)[1])
+    assert scores.keys() == {"AL", "AK", "IL"} & totals.keys()
+    for market, rows in scores.items():
+        stores, products, cells = dense([row[:3] for row in totals[market]])
+        found_stores, found_products, predictions = dense([row[:3] for row in rows])
+        assert (found_stores, found_products) == (stores, products)
+        assert predictions[cells > 0].mean() >= predictions[cells <= 0].mean() + 0.25
+
+
+def test_requested_stores_are_reported_from_their_markets_winner_and_exported(spark, awkward_tables, tmp_path):
+    with patch.object(offers, "new_work_folder", return_value=str(tmp_path)):
+        reports = offers.tuned_store_reports(spark, awkward_tables)
+    statement = "SELECT mkt_cd, tdlinx_store_cd, greatest(max(top_n), 0) FROM store_requests GROUP BY ALL"
+    wanted, expected = {row[:2]: row[2] for row in run_sql(awkward_tables, statement)[1]}, []
+    for market, (stores, products, ratings) in market_ratings(awkward_tables).items():
+        scores = scores_of(SavedSearch(spark, tmp_path / "searches" / market_folder(market)).model)
+        for store, actual, predict in zip(stores, ratings.round(2), scores.round(2)):
+            if (market, store) in wanted:
+                order = np.argsort(-predict, kind="stable")
+                offered = order[actual[order] == 0][: wanted.pop((market, store))]
+                for rank, p in enumerate(order, 1):
+                    expected.append((market, store, products[p], actual[p], predict[p], rank, p in offered))
+    assert_same_rows(reports.drop("description"), expected)
+    assert set(tuples(Table(spark, tmp_path / "unknown-stores").read(), "market", "store")) == wanted.keys()
+
+    exported = []
+    for file in (tmp_path / "exports" / "store-reports").glob("*.csv"):
+        with file.open(newline="", encoding="utf-8") as lines:
+            exported += [(row["market"], row["store"], row["product"]) for row in csv.DictReader(lines)]
+    assert sorted(exported) == sorted(row[:3] for row in expected)

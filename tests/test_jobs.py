@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import replace
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -11,17 +12,20 @@ from nextcase.cli import main, ready_made_queries
 from nextcase.jobs import training
 from nextcase.jobs.offer_table import OfferTable
 from nextcase.jobs.publishing import publish_best_fit, publish_markets, publish_request_offers
-from nextcase.jobs.search import Search
+from nextcase.jobs.search import SavedSearch, Search
 from nextcase.jobs.training import train_markets, train_until_converged
 from nextcase.jobs.tuning import run_per_market, run_single_market
-from nextcase.limits import WORK_PER_SAVE
 from nextcase.operators.deliveries import delivered_pairs
 from nextcase.operators.offers import purchases
 from nextcase.operators.parameters import Params
+from nextcase.operators.ratings import MARKET_ROLES, Roles
 from nextcase.operators.training_matrix import TrainingMatrix
+from nextcase.plans import intake
 from nextcase.sources.dataset import Dataset
 from nextcase.sources.models import load_market_model
+from nextcase.sources.published import PublishedFolder, published_table
 from nextcase.sources.tables import KeyedTable, MarketTable, Table
+from nextcase.sources.warehouse import read_table
 from tests.helpers import (
     Stop,
     assert_same_rows,
@@ -31,7 +35,6 @@ from tests.helpers import (
     random_ratings,
     run_sql,
     scores_of,
-    settings,
     tuples,
     vectors_of,
     watch,
@@ -45,6 +48,15 @@ def data(spark, awkward_tables):
     return Dataset(spark, awkward_tables)
 
 
+@pytest.fixture(params=["folder", "catalog"])
+def target(request, tmp_path):
+    return str(tmp_path / "with blank") if request.param == "folder" else f"default.{tmp_path.name}"
+
+
+def as_others_read_it(spark, target):
+    return spark.read.parquet(target) if "/" in target else spark.table(target)
+
+
 def in_market(market, rows):
     return rows.withColumn("market", F.lit(market))
 
@@ -58,39 +70,84 @@ def test_jobs_that_create_a_table_refuse_an_existing_one_before_they_fit(spark,
     assert fits == [] and [file.name for file in tmp_path.iterdir()] == ["precious"]
 
 
-def test_a_failed_write_fails_the_per_market_job_and_a_second_run_finishes_it(spark, data, tmp_path, monkeypatch):
-    arguments = spark, data.path("depletions"), data.restore_files("catalog_files"), str(tmp_path), ["AL", "IL", "ZZ"]
-    write = Table.write
+def test_a_failed_write_fails_the_per_market_job_and_a_second_run_finishes_it(spark, data, target, monkeypatch):
+    arguments = spark, data.path("depletions"), data.restore_files("catalog_files"), target, ["AL", "IL", "ZZ"]
+    create = PublishedFolder.create
 
-    def write_all_but_illinois(table, rows, part="all"):
-        if part == "IL":
+    def stop_after_writing_illinois(folder, rows, note):
+        create(folder, rows, note)
+        if "=IL" in str(folder.location):
             raise Stop
-        write(table, rows, part)
 
     with monkeypatch.context() as patches, pytest.raises(Stop):
-        patches.setattr(Table, "write", write_all_but_illinois)
+        patches.setattr(PublishedFolder, "create", stop_after_writing_illinois)
         run_per_market(*arguments, search=SMALL_SEARCH)
-    published = tuples(Table(spark, tmp_path).read())
-    assert {row[0] for row in published} == {"AL"}
+    published = tuples(as_others_read_it(spark, target))
+    assert {row[-1] for row in published} == {"AL"}
 
     with watch(TrainingMatrix, "fit_products") as fits:
         result = run_per_market(*arguments, search=SMALL_SEARCH)
+    scores = as_others_read_it(spark, target)
     assert fits == [] and list(result.searches) == ["IL"]
-    assert tuples(result.scores.where("mkt_cd <> 'IL'")) == published
-    assert len(published) < result.scores.count() == result.scores.drop("prediction").distinct().count()
-
-
-def test_publishing_goes_on_after_a_stop_and_a_refresh_touches_one_market(spark, data, tmp_path):
-    models, catalog, markets = data.models(), data.catalog(), ["AL", "AK", "IL"]
-    with watch(Table, "write", stop_at=2), pytest.raises(Stop):
-        publish_markets(models, catalog, markets, Table(spark, tmp_path))
-    target = Table(spark, tmp_path)
-    assert publish_markets(models, catalog, markets, target) == ["AK", "IL"]
-    illinois = target.read("IL").inputFiles()
+    assert tuples(scores.where("mkt_cd <> 'IL'")) == published
+    assert len(published) < result.scores.count() == scores.count() == scores.drop("prediction").distinct().count()
+
+
+def test_a_rerun_searches_and_publishes_only_the_markets_whose_inputs_changed(spark, data, tmp_path):
+    catalog, search = data.restore_files("catalog_files"), Search({"factors": [1], "iterations": [1]}, repeats=1)
+
+    def run(illinois_store, **options):
+        rows = [("AL", "1", "a", 2.0), ("IL", illinois_store, "a", 1.0)]
+        frame(spark, "m string, s string, p string, q double", rows).createOrReplaceTempView("changing_sales")
+        options = {"roles": Roles("s", "p", "q", "m"), "search": search, "markets": ["AL", "IL"], **options}
+        with watch(TrainingMatrix, "fit_products") as fits:
+            result = run_per_market(spark, "changing_sales", catalog, "default.refreshed_scores", **options)
+        return list(result.searches), len(fits)
+
+    assert run("old", table_folder=str(tmp_path)) == (["AL", "IL"], 2)
+    assert run("old") == ([], 0)
+    assert run("new") == (["IL"], 1)
+    assert run("new", markets=["AL"], refresh=True) == (["AL"], 0)
+    assert run("new", markets=["AL"], search=replace(search, grid={"factors": [2]})) == (["AL"], 1)
+    assert set(tuples(spark.table("refreshed_scores"), "m", "s")) == {("AL", "1"), ("IL", "new")}
+    note = published_table(spark, "refreshed_scores", "m").note("AL")
+    assert note["params"]["factors"] == 2 and SavedSearch(spark, note["search_folder"]).best_error == note["rmse"]
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "roles"),
+    [
+        (intake.ninety_day_totals, "", MARKET_ROLES),
+        (intake.sales_validation, "checked", MARKET_ROLES),
+        (intake.sales_extract_upsert, "sales", Roles("store", "product", "quantity", "market")),
+    ],
+    ids=["totals", "validated", "restated"],
+)
+def test_the_intake_tables_feed_the_per_market_job(spark, data, awkward_tables, tmp_path, query, table, roles):
+    with patch.object(intake, "new_work_folder", return_value=str(tmp_path / "intake")):
+        query(spark, awkward_tables)
+    sales, catalog = str(tmp_path / "intake" / table), data.restore_files("catalog_files")
+    result = run_per_market(spark, sales, catalog, str(tmp_path / "scores"), ["IL"], roles, SMALL_SEARCH)
+    cells = read_table(spark, sales).where(F.col(roles.market) == "IL").dropna(subset=[roles.store, roles.product])
+    assert set(tuples(result.scores, roles.store)) == set(tuples(cells, roles.store)) != set()
+
+
+def test_publishing_goes_on_after_a_stop_and_a_refresh_touches_one_market(spark, data, target):
+    models, catalog, markets = data.models(), data.catalog(), ["AL", "it's ${a}/1%\\", "IL"]
+    with watch(PublishedFolder, "create", stop_at=2), pytest.raises(Stop):
+        publish_markets(models, catalog, markets, published_table(spark, target, "mkt_cd"))
+    table = published_table(spark, target, "mkt_cd")
+    assert publish_markets(models, catalog, markets, table) == markets[1:]
+    assert sorted(table.markets()) == sorted(markets)
+
+    def illinois_files():
+        return set(tuples(table.read().where("mkt_cd = 'IL'").select(F.input_file_name().alias("file"))))
+
+    before = illinois_files()
     fewer = replace(models, stores=models.stores.where("store = '9999999'"))
-    assert publish_markets(fewer, catalog, ["AL"], target, refresh=True) == ["AL"]
-    assert tuples(target.read().where("mkt_cd = 'AL'").select("tdlinx_store_cd").distinct()) == [("9999999",)]
-    assert target.read("IL").inputFiles() == illinois
+    assert publish_markets(fewer, catalog, ["AL"], table, refresh=True) == ["AL"]
+    assert set(tuples(as_others_read_it(spark, target).where("mkt_cd = 'AL'"), "tdlinx_store_cd")) == {("9999999",)}
+    assert illinois_files() == before != set()
 
 
 def test_requests_for_unknown_stores_are_listed_apart(spark, data, awkward_tables, tmp_path):
@@ -116,14 +173,17 @@ def test_finished_markets_are_not_fitted_again(spark, tmp_path):
     matrices = {"IL": random_ratings(20, 8), "": random_ratings(5, 4), "WY": np.zeros((1, 1))}
     first, second, third = (in_market(market, cells_of(spark, matrix)) for market, matrix in matrices.items())
     ratings, params = first.union(second).union(third), Params(factors=2, iterations=2)
-    with settings(spark, {WORK_PER_SAVE: 1}), watch(training, "fit_model", stop_at=2), pytest.raises(Stop):
+    with watch(training, "save_model", stop_at=3) as saves, pytest.raises(Stop):
         train_markets(ratings, MarketTable(spark, tmp_path), params)
-    models = MarketTable(spark, tmp_path)
+    models, unsaved = MarketTable(spark, tmp_path), set(tuples(saves[2][0].stores, "market"))
     with watch(training, "fit_model") as fits:
         train_markets(ratings, models, params)
-    assert [set(tuples(call[0], "market")) for call in fits] == [{("",), ("WY",)}]
+    assert len(unsaved) == 1 and [set(tuples(call[0], "market")) for call in fits] == [unsaved]
     for market, matrix in matrices.items():
         assert scores_of(load_market_model(models, market)).shape == matrix.shape
+    for changed, seed in [(ratings.withColumn("rating", 2 * F.col("rating")), 0), (ratings, 1)]:
+        with pytest.raises(ValueError, match="other ratings or settings"):
+            train_markets(changed, models, params, seed)
 
 
 def test_training_to_convergence_goes_on_from_the_last_finished_sweep(spark, tmp_path):
@@ -139,6 +199,8 @@ def test_training_to_convergence_goes_on_from_the_last_finished_sweep(spark, tmp
     assert_same_rows(course, [("IL", sweep, loss, False) for sweep, (*_, loss) in enumerate(expected, 1)])
     saved = load_market_model(MarketTable(spark, tmp_path / "model"), "IL")
     np.testing.assert_allclose(scores_of(saved), expected[-1][0] @ expected[-1][1].T, atol=1e-9)
+    with pytest.raises(ValueError, match="other ratings or settings"):
+        train_until_converged(in_market("IL", cells_of(spark, 2 * matrix)), *arguments[1:], tmp_path, tolerance=0)
 
 
 def test_the_command_line_runs_a_job_on_the_callers_own_columns(spark, data, tmp_path, capsys):
@@ -155,6 +217,21 @@ def test_the_command_line_runs_a_job_on_the_callers_own_columns(spark, data, tmp
     assert set(tuples(scores, "Shop", "Sku")) == {(1, "7"), (1, "x"), (2, "7"), (2, "x")}
 
 
+def test_the_command_line_reads_an_external_table_and_reports_from_the_saved_search(spark, data, tmp_path, capsys):
+    sales = [("1", "7", 3.0), ("2", "7", 1.0), ("2", "x", 1.0)]
+    schema = "tdlinx_store_cd string, master_pkg_sku_cd string, l90_ty_qty double"
+    frame(spark, schema, sales).write.orc(f"{tmp_path}/s")
+    (tmp_path / "sales.json").write_text(json.dumps({"format": "orc", "path": f"{tmp_path}/s"}))
+    saved, catalog = ["--search-folder", f"{tmp_path}/search"], ["--catalog", data.restore_files("catalog_files")]
+    tables = ["--sales", f"@{tmp_path}/sales.json", "--target", f"{tmp_path}/scores"]
+    main(["single-market", *tables, *saved, *catalog, "--grid", '{"factors": [1, 2]}'], spark)
+    main(["candidate-scores", *saved, "--param-id", "1", "--target", f"{tmp_path}/candidate"], spark)
+    assert tuples(spark.read.parquet(f"{tmp_path}/candidate"), "param_id") == [(1,)] * 4
+    main(["store-report", *saved, *catalog, "--store", "1", "--target", f"{tmp_path}/report"], spark)
+    assert json.loads(capsys.readouterr().out.splitlines()[-1])["products"] == ["x"]
+    assert tuples(spark.read.parquet(f"{tmp_path}/report"), "product", "actual") == [("7", 1.39), ("x", 0)]
+
+
 def test_the_command_line_lists_and_runs_queries(spark, awkward_tables, tmp_path, capsys):
     main(["list"])
     assert [line.split(":")[0] for line in capsys.readouterr().out.splitlines()] == sorted(ready_made_queries())

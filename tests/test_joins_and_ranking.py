@@ -2,10 +2,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from nextcase.limits import BROADCAST_BYTES
+from nextcase.operators import joins
 from nextcase.operators.joins import Selection, fits_broadcast, lookup
 from nextcase.operators.ranking import number_rows
 from nextcase.plans import matrix, matrix_sql, offers, offers_sql, ratings, ratings_sql
-from tests.helpers import assert_same_rows, frame, physical_plan, run_sql, settings, tuples
+from tests.helpers import assert_same_rows, frame, physical_plan, run_sql, settings, tuples, watch
 
 KEEP_PARTITIONS = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -35,6 +36,19 @@ def test_a_salted_lookup_spreads_the_copies_of_a_hot_row(spark, no_broadcast, sk
         assert largest_partition(joined) < 150
 
 
+def test_a_salted_lookup_spreads_a_hot_key_that_arrives_in_one_partition(spark, no_broadcast):
+    rows = spark.range(600, numPartitions=1).withColumns({"key": F.lit("hot"), "tags": F.create_map("id", "id")})
+    with settings(spark, KEEP_PARTITIONS):
+        assert largest_partition(lookup(rows, frame(spark, "key string, value int", [("hot", 1)]), ["key"])) < 250
+
+
+def test_clamp_bounds_read_the_sales_only_to_store_their_cells(spark, awkward_tables):
+    with watch(joins, "cut_lineage") as stored:
+        result = ratings.market_clamp_bounds(spark, awkward_tables)
+    later_reads = [file for rows in [result, *(call[0] for call in stored)] for file in rows.inputFiles()]
+    assert stored and later_reads and not [file for file in later_reads if "depletions" in file]
+
+
 def test_the_broadcast_check_measures_bytes_not_rows(spark):
     with settings(spark, {BROADCAST_BYTES: 1000}):
         assert fits_broadcast(frame(spark, "text string", [("x",)] * 10))

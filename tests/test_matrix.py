@@ -1,9 +1,11 @@
+from functools import reduce
+
 import pytest
 from pyspark.sql import functions as F
 
 from nextcase.operators.matrix import RepeatedPairError, UnknownStoreError, estimated_size, rating_matrix, store_index
 from nextcase.operators.ratings import MARKET
-from nextcase.operators.sheet import from_sheet, to_sheet
+from nextcase.operators.sheet import from_sheet, to_sheet, write_sheet
 from nextcase.plans.matrix import approx_matrix_size
 from tests.helpers import assert_same_rows, frame, ratings_of, run_sql, tuples
 
@@ -23,6 +25,14 @@ def test_a_sheet_sorts_its_products_and_fills_its_gaps(spark):
     assert tuples(from_sheet(sheet)) == sorted([*UNSORTED_SALES, ("A1234", "9012", 0)])
 
 
+def test_a_sheet_wider_than_any_spreadsheet_makes_the_round_trip(spark, tmp_path):
+    rows = [("AB"[number % 2], f"{number:05d}", number + 1.0) for number in range(16_400)]
+    bands = write_sheet(ratings_of(spark, rows), str(tmp_path / "sheet"))
+    assert [name for band in bands for name in band.columns[1:]] == [f"product_{code}" for _, code, _ in rows]
+    gaps = [("B" if store == "A" else "A", code, 0) for store, code, _ in rows]
+    assert_same_rows(reduce(lambda one, other: one.union(other), map(from_sheet, bands)), rows + gaps)
+
+
 def test_a_sheet_made_elsewhere_melts_under_its_own_column_names(spark):
     sheet = frame(spark, "store string, `0012` int, `1.5 l` double", [("A", 1, 0.5)])
     assert tuples(from_sheet(sheet, "prediction")) == [("A", "0012", 1), ("A", "1.5 l", 0.5)]

@@ -97,3 +97,8 @@ def test_on_sample_tables(spark, small_tables, query):
 @every_query
 def test_on_awkward_rows_split_over_many_tiles(spark, awkward_tables, tiny_tiles, query):
     check(spark, query, awkward_tables)
+
+
+@every_query
+def test_on_odd_tables(spark, odd_tables, query):
+    check(spark, query, odd_tables)

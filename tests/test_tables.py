@@ -100,6 +100,16 @@ def test_an_export_replaces_what_its_key_held(spark, tmp_path):
     store.export(pairs(spark, (2, "new")), "out/weekly scores", "csv", header=True)
     assert tuples(store.read_export("out/weekly-scores", "csv", header=True)) == [("out/weekly-scores", 2, "new")]
     assert [folder.name for folder in (tmp_path / "out").iterdir()] == ["weekly-scores"]
+    assert tuples(store.read_csv(None, "out/weekly-scores", header=True), "value") == [("new",)]
+    assert tuples(spark.read.csv(str(tmp_path / "out" / "weekly-scores"), header=True)) == [("2", "new")]
+    assert any("1,old" in file.read_text() for file in (tmp_path / "_versions").rglob("*.csv"))
+
+
+def test_an_export_leaves_alone_what_others_put_under_its_key(spark, tmp_path):
+    (tmp_path / "precious").write_text("keep")
+    with pytest.raises(FileExistsError):
+        ObjectStore(spark, tmp_path).export(pairs(spark, (1, "a")), "precious")
+    assert [(file.name, file.read_text()) for file in tmp_path.iterdir()] == [("precious", "keep")]
 
 
 @pytest.mark.parametrize("key", [None, "", "../outside", "/absolute"])
