@@ -5,6 +5,12 @@ from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
+# The tag of the element that encloses all others.
+_PAGE = "#page"
+
+# A block of so many characters beside a headline shows where the main content is.
+_BODY_TEXT = 200
+
 # HTML elements by their effect on the text.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset("script style title template noscript svg iframe object canvas select textarea button".split())
@@ -13,7 +19,7 @@ _FURNITURE = frozenset("nav header footer aside form menu dialog".split())
 _BLOCKS = frozenset(
     "address article blockquote body caption center dd details div dl dt fieldset figcaption figure hgroup hr html "
     "legend li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
-).union(HEADINGS, _FURNITURE)
+).union(HEADINGS, _FURNITURE, [_PAGE])
 
 # The open elements that the start of an element closes.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -36,20 +42,27 @@ _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """``block`` is the nearest block-level element, and ``landmark`` the nearest article or main element."""
+    """A block-level element holds the page's blocks from ``first`` up to ``stop``.
+
+    ``block`` is the nearest block-level element, and ``article`` the nearest one that is declared an article.
+    """
 
     tag: str
     parent: "Element | None" = None
+    classes: str = ""
+    first: int = 0
+    stop: int = 0
     unseen: bool = False
     in_link: bool = False
     furniture: bool = False
+    has_headline: bool = False
     block: "Element | None" = None
-    landmark: "Element | None" = None
+    article: "Element | None" = None
 
 
 @dataclass(slots=True)
 class Block:
-    """``link_share`` is the share of the visible characters that lie in links."""
+    """``link_share`` is the share of the visible characters that lie in links or in inline furniture."""
 
     text: str
     link_share: float
@@ -61,7 +74,7 @@ def page_blocks(html: str) -> list[Block]:
     reader = _Reader()
     reader.feed(_ENDLESS_REFERENCE.sub("\ufffd", html))
     reader.close()
-    reader.end_block()
+    reader.handle_endtag(_PAGE)
     for element in reader.elements:
         element.furniture |= element.parent.furniture
     return reader.blocks
@@ -72,12 +85,12 @@ class _Reader(HTMLParser):
 
     def __init__(self):
         super().__init__()
-        page = Element("html")
+        page = Element(_PAGE)
         page.block = page
         self.blocks: list[Block] = []
         self.elements: list[Element] = []
-        self._current, self._open, self._wrappers = page, Counter(), set()
-        self._parts, self._link_characters, self._after_break = [], 0, False
+        self._current, self._open, self._wrappers = page, Counter([_PAGE]), set()
+        self._lines, self._link_characters = [[]], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -99,13 +112,12 @@ class _Reader(HTMLParser):
             if closed in _BLOCKS and not self._current.unseen:
                 self.end_block()
             self._open[closed] -= 1
-            self._current = self._current.parent
+            self._current.stop, self._current = len(self.blocks), self._current.parent
 
     def handle_data(self, data: str) -> None:
         if self._current.unseen:
             return
-        self._parts.append(data)
-        self._after_break &= data.isspace()
+        self._lines[-1].append(data)
         if self._current.in_link:
             self._link_characters += sum(map(len, data.split()))
 
@@ -114,46 +126,45 @@ class _Reader(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def end_block(self) -> None:
-        if words := "".join(self._parts).split():
-            text = " ".join(words)
-            self.blocks.append(Block(text, self._link_characters / (len(text) - len(words) + 1), self._current.block))
-        self._parts, self._link_characters, self._after_break = [], 0, False
+        if lines := [words for parts in self._lines if (words := "".join(parts).split())]:
+            text, element = "\n".join(map(" ".join, lines)), self._current.block
+            self.blocks.append(Block(text, self._link_characters / (len(text) + 1 - sum(map(len, lines))), element))
+            if len(text) >= _BODY_TEXT and element.tag == "p" and element.parent.block.has_headline:
+                self._mark_wrappers(element.parent.block.parent)
+        self._lines, self._link_characters = [[]], 0
 
     def _line_break(self) -> None:
-        """One break is white space, and two in a row end the block."""
-        if self._after_break:
+        """A break starts a new line of the same block, and an empty line ends the block."""
+        if self._current.unseen:
+            return
+        if any(map(str.strip, self._lines[-1])):
+            self._lines.append([])
+        else:
             self.end_block()
-        self._parts.append(" ")
-        self._after_break = True
 
     def _enter(self, tag: str, attributes: dict[str, str]) -> None:
-        parent = self._current
-        element = Element(tag, parent, parent.unseen, parent.in_link, block=parent.block, landmark=parent.landmark)
-        element.unseen |= tag in _UNSEEN or _is_hidden(attributes)
-        element.in_link |= tag == "a" and "href" in attributes
-        role = attributes.get("role")
-        is_main = tag == "main" or role == "main"
-        is_article = tag == "article" or role == "article"
+        parent, role = self._current, attributes.get("role")
+        element = Element(tag, parent, attributes.get("class", ""), len(self.blocks))
+        element.unseen = parent.unseen or tag in _UNSEEN or _is_hidden(attributes)
+        element.block = element if tag in _BLOCKS else parent.block
+        element.article = element if tag in _BLOCKS and "article" in (tag, role) else parent.article
+        named = tag not in ("html", "body") and _is_named_as_furniture(attributes)
         if tag in _BLOCKS:
-            element.block = element
             # An article within an article is a reader's comment.
-            element.furniture = tag in _FURNITURE or (is_article and self._open["article"] > 0)
-            element.furniture |= tag not in ("html", "body") and _is_named_as_furniture(attributes)
-        elif not "".join(self._parts[-1:]).strip() and not element.in_link:
-            element.unseen |= _is_named_as_furniture(attributes)
-        if is_main or is_article:
-            element.landmark = element
-        if is_main:
+            element.furniture = named or tag in _FURNITURE or (element.article is element and bool(parent.article))
+        element.in_link = parent.in_link or (tag not in _BLOCKS and (named or (tag == "a" and "href" in attributes)))
+        if "main" in (tag, role):
             self._mark_wrappers(element)
-        elif tag == "h1" and element.landmark:
-            self._mark_wrappers(element.landmark)
+        elif tag == "h1":
+            parent.block.has_headline = True
+            self._mark_wrappers(element.article)
         self.elements.append(element)
         self._open[tag] += 1
         self._current = element
 
     def _mark_wrappers(self, element: Element | None) -> None:
         """What encloses the main content is no furniture, even if it is a form or has such a name."""
-        while element and element not in self._wrappers:
+        while element and element not in self._wrappers and element.tag not in ("aside", "nav", "footer"):
             self._wrappers.add(element)
             element.furniture, element = False, element.parent
 

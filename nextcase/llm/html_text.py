@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextcase.llm.html_blocks import HEADINGS, Block, page_blocks
+from nextcase.llm.html_blocks import HEADINGS, Block, Element, page_blocks
 from nextcase.llm.text import whole_text
 
 # The commonest function words of English, German, French and Spanish, a line each.
@@ -28,8 +28,15 @@ STOP_WORDS = frozenset(
     """.split()
 )
 
-_PARAGRAPHS = HEADINGS | {"p", "pre", "blockquote"}
-_LISTS = {"ul", "ol", "dl", "blockquote"}
+# Elements that are parts of a text and don't contain one, and how deep within each other they are followed.
+_PARTS = HEADINGS | set("p pre blockquote ul ol li dl dt dd figure figcaption hgroup".split())
+_DEEPEST_PART = 6
+
+# Elements that say nothing about their text.
+_GENERIC = {"div", "td", "section", "body", "center"}
+
+# How the prose of a declared article counts, and the part of the most prose that is enough beside a headline.
+_DECLARED_WEIGHT, _FAIR_PART = 3, 0.1
 
 
 class Label(Enum):
@@ -39,6 +46,10 @@ class Label(Enum):
     SHORT = "short"
 
 
+# How far the characters of each kind of block count as prose.
+_PROSE_WEIGHTS = {Label.GOOD: 1, Label.NEARLY_GOOD: 1, Label.SHORT: 0.5, Label.BAD: 0.25}
+
+
 @dataclass(frozen=True)
 class BlockRules:
     """Lengths are in characters. Densities are shares: of words for stop words, and of characters for links."""
@@ -51,13 +62,9 @@ class BlockRules:
     max_link_density_in_article: float = 0.6
     stop_words: frozenset[str] = STOP_WORDS
 
-    def judge(self, block: Block, in_article: bool = False) -> Label:
-        """The first pass. Within the article a lack of stop words decides nothing, as in tables or other languages."""
-        if block.element.furniture:
-            return Label.BAD
-        if block.link_share > (self.max_link_density_in_article if in_article else self.max_link_density):
-            return Label.BAD
-        if not in_article and "©" in block.text:
+    def judge(self, block: Block) -> Label:
+        """The first pass."""
+        if block.element.furniture or block.link_share > self.max_link_density or "©" in block.text:
             return Label.BAD
         if len(block.text) < self.short_length:
             return Label.SHORT
@@ -65,7 +72,15 @@ class BlockRules:
         density = sum(map(self.stop_words.__contains__, words)) / max(len(words), 1)
         if density >= self.high_stop_density and len(block.text) >= self.long_length:
             return Label.GOOD
-        return Label.NEARLY_GOOD if in_article or density >= self.low_stop_density else Label.BAD
+        return Label.NEARLY_GOOD if density >= self.low_stop_density else Label.BAD
+
+    def within_article(self, block: Block, label: Label) -> Label:
+        """In the article, some links or a lack of stop words, as in tables, make a block ambiguous and not bad."""
+        if block.element.tag == "h1":
+            return Label.GOOD
+        if label is not Label.BAD or block.element.furniture or block.link_share > self.max_link_density_in_article:
+            return label
+        return Label.SHORT if len(block.text) < self.short_length else Label.NEARLY_GOOD
 
 
 def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
@@ -86,71 +101,63 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The good blocks of one page."""
     blocks = page_blocks(html)
-    if article := _declared_article(blocks, rules):
-        kept = _settle(article, [_judge_in_article(block, rules) for block in article], edge=Label.GOOD)
-    else:
-        labels = [rules.judge(block) for block in blocks]
-        kept = _settle(blocks, _extend_to_siblings(blocks, labels, rules), edge=Label.BAD)
-    return "\n".join(block.text for block in kept)
+    labels = [rules.judge(block) for block in blocks]
+    if article := _article(blocks, labels, rules):
+        labels = [rules.within_article(blocks[at], labels[at]) for at in article]
+        blocks = [blocks[at] for at in article]
+    return "\n".join(block.text for block in _settle(blocks, labels, edge=Label.GOOD if article else Label.BAD))
+
+
+def _article(blocks: list[Block], labels: list[Label], rules: BlockRules) -> list[int]:
+    """The positions of the headline and the article's other blocks; none if the markup sets no article apart."""
+    homes = [_container(block.element) for block in blocks]
+    headlines = [at for at, block in enumerate(blocks) if block.element.tag == "h1" and not homes[at].furniture]
+    prose = Counter()
+    for block, label, home in zip(blocks, labels, homes):
+        if block.element.tag != "h1" and rules.within_article(block, label) is not Label.BAD:
+            prose[home] += len(block.text) * _PROSE_WEIGHTS[label] * (_DECLARED_WEIGHT if home.article else 1)
+    if not (chosen := _main_container(prose, [homes[at] for at in headlines])):
+        return []
 
+    good = {at for at, label in enumerate(labels) if label is Label.GOOD}
+    own_headlines = [at for at in headlines if homes[at] is chosen]
+    sections = [chosen, *(homes[at] for at in good if not own_headlines and _look_alike(homes[at], chosen))]
+    span = range(min(section.first for section in sections), max(section.stop for section in sections))
+    headline = own_headlines[:1] or [at for at in headlines if at < span.start and labels[at] is not Label.BAD][-1:]
+    members = {at for at in span if not blocks[at].element.furniture}
+    is_declared = chosen.article or chosen.tag == "main"
+    if len(span) == len(blocks) and not is_declared:
+        # On a page without containers, only the paragraphs under a headline stand out, if the prose is in them.
+        headline = [at for at in headlines if at in members][:1]
+        members = {at for at in members if headline and at > headline[0] and blocks[at].element.tag not in _GENERIC}
+        if not members or (good and not good & members):
+            return []
+    return sorted(members.union(headline)) if is_declared or headline or good & members else []
 
-def _judge_in_article(block: Block, rules: BlockRules) -> Label:
-    return Label.GOOD if block.element.tag == "h1" else rules.judge(block, in_article=True)
 
+def _main_container(prose: Counter, with_headline: list[Element]) -> Element | None:
+    """The container of a headline, if it is a declared article or has a fair part of the prose; else the fullest."""
+    titled = max(with_headline, key=lambda home: (bool(home.article), prose[home]), default=None)
+    fullest = max(prose, key=prose.get, default=titled)
+    if titled and prose[titled] and (titled.article or prose[titled] >= _FAIR_PART * prose[fullest]):
+        return titled
+    return fullest
 
-def _declared_article(blocks: list[Block], rules: BlockRules) -> list[Block]:
-    """The headline and the other blocks, but for furniture, of the landmarks that hold the page's content.
 
-    Those are the landmarks with a headline and a body, or else the one with the most text, unless far more good text
-    lies outside it.
-    """
-    lengths, headlines = Counter(), {}
-    for block in blocks:
-        landmark = block.element.landmark
-        if landmark and block.element.tag == "h1":
-            headlines.setdefault(landmark, block)
-        elif landmark and not block.element.furniture:
-            lengths[landmark] += len(block.text) * (1 - block.link_share)
-    chosen = {landmark for landmark in headlines if lengths[landmark]}
-    if longest := max(lengths, key=lengths.get, default=None):
-        if not chosen or longest.parent.landmark in chosen:
-            chosen.add(longest)
-    if not headlines:
-        outside = (block for block in blocks if not block.element.landmark and rules.judge(block) is Label.GOOD)
-        if sum(len(block.text) for block in outside) > 3 * lengths[longest]:
-            return []
-    elif not any(lengths.values()) and any(rules.judge(block) is Label.GOOD for block in blocks):
-        return []
-    return [
-        block
-        for block in blocks
-        if block is headlines.get(block.element.landmark)
-        or (block.element.landmark in chosen and not block.element.furniture)
-    ]
+def _look_alike(one: Element, other: Element) -> bool:
+    return (one.parent, one.tag, one.classes) == (other.parent, other.tag, other.classes)
 
 
-def _extend_to_siblings(blocks: list[Block], labels: list[Label], rules: BlockRules) -> list[Label]:
-    """Where no article is declared, the element with the most good paragraphs stands for it, unless it is the body."""
-
-    def container(block: Block):
-        parent = block.element.parent
-        if parent and parent.tag in _LISTS:
-            return parent.parent.block
-        return parent.block if block.element.tag in _PARAGRAPHS else None
-
-    weights = Counter()
-    for block, label in zip(blocks, labels):
-        if label in (Label.GOOD, Label.NEARLY_GOOD):
-            weights[container(block)] += len(block.text)
-        if label is not Label.BAD and block.element.tag == "h1":
-            weights[container(block)] += rules.long_length
-    article = max(weights, key=weights.get, default=None)
-    if article is None or article.tag in ("html", "body"):
-        return labels
-    return [
-        Label.GOOD if container(block) is article and rules.judge(block, in_article=True) is not Label.BAD else label
-        for block, label in zip(blocks, labels)
-    ]
+def _container(element: Element) -> Element:
+    """The article around a block's element, or else the nearest element that is more than a part of a text."""
+    if element.article:
+        return element.article
+    if element.parent and element.stop - element.first <= 1 and element.tag not in ("main", "td"):
+        element = element.parent.block
+    for _ in range(_DEEPEST_PART):
+        if element.tag in _PARTS or (element.furniture and element.has_headline):
+            element = element.parent.block
+    return element
 
 
 def _settle(blocks: list[Block], labels: list[Label], edge: Label) -> list[Block]:

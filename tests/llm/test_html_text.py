@@ -67,13 +67,43 @@ def test_a_wrapper_with_the_name_of_furniture_does_not_hide_the_article():
     assert main_text(page) == f"Cider\n{LONG}"
 
 
+LAYOUTS = {
+    "one container": "<div class='c1'><h1>Cider</h1>{paragraphs}</div>",
+    "headline apart": "<div class='c1'><h1>Cider</h1></div><div class='c2'>{paragraphs}</div>",
+    "headline in a header": "<div class='c1'><div class='post-header'><h1>Cider</h1></div>{paragraphs}</div>",
+    "divisions for paragraphs": "<div class='c1'><h1>Cider</h1>{divisions}</div>",
+    "line breaks in a cell": f"<table><tr><td>{LINKS}</td><td><h1>Cider</h1>{{lines}}</td><td>{MEDIUM}</td></table>",
+    "sections": f"<h1>Cider</h1><section><p>First.<p>{LONG}</section><section><p>{GERMAN}<p>Last.</section>",
+    "in a form": "<form><div class='c1'><h1>Cider</h1>{paragraphs}</div></form>",
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_unnamed_notices_and_comments_around_an_undeclared_article_go(layout):
+    texts = ["First.", LONG, GERMAN, "Last."]
+    parts = {"divisions": "".join(f"<div>{text}</div>" for text in texts), "lines": "<br>".join(texts)}
+    article = LAYOUTS[layout].format(paragraphs=paragraphs(*texts), **parts)
+    above = f"<div class='c3'><h1><a href='/'>Shop</a></h1>{LINKS}</div><div class='c4'>{MEDIUM}</div>"
+    comments = f"<div class='c5'><h3>Two replies</h3>{f'<div><b>Reader</b><p>{OTHER}</p></div>' * 2}</div>"
+    assert main_text(f"<body>{above}<div>{article}</div>{comments}<div>Contact us</div>").split("\n") == ["Cider", *texts]
+
+
+def test_on_a_flat_page_the_paragraphs_under_the_headline_are_the_article():
+    page = f"<header><h1>Shop</h1></header><p>Welcome<h1>Cider</h1>{paragraphs('First.', LONG, 'Last.')}<div>Contact"
+    assert main_text(page).split("\n") == ["Cider", "First.", LONG, "Last."]
+
+
+def test_a_page_of_nothing_but_furniture_has_no_text():
+    assert main_text(f"<header><h1>Shop</h1></header>{''.join(FURNITURE)}<div><p>Contact us</p><p>Imprint</p></div>") == ""
+
+
 def test_a_teaser_is_not_taken_for_the_article():
     assert main_text(f"<div>{paragraphs(LONG, OTHER)}</div><article>Read on</article>") == f"{LONG}\n{OTHER}"
 
 
 def test_references_are_decoded_once_and_inline_markup_leaves_no_gap():
     page = "<ARTICLE><P> caf&eacute;\n\t<b>cr<i>&#232;</b>me &amp;lt; &#x1F600;<br>1 < 2<p><a href=x>see</a> the notes"
-    assert main_text(page) == "café crème &lt; 😀 1 < 2\nsee the notes"
+    assert main_text(page) == "café crème &lt; 😀\n1 < 2\nsee the notes"
 
 
 def test_deep_and_long_pages_are_read_whole():
@@ -81,7 +111,7 @@ def test_deep_and_long_pages_are_read_whole():
     assert main_text(page) == "\n".join([MEDIUM] * 20_000) + "�"
 
 
-TAGS = "p a li ul td tr h1 br main article nav form script title html body blockquote".split()
+TAGS = "p a li ul td tr h1 br main article nav form script title html body blockquote div header".split()
 FRAGMENTS = [*(f"<{tag}>" for tag in TAGS), *(f"</{tag}>" for tag in TAGS), "<![x", "<!--", "<?", "&#", "<", ">", "x", LONG]
 
 
