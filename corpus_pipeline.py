@@ -12,6 +12,7 @@ from nextcase.llm.quality_model import keep_good_documents
 from nextcase.llm.queries import MIN_QUALITY, MIX_BUDGET, packed, read, standard_mix, standard_quality_model
 from nextcase.llm.secret_scan import redact_secrets
 from nextcase.llm.staging import staged
+from nextcase.llm.text import whole_text
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,8 +26,9 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret and bring ``n_chars`` up to date. Every row stays, and a null text stays null."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Mask every secret and adjust ``n_chars`` by as much. Every row stays, and nulls stay null."""
+    n_chars, length = F.col("n_chars"), F.length(whole_text())
+    return redact_secrets(docs.withColumn("n_chars", n_chars - length)).withColumn("n_chars", n_chars + length)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
