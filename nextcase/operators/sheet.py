@@ -3,12 +3,17 @@
 import itertools
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from urllib.parse import unquote
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
+from nextcase.functions.arrays import positions
 from nextcase.functions.columns import any_null
 from nextcase.operators.matrix import RepeatedPairError, repeated_pairs
 from nextcase.sources.warehouse import create_table, require_absent
@@ -23,7 +28,7 @@ def to_sheet(cells: DataFrame, value: str = "rating", *, check_pairs: bool = Tru
     Spark slows down at some thousands of columns, so use `write_sheet` for wider catalogues.
     """
     cells = _usable(cells, value, check_pairs)
-    return _pivot(cells, value, list(_product_codes(cells)))
+    return _pivot(cells, value, _product_codes(cells))
 
 
 def write_sheet(
@@ -36,7 +41,7 @@ def write_sheet(
     require_absent(cells.sparkSession, folder)
     cells = _usable(cells, value, check_pairs)
     bands = list(itertools.batched(_product_codes(cells), band_products)) or [()]
-    return [create_table(_pivot(cells, value, list(codes)), f"{folder}/band-{n:05d}") for n, codes in enumerate(bands)]
+    return [create_table(_pivot(cells, value, codes), f"{folder}/band-{n:05d}") for n, codes in enumerate(bands)]
 
 
 def _usable(cells: DataFrame, value: str, check_pairs: bool) -> DataFrame:
@@ -46,16 +51,31 @@ def _usable(cells: DataFrame, value: str, check_pairs: bool) -> DataFrame:
     return cells
 
 
-def _product_codes(cells: DataFrame) -> Iterator[str]:
-    return (str(row["product"]) for row in cells.select("product").distinct().orderBy("product").collect())
+def _product_codes(cells: DataFrame) -> list:
+    return [row["product"] for row in cells.select("product").distinct().orderBy("product").collect()]
 
 
-def _pivot(cells: DataFrame, value: str, codes: list[str]) -> DataFrame:
-    # Partitioned by store first, so that narrow cells are shuffled rather than partial wide rows.
-    by_store = cells.withColumn("product", F.col("product").cast("string")).repartition("store").groupBy("store")
-    wide = by_store.pivot("product", codes).agg(F.sum(F.col(value).cast("double")))
-    names = [column_name(code) for code in codes]
-    return wide.toDF("store", *names).selectExpr("store", *(f"coalesce(`{name}`, 0D) AS `{name}`" for name in names))
+def _pivot(cells: DataFrame, value: str, codes: Sequence) -> DataFrame:
+    """The columns of consecutive product ``codes``, for all stores.
+
+    Only narrow cells are shuffled. The wide rows are laid out in Arrow, because ``pivot`` takes seconds to plan and
+    compile for each thousand columns.
+    """
+    names = [column_name(str(code)) for code in codes]
+
+    def widen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            products, values = batch["cells"].flatten().flatten()
+            columns = positions(products, pa.array(codes, products.type))
+            matrix = np.zeros((len(codes), len(batch)))
+            matrix[columns, pc.list_parent_indices(batch["cells"]).to_numpy()] = values.fill_null(0).to_numpy()
+            yield pa.record_batch([batch["store"], *matrix], ["store", *names])
+
+    in_band = F.col("product").between(codes[0], codes[-1]) if codes else F.lit(False)
+    cell = F.when(in_band, F.struct("product", F.col(value).cast("double")))
+    schema = StructType([cells.schema["store"], *(StructField(name, DoubleType()) for name in names)])
+    lists = cells.repartition("store").groupBy("store").agg(F.collect_list(cell).alias("cells"))
+    return lists.mapInArrow(widen, schema)
 
 
 def from_sheet(sheet: DataFrame, value: str = "rating") -> DataFrame:
@@ -66,7 +86,8 @@ def from_sheet(sheet: DataFrame, value: str = "rating") -> DataFrame:
     names = [name for name in sheet.columns if name != "store"]
     codes = [unquote(name.removeprefix(_PREFIX)) if name.startswith(_PREFIX) else name for name in names]
     # One array is exploded because ``unpivot`` would compile a separate projection for every column.
-    values = F.array(*(f"`{name.replace('`', '``')}`" for name in names)).cast("array<double>")
+    quoted = ", ".join(f"`{name.replace('`', '``')}`" for name in names)
+    values = F.expr(f"array({quoted})").cast("array<double>")
     code_of_column = F.from_json(F.lit(json.dumps(codes)), "array<string>")[F.col("_column")]
     return (
         sheet.select("store", values.alias("_values"))
