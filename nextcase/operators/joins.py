@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegralType, NumericType, StringType, StructType
 
 from nextcase.limits import BROADCAST_BYTES, ROWS_PER_KEY
 from nextcase.session import cut_lineage
@@ -12,7 +12,8 @@ from nextcase.session import cut_lineage
 # Any key outside the most frequent ones holds less than 1/10,000 of the rows and joins unsalted.
 _MOST_HOT_KEYS = 10_000
 
-_HASHED_TYPES = (NumericType, StringType, BinaryType)
+# Not floating point, whose last digits may differ when a lost task is computed again.
+_HASHED_TYPES = (IntegralType, StringType, BinaryType)
 
 
 def table_bytes(table: DataFrame) -> Column:

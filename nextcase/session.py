@@ -1,5 +1,7 @@
 """The Spark session and the shared folder in which intermediate results are kept."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -57,7 +59,7 @@ def concurrently[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterab
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset, and then gets a temporary folder.
+    Only a local session may leave it unset, and then gets a temporary folder that lasts as long as the program.
     """
     context = spark.sparkContext
     folder = spark.conf.get(_CHECKPOINT_DIR, None) or context.getCheckpointDir()
@@ -65,6 +67,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {_CHECKPOINT_DIR} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="nextcase-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
