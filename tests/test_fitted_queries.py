@@ -11,7 +11,6 @@ import pytest
 
 from nextcase.jobs.search import SavedSearch
 from nextcase.jobs.tuning import QUICK_SEARCH
-from nextcase.operators.parameters import Params
 from nextcase.plans import evaluation, intake_sql, offers, training
 from nextcase.plans.shared_sql import HOME_CELLS, HOME_RATINGS, MARKET_RATINGS
 from nextcase.plans.training import SERVICE_PARAMS
