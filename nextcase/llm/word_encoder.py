@@ -13,7 +13,7 @@ from nextcase.llm.batches import Words, as_lists, offsets_of
 _PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[.,:;!?]*)$"
 
 # Made-up texts on which the shortcuts must give the tokenizer's own ids.
-_PROBES = ["The  cat's\tÉTÉ, größer!?\n\nmañana. 2024 naïve;", " x\r\ny -- 漢字 é ́ Zyxwv ", ""]
+_PROBES = ["The  cat's\tÉTÉ, größer!?\n\nmañana. 2024 naïve;", " x\r\ny -- 漢字 e\u0301 \u0301 Zyxwv ", ""]
 
 
 class WordEncoder:

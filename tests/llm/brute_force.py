@@ -68,7 +68,7 @@ def covered_by_repeats(word_lists, length):
     """For each list, the positions within a window that occurs more than once in all lists together."""
     counts = Counter(window for items in word_lists for window in windows(items, length))
     return [
-        {start + step for start, each in enumerate(windows(items, length)) if counts[each] > 1 for step in range(length)}
+        {at + step for at, each in enumerate(windows(items, length)) if counts[each] > 1 for step in range(length)}
         for items in word_lists
     ]
 
@@ -98,7 +98,7 @@ def mix_targets(sizes, weights, budget, max_passes):
     targets, left = {}, budget * sum(sizes.values())
     while open_sources := [source for source in sizes if source not in targets]:
         shares = {source: left * weights[source] / sum(map(weights.get, open_sources)) for source in open_sources}
-        capped = {source: max_passes * sizes[source] for source in shares if shares[source] > max_passes * sizes[source]}
+        capped = {source: most for source in shares if shares[source] > (most := max_passes * sizes[source])}
         targets |= capped or shares
         left -= sum(capped.values())
     return targets

@@ -33,8 +33,8 @@ ODD_DOCUMENTS = [
     (9007, text_of(9007, 70), "b"),
     (9008, text_of(9008, 55), "b"),
     (9008, text_of(9009, 65), "a"),
-    (-(2**63), f"😀 no break \x00 \x1c 漢字 é {text_of(9010, 50)}\r\n", "😀"),
-    (2**63 - 1, text_of(9011, 40_000), "￿"),
+    (-(2**63), f"😀 no\xa0break \x00 \x1c 漢字 e\u0301 {text_of(9010, 50)}\r\n", "😀"),
+    (2**63 - 1, text_of(9011, 40_000), "\uffff"),
     (9012, "x" * 5_000, "b"),
 ]
 

@@ -35,7 +35,7 @@ def true_rows(vectors: np.ndarray, every: int):
 def test_nearly_all_true_neighbours_are_found_across_shards_and_blocks(spark, shape):
     vectors = points(shape, 1500)
     table = embeddings(spark, enumerate(vectors.tolist()))
-    found = nearest_neighbours(table, table.where("vec_id % 20 = 0"), forest=Forest(shard_vectors=400, block_queries=30))
+    found = nearest_neighbours(table, table.where("vec_id % 20 = 0"), 10, Forest(shard_vectors=400, block_queries=30))
     assert "Cartesian" not in physical_plan(found) and "NestedLoop" not in physical_plan(found)
     rows = tuples(found)
     assert len(rows) == 750

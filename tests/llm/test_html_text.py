@@ -85,7 +85,8 @@ def test_unnamed_notices_and_comments_around_an_undeclared_article_go(layout):
     article = LAYOUTS[layout].format(paragraphs=paragraphs(*texts), **parts)
     above = f"<div class='c3'><h1><a href='/'>Shop</a></h1>{LINKS}</div><div class='c4'>{MEDIUM}</div>"
     comments = f"<div class='c5'><h3>Two replies</h3>{f'<div><b>Reader</b><p>{OTHER}</p></div>' * 2}</div>"
-    assert main_text(f"<body>{above}<div>{article}</div>{comments}<div>Contact us</div>").split("\n") == ["Cider", *texts]
+    page = f"<body>{above}<div>{article}</div>{comments}<div>Contact us</div>"
+    assert main_text(page).split("\n") == ["Cider", *texts]
 
 
 def test_on_a_flat_page_the_paragraphs_under_the_headline_are_the_article():
@@ -94,7 +95,8 @@ def test_on_a_flat_page_the_paragraphs_under_the_headline_are_the_article():
 
 
 def test_a_page_of_nothing_but_furniture_has_no_text():
-    assert main_text(f"<header><h1>Shop</h1></header>{''.join(FURNITURE)}<div><p>Contact us</p><p>Imprint</p></div>") == ""
+    page = f"<header><h1>Shop</h1></header>{''.join(FURNITURE)}<div><p>Contact us</p><p>Imprint</p></div>"
+    assert main_text(page) == ""
 
 
 def test_a_teaser_is_not_taken_for_the_article():
@@ -108,11 +110,11 @@ def test_references_are_decoded_once_and_inline_markup_leaves_no_gap():
 
 def test_deep_and_long_pages_are_read_whole():
     page = "<div>" * 30_000 + "</span>" * 30_000 + "<article>" + f"<p><b>{MEDIUM}" * 20_000 + "&#" + "9" * 5_000
-    assert main_text(page) == "\n".join([MEDIUM] * 20_000) + "�"
+    assert main_text(page) == "\n".join([MEDIUM] * 20_000) + "\ufffd"
 
 
 TAGS = "p a li ul td tr h1 br main article nav form script title html body blockquote div header".split()
-FRAGMENTS = [*(f"<{tag}>" for tag in TAGS), *(f"</{tag}>" for tag in TAGS), "<![x", "<!--", "<?", "&#", "<", ">", "x", LONG]
+FRAGMENTS = [*(f"<{end}{tag}>" for tag in TAGS for end in ("", "/")), "<![x", "<!--", "<?", "&#", "<", ">", "x", LONG]
 
 
 @settings(max_examples=500, deadline=None)

@@ -47,7 +47,7 @@ def test_a_smaller_mix_lies_within_every_larger_one(mix):
 def test_the_mixed_rows_follow_the_report_however_they_are_partitioned(spark, mix):
     docs = documents(spark, ROWS[::-1]).repartition(5)
     mixed, expected = mix.apply(docs, 1.5), Counter()
-    for doc_id, source, copies in tuples(mix.report(1.5).where("NOT source <=> 'wordless'"), "doc_id", "source", "copies"):
+    for doc_id, source, copies in tuples(mix.report(1.5), "doc_id", "source", "copies"):
         expected[doc_id, source] += copies
     assert mixed.columns == docs.columns
     assert Counter(tuples(mixed, "doc_id", "source")) == expected

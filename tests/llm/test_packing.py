@@ -15,7 +15,7 @@ from nextcase.llm.word_encoder import WordEncoder
 from tests.helpers import frame, physical_plan, tuples, watch
 from tests.llm.samples import DOCUMENTS, ODD_DOCUMENTS, documents, numbered, text_of
 
-AWKWARD = [*" \t\n\x0b\x0c\r\x1c\x85 ́.,!?'", "'s", "İ", "ΑΣ", "ß", "Ÿ", "ÿÀ", "cat", "Dog", "42", "<|endoftext|>"]
+AWKWARD = [*" \t\n\x0b\x0c\r\x1c\x85\xa0\u0301.,!?'İßŸ", "'s", "ΑΣ", "ÿÀ", "cat", "Dog", "42", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])

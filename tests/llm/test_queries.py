@@ -57,7 +57,10 @@ def test_empty_tables_give_empty_results(spark, empty_tables, query):
 
 @pytest.mark.parametrize(
     ("query", "statement"),
-    [(queries.quality_verdicts, queries_sql.QUALITY_VERDICTS), (queries.passage_removals, queries_sql.PASSAGE_REMOVALS)],
+    [
+        (queries.quality_verdicts, queries_sql.QUALITY_VERDICTS),
+        (queries.passage_removals, queries_sql.PASSAGE_REMOVALS),
+    ],
     ids=["quality_verdicts", "passage_removals"],
 )
 def test_queries_equal_their_sql(spark, medium_tables, query, statement):
