@@ -3,6 +3,7 @@
 import csv
 import io
 import math
+from collections import defaultdict
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
@@ -81,13 +82,30 @@ def catalog_records(folder: str):
 
 def assert_same_rows(rows, expected, tolerance=1e-9):
     """Equal as multisets, numbers within ``tolerance``."""
-    found = sorted(zip(*(column.to_pylist() for column in rows.toArrow().columns)), key=_order)
-    expected = sorted(map(tuple, expected), key=_order)
+    found, expected = list(zip(*(column.to_pylist() for column in rows.toArrow().columns))), list(map(tuple, expected))
     assert len(found) == len(expected)
+    found, expected = (sorted(side, key=_order) for side in _without_plain_matches(found, expected, tolerance))
     differences = [(one, other) for one, other in zip(found, expected) if not _close(one, other, tolerance)]
     assert differences[:3] == []
 
 
+def _without_plain_matches(found, expected, tolerance):
+    """Both sides without the rows that pair off by hashing, which is much faster than sorting them."""
+
+    def key(row) -> str:
+        return repr([value // tolerance if type(value) is float and math.isfinite(value) else value for value in row])
+
+    waiting, unmatched = defaultdict(list), []
+    for row in expected:
+        waiting[key(row)].append(row)
+    for row in found:
+        if twins := waiting[key(row)]:
+            twins.pop()
+        else:
+            unmatched.append(row)
+    return unmatched, [row for twins in waiting.values() for row in twins]
+
+
 def _order(value):
     if isinstance(value, (list, tuple)):
         return 2, tuple(map(_order, value))

@@ -4,13 +4,14 @@ import csv
 import math
 from collections import defaultdict
 from dataclasses import replace
+from functools import partial
 from unittest.mock import patch
 
 import numpy as np
 import pytest
 
 from nextcase.jobs.search import SavedSearch
-from nextcase.jobs.tuning import QUICK_SEARCH
+from nextcase.jobs.tuning import QUICK_SEARCH, run_per_market
 from nextcase.plans import evaluation, intake_sql, offers, training
 from nextcase.plans.shared_sql import HOME_CELLS, HOME_RATINGS, MARKET_RATINGS
 from nextcase.plans.training import SERVICE_PARAMS
@@ -319,7 +320,8 @@ def test_the_cross_validated_model_scores_seen_purchases_above_unseen_ones(spark
 
 
 def test_a_refreshed_score_table_holds_only_the_next_periods_pairs(spark, small_tables):
-    scores = by_first(tuples(training.score_table_refresh(spark, small_tables)))
+    with patch.object(training, "run_per_market", partial(run_per_market, search=QUICK_SEARCH)):
+        scores = by_first(tuples(training.score_table_refresh(spark, small_tables)))
     totals = by_first(run_sql(small_tables, intake_sql.NINETY_DAY_TOTALS)[1])
     assert scores.keys() == {"AL", "AK", "IL"} & totals.keys()
     for market, rows in scores.items():
