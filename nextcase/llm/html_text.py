@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextcase.llm.html_blocks import HEADINGS, Block, Element, page_blocks
+from nextcase.llm.staging import use_small_batches
 from nextcase.llm.text import whole_text
 
 # The commonest function words of English, German, French and Spanish, a line each.
@@ -95,6 +96,7 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
         for sources in batches:
             yield pa.array([main_text(html.as_py(), rules) for html in sources], pa.string())
 
+    use_small_batches(pages.sparkSession)
     return pages.withColumn("text", extracted(whole_text("html"))).drop("html")
 
 

@@ -28,7 +28,7 @@ from nextcase.llm.batches import as_lists, portions, ranges, runs, scramble, tex
 from nextcase.llm.components import connected_components, relabel
 from nextcase.llm.dart_minhash import band_hashes, signatures
 from nextcase.llm.shingles import are_similar, comparable_forms, may_be_similar, shingle_bags
-from nextcase.llm.staging import staged
+from nextcase.llm.staging import staged, use_small_batches
 from nextcase.llm.text import whole_text, wrapped
 from nextcase.operators.joins import lookup
 
@@ -98,6 +98,7 @@ def _leads_class() -> Column:
 
 def _shared_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """``(digest, class_id, class_size, leading_text)`` for the texts whose class has more than one row."""
+    use_small_batches(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("long"), _digest().alias("digest"), whole_text().alias("text"))
     texts = staged(
         rows.mapInArrow(partial(_sign, similarity), "doc_id long, digest binary, buckets array<long>")

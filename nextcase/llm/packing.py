@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from nextcase.llm.batches import text_batches
-from nextcase.llm.staging import read_vocabulary_file
+from nextcase.llm.staging import read_vocabulary_file, use_small_batches
 from nextcase.llm.text import whole_text
 from nextcase.llm.word_encoder import WordEncoder
 
@@ -78,7 +78,7 @@ def pack_sequences(docs: DataFrame, tokenizer_path: str, packing: Packing) -> Da
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
         encoder, end = None, np.array([packing.end_id], np.uint32)
-        for batch in text_batches(batches, 2**25):
+        for batch in text_batches(batches):
             encoder = encoder or WordEncoder(definition.value)
             encoded = encoder.encode(batch["text"])
             ids, bounds = encoded.values.to_numpy(), encoded.offsets.to_pylist()
@@ -89,6 +89,7 @@ def pack_sequences(docs: DataFrame, tokenizer_path: str, packing: Packing) -> Da
         for sequences in batched(harmonic_sequences(documents(batches), packing), 2**20 // packing.capacity + 1):
             yield pa.RecordBatch.from_pylist([_as_row(pieces) for pieces in sequences], _SEQUENCES)
 
+    use_small_batches(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     return rows.mapInArrow(pack, from_arrow_schema(_SEQUENCES)).selectExpr(
         "monotonically_increasing_id() AS sequence_id", "octet_length(ids) DIV 4 AS n_tokens", "ids", "pieces"

@@ -15,7 +15,7 @@ from pyspark.sql.types import NumericType
 
 from nextcase.llm.batches import as_lists, text_batches, text_portions
 from nextcase.llm.quality_features import FEATURES, WORD_BUCKETS, Features, features_of
-from nextcase.llm.staging import staged
+from nextcase.llm.staging import staged, use_small_batches
 from nextcase.llm.text import whole_text
 
 _EXAMPLE = ["doc_id", "content"]
@@ -61,6 +61,7 @@ class QualityModel:
                 for rows in text_portions(texts, row_bytes=256):
                     yield pa.array(self.scores(features_of(texts[rows], tags[rows])))
 
+        use_small_batches(docs.sparkSession)
         return quality_score(whole_text(), _metadata_hashes(docs, self.metadata))
 
 
@@ -98,6 +99,7 @@ def _metadata_hashes(docs: DataFrame, names: Sequence[str]) -> Column:
 
 def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
     """The features and labels of the sample. It is chosen by keys alone, so no text is shuffled."""
+    use_small_batches(docs.sparkSession)
     tags = _metadata_hashes(docs, training.metadata)
     rows = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), tags.alias("tags"))
     rows = rows.withColumn("content", F.xxhash64("text", "tags"))

@@ -32,7 +32,7 @@ from nextcase.llm.batches import (
     text_batches,
     whole_groups,
 )
-from nextcase.llm.staging import staged
+from nextcase.llm.staging import staged, use_small_batches
 from nextcase.llm.text import whole_text
 from nextcase.operators.joins import equi_join, lookup
 
@@ -64,6 +64,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 35) -> DataFra
     """
     if window_words < 1:
         raise ValueError("A window needs at least one word")
+    use_small_batches(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     rows = rows.withColumn("content", F.xxhash64("text"))
     dictionary = _compression_dictionary(rows)

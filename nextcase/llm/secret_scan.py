@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from nextcase.llm.staging import use_small_batches
 from nextcase.llm.text import whole_text
 
 
@@ -182,6 +183,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
         for texts in batches:
             yield pa.array([scanner.spans(text.as_py()) for text in texts], _SPANS)
 
+    use_small_batches(docs.sparkSession)
     return docs.select("doc_id", scan(whole_text()).alias("spans"))
 
 
@@ -198,4 +200,5 @@ def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, mask: str = "
         for texts in batches:
             yield pa.array([changed(text.as_py()) for text in texts], pa.string())
 
+    use_small_batches(docs.sparkSession)
     return docs.withColumn("text", F.coalesce(redacted_if_changed(whole_text()), "text"))

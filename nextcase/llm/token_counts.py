@@ -3,6 +3,7 @@
 import json
 from collections import deque
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextcase.llm.batches import Words, text_batches
-from nextcase.llm.staging import read_vocabulary_file
+from nextcase.llm.staging import read_vocabulary_file, use_small_batches
 from nextcase.llm.text import whole_text
 
 _WORD_START, _MID_WORD, _NO_STATE = 0, 1, -1
@@ -97,13 +98,15 @@ def count_tokens(docs: DataFrame, automaton: PieceAutomaton) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches, 2**23):
+        pieces_in = lru_cache(2**17)(automaton.count)
+        for batch in text_batches(batches):
             words = Words(batch["text"])
-            pieces = np.fromiter(map(automaton.count, words.spellings()), np.int64)[words.codes]
+            pieces = np.fromiter(map(pieces_in, words.spellings()), np.int64)[words.codes]
             unknown = words.totals(pieces == 0)
             counts = {"n_words": words.counts, "n_tokens": words.totals(pieces) + unknown, "n_unknown": unknown}
             yield pa.record_batch({"doc_id": batch["doc_id"], **counts})
 
+    use_small_batches(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     return rows.mapInArrow(count, "doc_id long, n_words long, n_tokens long, n_unknown long")
 

@@ -12,6 +12,9 @@ from nextcase.llm.batches import Words, as_lists, offsets_of
 # A run of Latin-1 letters and the sentence marks after it: nearly every word of Western European prose.
 _PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[.,:;!?]*)$"
 
+# The most runs of letters or marks whose ids an encoder remembers; common ones turn up first.
+_REMEMBERED_UNITS = 300_000
+
 # Made-up texts on which the shortcuts must give the tokenizer's own ids.
 _PROBES = ["The  cat's\tÉTÉ, größer!?\n\nmañana. 2024 naïve;", " x\r\ny -- 漢字 e\u0301 \u0301 Zyxwv ", ""]
 
@@ -20,8 +23,8 @@ class WordEncoder:
     """The ids that a `tokenizers` definition gives a text, without special tokens, padding or truncation.
 
     A tokenizer that marks word ends and drops case and white space encodes each word on its own. Each distinct word
-    is then encoded once per batch, and plain words go straight to the tokenizer's model. Any tokenizer for which this
-    fails on some probes is given whole texts instead.
+    is then encoded once per batch. Plain words go straight to the tokenizer's model, and are remembered for later
+    batches. Any tokenizer for which this fails on some probes is given whole texts instead.
     """
 
     def __init__(self, definition: str):
@@ -30,6 +33,7 @@ class WordEncoder:
         self._tokenizer.no_padding()
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         self._by_word = False
+        self._units, self._unit_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
         if suffix:
             self._model = Tokenizer(self._tokenizer.model)
             self._model.pre_tokenizer = pre_tokenizers.Sequence(
@@ -60,12 +64,24 @@ class WordEncoder:
         letters, marks = parts.filter(plain).flatten()
         units = pa.concat_arrays([pc.utf8_lower(letters), marks]).dictionary_encode()
         letters_then_marks = units.indices.to_numpy().reshape(2, len(letters)).T.ravel()
-        plain_ids = _merged(self._encode_units(units.dictionary).take(letters_then_marks), np.full(len(letters), 2))
+        plain_ids = _merged(self._recall_units(units.dictionary).take(letters_then_marks), np.full(len(letters), 2))
 
         known = pa.concat_arrays([plain_ids, self._encode_whole(words.vocabulary.filter(~plain))])
         places = np.where(plain, np.cumsum(plain), len(letters) + np.cumsum(~plain)).astype(np.int32) - 1
         return _merged(known.take(places[words.codes]), words.counts)
 
+    def _recall_units(self, units: pa.Array) -> pa.ListArray:
+        """The ids of distinct ``units``, encoding only those that aren't remembered."""
+        found = pc.index_in(self._units, value_set=units).fill_null(-1).to_numpy()
+        places = np.full(len(units), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = units.filter(places < 0).cast(pa.string())
+        places[places < 0] = len(self._units) + np.arange(len(new))
+        ids = pa.concat_arrays([self._unit_ids, self._encode_units(new)])
+        if len(ids) <= _REMEMBERED_UNITS:
+            self._units, self._unit_ids = pa.concat_arrays([self._units, new]), ids
+        return ids.take(places)
+
     def _encode_units(self, units: pa.Array) -> pa.ListArray:
         """Encode many units in one call, and tell them apart again by the tokens that end a word."""
         lines = (" ".join(some) for some in batched(units.to_numpy(zero_copy_only=False), 256))
