@@ -5,6 +5,7 @@ shortlist, once per market. All stores are then scored against the shortlist alo
 products are summed and shuffled. Nothing here depends on how the work is split.
 """
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
@@ -20,26 +21,31 @@ from nextcase.session import spool
 
 
 def shortlisted_top_products(
-    model: FactorModel, bought: DataFrame, n: int = 10, recall: float = 0.96, sample_stores: int = 512
+    model: FactorModel,
+    sales: DataFrame,
+    n: int = 10,
+    recall: float = 0.96,
+    sample_stores: int = 512,
+    purchases_in: Callable[[DataFrame], DataFrame] = lambda pairs: pairs,
 ) -> DataFrame:
     """Like `top_products`, unrounded, finding about ``recall`` of the true best products.
 
     Predictions are true scores. A store that buys so much of the shortlist that it runs out is scored in full, so it
-    gets as many offers as an exact search would give it. ``bought`` has the model's ``by`` columns; it is scanned three
-    times, each time narrowed before anything is shuffled.
+    gets as many offers as an exact search would give it. ``sales`` is scanned three times, and narrowed to some stores
+    or products each time before ``purchases_in`` sums it into the distinct pairs that must not be offered.
     """
     if not 0 < recall <= 1:
         raise ValueError(f"recall must be above 0 and at most 1, got {recall}")
     store, tiling = [*model.by, "store"], tiling_of(model)
 
     def in_full(chosen: Selection) -> DataFrame:
-        return top_products(model.for_stores(chosen), chosen.narrow(bought), n, None, tiling)
+        return top_products(model.for_stores(chosen), purchases_in(chosen.narrow(sales)), n, None, tiling)
 
     informative = model.stores.where(~is_zero_vector("features")).select(*store)
     sample = top_per_group(informative, model.by, [F.xxhash64("store"), "store"], sample_stores)
     listed = _shortlist(model, in_full(Selection(sample, store)), recall)
     narrowed = replace(model, products=listed.narrow(model.products))
-    offers = spool(top_products(narrowed, listed.narrow(bought), n, None, tiling))
+    offers = spool(top_products(narrowed, purchases_in(listed.narrow(sales)), n, None, tiling))
 
     short = Selection(model.stores.join(offers.where(F.col("rank") == n), store, "left_anti"), store)
     return short.exclude(offers).unionByName(in_full(short))

@@ -25,7 +25,7 @@ from nextcase.operators.offers import (
     top_products,
     top_stores,
 )
-from nextcase.operators.ratings import MARKET, MARKET_ROLES
+from nextcase.operators.ratings import MARKET, MARKET_ROLES, sum_cells
 from nextcase.operators.scoring import score_all
 from nextcase.operators.shortlist import shortlisted_top_products
 from nextcase.plans.training import SERVICE_PARAMS
@@ -73,7 +73,11 @@ def top_new_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_new_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly every store's ten best new products, scoring only its market's shortlist."""
     data = Dataset(spark, data_dir)
-    return shortlisted_top_products(data.models(), positive_cells(data.market_sales().cells()), n=10)
+
+    def bought(rows: DataFrame) -> DataFrame:
+        return positive_cells(sum_cells(rows, MARKET))
+
+    return shortlisted_top_products(data.models(), data.market_sales().rows(), n=10, purchases_in=bought)
 
 
 def store_request_offers(spark: SparkSession, data_dir: str) -> DataFrame:
