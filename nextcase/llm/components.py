@@ -8,11 +8,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from nextcase.limits import Limit
 from nextcase.llm.batches import scramble
 from nextcase.llm.staging import staged
 
-# The links that a task contracts at once.
-_LINKS_IN_MEMORY = 1_000_000
+# The links that a task contracts at once. It changes speed and memory use, not results.
+LINKS_IN_MEMORY = Limit("spark.nextcase.llm.linksInMemory", 1_000_000)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,28 +22,28 @@ def connected_components(links: DataFrame) -> DataFrame:
     A component is named after one of its nodes. Each task replaces the links that it holds by stars. A node that
     lands in several stars ties their centres together, and those ties are the links of the next level. A level is
     expected to remove a quarter of the nodes at least. Any share of the links will do for a task, so the links of a
-    hub may be split. Every level is stored, and no link reaches the application's own process.
+    hub may be split. Levels are stored, and go on until the ties that are left can be contracted at once.
     """
-    parents = []
-    while not parents or not links.isEmpty():
+    at_once, parents = LINKS_IN_MEMORY.of(links.sparkSession), []
+    while not parents or links.count() > at_once:
         both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
         stars = staged(
-            links.select(F.inline(both_ways))
+            links.distinct()
+            .select(F.inline(both_ways))
             .hint("rebalance", "a")
-            .mapInArrow(partial(_contract, level=len(parents)), "node long, centre long")
+            .mapInArrow(partial(_contract, len(parents), at_once), "node long, centre long")
             .repartition("node")
             .distinct()
             .withColumn("component", F.min("centre").over(Window.partitionBy("node")))
         )
         parents.append(stars.where("centre = component").select("node", "component"))
-        links = stars.where("centre != component").selectExpr("centre AS a", "component AS b").distinct()
+        links = stars.where("centre != component").selectExpr("centre AS a", "component AS b")
 
-    labels = parents.pop()
-    if not parents:
-        return labels
-    while parents:
-        labels = relabel(parents.pop(), labels)
-    return staged(labels)
+    last = links.repartition(1).mapInArrow(partial(_contract, len(parents), at_once), "node long, centre long")
+    labels = last.withColumnRenamed("centre", "component")
+    for level in reversed(parents):
+        labels = relabel(level, labels)
+    return labels
 
 
 def relabel(rows: DataFrame, labels: DataFrame) -> DataFrame:
@@ -52,12 +53,12 @@ def relabel(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return relabelled.select(*rows.columns)
 
 
-def _contract(batches: Iterator[pa.RecordBatch], level: int) -> Iterator[pa.RecordBatch]:
+def _contract(level: int, at_once: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, count = [], 0
     for batch in batches:
         held.append(np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]))
         count += len(batch)
-        if count >= _LINKS_IN_MEMORY:
+        if count >= at_once:
             yield _stars(np.hstack(held), level)
             held, count = [], 0
     if count:

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from nextcase.llm import near_duplicates
-from nextcase.llm.components import connected_components
+from nextcase.llm.components import LINKS_IN_MEMORY, connected_components
 from nextcase.llm.dart_minhash import WeightedSets, signatures
 from nextcase.llm.near_duplicates import BLOCK_TEXTS, Similarity, drop_near_duplicates, near_duplicate_classes
 from nextcase.llm.shingles import are_similar, comparable_forms, may_be_similar, shingle_bags
@@ -39,7 +39,7 @@ def test_signatures_agree_as_often_as_the_weighted_similarity(elements, scale):
 
 
 def test_the_screen_passes_every_similar_pair_and_few_others():
-    base = prose(0, 180)
+    base = prose(0, 220)
     texts = [" ".join(edited(base, seed % 6, seed)[seed % 23 :]) for seed in range(70)] + ["go on " * 90, "go on " * 80]
     forms = comparable_forms(shingle_bags(pa.array(texts), 5))
     a, b = np.array(list(combinations(range(len(texts)), 2))).T
@@ -53,7 +53,7 @@ def test_the_screen_passes_every_similar_pair_and_few_others():
 
 def test_components_span_long_paths_and_hubs_across_tasks(spark):
     links = [(node, node + 1) for node in range(150)] + [(200, node) for node in range(201, 300)] + [(310, 311)] * 2
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings(spark, {LINKS_IN_MEMORY: 20, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         found = dict(tuples(connected_components(frame(spark, "a long, b long", links))))
     expected = brute_force.components(312, links)
     assert found.keys() == {node for link in links for node in link}
@@ -76,7 +76,8 @@ def test_classes_equal_those_of_all_pairs_though_few_pairs_are_listed(spark):
     classes = brute_force.near_duplicate_classes([text for _, text, _ in rows])
     sizes = Counter(classes)
     ids = {own: [row[0] for row, other in zip(rows, classes) if other == own and row[0] is not None] for own in sizes}
-    assert_same_rows(found.drop("kept"), [(row[0], min(ids[c], default=None), sizes[c]) for row, c in zip(rows, classes)])
+    expected = [(row[0], min(ids[own], default=None), sizes[own]) for row, own in zip(rows, classes)]
+    assert_same_rows(found.drop("kept"), expected)
     assert classes[163] == classes[164] != classes[165]
     assert sum(call[0].count() for call in verified) < 3 * len(texts)
 
