@@ -23,10 +23,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nextcase.functions.arrays import to_vectors
 from nextcase.limits import Limit
-from nextcase.llm.batches import as_lists, portions, ranges, runs, scramble, text_batches, whole_groups
+from nextcase.llm.batches import portions, ranges, runs, scramble, text_batches, whole_groups
 from nextcase.llm.components import connected_components, relabel
-from nextcase.llm.dart_minhash import band_hashes, signatures
+from nextcase.llm.dart_minhash import WeightedSets, band_hashes, signatures
 from nextcase.llm.shingles import are_similar, comparable_forms, may_be_similar, shingle_bags
 from nextcase.llm.staging import staged, use_small_batches
 from nextcase.llm.text import whole_text, wrapped
@@ -42,6 +43,7 @@ _LONG_TEXT = 16_384
 _FIRST_REACH = 8
 
 _TILE = ("bucket", "low", "high")
+_SUSPECTS = "node long, bands array<int>, size long, parity binary, shingles binary"
 
 
 @dataclass(frozen=True)
@@ -115,12 +117,12 @@ def _shared_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         lookup(rows, wanted, ["digest"], "inner")
         .select("node", "text")
         .dropDuplicates(["node"])
-        .mapInArrow(partial(_describe, similarity), "node long, size long, parity binary, shingles binary")
+        .mapInArrow(partial(_describe, similarity), _SUSPECTS)
     )
 
     components = suspects.select("node", F.col("node").alias("component"))
     for choose_pairs in (_random_neighbours, _remaining_pairs):
-        sides = suspects.select("node", "size", "parity").join(components, "node")
+        sides = suspects.drop("shingles").join(components, "node")
         links = _verified(choose_pairs(members, sides, similarity.threshold), suspects, similarity.threshold)
         components = staged(relabel(components, connected_components(links)))
 
@@ -138,24 +140,31 @@ def _shared_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+def _buckets(bags: WeightedSets, similarity: Similarity) -> np.ndarray:
+    return band_hashes(signatures(bags, similarity.bands * similarity.band_length, similarity.seed), similarity.bands)
+
+
+def _bagged(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, WeightedSets]]:
+    """Batches small enough for their darts, of which even the shortest text needs some for each coordinate."""
+    for batch in text_batches(batches, row_bytes=64 + 16 * similarity.bands * similarity.band_length):
+        yield batch, shingle_bags(batch["text"], similarity.shingle_words)
+
+
 def _sign(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    length = similarity.bands * similarity.band_length
-    for batch in text_batches(batches, row_bytes=16 * length):
-        ranks = signatures(shingle_bags(batch["text"], similarity.shingle_words), length, similarity.seed)
-        buckets = as_lists(band_hashes(ranks, similarity.bands).ravel(), np.full(len(batch), similarity.bands))
-        yield batch.drop_columns("text").append_column("buckets", buckets)
+    for batch, bags in _bagged(similarity, batches):
+        yield batch.drop_columns("text").append_column("buckets", to_vectors(_buckets(bags, similarity)))
 
 
 def _describe(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_batches(batches):
-        forms = comparable_forms(shingle_bags(batch["text"], similarity.shingle_words))
-        yield pa.record_batch({"node": batch["node"], **forms})
+    for batch, bags in _bagged(similarity, batches):
+        bands = to_vectors(_buckets(bags, similarity).astype(np.int32))
+        yield pa.record_batch({"node": batch["node"], "bands": bands, **comparable_forms(bags)})
 
 
 def _random_neighbours(members: DataFrame, sides: DataFrame, threshold: float) -> DataFrame:
     """At most two likely links for each node, drawn from the blocks of all its buckets."""
     block = _block(F.ceil(F.col("crowd") / BLOCK_TEXTS.of(members.sparkSession)))
-    tiles = members.join(sides, "node").withColumns({"block": block, "low": block, "high": block})
+    tiles = members.join(sides.drop("bands"), "node").withColumns({"block": block, "low": block, "high": block})
     drawn = (
         _sorted_tiles(tiles)
         .mapInArrow(partial(_draw_neighbours, threshold), "node long, other long, draw long")
@@ -198,16 +207,16 @@ def _remaining_pairs(members: DataFrame, sides: DataFrame, threshold: float) ->
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
     )
     schema = "left_node long, right_node long, a long, b long"
-    return _sorted_tiles(tiles).mapInArrow(partial(_list_pairs, threshold), schema).distinct()
+    return _sorted_tiles(tiles, "bands").mapInArrow(partial(_list_pairs, threshold), schema)
 
 
 def _block(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("bucket", "node"), blocks)
 
 
-def _sorted_tiles(tiles: DataFrame) -> DataFrame:
+def _sorted_tiles(tiles: DataFrame, *more: str) -> DataFrame:
     """Each tile's rows together, block by block, in an order that differs from bucket to bucket."""
-    rows = tiles.select(*_TILE, "block", "node", "component", "size", "parity")
+    rows = tiles.select(*_TILE, "block", "node", "component", "size", "parity", *more)
     return rows.repartition(*_TILE).sortWithinPartitions(*_TILE, "block", F.xxhash64("node", "bucket"))
 
 
@@ -224,7 +233,7 @@ def _screen(tiles: pa.RecordBatch, threshold: float, reach: int | None) -> Itera
     rows = np.arange(len(tiles))
     first = np.where(low == high, rows + 1, ends(bucket, low, high, block))
     partners = (ends(bucket, low, high) - first).clip(0, reach)
-    for some in portions(partners, 2**19):
+    for some in portions(partners, 2**18):
         a, b = np.repeat(rows[some], partners[some]), ranges(first[some], partners[some])
         apart = component[a] != component[b]
         a, b = a[apart], b[apart]
@@ -245,9 +254,13 @@ def _draw_neighbours(threshold: float, batches: Iterator[pa.RecordBatch]) -> Ite
 
 
 def _list_pairs(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each likely pair once: in the bucket of the first band that it shares."""
     for tiles in whole_groups(batches, _TILE):
-        node, component = tiles["node"].to_numpy(), tiles["component"].to_numpy()
+        bucket, node, component = (tiles[name].to_numpy() for name in ("bucket", "node", "component"))
+        bands = tiles["bands"].flatten().to_numpy().reshape(len(tiles), -1)
         for a, b in _screen(tiles, threshold, reach=None):
+            here = bands[a, (bands[a] == bands[b]).argmax(axis=1)] == bucket[a].astype(np.int32)
+            a, b = a[here], b[here]
             a, b = np.where(node[a] < node[b], [a, b], [b, a])
             yield pa.record_batch({"left_node": node[a], "right_node": node[b], "a": component[a], "b": component[b]})
 
@@ -263,4 +276,4 @@ def _verified(pairs: DataFrame, suspects: DataFrame, threshold: float) -> DataFr
     for side in ("left", "right"):
         shingles = suspects.select(F.col("node").alias(f"{side}_node"), F.col("shingles").alias(side))
         pairs = pairs.join(shingles, f"{side}_node")
-    return pairs.select("a", "b", "left", "right").mapInArrow(verify, "a long, b long").distinct()
+    return pairs.select("a", "b", "left", "right").mapInArrow(verify, "a long, b long")

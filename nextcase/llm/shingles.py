@@ -36,13 +36,13 @@ def comparable_forms(bags: WeightedSets) -> dict[str, pa.Array]:
     """What `may_be_similar` and `are_similar` need of each bag.
 
     ``shingles`` holds a sorted 32-bit hash per occurrence of a shingle, which turns weighted Jaccard similarity into
-    the plain one, and ``size`` is their number. ``parity`` has a power of two of bits, at least three per hash, and
+    the plain one, and ``size`` is their number. ``parity`` has a power of two of bits, at least five per hash, and
     each hash flips one of them.
     """
     occurrences = np.repeat(bags.elements, bags.weights) + ranges(0, bags.weights).view(np.uint64) * GOLDEN
     owners, hashes, _ = count_per_owner(np.repeat(bags.owners, bags.weights), scramble(occurrences) >> np.uint64(32))
     sizes = np.bincount(owners, minlength=bags.count)
-    widths = 2 ** np.ceil(np.log2(np.maximum(3 * sizes, 256))).astype(np.int64)
+    widths = 2 ** np.ceil(np.log2(np.maximum(5 * sizes, 512))).astype(np.int64)
     offsets = offsets_of(widths)
     flips = np.bincount(offsets[owners] + hashes.view(np.int64) % widths[owners], minlength=offsets[-1])
     return {
