@@ -44,7 +44,7 @@ def lookup(
         small = fits_broadcast(table)
     if small:
         return equi_join(rows, F.broadcast(table), on, how, nulls_match)
-    return _salted_join(rows, table, on, how, nulls_match)
+    return salted_join(rows, table, on, how, nulls_match=nulls_match)
 
 
 class Selection:
@@ -81,16 +81,29 @@ def equi_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, nu
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
-    """Spread each hot key over as many tasks as it needs, and copy only its table rows to them."""
-    per_task = ROWS_PER_KEY.of(rows.sparkSession)
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    counted: str | None = None,
+    nulls_match: bool = False,
+) -> DataFrame:
+    """Spread each hot key of ``rows`` over as many tasks as it needs, and copy only its ``table`` rows to them.
+
+    Finding the hot keys takes a pass over ``rows``. That is saved if ``table`` has one row per key, with about the
+    number of its ``rows`` in the column ``counted``.
+    """
+    counts = table.select(*on, F.col(counted).alias("_rows")) if counted else _key_counts(rows, on)
     hot_keys = cut_lineage(
-        rows.groupBy(*on)
-        .agg(F.ceil(F.count("*") / per_task).alias("_salts"))
+        counts.select(*on, F.ceil(F.col("_rows") / ROWS_PER_KEY.of(rows.sparkSession)).alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"), *on)
         .limit(_MOST_HOT_KEYS)
     )
+    if hot_keys.isEmpty():
+        return equi_join(rows, table, on, how, nulls_match)
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
@@ -106,6 +119,10 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str,
     return joined.drop("_salt")
 
 
+def _key_counts(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*on).agg(F.count("*").alias("_rows"))
+
+
 def _bytes(value: Column, kind: DataType) -> Column:
     word = F.lit(8).cast("long")
     if isinstance(kind, StructType):

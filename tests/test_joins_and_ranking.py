@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from nextcase.limits import BROADCAST_BYTES
 from nextcase.operators import joins
-from nextcase.operators.joins import Selection, fits_broadcast, lookup
+from nextcase.operators.joins import Selection, fits_broadcast, lookup, salted_join
 from nextcase.operators.ranking import number_rows
 from nextcase.plans import matrix, matrix_sql, offers, offers_sql, ratings, ratings_sql
 from tests.helpers import assert_same_rows, frame, physical_plan, run_sql, settings, tuples, watch
@@ -42,6 +42,14 @@ def test_a_salted_lookup_spreads_a_hot_key_that_arrives_in_one_partition(spark,
         assert largest_partition(lookup(rows, frame(spark, "key string, value int", [("hot", 1)]), ["key"])) < 250
 
 
+def test_known_counts_spread_a_hot_key_without_a_pass_over_its_rows(spark, no_broadcast, skewed):
+    table = frame(spark, "key string, crowd int", [("hot", 200), ("4", 1)])
+    with settings(spark, KEEP_PARTITIONS), watch(joins, "_key_counts") as counted:
+        joined = salted_join(skewed, table, ["key"], counted="crowd")
+        assert tuples(joined) == tuples(skewed.join(table, "key"))
+        assert largest_partition(joined) < 150 and not counted
+
+
 def test_clamp_bounds_read_the_sales_only_to_store_their_cells(spark, awkward_tables):
     with watch(joins, "cut_lineage") as stored:
         result = ratings.market_clamp_bounds(spark, awkward_tables)
