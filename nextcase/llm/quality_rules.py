@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from nextcase.llm.staging import staged
 from nextcase.llm.text import WORD, let, whole_text, words_of
-from nextcase.operators.joins import lookup
+from nextcase.operators.joins import lookup, salted_join
 
 # The characters that count as symbols.
 SYMBOL = r"[#*$%&|<>]"
@@ -37,6 +37,7 @@ def apply_quality_rules(docs: DataFrame, limits: QualityLimits = QualityLimits()
 
     Returns ``doc_id``, the columns of `text_measures`, ``base_failed`` (too short or repetitive), ``kept``,
     ``n_removed_lines``, ``n_removed_words`` and ``clean_text``. Texts are shuffled only if ``clean_text`` is used.
+    The rows of a very common line, or of a text with very many copies, are spread over several tasks.
 
     Lines are compared in lower case, with single spaces and with 0 for each number; lines without a word stay.
     Documents with equal texts, such as repeated rows, count once and get the same result, so copies alone don't make
@@ -53,20 +54,21 @@ def apply_quality_rules(docs: DataFrame, limits: QualityLimits = QualityLimits()
         .groupBy(*document, "row", "key.line", "key.words")
         .agg(F.count("*").alias("times"))
         .where("words > 0")
-        .drop("row")
-        .distinct()
+        .groupBy(*document, "line", "words", "times")
+        .agg(F.count("*").alias("copies"))
     )
     hosts = staged(lines.groupBy("host").agg(F.count_distinct("content", "bytes").alias("host_documents")))
     counts = lines.groupBy("host", "line").count().where(F.col("count") > limits.max_line_documents)
     frequent = staged(
         lookup(counts, hosts, ["host"])
         .where(F.col("count") > limits.max_line_share * F.col("host_documents"))
-        .select("host", "line")
+        .select("host", "line", "count")
     )
     removals = staged(
-        lines.join(frequent, ["host", "line"])
+        salted_join(lines, frequent, ["host", "line"], counted="count")
         .groupBy(*document)
         .agg(
+            F.max("copies").alias("copies"),
             F.collect_list("line").alias("boilerplate"),
             F.sum("times").alias("n_removed_lines"),
             F.sum(F.col("times") * F.col("words")).alias("n_removed_words"),
@@ -78,7 +80,7 @@ def apply_quality_rules(docs: DataFrame, limits: QualityLimits = QualityLimits()
     depleted = (100 * removed > limits.max_removed_percent * n_words) | (n_words - removed < limits.min_words_left)
     measured = rows.withColumn("measures", text_measures(F.col("text")))
     return (
-        measured.join(removals, document, "left")
+        salted_join(measured, removals, document, "left", counted="copies")
         .fillna(0, ["n_removed_lines", "n_removed_words"])
         .select("*", "measures.*")
         .select(

@@ -3,7 +3,7 @@ import random
 from pyspark.sql import functions as F
 
 from nextcase.llm.quality_rules import QualityLimits, apply_quality_rules, text_measures
-from tests.helpers import assert_same_rows, physical_plan, tuples
+from tests.helpers import assert_same_rows, physical_plan, settings, tuples
 from tests.llm import brute_force
 from tests.llm.samples import ODD_DOCUMENTS, documents, numbered, text_of
 
@@ -44,3 +44,12 @@ def test_a_large_host_needs_a_share_of_its_documents_too(spark):
     rows = numbered(f"{text_of(n, 3)}\n{'rare' if n < 10 else 'common'}" for n in range(100))
     result = apply_quality_rules(documents(spark, rows), QualityLimits(max_line_share=0.1))
     assert tuples(result, "doc_id", "n_removed_lines") == [(n, int(n >= 10)) for n in range(100)]
+
+
+def test_the_copies_of_one_text_are_judged_in_several_tasks(spark, no_broadcast):
+    texts = [f"{text_of(min(n, 30), 3)}\n{FOOTER}" for n in range(330)]
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": -1}):
+        result = apply_quality_rules(documents(spark, numbered(texts)))
+        assert tuples(result, "doc_id", "clean_text") == [(n, text_of(min(n, 30), 3)) for n in range(330)]
+        per_task = result.groupBy(F.spark_partition_id()).agg(F.sum("n_removed_lines").alias("lines"))
+        assert max(tuples(per_task, "lines")) < (200,)
