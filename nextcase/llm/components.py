@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from nextcase.limits import Limit
 from nextcase.llm.batches import scramble
 from nextcase.llm.staging import staged
+from nextcase.operators.joins import salted_join
 
 # The links that a task contracts at once. It changes speed and memory use, not results.
 LINKS_IN_MEMORY = Limit("spark.nextcase.llm.linksInMemory", 1_000_000)
@@ -49,8 +50,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 def relabel(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """Replace each ``component`` of ``rows`` that is a node of ``labels`` by that node's component."""
     merged = labels.selectExpr("node AS component", "component AS merged")
-    relabelled = rows.join(merged, "component", "left").withColumn("component", F.coalesce("merged", "component"))
-    return relabelled.select(*rows.columns)
+    joined = salted_join(rows, merged, ["component"], "left")
+    return joined.withColumn("component", F.coalesce("merged", "component")).select(*rows.columns)
 
 
 def _contract(level: int, at_once: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

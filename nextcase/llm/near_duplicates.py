@@ -31,7 +31,7 @@ from nextcase.llm.dart_minhash import WeightedSets, band_hashes, signatures
 from nextcase.llm.shingles import are_similar, comparable_forms, may_be_similar, shingle_bags
 from nextcase.llm.staging import staged, use_small_batches
 from nextcase.llm.text import whole_text, wrapped
-from nextcase.operators.joins import lookup
+from nextcase.operators.joins import lookup, salted_join
 
 # The texts of one bucket that form a block; a tile is two blocks. It changes speed and memory use, not results.
 BLOCK_TEXTS = Limit("spark.nextcase.llm.blockTexts", 256)
@@ -110,7 +110,7 @@ def _shared_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
     entries = texts.select("node", F.explode("buckets").alias("bucket"))
     crowds = staged(entries.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1"))
-    members = staged(entries.join(crowds, "bucket"))
+    members = staged(salted_join(entries, crowds, ["bucket"], counted="crowd"))
 
     wanted = staged(texts.join(members.select("node").distinct(), "node").select("digest", "node"))
     suspects = staged(
@@ -134,7 +134,7 @@ def _shared_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     leader = F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest")).alias("leader")
     classes = labelled.groupBy("component").agg(leader, F.sum("copies").alias("class_size")).where("class_size > 1")
     return staged(
-        labelled.join(staged(classes), "component").selectExpr(
+        salted_join(labelled, staged(classes), ["component"], counted="class_size").selectExpr(
             "digest", "leader.doc_id AS class_id", "class_size", "digest = leader.digest AS leading_text"
         )
     )
@@ -192,6 +192,7 @@ def _remaining_pairs(members: DataFrame, sides: DataFrame, threshold: float) ->
         .where("load > largest.load")
         .select(
             "bucket",
+            "load",
             F.col("largest.component").alias("main"),
             F.ceil(F.col("largest.load") / per_block).alias("main_blocks"),
             F.ceil((F.col("load") - F.col("largest.load")) / per_block).alias("other_blocks"),
@@ -200,7 +201,7 @@ def _remaining_pairs(members: DataFrame, sides: DataFrame, threshold: float) ->
     in_main, others = F.col("component") == F.col("main"), F.col("other_blocks")
     met = F.when(in_main, others).otherwise(others + F.col("main_blocks"))
     tiles = (
-        members.join(mixed, "bucket")
+        salted_join(members, mixed, ["bucket"], counted="load")
         .join(sides, "node")
         .withColumn("block", F.when(in_main, others + _block(F.col("main_blocks"))).otherwise(_block(others)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), met - 1)))

@@ -51,7 +51,7 @@ def test_the_screen_passes_every_similar_pair_and_few_others():
     assert [are_similar(shingles[one], shingles[other], 0.8) for one, other in zip(a, b)] == list(truth >= 0.8)
 
 
-def test_components_span_long_paths_and_hubs_across_tasks(spark):
+def test_components_span_long_paths_and_hubs_across_tasks(spark, no_broadcast):
     links = [(node, node + 1) for node in range(150)] + [(200, node) for node in range(201, 300)] + [(310, 311)] * 2
     with settings(spark, {LINKS_IN_MEMORY: 20, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         found = dict(tuples(connected_components(frame(spark, "a long, b long", links))))
