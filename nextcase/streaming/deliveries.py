@@ -15,16 +15,19 @@ from nextcase.operators.ratings import MARKET, binary_rating, log_rating, replac
 from nextcase.operators.scoring import score_pairs
 from nextcase.session import cut_lineage
 from nextcase.sources.tables import KeyedTable
-from nextcase.streaming.feeds import FeedJob
+from nextcase.streaming.feeds import FeedJob, first_copies
 
 
 def usable_once(lines: DataFrame) -> DataFrame:
     """The lines that have all three codes, each the first time it is seen."""
-    return lines.where(~any_null(CELL)).dropDuplicates(["line_id"])
+    return first_copies(lines.where(~any_null(CELL)), "line_id")
 
 
 class RollingTotals(FeedJob):
-    """Keeps ``totals`` per cell for windows of ``days`` that start every ``every_days``."""
+    """Keeps ``totals`` per cell for windows of ``days`` that start every ``every_days``.
+
+    The stream's state holds only the ids that it has seen. A batch's sums are added to those in the table.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, days: int = 90, every_days: int = 30):
         super().__init__(spark, folder)
@@ -32,10 +35,18 @@ class RollingTotals(FeedJob):
         self._window = days, every_days
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return rolling_totals(usable_once(stream), *self._window)
+        return usable_once(stream.select("line_id", *CELL, "quantity", "delivered_at")).drop("line_id")
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        self.totals.upsert(batch, tag)
+        if self.totals.has(tag):
+            return
+        sums = rolling_totals(batch, *self._window)
+        if self.totals.exists():
+            keys, measures = self.totals.keys, ("line_count", "quantity")
+            held = self.totals.read(Selection(batch, STORE)).select(*keys, F.struct(*measures).alias("_held"))
+            added = {name: F.col(name) + F.coalesce(F.col("_held")[name], F.lit(0)) for name in measures}
+            sums = sums.join(held, keys, "left").withColumns(added).drop("_held")
+        self.totals.upsert(sums, tag)
 
 
 class StoreRatings(FeedJob):

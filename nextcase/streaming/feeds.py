@@ -3,6 +3,8 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -66,6 +68,25 @@ class FeedJob(ABC):
         self.apply(no_rows(self.spark, batch.schema).unionByName(cut_lineage(batch)), f"batch-{batch_id}")
 
 
+def first_copies(stream: DataFrame, identity: str) -> DataFrame:
+    """Each row the first time that its ``identity`` is seen, however often it is sent."""
+    return thin_copies(stream, identity).dropDuplicates([identity])
+
+
+def thin_copies(stream: DataFrame, identity: str) -> DataFrame:
+    """One row per ``identity`` from each Arrow batch, without a shuffle.
+
+    On a stream, Spark has no such step of its own, and would send every copy of a row to the same task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = batch[identity].dictionary_encode(null_encoding="encode").indices.to_numpy()
+            yield batch.take(np.unique(codes, return_index=True)[1])
+
+    return stream.mapInArrow(thin, stream.schema)
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

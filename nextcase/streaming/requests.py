@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nextcase.operators.model import FactorModel
 from nextcase.operators.offers import answer_requests, as_parallel_lists
 from nextcase.sources.tables import Table
-from nextcase.streaming.feeds import FeedJob
+from nextcase.streaming.feeds import FeedJob, first_copies
 
 
 class RequestDesk(FeedJob):
@@ -22,7 +22,7 @@ class RequestDesk(FeedJob):
         self._catalog = catalog
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["request_id"])
+        return first_copies(stream, "request_id")
 
     def apply(self, batch: DataFrame, tag: str) -> None:
         if tag in self.answers.parts():
