@@ -2,7 +2,8 @@
 
 import posixpath
 import re
-from collections.abc import Iterator
+import uuid
+from collections.abc import Iterator, Mapping
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nextcase.sources.published import PublishedFolder
+from nextcase.sources.published import PublishedFolder, write_slices
 from nextcase.sources.storage import Location
 
 # What a key may hold but a file name that Spark is to find may not: such characters are percent-encoded.
@@ -58,6 +59,26 @@ class ObjectStore:
         PublishedFolder(self._root / key, file_format, **options).replace(rows, self._root / "_versions" / key)
         return key
 
+    def export_slices(
+        self, rows: DataFrame, by: str, keys: Mapping[str, str], file_format: str = "parquet", **options: str | bool
+    ) -> list[str]:
+        """Like `export`, for each value of the text column ``by`` that has one of ``keys``, in one pass over ``rows``.
+
+        The column itself is left out. No key changes before all slices have been written.
+        """
+        targets = [export_key(key) for key in keys.values()]
+        if len(set(targets)) < len(targets):
+            raise ValueError(f"Each slice needs a key of its own, got {targets}")
+        folders = [PublishedFolder(self._root / key, file_format, **options) for key in targets]
+        for folder in folders:
+            folder.check_replaceable()
+        versions = self._root / "_versions"
+        if keys:
+            drafts = write_slices(rows, by, list(keys), versions / f"{uuid.uuid4().hex}.drafts", file_format, **options)
+            for key, folder, draft in zip(targets, folders, drafts):
+                folder.replace_by(draft, versions / key)
+        return targets
+
     def read_export(self, key: str, file_format: str = "parquet", **options: str | bool) -> DataFrame:
         """The rows last exported to ``key``, with the ``object_key`` that they were found under."""
         rows = PublishedFolder(self._root / export_key(key), file_format, **options).read(self.spark)

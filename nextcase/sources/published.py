@@ -9,7 +9,7 @@ import re
 import threading
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +34,7 @@ class PublishedFolder:
 
     def create(self, rows: DataFrame, note: Mapping | None = None) -> None:
         rows.write.format(self._format).options(**self._options).save(str(self.location))
-        (self.location / _MANIFEST).create_text(json.dumps({"schema": rows.schema.jsonValue(), "note": note or {}}))
+        _write_manifest(self.location, rows.schema, note)
 
     def replace(self, rows: DataFrame, versions: Location, note: Mapping | None = None) -> None:
         """Write ``rows`` below ``versions``, and only then exchange them for the present content, which is kept there.
@@ -42,15 +42,22 @@ class PublishedFolder:
         Readers never see a mix, though between the two moves they see nothing. What this class didn't publish is
         never moved: the call raises instead.
         """
-        if self.location.exists() and not self.exists():
-            raise FileExistsError(f"{self.location} holds something that was not published there by this library")
-        name = uuid.uuid4().hex
-        draft = PublishedFolder(versions / f"{name}.draft", self._format, **self._options)
+        self.check_replaceable()
+        draft = PublishedFolder(versions / f"{uuid.uuid4().hex}.draft", self._format, **self._options)
         draft.create(rows, note)
+        self.replace_by(draft, versions)
+
+    def replace_by(self, draft: "PublishedFolder", versions: Location) -> None:
+        """The exchange of `replace`, for a ``draft`` that has been written already."""
+        self.check_replaceable()
         if self.location.exists():
-            self.location.move_to(versions / f"{name}.earlier")
+            self.location.move_to(versions / f"{uuid.uuid4().hex}.earlier")
         draft.location.move_to(self.location)
 
+    def check_replaceable(self) -> None:
+        if self.location.exists() and not self.exists():
+            raise FileExistsError(f"{self.location} holds something that was not published there by this library")
+
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.format(self._format).options(**self._options).schema(self.schema()).load(str(self.location))
 
@@ -66,6 +73,30 @@ class PublishedFolder:
         return json.loads((self.location / _MANIFEST).read_text())
 
 
+def write_slices(
+    rows: DataFrame, by: str, values: Sequence[str], location: Location, file_format: str, **options: str | bool
+) -> list[PublishedFolder]:
+    """A new folder below ``location`` for each of the ``values`` of the column ``by``, in one pass over ``rows``.
+
+    A folder holds that value's rows, if any, without the column.
+    """
+    # Folders are numbered, since a value may be empty or differ from another only in case.
+    numbered = rows.where(F.col(by).isin(*values)).withColumn(by, F.array_position(F.lit(list(values)), F.col(by)))
+    numbered.write.format(file_format).options(**options).partitionBy(by).save(str(location))
+    slices = [PublishedFolder(location / f"{by}={at + 1}", file_format, **options) for at in range(len(values))]
+    nothing = rows.drop(by).limit(0)
+    for folder in slices:
+        if folder.location.exists():
+            _write_manifest(folder.location, nothing.schema)
+        else:
+            folder.create(nothing)
+    return slices
+
+
+def _write_manifest(folder: Location, schema: StructType, note: Mapping | None = None) -> None:
+    (folder / _MANIFEST).create_text(json.dumps({"schema": schema.jsonValue(), "note": note or {}}))
+
+
 class PublishedTable(ABC):
     """A Parquet table with a partition per market, each of which is replaced whole. Its files lie in ``folder``."""
 
