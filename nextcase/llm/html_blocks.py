@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 
 # The tag of the element that encloses all others.
 _PAGE = "#page"
@@ -39,6 +39,17 @@ _CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{600,};?")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# A tag, a comment or a declaration. As in a browser, one that is never closed runs to the end of the page.
+_MARKUP = re.compile(
+    r"""<(?:(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?"""
+    r"|!--(?:-?>|.*?(?:--!?>|\Z))"
+    r"|[!?/][^>]*+>?)",
+    re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# The end tags of the elements whose content is neither text nor markup.
+_CODE_ENDS = {tag: re.compile(rf"</\s*+{tag}\b[^>]*+>?|\Z", re.IGNORECASE) for tag in ("script", "style")}
+
 
 @dataclass(eq=False, slots=True)
 class Element:
@@ -72,19 +83,16 @@ class Block:
 def page_blocks(html: str) -> list[Block]:
     """The visible blocks of a page, in order, with references decoded and white space collapsed."""
     reader = _Reader()
-    reader.feed(_ENDLESS_REFERENCE.sub("\ufffd", html))
-    reader.close()
-    reader.handle_endtag(_PAGE)
+    reader.read(_ENDLESS_REFERENCE.sub("\ufffd", html))
     for element in reader.elements:
         element.furniture |= element.parent.furniture
     return reader.blocks
 
 
-class _Reader(HTMLParser):
+class _Reader:
     """Follows the open elements as a browser would where end tags are missing or stray, without recursion."""
 
     def __init__(self):
-        super().__init__()
         page = Element(_PAGE)
         page.block = page
         self.blocks: list[Block] = []
@@ -92,40 +100,58 @@ class _Reader(HTMLParser):
         self._current, self._open, self._wrappers = page, Counter([_PAGE]), set()
         self._lines, self._link_characters = [[]], 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def read(self, html: str) -> None:
+        at = 0
+        while markup := _MARKUP.search(html, at):
+            if at < markup.start():
+                self._add_text(html[at : markup.start()])
+            at, (end, tag, attributes) = markup.end(), markup.groups()
+            if end:
+                self._end_tag(tag.lower())
+            elif tag:
+                tag = tag.lower()
+                self._start_tag(tag, attributes)
+                if attributes == "/" or attributes.endswith((" /", '"/', "'/")):
+                    self._end_tag(tag)
+                elif tag in _CODE_ENDS:
+                    at = _CODE_ENDS[tag].search(html, at).end()
+                    self._end_tag(tag)
+        self._add_text(html[at:])
+        self._end_tag(_PAGE)
+
+    def _start_tag(self, tag: str, attributes: str) -> None:
         if tag == "br":
             return self._line_break()
         if tag in _BLOCKS and not self._current.unseen:
-            self.end_block()
-            self.handle_endtag("p")
+            self._end_block()
+            self._end_tag("p")
             while self._current.block.tag in _CLOSES.get(tag, ()):
-                self.handle_endtag(self._current.block.tag)
+                self._end_tag(self._current.block.tag)
         elif tag == "a":
-            self.handle_endtag("a")
+            self._end_tag("a")
         if tag not in _VOID:
-            self._enter(tag, {name: value or "" for name, value in attrs})
+            self._enter(tag, {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)})
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end_tag(self, tag: str) -> None:
         closed = None
         while closed != tag and self._open[tag]:
             closed = self._current.tag
             if closed in _BLOCKS and not self._current.unseen:
-                self.end_block()
+                self._end_block()
             self._open[closed] -= 1
             self._current.stop, self._current = len(self.blocks), self._current.parent
 
-    def handle_data(self, data: str) -> None:
+    def _add_text(self, data: str) -> None:
         if self._current.unseen:
             return
+        data = unescape(data)
         self._lines[-1].append(data)
         if self._current.in_link:
             self._link_characters += sum(map(len, data.split()))
 
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Browsers take ``<![...]>`` for a comment, where the base class may raise."""
-        return self.parse_bogus_comment(i, report)
-
-    def end_block(self) -> None:
+    def _end_block(self) -> None:
+        if not self._lines[0]:
+            return
         if lines := [words for parts in self._lines if (words := "".join(parts).split())]:
             text, element = "\n".join(map(" ".join, lines)), self._current.block
             self.blocks.append(Block(text, self._link_characters / (len(text) + 1 - sum(map(len, lines))), element))
@@ -140,7 +166,7 @@ class _Reader(HTMLParser):
         if any(map(str.strip, self._lines[-1])):
             self._lines.append([])
         else:
-            self.end_block()
+            self._end_block()
 
     def _enter(self, tag: str, attributes: dict[str, str]) -> None:
         parent, role = self._current, attributes.get("role")
@@ -148,7 +174,7 @@ class _Reader(HTMLParser):
         element.unseen = parent.unseen or tag in _UNSEEN or _is_hidden(attributes)
         element.block = element if tag in _BLOCKS else parent.block
         element.article = element if tag in _BLOCKS and "article" in (tag, role) else parent.article
-        named = tag not in ("html", "body") and _is_named_as_furniture(attributes)
+        named = bool(attributes) and tag not in ("html", "body") and _is_named_as_furniture(attributes)
         if tag in _BLOCKS:
             # An article within an article is a reader's comment.
             element.furniture = named or tag in _FURNITURE or (element.article is element and bool(parent.article))

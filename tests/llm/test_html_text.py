@@ -113,6 +113,16 @@ def test_deep_and_long_pages_are_read_whole():
     assert main_text(page) == "\n".join([MEDIUM] * 20_000) + "\ufffd"
 
 
+def test_markup_within_attributes_comments_and_scripts_is_not_text():
+    hidden = "<!-- <p>a --><SCRIPT>'</p><!--'</Script ><![if x]><i title='>' HIDDEN>b</i><svg/><script src='c'/>"
+    assert main_text(f'<article><p title="<p>" lang=en>One {hidden}two<br/>three') == "One two\nthree"
+
+
+@pytest.mark.parametrize("opening", ["<a ", "<a b='", "<!--", "<?", "<style></"])
+def test_endless_unclosed_markup_ends_the_page(opening):
+    assert main_text(paragraphs(LONG) + opening * 200_000) == LONG
+
+
 TAGS = "p a li ul td tr h1 br main article nav form script title html body blockquote div header".split()
 FRAGMENTS = [*(f"<{end}{tag}>" for tag in TAGS for end in ("", "/")), "<![x", "<!--", "<?", "&#", "<", ">", "x", LONG]
 
