@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from nextcase.llm.staging import staged
 from nextcase.llm.text import WORD, let, whole_text, words_of
-from nextcase.operators.joins import lookup, salted_join
+from nextcase.operators.joins import salted_join
 
 # The characters that count as symbols.
 SYMBOL = r"[#*$%&|<>]"
@@ -18,14 +18,13 @@ SYMBOL = r"[#*$%&|<>]"
 class QualityLimits:
     """When a line is boilerplate, and when a document is rejected.
 
-    A line is boilerplate if it occurs in more than ``max_line_documents`` documents of a host, and in more than
-    ``max_line_share`` of them. A document is *depleted* if that removes more than ``max_removed_percent`` of its
+    A line is boilerplate if it occurs in more than ``max_line_documents`` documents of a host, however many
+    documents the host has. A document is *depleted* if that removes more than ``max_removed_percent`` of its
     words or leaves fewer than ``min_words_left``. Whatever its lines, it fails with fewer than ``min_words`` words or
     with more than ``max_repeat_percent`` of them in three-word windows that it repeats.
     """
 
     max_line_documents: int = 5
-    max_line_share: float = 0.005
     max_removed_percent: int = 50
     min_words_left: int = 25
     min_words: int = 50
@@ -57,13 +56,7 @@ def apply_quality_rules(docs: DataFrame, limits: QualityLimits = QualityLimits()
         .groupBy(*document, "line", "words", "times")
         .agg(F.count("*").alias("copies"))
     )
-    hosts = staged(lines.groupBy("host").agg(F.count_distinct("content", "bytes").alias("host_documents")))
-    counts = lines.groupBy("host", "line").count().where(F.col("count") > limits.max_line_documents)
-    frequent = staged(
-        lookup(counts, hosts, ["host"])
-        .where(F.col("count") > limits.max_line_share * F.col("host_documents"))
-        .select("host", "line", "count")
-    )
+    frequent = staged(lines.groupBy("host", "line").count().where(F.col("count") > limits.max_line_documents))
     removals = staged(
         salted_join(lines, frequent, ["host", "line"], counted="count")
         .groupBy(*document)

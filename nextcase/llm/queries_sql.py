@@ -46,8 +46,7 @@ lines AS (
     WHERE regexp_matches(line, '{_WORD}')
 ),
 marked AS (
-    SELECT *, count(DISTINCT content) OVER (PARTITION BY source, normalised)
-        > greatest(5, 0.005::DOUBLE * count(DISTINCT content) OVER (PARTITION BY source)) AS frequent
+    SELECT *, count(DISTINCT content) OVER (PARTITION BY source, normalised) > 5 AS frequent
     FROM lines
 ),
 by_line AS (

@@ -1,9 +1,12 @@
 import random
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from nextcase.llm.quality_rules import QualityLimits, apply_quality_rules, text_measures
-from tests.helpers import assert_same_rows, physical_plan, settings, tuples
+from nextcase.llm.queries_sql import QUALITY_VERDICTS
+from tests.helpers import assert_same_rows, physical_plan, run_sql, settings, tuples
 from tests.llm import brute_force
 from tests.llm.samples import ODD_DOCUMENTS, documents, numbered, text_of
 
@@ -40,12 +43,30 @@ def test_frequent_lines_go_per_host_and_depleted_documents_are_rejected(spark, n
     assert not [step for step in ("Python", "Arrow", "Pandas") if step in physical_plan(result)]
 
 
-def test_a_large_host_needs_a_share_of_its_documents_too(spark):
+def test_the_number_of_documents_alone_makes_a_line_boilerplate(spark):
     rows = numbered(f"{text_of(n, 3)}\n{'rare' if n < 10 else 'common'}" for n in range(100))
-    result = apply_quality_rules(documents(spark, rows), QualityLimits(max_line_share=0.1))
+    result = apply_quality_rules(documents(spark, rows))
+    assert tuples(result, "doc_id", "n_removed_lines") == [(n, 1) for n in range(100)]
+    result = apply_quality_rules(documents(spark, rows), QualityLimits(max_line_documents=10))
     assert tuples(result, "doc_id", "n_removed_lines") == [(n, int(n >= 10)) for n in range(100)]
 
 
+@pytest.mark.parametrize("unrelated", [0, 1_500])
+def test_unrelated_documents_of_a_host_change_no_verdict(spark, tmp_path, unrelated):
+    texts = [f"{text_of(n, 90 if n < 5 else 30)}\n{FOOTER}" for n in range(6)]
+    texts += [f"{text_of(n, 30)}\n{text_of(1001, 38)}" for n in range(6, 11)]
+    texts += [text_of(2000 + n, 50) for n in range(unrelated)]
+    expected = [(n, True, 1, 38, text_of(n, 90)) for n in range(5)] + [(5, False, 1, 38, text_of(5, 30))]
+    expected += [(n, True, 0, 0, texts[n]) for n in range(6, len(texts))]
+
+    docs, columns = documents(spark, numbered(texts)), ["doc_id", "kept", "n_removed_lines", "n_removed_words"]
+    assert_same_rows(apply_quality_rules(docs).select(*columns, "clean_text"), expected)
+
+    pq.write_table(docs.select("doc_id", "text", "source").toArrow(), tmp_path / "documents.parquet")
+    _, stated = run_sql(str(tmp_path), f"SELECT {', '.join(columns)} FROM ({QUALITY_VERDICTS}) ORDER BY doc_id")
+    assert stated == [row[:-1] for row in expected]
+
+
 def test_the_copies_of_one_text_are_judged_in_several_tasks(spark, no_broadcast):
     texts = [f"{text_of(min(n, 30), 3)}\n{FOOTER}" for n in range(330)]
     with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": -1}):
