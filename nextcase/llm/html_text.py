@@ -3,10 +3,12 @@
 The first pass judges each block alone, by its length and its densities of stop words and links. The second lets the
 ambiguous blocks inherit from their nearest decided neighbours. Markup helps both: menus, footers, comments and the like
 are bad whatever their text, and the edges of the article count as good neighbours from within.
+
+Between the passes, the page is narrowed to the containers that hold the article, if the markup sets one apart.
 """
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from enum import Enum
 from itertools import accumulate
@@ -134,7 +136,56 @@ def _article(blocks: list[Block], labels: list[Label], rules: BlockRules) -> lis
         members = {at for at in members if headline and at > headline[0] and blocks[at].element.tag not in _GENERIC}
         if not members or (good and not good & members):
             return []
-    return sorted(members.union(headline)) if is_declared or headline or good & members else []
+    if not (is_declared or headline or good & members):
+        return []
+
+    replies = _replies(blocks, set(homes[span.stop :]), span.stop, rules)
+    around = _surrounding(chosen, span) if headline else (chosen.parent or chosen).block
+
+    def continues(at: int) -> bool:
+        """Prose is the article's if it is the lead, or lies in a fuller container, or is good and in a sibling."""
+        home = homes[at]
+        if labels[at] not in (Label.GOOD, Label.NEARLY_GOOD) or home in replies:
+            return False
+        if headline and at < span.start and (at in good or home is homes[headline[0]]):
+            return True
+        return not is_declared and (prose[home] > prose[chosen] or (at in good and around.first <= at < around.stop))
+
+    whole = _widened(span, filter(continues, range(headline[0] if headline else 0, len(blocks))), homes)
+    added = (at for at in whole if at not in span and not blocks[at].element.furniture and homes[at] not in replies)
+    return sorted(members.union(headline, added))
+
+
+def _surrounding(container: Element, span: range) -> Element:
+    """The nearest element around ``container`` that goes on after ``span``, or is declared the main content."""
+    while container.parent and container.stop <= span.stop and container.tag != "main":
+        container = container.parent.block
+    return container
+
+
+def _widened(span: range, positions: Iterable[int], homes: list[Element]) -> range:
+    """``span``, grown over the containers of ``positions``. One around it may be the page, and adds only the block."""
+    first, stop = span.start, span.stop
+    for at in positions:
+        home = homes[at]
+        encloses = home.first <= span.start and span.stop <= home.stop
+        first, stop = min(first, at if encloses else home.first), max(stop, at + 1 if encloses else home.stop)
+    return range(first, stop)
+
+
+def _replies(blocks: list[Block], homes: set[Element], start: int, rules: BlockRules) -> set[Element]:
+    """The ``homes`` that form a thread from ``start`` on: several under one heading, each opening with a signature."""
+
+    def is_signed_entry(home: Element) -> bool:
+        if not home.parent or not start <= home.parent.block.first < home.first:
+            return False
+        title, opening = blocks[home.parent.block.first], blocks[home.first]
+        is_signature = opening.element.tag in _GENERIC and len(opening.text) < rules.short_length
+        return title.element.tag in HEADINGS and is_signature
+
+    entries = list(filter(is_signed_entry, homes))
+    threads = Counter(home.parent for home in entries)
+    return {home for home in entries if threads[home.parent] > 1}
 
 
 def _main_container(prose: Counter, with_headline: list[Element]) -> Element | None:

@@ -89,6 +89,46 @@ def test_unnamed_notices_and_comments_around_an_undeclared_article_go(layout):
     assert main_text(page).split("\n") == ["Cider", *texts]
 
 
+SPLIT_LAYOUTS = {
+    "siblings": "{intro}<div class='text'>{paragraphs}</div>",
+    "wrapped body": "{intro}<div><div class='text'>{paragraphs}</div></div>",
+    "wrapped lead": "<div>{intro}</div><div class='text'>{paragraphs}</div>",
+    "declared body": "{intro}<article>{paragraphs}</article>",
+    "loose paragraphs": "{intro}{paragraphs}",
+    "divisions for paragraphs": "{intro}<div class='text'>{divisions}</div>",
+    "unlike containers": "{intro}{containers}",
+    "wrapped lead and containers": "<div>{intro}</div><div>{containers}</div>",
+    "furniture between": f"{{intro}}<aside>{GERMAN}</aside>{LINKS}<div class='text'>{{paragraphs}}</div>",
+}
+
+
+@pytest.mark.parametrize("lead", [LONG, MEDIUM], ids=["long lead", "medium lead"])
+@pytest.mark.parametrize("length", [2, 5, 30])
+@pytest.mark.parametrize("layout", SPLIT_LAYOUTS)
+def test_a_lead_and_a_body_in_separate_containers_both_stay(layout, length, lead):
+    texts = [f"{OTHER} {n}" for n in range(length)]
+    article = SPLIT_LAYOUTS[layout].format(
+        intro=f"<div class='intro'><h1>Cider</h1>{paragraphs(lead)}</div>",
+        paragraphs=paragraphs(*texts),
+        divisions="".join(f"<div>{text}</div>" for text in texts),
+        containers="".join(f"<div class='c{n}'>{paragraphs(text)}</div>" for n, text in enumerate(texts)),
+    )
+    for page in (article, f"<body><p>Welcome</p>{article}<div id='comments'>{GERMAN}</div><div>Contact us</div>"):
+        assert main_text(page).split("\n") == ["Cider", lead, *texts]
+
+
+@pytest.mark.parametrize("texts", [["First.", GERMAN, "Last."], [MEDIUM] * 5], ids=["short body", "short paragraphs"])
+def test_the_body_beside_a_lead_stays_and_an_unnamed_thread_of_replies_goes(texts):
+    article = f"<div class='intro'><h1>Cider</h1>{paragraphs(LONG)}</div><div class='text'>{paragraphs(*texts)}</div>"
+    thread = f"<div><h3>Two replies</h3>{f'<div><b>Reader</b>{paragraphs(OTHER, OTHER)}</div>' * 2}</div>"
+    assert main_text(article + thread).split("\n") == ["Cider", LONG, *texts]
+
+
+def test_a_declared_article_takes_the_lead_under_its_headline_and_nothing_after_its_end():
+    page = f"<h1>Cider</h1><div>{paragraphs(LONG)}</div><article>{paragraphs(GERMAN)}</article><div><p>{OTHER}</div>"
+    assert main_text(page).split("\n") == ["Cider", LONG, GERMAN]
+
+
 def test_on_a_flat_page_the_paragraphs_under_the_headline_are_the_article():
     page = f"<header><h1>Shop</h1></header><p>Welcome<h1>Cider</h1>{paragraphs('First.', LONG, 'Last.')}<div>Contact"
     assert main_text(page).split("\n") == ["Cider", "First.", LONG, "Last."]
