@@ -3,6 +3,7 @@
 import csv
 import io
 import math
+import tracemalloc
 from collections import defaultdict
 from contextlib import contextmanager
 from pathlib import Path
@@ -60,6 +61,15 @@ def watch(owner, method: str, stop_at: int | None = None):
         yield calls
 
 
+def peak_bytes(work):
+    """What ``work`` returns, and the most memory that it held."""
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def physical_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
