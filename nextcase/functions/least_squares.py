@@ -59,16 +59,13 @@ class SparseRows:
                 vectors[members] = np.linalg.solve(system, rated.mT @ weights)
         return vectors[:, :, 0] @ basis
 
-    def equations(self, fixed: np.ndarray, alpha: float) -> np.ndarray:
-        """The terms that each row's ratings add to its equations, laid out as in `shared_terms`."""
+    def add_equations(self, terms: np.ndarray, fixed: np.ndarray, alpha: float) -> None:
+        """Add what each row's ratings contribute to its ``terms``, which are laid out as in `shared_terms`."""
         width = fixed.shape[1]
-        upper = np.triu_indices(width)
-        terms = np.zeros((self._height, len(upper[0]) + width + 1))
-        for members, rated, weights in self._gather(fixed, alpha):
-            terms[members, : -width - 1] = (rated.mT @ ((weights - 1) * rated))[:, *upper]
-            terms[members, -width - 1 : -1] = (rated.mT @ weights)[:, :, 0]
-            terms[members, -1] = weights.sum(axis=(1, 2))
-        return terms
+        upper = np.ravel_multi_index(np.triu_indices(width), (width, width))
+        for members, rated, weights in self._gather(fixed, alpha, least_length=width):
+            left = (rated.mT @ ((weights - 1) * rated)).reshape(len(members), -1).take(upper, axis=1)
+            terms[members] += np.concatenate([left, (weights.mT @ rated)[:, 0], weights.sum(axis=1)], axis=1)
 
     def _gather(self, fixed: np.ndarray, alpha: float, least_length: int = 1) -> Iterator[tuple[np.ndarray, ...]]:
         """Batches of rows with their rated vectors and weights. A row takes room for ``least_length`` or more."""

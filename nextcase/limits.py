@@ -33,3 +33,6 @@ TILE_PRODUCTS = Limit("spark.nextcase.tileProducts", 4_096)
 
 # The ratings that one task trains on.
 TILE_RATINGS = Limit("spark.nextcase.tileRatings", 2_000_000)
+
+# The ratings of a tile that a task packs or arranges at a time.
+STRIP_RATINGS = Limit("spark.nextcase.stripRatings", 250_000)

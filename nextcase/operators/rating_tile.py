@@ -1,4 +1,10 @@
-"""One tile of training ratings, as it is packed for the cache and seen inside a task."""
+"""One tile of training ratings, as it is packed for the cache and seen inside a task.
+
+A tile is made of strips, each with some of its stores. They are packed and worked on one at a time,
+so a task needs working memory for one strip only, and a strip's vectors stay in the processor's cache.
+"""
+
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +16,7 @@ from nextcase.functions.least_squares import (
     error_beyond_zero_scores,
     pair_scores,
     shared_terms,
+    solve_equations,
     starting_vectors,
 )
 from nextcase.operators.parameters import Fit
@@ -23,7 +30,7 @@ _CELL = np.dtype([("store", "<i4"), ("product", "<i4"), ("rating", "<f8")])
 
 
 def pack_tiles(cells: pa.Table, products: pa.Table) -> Columns:
-    """One block of stores as a row per product block, with positions in place of codes.
+    """One strip of stores as a row per product block, with positions in place of codes.
 
     ``leads`` marks the first row, and ``hidden`` has a bit for each repeat and cell.
     A zero rating only puts its store on the list.
@@ -57,13 +64,15 @@ def pack_tiles(cells: pa.Table, products: pa.Table) -> Columns:
 class RatingTile:
     """The ratings of one block of stores for one block of products, both in code order."""
 
-    def __init__(self, packed: pa.StructScalar):
-        self.codes = {"store": packed["stores"].values, "product": packed["products"].values}
-        self.blocks = {axis: packed[f"{axis}_block"].as_py() for axis in self.codes}
-        self._leads = packed["leads"].as_py()
-        self._cells = np.frombuffer(packed["cells"].as_buffer(), _CELL)
-        self._hidden = np.frombuffer(packed["hidden"].as_buffer(), np.uint8)
-        self._arranged: dict[str, tuple[int | None, SparseRows]] = {}
+    def __init__(self, packed: Iterable[pa.StructScalar]):
+        strips = sorted(packed, key=lambda strip: strip["strip"].as_py())
+        stores = pa.concat_arrays([strip["stores"].values for strip in strips])
+        order = pc.sort_indices(stores).to_numpy()
+        places = np.split(np.argsort(order), np.cumsum([len(strip["stores"]) for strip in strips]))
+        self.codes = {"store": stores.take(order), "product": strips[0]["products"].values}
+        self.blocks = {axis: strips[0][f"{axis}_block"].as_py() for axis in self.codes}
+        self._leads = strips[0]["leads"].as_py()
+        self._strips = [_Strip(strip, own) for strip, own in zip(strips, places)]
 
     def random_products(self, fit: Fit, seed: int) -> np.ndarray:
         """The product vectors that ``fit`` starts from."""
@@ -72,7 +81,15 @@ class RatingTile:
 
     def solve(self, axis: str, fit: Fit, fixed: np.ndarray) -> np.ndarray:
         """The vectors of ``axis``, for a tile that spans the whole other axis."""
-        return self._training_rows(axis, fit).solve(fixed, fit.params.alpha, fit.params.regularization)
+        alpha, regularization = fit.params.alpha, fit.params.regularization
+        if len(self._strips) == 1:
+            return self._strips[0].training_rows(axis, fit).solve(fixed, alpha, regularization)
+        if axis == "product":
+            return solve_equations(self.equations(axis, fit, fixed), regularization)[0]
+        stores = np.empty((len(self.codes[axis]), fixed.shape[1]))
+        for strip in self._strips:
+            stores[strip.stores] = strip.training_rows(axis, fit).solve(fixed, alpha, regularization)
+        return stores
 
     def sweep(self, fit: Fit, products: np.ndarray, count: int) -> np.ndarray:
         """The product vectors after ``count`` sweeps, for a tile that spans both axes."""
@@ -82,8 +99,9 @@ class RatingTile:
 
     def equations(self, axis: str, fit: Fit, fixed: np.ndarray) -> np.ndarray:
         """This tile's part of the equations of ``axis``."""
-        terms = self._training_rows(axis, fit).equations(fixed, fit.params.alpha)
-        terms += shared_terms(fixed)
+        terms = np.tile(shared_terms(fixed), (len(self.codes[axis]), 1))
+        for strip in self._strips:
+            strip.add_equations(terms, axis, fit, fixed)
         if axis == "product" and self._leads:
             # The stores' penalty is booked once, on one product, so that the losses add up.
             terms[0, -1] += fit.params.regularization * np.vdot(fixed, fixed)
@@ -91,17 +109,41 @@ class RatingTile:
 
     def squared_errors(self, fit: Fit, vectors: dict[str, np.ndarray]) -> Columns:
         """The tile's part of the error over the grid, and of that over the cells the fit never saw."""
-        sides = vectors["store"], vectors["product"]
+        parts = [strip.squared_errors(fit, vectors) for strip in self._strips]
+        return {name: np.array([sum(part[name] for part in parts)]) for name in parts[0]}
+
+
+class _Strip:
+    """The ratings of some of a tile's stores, whose positions in the tile are ``stores``."""
+
+    def __init__(self, packed: pa.StructScalar, stores: np.ndarray):
+        self.stores = stores
+        self._heights = {"store": len(stores), "product": len(packed["products"])}
+        self._cells = np.frombuffer(packed["cells"].as_buffer(), _CELL)
+        self._hidden = np.frombuffer(packed["hidden"].as_buffer(), np.uint8)
+        self._arranged: dict[str, tuple[int | None, SparseRows]] = {}
+
+    def add_equations(self, terms: np.ndarray, axis: str, fit: Fit, fixed: np.ndarray) -> None:
+        """Add this strip's ratings to the tile's ``terms`` of ``axis``."""
+        rows = self.training_rows(axis, fit)
+        if axis == "product":
+            rows.add_equations(terms, fixed[self.stores], fit.params.alpha)
+        else:
+            own = terms[self.stores]
+            rows.add_equations(own, fixed, fit.params.alpha)
+            terms[self.stores] = own
+
+    def squared_errors(self, fit: Fit, vectors: dict[str, np.ndarray]) -> dict[str, float]:
+        sides = vectors["store"][self.stores], vectors["product"]
         cells, unseen = self._cells, self._cells.compress(self._hidden_in(fit))
         misses = pair_scores(*sides, unseen["store"], unseen["product"]) - unseen["rating"]
         added = error_beyond_zero_scores(*sides, cells["store"], cells["product"], cells["rating"])
-        figures = {"added": added, "held_out": len(unseen), "held_out_error": misses @ misses}
-        return {name: np.array([figure]) for name, figure in figures.items()}
+        return {"added": added, "held_out": len(unseen), "held_out_error": misses @ misses}
 
-    def _training_rows(self, axis: str, fit: Fit) -> SparseRows:
+    def training_rows(self, axis: str, fit: Fit) -> SparseRows:
         if axis not in self._arranged or self._arranged[axis][0] != fit.repeat_no:
             seen = self._cells.compress((self._cells["rating"] > 0) & ~self._hidden_in(fit))
-            rows = SparseRows(seen[axis], seen[other_axis(axis)], seen["rating"], len(self.codes[axis]))
+            rows = SparseRows(seen[axis], seen[other_axis(axis)], seen["rating"], self._heights[axis])
             self._arranged[axis] = fit.repeat_no, rows
         return self._arranged[axis][1]
 

@@ -48,6 +48,7 @@ class Tiling:
         even_share = total_load / math.ceil(cores / self.lanes) * 1.000001
         block_load = min(1.0, max(even_share, 1 / most_pieces))
         self.most_blocks = {"store": math.ceil(largest_load / block_load), "product": product_blocks}
+        self.fullest_block = min(largest_load, block_load)
         tiles = math.ceil(total_load / block_load)
         tasks = min(tiles, max(math.ceil(tiles / tiles_per_task), math.ceil(cores / self.lanes)))
         most_tasks = max(_TASKS_PER_CORE * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -20,12 +20,12 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextcase.functions.arrays import Columns, keyed_batch, to_matrix, to_vectors
 from nextcase.functions.least_squares import solve_equations
-from nextcase.limits import TILE_PRODUCTS, TILE_RATINGS
+from nextcase.limits import STRIP_RATINGS, TILE_PRODUCTS, TILE_RATINGS
 from nextcase.operators.joins import table_bytes
 from nextcase.operators.parameters import Fit
 from nextcase.operators.rating_tile import PACKED_SCHEMA, RatingTile, pack_tiles
@@ -155,14 +155,18 @@ class TrainingMatrix:
             yield from itertools.batched(numbers, _FITS_PER_TASK * self._tiling.lanes)
 
     def _pack(self, products: DataFrame) -> DataFrame:
-        """The tiles, one copy per lane, partitioned and sorted as every later cogroup needs them."""
-        cells, tiling, keys = self._cells, self._tiling, (*self._layout, "store_block")
+        """The tiles' strips, one copy per lane, partitioned and sorted as every later cogroup needs them."""
+        spark, tiling, keys = products.sparkSession, self._tiling, (*self._layout, "store_block", "strip")
+        most_strips = tiling.fullest_block * TILE_RATINGS.of(spark) / STRIP_RATINGS.of(spark)
+        strips = F.ceil(most_strips / _shrink(F.col("product_blocks"))).cast("int")
+        cells = self._cells.withColumn("strip", F.pmod(F.hash("store"), strips))
+        products = tiling.to_tiles(products, "product").withColumn("strip", F.explode(F.sequence(F.lit(0), strips - 1)))
 
         def pack(key: tuple[pa.Scalar, ...], cells: pa.Table, products: pa.Table) -> pa.Table:
             return pa.table(keyed_batch(dict(zip(keys, key)), pack_tiles(cells, products)))
 
         # Both sides may stem from the ratings, and a cogroup needs columns that it can tell apart.
-        sides = (side.toDF(*side.columns) for side in (cells, tiling.to_tiles(products, "product")))
+        sides = (side.toDF(*side.columns) for side in (cells, products))
         left, right = (tiling.route(side, F.col("store_block")).groupBy(*keys, "task") for side in sides)
         packed = left.cogroup(right).applyInArrow(pack, keyed_schema(cells, keys, PACKED_SCHEMA))
         lanes = packed.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(tiling.lanes - 1))))
@@ -174,11 +178,12 @@ class TrainingMatrix:
 
     def _start(self, fits: Sequence[Fit], seed: int, sweep_in_place: bool) -> DataFrame:
         """Random product vectors, drawn by the tiles of each group's first store block."""
-        by, lanes = self._by, self._tiling.lanes
+        by, place, lanes = self._by, self._place, self._tiling.lanes
 
         def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for row in itertools.chain.from_iterable(batch.to_struct_array() for batch in batches):
-                tile = RatingTile(row)
+            strips = itertools.chain.from_iterable(batch.to_struct_array() for batch in batches)
+            for _, (row, *others) in itertools.groupby(strips, lambda strip: [strip[name].as_py() for name in place]):
+                tile = RatingTile([row, *others])
                 for number in _by_repeat(range(row["lane"].as_py(), len(fits), lanes), fits):
                     fit = fits[number]
                     vectors = tile.random_products(fit, seed)
@@ -227,7 +232,7 @@ class TrainingMatrix:
         def visit(key: tuple[pa.Scalar, ...], packed: pa.Table, sent: pa.Table) -> pa.Table:
             if not len(packed) or not len(sent):
                 return pa.table({})
-            tile, results = RatingTile(packed.to_struct_array()[0]), []
+            tile, results = RatingTile(packed.to_struct_array()), []
             for number in _by_repeat(pc.unique(sent["fit"]).to_pylist(), fits):
                 own = sent.filter(pc.equal(sent["fit"], number))
                 matrices = {axis: _matrix_in_code_order(own, axis) for axis in axes}
@@ -328,11 +333,15 @@ def _catalogue(ratings: DataFrame, products: DataFrame | None, by: Sequence[str]
 def _sizes(catalogue: DataFrame, by: Sequence[str]) -> DataFrame:
     spark = catalogue.sparkSession
     blocks = F.ceil(F.count("modelled") / TILE_PRODUCTS.of(spark))
-    load = F.sum("cells") / TILE_RATINGS.of(spark) * F.when(blocks > 1, _SPLIT_CATALOGUE_SHRINK).otherwise(1)
+    load = F.sum("cells") / TILE_RATINGS.of(spark) * _shrink(blocks)
     code_bytes = table_bytes(catalogue.select(*by, "product")).alias("catalogue_bytes")
     return catalogue.groupBy(*by).agg(load.alias("load"), blocks.alias("product_blocks"), code_bytes)
 
 
+def _shrink(product_blocks: Column) -> Column:
+    return F.when(product_blocks > 1, _SPLIT_CATALOGUE_SHRINK).otherwise(1)
+
+
 def _equations(axis: str) -> tuple[TileWork, str]:
     """The work that gives a tile's part of one axis' equations as a single row, and its schema."""
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from nextcase.limits import TILE_PRODUCTS, TILE_RATINGS
+from nextcase.limits import STRIP_RATINGS, TILE_PRODUCTS, TILE_RATINGS
 from nextcase.operators.als import as_only_fit, fit_model, fold_in, refit
 from nextcase.operators.offers import purchases, top_products
 from nextcase.operators.parameters import Fit, Params
@@ -37,6 +37,8 @@ TILINGS = {
     "store blocks": {TILE_RATINGS: 100},
     "tree of sums with empty blocks": {TILE_RATINGS: 1, "spark.sql.shuffle.partitions": 40},
     "store and product blocks": {TILE_RATINGS: 3000, TILE_PRODUCTS: 4},
+    "strips of one tile, some empty": {STRIP_RATINGS: 5},
+    "strips of store and product blocks": {TILE_RATINGS: 3000, TILE_PRODUCTS: 4, STRIP_RATINGS: 30},
 }
 
 
@@ -70,6 +72,19 @@ def test_a_refit_returns_both_sides_of_its_last_sweep(spark, tiling):
     np.testing.assert_allclose(matrix_of(model.products, "product"), products, atol=1e-9)
 
 
+@pytest.mark.parametrize("tiling", ["one tile", "store blocks"])
+def test_a_tile_is_packed_in_small_strips_that_leave_the_fit_as_it_is(spark, tiling):
+    fits = [Fit(PARAMS)]
+    with settings(spark, {**TILINGS[tiling], STRIP_RATINGS: 15}), TrainingMatrix(cells_of(spark, RATINGS)) as matrix:
+        strips = [len(row.stores) for row in matrix._tiles.collect()]
+        products = matrix.fit_products(fits, seed=0)
+        scores = matrix_of(matrix.solve_stores(products, fits), "store") @ matrix_of(products, "product").T
+        added = matrix.squared_errors(products, fits).first()["added"]
+    assert sum(strips) == 60 and max(strips) <= 10
+    np.testing.assert_allclose(scores, dense_fit_scores([code(n) for n in range(14)], RATINGS, PARAMS), atol=1e-8)
+    assert added == pytest.approx(((scores - RATINGS) ** 2).sum() - (RATINGS**2).sum())
+
+
 def test_folding_in_ignores_products_without_a_vector(spark):
     stores = fold_in(cells_of(spark, RATINGS), vectors_of(spark, "product", START[:9]), PARAMS)
     np.testing.assert_allclose(
