@@ -24,6 +24,12 @@ def to_vectors(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(height + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def to_blob(matrix: np.ndarray) -> pa.Array:
+    """A whole matrix as one binary value, without a copy."""
+    ends = np.array([0, matrix.nbytes], dtype=np.int32)
+    return pa.Array.from_buffers(pa.binary(), 1, [None, pa.py_buffer(ends), pa.py_buffer(matrix.ravel())])
+
+
 def keyed_batch(key: Mapping[str, pa.Scalar], columns: Columns) -> pa.RecordBatch:
     """A batch of ``columns`` with the values of ``key`` repeated on every row."""
     height = len(next(iter(columns.values())))

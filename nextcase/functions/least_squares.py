@@ -100,8 +100,11 @@ def solve_equations(terms: np.ndarray, regularization: float) -> tuple[np.ndarra
     layout = np.zeros((width, width), dtype=np.intp)
     layout[upper] = layout.T[upper] = np.arange(len(upper[0]))
     right = terms[:, -width - 1 : -1]
-    system = _add_to_diagonal(terms.take(layout, axis=1), regularization)
-    vectors = np.linalg.solve(system, right[:, :, None])[:, :, 0]
+    vectors, step = np.empty_like(right), max(1, _BATCH_ELEMENTS // width**2)
+    for start in range(0, len(terms), step):
+        batch = slice(start, start + step)
+        system = _add_to_diagonal(terms[batch].take(layout, axis=1), regularization)
+        vectors[batch] = np.linalg.solve(system, right[batch, :, None])[:, :, 0]
     return vectors, terms[:, -1] - np.vecdot(right, vectors)
 
 

@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nextcase.functions.arrays import Columns, keyed_batch, to_matrix, to_vectors
+from nextcase.functions.arrays import Columns, keyed_batch, to_blob, to_matrix, to_vectors
 from nextcase.functions.least_squares import solve_equations
 from nextcase.limits import STRIP_RATINGS, TILE_PRODUCTS, TILE_RATINGS
 from nextcase.operators.joins import table_bytes
@@ -351,7 +351,7 @@ def _equations(axis: str) -> tuple[TileWork, str]:
             "own_block": np.array([tile.blocks[axis]]),
             "other_block": np.array([tile.blocks[other_axis(axis)]]),
             "codes": pa.ListArray.from_arrays([0, len(terms)], tile.codes[axis]),
-            "terms": pa.array([terms.tobytes()]),
+            "terms": to_blob(terms),
         }
 
     return work, f"own_block long, other_block long, codes array<{{{axis}}}>, terms binary"
