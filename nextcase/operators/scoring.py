@@ -120,8 +120,7 @@ def map_tiles(
     by = model.by
 
     def run(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.concat_batches(batches)
-        stores, products = (rows.filter(rows[axis].is_valid()).sort_by(axis) for axis in ("store", "product"))
+        stores, products = _sides(pa.concat_batches(batches))
         if len(stores) and len(products):
             for columns in work(Tile(stores, products)):
                 yield keyed_batch(dict(zip(by, key)), columns)
@@ -172,6 +171,12 @@ def score_pairs(pairs: DataFrame, model: FactorModel) -> DataFrame:
     return joined.select(*pairs.columns, dot("_store_vector", "_product_vector").alias("prediction"))
 
 
+def _sides(rows: pa.RecordBatch) -> list[pa.RecordBatch]:
+    """A tile's stores and its products, each copied once into code order."""
+    axes = rows["store"], rows["product"]
+    return [rows.take(pc.sort_indices(codes)[: len(rows) - codes.null_count]) for codes in axes]
+
+
 def _with_cells(model: FactorModel, cells: DataFrame, tiling: Tiling) -> DataFrame:
     """The stores with the list of their cells, null for a store that has none.
 
