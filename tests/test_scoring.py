@@ -9,12 +9,13 @@ from hypothesis.extra.numpy import array_shapes, arrays
 from pyspark.sql import functions as F
 
 from nextcase.functions.arrays import best_per_row, count_below
+from nextcase.limits import TILE_PRODUCTS
 from nextcase.operators.blending import blend_repeats, final_errors, running_errors
 from nextcase.operators.catalog import with_every_description, with_one_description
 from nextcase.operators.evaluation import grid_rmse, percentile_ranks, rmse
 from nextcase.operators.matrix import UnknownStoreError
 from nextcase.operators.model import FactorModel
-from nextcase.operators.offers import purchases, store_report, top_products
+from nextcase.operators.offers import compare_with_actual, purchases, store_report, top_products
 from nextcase.operators.scoring import map_tiles
 from tests.helpers import (
     assert_same_rows,
@@ -22,9 +23,11 @@ from tests.helpers import (
     code,
     frame,
     model_of,
+    physical_plan,
     random_ratings,
     root_mean_square,
     scores_of,
+    settings,
     tuples,
 )
 
@@ -135,3 +138,20 @@ def test_a_blended_model_scores_the_blend_of_its_fits(spark, blend, weights):
     fits = FactorModel.from_rows(rows[2].union(rows[0]).union(rows[1]), ["repeat_no"])
     expected = sum(weight * stores @ products.T for weight, (stores, products) in zip(weights, sides))
     np.testing.assert_allclose(scores_of(blend_repeats(fits, blend)), expected, atol=1e-12)
+
+
+@pytest.mark.parametrize("tile_products", [100, 4])
+def test_a_comparison_marks_its_offers_and_sorts_the_grid_only_for_a_split_catalogue(spark, tile_products):
+    generator, ratings, places = np.random.default_rng(0), random_ratings(6, 9), [2, 3, None, -1, 100, 1]
+    stores, products = generator.integers(3, size=(6, 2)) * 1.0, generator.integers(3, size=(9, 2)) * 1.0
+    model = model_of(spark, stores, products)
+    asked = frame(spark, "store string, top_n int", [(code(store), n) for store, n in enumerate(places)])
+    model = FactorModel(model.stores.join(asked, "store"), model.products)
+    with settings(spark, {TILE_PRODUCTS: tile_products}):
+        report = compare_with_actual(model, cells_of(spark, ratings), offers="top_n")
+    assert ("Window" in physical_plan(report)) == (tile_products < 9)
+    expected = []
+    for store, best_first in enumerate(np.argsort(-stores @ products.T, axis=1, kind="stable")):
+        offers = [product for product in best_first if not ratings[store, product]][: max(places[store] or 0, 0)]
+        expected += [(code(store), rank, code(p), p in offers) for rank, p in enumerate(best_first, 1)]
+    assert tuples(report, "store", "rank", "product", "offered") == expected
