@@ -25,6 +25,9 @@ BROADCAST_BYTES = Limit("spark.nextcase.broadcastBytes", 32 * 1024 * 1024)
 # The number of rows above which one join key is spread over several tasks.
 ROWS_PER_KEY = Limit("spark.nextcase.rowsPerKey", 500_000)
 
+# The rows that one task groups, where nearly every row is a group of its own.
+ROWS_PER_TASK = Limit("spark.nextcase.rowsPerTask", 500_000)
+
 # The stores that one task scores.
 TILE_STORES = Limit("spark.nextcase.tileStores", 16_384)
 

@@ -1,12 +1,13 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegralType, NumericType, StringType, StructType
 
-from nextcase.limits import BROADCAST_BYTES, ROWS_PER_KEY
+from nextcase.limits import BROADCAST_BYTES, ROWS_PER_KEY, ROWS_PER_TASK
 from nextcase.session import cut_lineage
 
 # Any key outside the most frequent ones holds less than 1/10,000 of the rows and joins unsalted.
@@ -72,6 +73,16 @@ def with_group_values(rows: DataFrame, values: DataFrame, by: Sequence[str]) ->
     return rows.withColumn("_values", packed).select(*rows.columns, "_values.*")
 
 
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Count ``rows`` and shuffle them by nearly unique ``keys`` into tasks of bounded size, ready to be grouped.
+
+    Left alone, Spark would first group each whole input file in memory, which saves nothing with such keys.
+    """
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(rows.count() / ROWS_PER_TASK.of(spark)))
+    return rows.repartition(tasks, *keys)
+
+
 def equi_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
     """A join on equally named columns in which null keys may be made to match each other."""
     if not nulls_match:

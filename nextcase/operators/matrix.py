@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextcase.functions.columns import any_null, total
-from nextcase.operators.joins import lookup, with_group_values
+from nextcase.operators.joins import lookup, spread, with_group_values
 from nextcase.operators.ranking import number_rows
 from nextcase.session import spool
 
@@ -112,7 +112,7 @@ def store_index(stores: DataFrame, code: str | int) -> int:
 def repeated_pairs(ratings: DataFrame, by: Sequence[str] = (), of: str = "quantity") -> DataFrame:
     """The pairs that have several rows, with the spread and sum of the column ``of``."""
     return (
-        _complete(ratings, by)
+        spread(_complete(ratings, by), [*by, *AXES])
         .groupBy(*by, *AXES)
         .agg(
             F.count("*").alias("row_count"),

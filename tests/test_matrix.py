@@ -3,11 +3,19 @@ from functools import reduce
 import pytest
 from pyspark.sql import functions as F
 
-from nextcase.operators.matrix import RepeatedPairError, UnknownStoreError, estimated_size, rating_matrix, store_index
+from nextcase.limits import ROWS_PER_TASK
+from nextcase.operators.matrix import (
+    RepeatedPairError,
+    UnknownStoreError,
+    estimated_size,
+    rating_matrix,
+    repeated_pairs,
+    store_index,
+)
 from nextcase.operators.ratings import MARKET
 from nextcase.operators.sheet import from_sheet, to_sheet, write_sheet
 from nextcase.plans.matrix import approx_matrix_size
-from tests.helpers import assert_same_rows, frame, ratings_of, run_sql, tuples
+from tests.helpers import assert_same_rows, frame, physical_plan, ratings_of, run_sql, settings, tuples
 
 UNSORTED_SALES = [
     ("B1234", "5678", 30),
@@ -99,3 +107,13 @@ def test_estimated_sizes_of_small_markets_are_exact(spark, awkward_tables):
         GROUP BY ROLLUP (mkt_cd)
     """
     assert_same_rows(approx_matrix_size(spark, awkward_tables), run_sql(awkward_tables, statement)[1])
+
+
+@pytest.mark.parametrize("count", [100, 400])
+def test_repeated_pairs_are_found_in_one_shuffle_whose_tasks_follow_the_rows(spark, count):
+    rows = [(store, 1, 2.0) for store in range(count - 3)] + [(0, 1, 2.0), (0, 1, 5.0), (0, 1, None)]
+    with settings(spark, {ROWS_PER_TASK: 20}):
+        pairs = repeated_pairs(frame(spark, "store int, product int, quantity double", rows))
+    assert physical_plan(pairs).count("Exchange hashpartitioning") == 1
+    assert pairs.rdd.getNumPartitions() == count // 20
+    assert tuples(pairs) == [(0, 1, 4, 2, 2.0, 5.0, 9.0)]
