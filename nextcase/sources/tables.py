@@ -161,10 +161,7 @@ class KeyedTable:
 
     def read(self, within: Selection | None = None, before: str | None = None) -> DataFrame:
         """The rows, or those ``within`` a selection, as they are now or were ``before`` a tagged upsert."""
-        parts = self._table.parts()
-        if before is not None and _change(before) in parts:
-            parts = parts[: parts.index(_change(before))]
-        base, changes = _current(parts)
+        base, changes = self._parts_before(before)
 
         def rows_of(*names: str) -> DataFrame:
             rows = self._table.read(*names)
@@ -178,12 +175,30 @@ class KeyedTable:
             return _present(latest)
         return _present(latest).unionByName(rows_of(base).join(changed, self.keys, "left_anti"))
 
+    def versions(self, before: str | None = None) -> DataFrame:
+        """All rows that `read` chooses among, without a shuffle, for a caller that groups by the keys anyway.
+
+        A key's row is the one with the highest ``version``, unless that one is ``removed``.
+        """
+        base, changes = self._parts_before(before)
+        sides = [self._table.read(*changes)] if changes else []
+        if base or not changes:
+            unchanged = {"_removed": F.lit(False), "_change_no": F.lit(0)}
+            sides.append(self._table.read(base or "base").withColumns(unchanged))
+        return reduce(DataFrame.unionByName, sides).withColumnsRenamed({"_removed": "removed", "_change_no": "version"})
+
     def unused_folders(self) -> list[str]:
         """What the owner may remove between runs. The base before the latest stays, for a retried batch."""
         parts = self._table.parts()
         bases = _base_positions(parts)
         return self._table.unused_folders(parts[: bases[-2]] if bases[1:] else [])
 
+    def _parts_before(self, tag: str | None) -> tuple[str | None, Sequence[str]]:
+        parts = self._table.parts()
+        if tag is not None and _change(tag) in parts:
+            parts = parts[: parts.index(_change(tag))]
+        return _current(parts)
+
 
 def read_versioned(spark: SparkSession, path: str) -> DataFrame | None:
     """The current rows of whichever kind of table lies at ``path``, or None if it is none of them."""

@@ -15,13 +15,13 @@ from nextcase.functions.columns import total
 from nextcase.jobs.offer_table import OfferTable
 from nextcase.operators.als import as_only_fit, update_products
 from nextcase.operators.deliveries import CELL, STORE
-from nextcase.operators.joins import Selection, lookup
+from nextcase.operators.joins import Selection, lookup, spread
 from nextcase.operators.model import FactorModel
 from nextcase.operators.offers import purchases
 from nextcase.operators.parameters import Fit, Params
 from nextcase.operators.ratings import MARKET, clamp_bounds, clamp_to_bounds, log_rating, replace_at_or_below
 from nextcase.operators.training_matrix import TrainingMatrix
-from nextcase.session import cut_lineage
+from nextcase.session import cut_lineage, spool
 from nextcase.sources.tables import KeyedTable, Table
 from nextcase.streaming.deliveries import usable_once
 from nextcase.streaming.feeds import FeedJob
@@ -76,15 +76,18 @@ class ModelUpdates(FeedJob):
         return usable_once(stream).select(*CELL, "quantity")
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        touched = Selection(batch, STORE)
-        before = cut_lineage(self.cells.read(touched, before=tag))
-        self.cells.upsert(before.unionByName(batch).groupBy(*CELL).agg(total("quantity").alias("quantity")), tag)
-        after = self.cells.upserted(tag)
+        touched, learned = Selection(batch, STORE), self._products.parts()
+        revises_all = [*learned, tag].index(tag) % self._revise_all_every == 0
+        held = self.cells.versions(before=tag)
+        cells = spool(_with_deliveries(held if revises_all else spool(touched.narrow(held)), batch, touched))
+        before = cells.where("is_touched AND was_held").select(*CELL, F.col("held").alias("quantity"))
+        after = cells.where("is_touched").select(*CELL, "quantity")
+        self.cells.upsert(cells.where("is_delivered").select(*CELL, "quantity"), tag)
         # The products are written after the stores, so with them the batch's learning is complete.
-        if tag not in self._products.parts():
+        if tag not in learned:
             self._learn(before, after, self._stores.read(touched, before=tag), tag)
-        if self._products.parts().index(tag) % self._revise_all_every == 0:
-            self.offers.revise(self.model(), purchases(self.cells.read(), "quantity"), tag=tag)
+        if revises_all:
+            self.offers.revise(self.model(), purchases(cells, "quantity"), tag=tag)
         else:
             model = replace(self.model(), stores=self._stores.upserted(tag))
             self.offers.revise(model, purchases(after, "quantity"), touched, tag)
@@ -106,6 +109,25 @@ class ModelUpdates(FeedJob):
         return log_rating(clamp_to_bounds(lookup(replace_at_or_below(cells), self._bounds.read(), MARKET)))
 
 
+def _with_deliveries(versions: DataFrame, deliveries: DataFrame, touched: Selection) -> DataFrame:
+    """Each cell with what it ``held`` in its latest version and its ``quantity`` after the deliveries."""
+    sums = deliveries.groupBy(*CELL).agg(total("quantity").alias("delivered"))
+    stores = touched.keys.withColumn("is_touched", F.lit(True))
+    return (
+        spread(versions.unionByName(sums, allowMissingColumns=True), STORE)
+        .groupBy(*CELL)
+        .agg(
+            F.max_by("quantity", "version").alias("held"),
+            total("delivered").alias("delivered"),
+            F.bool_or(F.col("version").isNotNull()).alias("was_held"),
+            F.bool_or(F.col("version").isNull()).alias("is_delivered"),
+        )
+        .withColumn("quantity", F.coalesce("held", F.lit(0)) + F.col("delivered"))
+        .drop("delivered")
+        .join(stores.hint("shuffle_hash"), list(STORE), "left")
+    )
+
+
 def _signed(rows: DataFrame, sign: int) -> DataFrame:
     return rows.withColumn("sign", F.lit(sign))
 
