@@ -58,6 +58,18 @@ def best_per_row(scores: np.ndarray, places: np.ndarray | int) -> tuple[np.ndarr
     return rows, chosen[rows, ranks], (ranks + 1).astype(np.int32)
 
 
+def best_from_floor(scores: np.ndarray, places: int, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like `best_per_row`, among the scores that reach their row's finite floor. The fewer do, the faster it is."""
+    reached = scores >= floors[:, None]
+    crowded = np.flatnonzero(np.bitwise_count(np.packbits(reached, axis=1)).sum(axis=1) > places)
+    rows, columns, _ = best_per_row(np.where(reached[crowded], scores[crowded], -np.inf), places)
+    reached[crowded] = False
+    reached[crowded[rows], columns] = True
+    rows, columns = np.divmod(np.flatnonzero(reached), scores.shape[1])
+    order = np.lexsort((-scores[rows, columns], rows))
+    return rows, columns[order], (np.arange(len(rows)) - np.searchsorted(rows, rows) + 1).astype(np.int32)
+
+
 def count_below(ascending: np.ndarray, rows: np.ndarray, values: np.ndarray) -> np.ndarray:
     """For each of ``rows``, how many entries of that sorted row are less than its value."""
     width = ascending.shape[1]

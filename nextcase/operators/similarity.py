@@ -1,27 +1,34 @@
 """Nearest products and look-alike stores, by the cosine of their vectors.
 
 Both are top-N searches in which the same codes stand on both sides, so they borrow the roles of
-``store`` (who asks) and ``product`` (who may be found) and reuse `top_products`.
+``store`` (who asks) and ``product`` (who may be found) and are scored tile by tile.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nextcase.functions.arrays import Columns, best_from_floor, best_per_row, positions, to_matrix
 from nextcase.functions.columns import dot, is_zero_vector, scaled
-from nextcase.operators.joins import lookup, with_group_values
+from nextcase.operators.joins import lookup, spread, with_group_values
 from nextcase.operators.model import FactorModel
 from nextcase.operators.offers import top_products
 from nextcase.operators.ranking import top_per_group
-from nextcase.session import cut_lineage
+from nextcase.operators.scoring import Tile, map_tiles, tiling_of
+from nextcase.session import cut_lineage, spool
+
+# Below every cosine.
+_NO_FLOOR = -2.0
 
 
 def similar_products(products: DataFrame, n: int = 10, by: Sequence[str] = (), decimals: int | None = 9) -> DataFrame:
     """Each product's ``n`` nearest other products, exactly. All-zero vectors are left out."""
-    unit = _unit_vectors(products, "product", by)
-    return _nearest_others(unit, unit, n, by, decimals).withColumnRenamed("code", "product")
+    vectors = _with_scales(products, "product", by)
+    return _nearest_others(vectors, vectors, n, by, decimals).withColumnRenamed("code", "product")
 
 
 def similar_stores(
@@ -42,24 +49,22 @@ def similar_stores(
     """
     if not 0 < recall <= 1:
         raise ValueError(f"recall must be above 0 and at most 1, got {recall}")
-    unit = _unit_vectors(stores, "store", by)
-    sizes = unit.groupBy(*by).agg(F.count("*").alias("_stores"), F.min(_lot("centre")).alias("_least_lot"))
-    unit = cut_lineage(with_group_values(unit.repartition(*by, "code"), sizes, by))
+    keys, vectors = [*by, "code"], spool(_with_scales(spread(stores, [*by, "store"]), "store", by))
+    sizes = vectors.groupBy(*by).agg(F.count("*").alias("_stores"), F.min(_lot("centre")).alias("_least_lot"))
+    vectors = with_group_values(vectors, sizes, by)
     # Ties go to the smallest code, so of many copies of one vector only the first few can be found.
-    findable = cut_lineage(top_per_group(unit, [*by, "features"], ["code"], n + 1).drop("rank"))
+    findable = spool(_first_copies(vectors, n + 1, by))
 
     regions = F.least(F.sqrt("_stores"), F.col("_stores") / region_stores)
     is_centre = _lot("centre") <= F.greatest(regions / F.col("_stores"), "_least_lot")
-    centres = cut_lineage(unit.where(is_centre).groupBy(*by, "features").agg(F.min("code").alias("code")))
-    members = cut_lineage(_in_regions(findable, centres, 1, by))
-    sample = unit.where(_lot("sample") * F.col("_stores") <= sample_stores)
-    probing = with_group_values(unit, _probes_needed(sample, members, centres, n, by, recall), by).fillna(1, ["probes"])
+    centres = cut_lineage(_first_copies(vectors.where(is_centre), 1, by))
+    members = spool(_in_nearest_region(_with_regions(findable.withColumn("probes", F.lit(1)), centres, by)))
+    sample = cut_lineage(vectors.where(_lot("sample") * F.col("_stores") <= sample_stores))
+    probes = _probes_needed(sample, members, centres, n, by, recall)
+    probing, full_lists = with_group_values(vectors, probes, by).fillna(1, ["probes"]), []
 
-    keys, full_lists = [*by, "code"], []
     while not full_lists or not probing.isEmpty():
-        askers = cut_lineage(_in_regions(probing, centres, "probes", by))
-        candidates = _nearest_others(askers, members, n, [*by, "region"]).drop("region")
-        found = cut_lineage(top_per_group(candidates, keys, [F.desc("similarity"), "neighbor"], n))
+        found = spool(_nearest_in_regions(spool(_with_regions(probing, centres, by)), members, n, by))
         last_place = probing.withColumn("rank", F.least(F.lit(n), F.col("_stores") - 1)).where("probes < _stores")
         short = last_place.join(found, [*keys, "rank"], "left_anti").drop("rank")
         probing = cut_lineage(short.withColumn("probes", 4 * F.col("probes")))
@@ -67,13 +72,25 @@ def similar_stores(
     return reduce(DataFrame.unionByName, full_lists).withColumnRenamed("code", "store")
 
 
-def _unit_vectors(vectors: DataFrame, axis: str, by: Sequence[str]) -> DataFrame:
+def _with_scales(vectors: DataFrame, axis: str, by: Sequence[str]) -> DataFrame:
+    """The vectors in their own precision, which is cheaper to shuffle, with the ``scale`` that gives them length 1."""
     # Exploding the one-element array keeps Spark from recomputing the scale for every element.
-    return (
-        vectors.where(~is_zero_vector("features"))
-        .withColumn("_scale", F.explode(F.array(1 / F.sqrt(dot("features", "features")))))
-        .select(*by, F.col(axis).alias("code"), scaled("features", F.col("_scale")).alias("features"))
-    )
+    scale = F.explode(F.array(1 / F.sqrt(dot("features", "features")))).alias("scale")
+    return vectors.where(~is_zero_vector("features")).select(*by, F.col(axis).alias("code"), "features", scale)
+
+
+def _unit_vector() -> Column:
+    return scaled("features", F.col("scale"))
+
+
+def _unit_matrix(vectors: pa.RecordBatch) -> np.ndarray:
+    return to_matrix(vectors["features"]) * vectors["scale"].to_numpy()[:, None]
+
+
+def _first_copies(vectors: DataFrame, count: int, by: Sequence[str]) -> DataFrame:
+    """Of the vectors that point the same way, the ``count`` with the smallest codes."""
+    directed = vectors.withColumn("_unit", _unit_vector())
+    return top_per_group(directed, [*by, "_unit"], ["code"], count).drop("rank", "_unit")
 
 
 def _lot(purpose: str) -> Column:
@@ -83,8 +100,8 @@ def _lot(purpose: str) -> Column:
 
 def _search(askers: DataFrame, findable: DataFrame, by: Sequence[str], *extra: Column | str) -> FactorModel:
     return FactorModel(
-        askers.select(*by, F.col("code").alias("store"), "features", *extra),
-        findable.select(*by, F.col("code").alias("product"), "features"),
+        askers.select(*by, F.col("code").alias("store"), "features", "scale", *extra),
+        findable.select(*by, F.col("code").alias("product"), "features", "scale"),
         tuple(by),
     )
 
@@ -93,20 +110,65 @@ def _nearest_others(
     askers: DataFrame, findable: DataFrame, n: int, by: Sequence[str], decimals: int | None = None
 ) -> DataFrame:
     itself = F.array(F.struct(F.col("code").alias("product"))).alias("cells")
-    nearest = top_products(_search(askers, findable, by, itself), None, n, decimals)
+    sides = (side.withColumn("features", _unit_vector()) for side in (askers, findable))
+    nearest = top_products(_search(*sides, by, itself), None, n, decimals)
     return nearest.withColumnsRenamed({"store": "code", "product": "neighbor", "prediction": "similarity"})
 
 
-def _nearest_regions(vectors: DataFrame, centres: DataFrame, count: int | str, by: Sequence[str]) -> DataFrame:
-    search = _search(vectors, centres, by, *([count] if isinstance(count, str) else []))
-    nearest = top_products(search, None, count, decimals=None)
-    return nearest.select(*by, F.col("store").alias("code"), F.col("product").alias("region"), "rank")
+def _cosines(tile: Tile) -> Iterator[tuple[Tile, np.ndarray]]:
+    findable = _unit_matrix(tile.products)
+    for chunk in tile.chunks():
+        yield chunk, _unit_matrix(chunk.stores) @ findable.T
+
+
+def _with_regions(vectors: DataFrame, centres: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each vector with the list of its ``probes`` nearest ``regions``, nearest first."""
+
+    def listed(tile: Tile) -> Iterator[Columns]:
+        for chunk, cosines in _cosines(tile):
+            rows, columns, _ = best_per_row(cosines, chunk.stores["probes"].to_numpy())
+            firsts = np.searchsorted(rows, np.arange(len(cosines) + 1)).astype(np.int32)
+            regions = pa.ListArray.from_arrays(firsts, chunk.products["product"].take(columns))
+            yield {**{name: chunk.stores[name] for name in ("store", "features", "scale")}, "regions": regions}
+
+    search = _search(vectors, centres, by, "probes")
+    schema = "store {store}, features {features}, scale double, regions array<{product}>"
+    tiling = tiling_of(search, whole_catalogue=True)
+    return map_tiles(search, listed, schema, tiling=tiling).withColumnRenamed("store", "code")
+
+
+def _in_nearest_region(vectors: DataFrame) -> DataFrame:
+    return vectors.withColumn("region", F.get("regions", 0)).drop("regions")
+
+
+def _nearest_in_regions(askers: DataFrame, members: DataFrame, n: int, by: Sequence[str]) -> DataFrame:
+    """Each asker's ``n`` nearest among the members of its ``regions``.
+
+    The last place in its nearest region sets a floor. The other regions report only the few members
+    that reach it, since no others can make the list.
+    """
+    keys = ["code", *by]
+    at_home = spool(_reaching_floor(_in_nearest_region(askers).withColumn("floor", F.lit(_NO_FLOOR)), members, n, by))
+    floors = at_home.where(F.col("rank") == n).groupBy(*keys).agg(F.max("similarity").alias("floor"))
+    further = F.explode(F.slice("regions", 2, F.size("regions")))
+    visitors = spool(askers.join(floors, keys, "left").fillna(_NO_FLOOR, ["floor"]))
+    candidates = at_home.unionByName(_reaching_floor(visitors.withColumn("region", further), members, n, by))
+    return top_per_group(candidates, keys, [F.desc("similarity"), "neighbor"], n)
+
+
+def _reaching_floor(askers: DataFrame, members: DataFrame, n: int, by: Sequence[str]) -> DataFrame:
+    """For each asker and tile of its ``region``, the ``n`` nearest other members that reach its ``floor``."""
 
+    def nearest(tile: Tile) -> Iterator[Columns]:
+        for chunk, cosines in _cosines(tile):
+            itself, floors = positions(chunk.stores["store"], chunk.products["product"]), chunk.stores["floor"]
+            cosines[itself >= 0, itself[itself >= 0]] = -np.inf
+            rows, columns, ranks = best_from_floor(cosines, n, floors.to_numpy())
+            yield {**chunk.codes(rows, columns), "rank": ranks, "similarity": cosines[rows, columns] + 0.0}
 
-def _in_regions(vectors: DataFrame, centres: DataFrame, count: int | str, by: Sequence[str]) -> DataFrame:
-    """Each vector once for each of its ``count`` nearest regions."""
-    nearest = _nearest_regions(vectors, centres, count, by)
-    return vectors.join(nearest, [*by, "code"]).select(*by, "region", "code", "features")
+    schema = "store {store}, rank int, product {product}, similarity double"
+    found = map_tiles(_search(askers, members, [*by, "region"], "floor"), nearest, schema)
+    return found.drop("region").withColumnsRenamed({"store": "code", "product": "neighbor"})
 
 
 def _probes_needed(
@@ -115,5 +177,6 @@ def _probes_needed(
     """Per group, the number of nearest regions that hold ``recall`` of a sample's true neighbours."""
     homes = members.select(*by, F.col("code").alias("neighbor"), "region")
     truth = lookup(homes, cut_lineage(_nearest_others(sample, members, n, by).drop("rank")), [*by, "neighbor"], "inner")
-    looked_at = truth.join(_nearest_regions(sample, centres, "_stores", by), [*by, "code", "region"])
-    return looked_at.groupBy(*by).agg(F.ceil(F.percentile("rank", recall)).alias("probes"))
+    looked_at = truth.join(_with_regions(sample.withColumn("probes", F.col("_stores")), centres, by), [*by, "code"])
+    rank = F.array_position("regions", F.col("region"))
+    return looked_at.groupBy(*by).agg(F.ceil(F.percentile(rank, recall)).alias("probes"))
