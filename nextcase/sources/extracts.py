@@ -51,7 +51,7 @@ def stream_extracts(store: ObjectStore, **options: str) -> DataFrame:
 
 
 def extract_records(lines: DataFrame, layout: ExtractFormat = ExtractFormat()) -> DataFrame:
-    """The records in the ``lines`` of whole files, which must still be in reading order and are stored once.
+    """The records in the ``lines`` of whole files, which must still be in reading order and are parsed once.
 
     A record's ``position`` rises through its file.
     """
@@ -64,8 +64,10 @@ def extract_records(lines: DataFrame, layout: ExtractFormat = ExtractFormat()) -
     in_utf8 = codecs.lookup(layout.encoding).name == "utf-8"
     text = F.make_valid_utf8(F.col("content").cast("string")) if in_utf8 else F.decode("content", layout.encoding)
     is_first, is_ended = F.col("position") == F.col("_first"), ~F.col("position").eqNullSafe(F.col("_unended"))
-    records = _parsed(lookup(lines, files, ["object_key"]), text, is_first, is_ended, layout).where("_is_record")
-    return records.select("object_key", "uploaded_at", "position", "raw", *_FIELDS, "fault")
+    parsed = _parsed(lookup(lines, files, ["object_key"]), text, is_first, is_ended, layout)
+    # Stored before any filter, into which Spark would copy the whole parser once for each field that it tests.
+    parsed = spool(parsed.select("object_key", "uploaded_at", "position", "raw", *_FIELDS, "fault", "_is_record"))
+    return parsed.where("_is_record").drop("_is_record")
 
 
 def with_upload_times(records: DataFrame, uploads: DataFrame | None) -> DataFrame:

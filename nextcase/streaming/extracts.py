@@ -6,6 +6,7 @@ from nextcase.jobs.intake import set_aside_faults
 from nextcase.operators.deliveries import CELL
 from nextcase.operators.joins import Selection
 from nextcase.operators.restatements import combine_restatements, latest_restatements, with_incomplete_fault
+from nextcase.session import spool
 from nextcase.sources.extracts import ExtractFormat, extract_records, with_upload_times
 from nextcase.sources.tables import KeyedTable, Table
 from nextcase.streaming.feeds import FeedJob, no_rows
@@ -42,5 +43,5 @@ class ExtractIngest(FeedJob):
         if self.totals.has(tag):
             return
         usable = set_aside_faults(with_incomplete_fault(extract_records(batch, self._layout)), self.quarantine, tag)
-        latest = latest_restatements(with_upload_times(usable, self._uploads))
-        self.totals.upsert(combine_restatements(self.totals.read(Selection(usable, CELL)), latest), tag)
+        latest = spool(latest_restatements(with_upload_times(usable, self._uploads)))
+        self.totals.upsert(combine_restatements(self.totals.read(Selection(latest, CELL)), latest), tag)

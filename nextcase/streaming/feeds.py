@@ -22,6 +22,9 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# What opening a file counts for when files are dealt to tasks. At Spark's 4 MB, a task gets only a few small ones.
+_FILE_OPEN_COST = "256k"
+
 
 class FeedJob(ABC):
     """A stream that maintains tables below ``folder``, where it also saves its progress.
@@ -59,7 +62,11 @@ class FeedJob(ABC):
         """Take in everything that has arrived since the last run, then stop."""
         # Left alone, Spark would list a backlog of small files with a task for each.
         cores = self.spark.sparkContext.defaultParallelism
-        with session_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
+        settings = {
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+            "spark.sql.files.openCostInBytes": self.spark.conf.get("spark.sql.files.openCostInBytes", _FILE_OPEN_COST),
+        }
+        with session_settings(self.spark, settings):
             self.start(stream, state_partitions, availableNow=True).awaitTermination()
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
