@@ -16,7 +16,7 @@ from nextcase.operators.evaluation import grid_totals
 from nextcase.operators.holdout import draw_folds
 from nextcase.operators.model import FactorModel
 from nextcase.operators.parameters import Fit, Grid, Params, expand_grid, params_of
-from nextcase.operators.scoring import Tile, map_tiles
+from nextcase.operators.scoring import ROWS_PER_CHUNK, Tile, map_tiles
 from nextcase.operators.training_matrix import TrainingMatrix
 from nextcase.session import cut_lineage, spool
 from nextcase.sources.models import load_model, save_model
@@ -47,7 +47,7 @@ class CrossValidation:
         side_by_side = FactorModel.from_rows(self.fold_fits.rows().unionByName(final), ["repeat_no"])
 
         def both_scores(tile: Tile) -> Iterator[Columns]:
-            for chunk in tile.chunks():
+            for chunk in tile.chunks(ROWS_PER_CHUNK):
                 *by_fold, refitted = ((stores @ products.T).ravel() for stores, products in _fits_in(chunk, folds + 1))
                 pairs = chunk.every_pair("rating", "fold")
                 fold = pairs["fold"].fill_null(folds).to_numpy()

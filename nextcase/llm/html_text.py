@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextcase.llm.html_blocks import HEADINGS, Block, Element, page_blocks
-from nextcase.llm.staging import use_small_batches
 from nextcase.llm.text import whole_text
+from nextcase.session import use_small_batches
 
 # The commonest function words of English, German, French and Spanish, a line each.
 STOP_WORDS = frozenset(

@@ -29,9 +29,10 @@ from nextcase.llm.batches import portions, ranges, runs, scramble, text_batches,
 from nextcase.llm.components import connected_components, relabel
 from nextcase.llm.dart_minhash import WeightedSets, band_hashes, signatures
 from nextcase.llm.shingles import are_similar, comparable_forms, may_be_similar, shingle_bags
-from nextcase.llm.staging import staged, use_small_batches
+from nextcase.llm.staging import staged
 from nextcase.llm.text import whole_text, wrapped
 from nextcase.operators.joins import lookup, salted_join
+from nextcase.session import use_small_batches
 
 # The texts of one bucket that form a block; a tile is two blocks. It changes speed and memory use, not results.
 BLOCK_TEXTS = Limit("spark.nextcase.llm.blockTexts", 256)

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from nextcase.llm.batches import text_batches
-from nextcase.llm.staging import read_vocabulary_file, use_small_batches
+from nextcase.llm.staging import read_vocabulary_file
 from nextcase.llm.text import whole_text
 from nextcase.llm.word_encoder import WordEncoder
+from nextcase.session import use_small_batches
 
 _PLACEMENT = pa.struct([(name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens", "offset")])
 _SEQUENCES = pa.schema([("ids", pa.binary()), ("pieces", pa.list_(_PLACEMENT))])

@@ -15,8 +15,9 @@ from pyspark.sql.types import NumericType
 
 from nextcase.llm.batches import as_lists, text_batches, text_portions
 from nextcase.llm.quality_features import FEATURES, WORD_BUCKETS, Features, features_of
-from nextcase.llm.staging import staged, use_small_batches
+from nextcase.llm.staging import staged
 from nextcase.llm.text import whole_text
+from nextcase.session import use_small_batches
 
 _EXAMPLE = ["doc_id", "content"]
 

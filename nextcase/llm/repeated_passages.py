@@ -32,9 +32,10 @@ from nextcase.llm.batches import (
     text_batches,
     whole_groups,
 )
-from nextcase.llm.staging import staged, use_small_batches
+from nextcase.llm.staging import staged
 from nextcase.llm.text import whole_text
 from nextcase.operators.joins import equi_join, lookup
+from nextcase.session import use_small_batches
 
 # The runs of one minimiser that are sorted together. It changes speed and memory use, not results.
 BUCKET_RUNS = Limit("spark.nextcase.llm.bucketRuns", 2_048)

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from nextcase.llm.staging import use_small_batches
 from nextcase.llm.text import whole_text
+from nextcase.session import use_small_batches
 
 
 def _shapes(classes: dict[str, str]) -> bytes:

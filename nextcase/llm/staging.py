@@ -8,8 +8,6 @@ from nextcase.limits import BROADCAST_BYTES
 from nextcase.session import session_settings, spool
 from nextcase.sources.storage import Location
 
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 
 def staged(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder, where they outlive any executor, and free the shuffles behind them."""
@@ -17,15 +15,6 @@ def staged(rows: DataFrame) -> DataFrame:
         return spool(rows)
 
 
-def use_small_batches(spark: SparkSession) -> None:
-    """Hand rows to Python 2 MB at a time from now on, unless the session has its own limit.
-
-    Spark's default suits narrow rows. With texts, every task would hold several copies of 64 MB outside the heap.
-    """
-    if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, 2**21)
-
-
 def tokenizer_file(name: str) -> str:
     """The path of a file in the folder that the environment variable ``TOKENIZER_DIR`` names."""
     folder = os.environ.get("TOKENIZER_DIR")

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextcase.llm.batches import Words, text_batches
-from nextcase.llm.staging import read_vocabulary_file, use_small_batches
+from nextcase.llm.staging import read_vocabulary_file
 from nextcase.llm.text import whole_text
+from nextcase.session import use_small_batches
 
 _WORD_START, _MID_WORD, _NO_STATE = 0, 1, -1
 

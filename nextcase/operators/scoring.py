@@ -2,7 +2,8 @@
 
 Joining the two vector tables would create a row per pair only to throw most of them away. Here
 Spark shuffles vectors into tiles, each tile is one matrix product, and only the rows that the
-caller wants leave the task. Nothing of the size of the grid is ever shuffled.
+caller wants leave the task. Nothing of the size of the grid is ever shuffled. A task keeps its tile's
+products and lets the stores pass in small batches, so its memory doesn't depend on how full the tile is.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -20,6 +21,7 @@ from nextcase.limits import TILE_PRODUCTS, TILE_STORES
 from nextcase.operators.joins import lookup, table_bytes
 from nextcase.operators.model import FactorModel
 from nextcase.operators.tiling import Tiling, keyed_schema
+from nextcase.session import use_small_batches
 
 # Vectors longer than this, such as blends of many fits, count as several towards a tile's size.
 _USUAL_WIDTH = 256
@@ -30,6 +32,9 @@ _MOST_PIECES = 40
 # The scores that a task holds in memory at a time.
 _SCORES_PER_CHUNK = 1_000_000
 
+# The same where every score becomes a row, which with its codes takes over ten times the room.
+ROWS_PER_CHUNK = 65_536
+
 
 class Tile:
     """Some stores and some products of one model, both in code order.
@@ -97,9 +102,9 @@ class Tile:
             pairs |= {name: self.cell_field(name).take(found) for name in fields}
         return pairs
 
-    def chunks(self) -> Iterator["Tile"]:
+    def chunks(self, scores: int = _SCORES_PER_CHUNK) -> Iterator["Tile"]:
         """The tile in runs of stores whose scores fit comfortably in memory."""
-        step = max(1, _SCORES_PER_CHUNK // len(self.products))
+        step = max(1, scores // len(self.products))
         for start in range(0, len(self.stores), step):
             yield Tile(self.stores.slice(start, step), self.products)
 
@@ -115,14 +120,14 @@ def map_tiles(
 
     ``schema`` describes the yielded columns; ``{store}`` and ``{product}`` stand for the codes'
     types. ``cells`` holds at most one row per store and product, and reaches the store's tiles.
+    A large tile comes in several parts, each with some of its stores and all of its products.
     """
     tiling = tiling or tiling_of(model)
     by = model.by
 
     def run(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stores, products = _sides(pa.concat_batches(batches))
-        if len(stores) and len(products):
-            for columns in work(Tile(stores, products)):
+        for tile in _in_parts(batches):
+            for columns in work(tile):
                 yield keyed_batch(dict(zip(by, key)), columns)
 
     stores = model.stores if cells is None else _with_cells(model, cells, tiling)
@@ -130,7 +135,10 @@ def map_tiles(
         tiling.to_tiles(model.products, "product"), allowMissingColumns=True
     )
     tiles = tiling.route(both, F.col("store_block"), "product_block").drop("store_blocks", "product_blocks")
-    return tiles.groupBy(*by, "task", "store_block", "product_block").applyInArrow(run, keyed_schema(both, by, schema))
+    keys = (*by, "task", "store_block", "product_block")
+    products_first = tiles.sortWithinPartitions(*keys, F.asc_nulls_first("store"))
+    use_small_batches(tiles.sparkSession)
+    return products_first.groupBy(*keys).applyInArrow(run, keyed_schema(both, by, schema))
 
 
 def tiling_of(model: FactorModel, whole_catalogue: bool = False) -> Tiling:
@@ -156,7 +164,7 @@ def score_all(model: FactorModel, cells: DataFrame | None = None) -> DataFrame:
     values = {} if cells is None else {name: kind for name, kind in cells.dtypes if name not in keys}
 
     def every_pair(tile: Tile) -> Iterator[Columns]:
-        for chunk in tile.chunks():
+        for chunk in tile.chunks(ROWS_PER_CHUNK):
             yield {**chunk.every_pair(*values), "prediction": chunk.scores().ravel() + 0.0}
 
     beside = "".join(f"`{name}` {kind}, " for name, kind in values.items())
@@ -171,10 +179,23 @@ def score_pairs(pairs: DataFrame, model: FactorModel) -> DataFrame:
     return joined.select(*pairs.columns, dot("_store_vector", "_product_vector").alias("prediction"))
 
 
-def _sides(rows: pa.RecordBatch) -> list[pa.RecordBatch]:
-    """A tile's stores and its products, each copied once into code order."""
-    axes = rows["store"], rows["product"]
-    return [rows.take(pc.sort_indices(codes)[: len(rows) - codes.null_count]) for codes in axes]
+def _in_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[Tile]:
+    """A tile for each batch of stores, from rows that begin with the products."""
+    leading, products = [], None
+    for batch in batches:
+        first_store = batch["store"].null_count
+        if first_store and (products is not None or batch["store"][first_store:].null_count):
+            raise RuntimeError("A tile's products must arrive before its stores")
+        if products is None:
+            leading.append(batch.slice(0, first_store))
+            if first_store < len(batch):
+                products, leading = _in_code_order(pa.concat_batches(leading), "product"), []
+        if products:
+            yield Tile(_in_code_order(batch, "store"), products)
+
+
+def _in_code_order(rows: pa.RecordBatch, axis: str) -> pa.RecordBatch:
+    return rows.take(pc.sort_indices(rows[axis])[: len(rows) - rows[axis].null_count])
 
 
 def _with_cells(model: FactorModel, cells: DataFrame, tiling: Tiling) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.util import inheritable_thread_target
 
 from nextcase.sources.storage import Location
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _START_SETTINGS = {
@@ -45,6 +46,16 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
                 spark.conf.set(key, value)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand rows to Python 2 MB at a time from now on, unless the session has its own limit.
+
+    Spark's default suits narrow rows. With texts or long vectors, every task would hold several copies of 64 MB
+    outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 2**21)
+
+
 def concurrently[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterable[T], at_once: int) -> list[R]:
     """Run ``job`` for several items at a time, since a small one can't fill a cluster.
 
