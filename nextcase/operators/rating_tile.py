@@ -62,9 +62,13 @@ def pack_tiles(cells: pa.Table, products: pa.Table) -> Columns:
 
 
 class RatingTile:
-    """The ratings of one block of stores for one block of products, both in code order."""
+    """The ratings of one block of stores for one block of products, both in code order.
 
-    def __init__(self, packed: Iterable[pa.StructScalar]):
+    With ``keep_rows``, a strip's ratings stay arranged for the next sweep or fit, which doubles their memory.
+    Methods that take ``vectors`` by axis solve the stores' vectors strip by strip where those are not given.
+    """
+
+    def __init__(self, packed: Iterable[pa.StructScalar], keep_rows: bool):
         strips = sorted(packed, key=lambda strip: strip["strip"].as_py())
         stores = pa.concat_arrays([strip["stores"].values for strip in strips])
         order = pc.sort_indices(stores).to_numpy()
@@ -72,7 +76,7 @@ class RatingTile:
         self.codes = {"store": stores.take(order), "product": strips[0]["products"].values}
         self.blocks = {axis: strips[0][f"{axis}_block"].as_py() for axis in self.codes}
         self._leads = strips[0]["leads"].as_py()
-        self._strips = [_Strip(strip, own) for strip, own in zip(strips, places)]
+        self._strips = [_Strip(strip, own, keep_rows) for strip, own in zip(strips, places)]
 
     def random_products(self, fit: Fit, seed: int) -> np.ndarray:
         """The product vectors that ``fit`` starts from."""
@@ -99,12 +103,29 @@ class RatingTile:
 
     def equations(self, axis: str, fit: Fit, fixed: np.ndarray) -> np.ndarray:
         """This tile's part of the equations of ``axis``."""
-        terms = np.tile(shared_terms(fixed), (len(self.codes[axis]), 1))
+        return self.add_equations(None, axis, fit, {other_axis(axis): fixed})
+
+    def add_equations(
+        self, terms: np.ndarray | None, axis: str, fit: Fit, vectors: dict[str, np.ndarray]
+    ) -> np.ndarray:
+        """Add this tile's part of the equations of ``axis`` to ``terms`` in place, or to zeros if there are none."""
+        width = next(iter(vectors.values())).shape[1]
+        shared = shared_terms(vectors["product"] if axis == "store" else np.empty((0, width)))
+        if terms is None:
+            terms = np.zeros((len(self.codes[axis]), len(shared)))
         for strip in self._strips:
-            strip.add_equations(terms, axis, fit, fixed)
-        if axis == "product" and self._leads:
-            # The stores' penalty is booked once, on one product, so that the losses add up.
-            terms[0, -1] += fit.params.regularization * np.vdot(fixed, fixed)
+            if axis == "store":
+                own = terms[strip.stores]
+                strip.training_rows(axis, fit).add_equations(own, vectors["product"], fit.params.alpha)
+                terms[strip.stores] = own
+                continue
+            stores = strip.store_vectors(fit, vectors)
+            strip.training_rows(axis, fit).add_equations(terms, stores, fit.params.alpha)
+            shared += shared_terms(stores)
+            if self._leads:
+                # The stores' penalty is booked once, on one product, so that the losses add up.
+                terms[0, -1] += fit.params.regularization * np.vdot(stores, stores)
+        terms += shared
         return terms
 
     def squared_errors(self, fit: Fit, vectors: dict[str, np.ndarray]) -> Columns:
@@ -116,36 +137,35 @@ class RatingTile:
 class _Strip:
     """The ratings of some of a tile's stores, whose positions in the tile are ``stores``."""
 
-    def __init__(self, packed: pa.StructScalar, stores: np.ndarray):
+    def __init__(self, packed: pa.StructScalar, stores: np.ndarray, keep_rows: bool):
         self.stores = stores
         self._heights = {"store": len(stores), "product": len(packed["products"])}
         self._cells = np.frombuffer(packed["cells"].as_buffer(), _CELL)
         self._hidden = np.frombuffer(packed["hidden"].as_buffer(), np.uint8)
+        self._keep_rows = keep_rows
         self._arranged: dict[str, tuple[int | None, SparseRows]] = {}
 
-    def add_equations(self, terms: np.ndarray, axis: str, fit: Fit, fixed: np.ndarray) -> None:
-        """Add this strip's ratings to the tile's ``terms`` of ``axis``."""
-        rows = self.training_rows(axis, fit)
-        if axis == "product":
-            rows.add_equations(terms, fixed[self.stores], fit.params.alpha)
-        else:
-            own = terms[self.stores]
-            rows.add_equations(own, fixed, fit.params.alpha)
-            terms[self.stores] = own
+    def store_vectors(self, fit: Fit, vectors: dict[str, np.ndarray]) -> np.ndarray:
+        """This strip's share of the tile's store vectors, or else those that the product vectors imply."""
+        if "store" in vectors:
+            return vectors["store"][self.stores]
+        return self.training_rows("store", fit).solve(vectors["product"], fit.params.alpha, fit.params.regularization)
 
     def squared_errors(self, fit: Fit, vectors: dict[str, np.ndarray]) -> dict[str, float]:
-        sides = vectors["store"][self.stores], vectors["product"]
+        sides = self.store_vectors(fit, vectors), vectors["product"]
         cells, unseen = self._cells, self._cells.compress(self._hidden_in(fit))
         misses = pair_scores(*sides, unseen["store"], unseen["product"]) - unseen["rating"]
         added = error_beyond_zero_scores(*sides, cells["store"], cells["product"], cells["rating"])
         return {"added": added, "held_out": len(unseen), "held_out_error": misses @ misses}
 
     def training_rows(self, axis: str, fit: Fit) -> SparseRows:
-        if axis not in self._arranged or self._arranged[axis][0] != fit.repeat_no:
-            seen = self._cells.compress((self._cells["rating"] > 0) & ~self._hidden_in(fit))
-            rows = SparseRows(seen[axis], seen[other_axis(axis)], seen["rating"], self._heights[axis])
+        if axis in self._arranged and self._arranged[axis][0] == fit.repeat_no:
+            return self._arranged[axis][1]
+        seen = self._cells.compress((self._cells["rating"] > 0) & ~self._hidden_in(fit))
+        rows = SparseRows(seen[axis], seen[other_axis(axis)], seen["rating"], self._heights[axis])
+        if self._keep_rows:
             self._arranged[axis] = fit.repeat_no, rows
-        return self._arranged[axis][1]
+        return rows
 
     def _hidden_in(self, fit: Fit) -> np.ndarray:
         size = (len(self._cells) + 7) // 8

@@ -12,7 +12,7 @@ vectors travel, and if no group is larger than a tile, nothing does.
 
 import itertools
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from typing import Self
@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nextcase.functions.arrays import Columns, keyed_batch, to_blob, to_matrix, to_vectors
+from nextcase.functions.arrays import Columns, keyed_batch, to_matrix, to_vectors
 from nextcase.functions.least_squares import solve_equations
 from nextcase.limits import STRIP_RATINGS, TILE_PRODUCTS, TILE_RATINGS
 from nextcase.operators.joins import table_bytes
@@ -56,6 +56,12 @@ _SOLVED_SCHEMA = "features array<double>, loss double"
 # What to do with one fit on one tile, given the vectors that were sent there by axis.
 TileWork = Callable[[RatingTile, Fit, dict[str, np.ndarray]], Columns]
 
+# The number and vectors of each fit that was sent to a tile.
+SentFits = Iterator[tuple[int, dict[str, np.ndarray]]]
+
+# What to do with all fits on one tile, given the labels of its group.
+TileVisit = Callable[[dict[str, pa.Scalar], RatingTile, SentFits], Iterator[pa.RecordBatch]]
+
 # What to make of summed equations, given the number of their fit and of their source.
 Finish = Callable[[int, int, np.ndarray], Columns]
 
@@ -125,7 +131,7 @@ class TrainingMatrix:
         """Solve the stores, then the products. The new vectors' ``loss`` values sum to the fit's."""
         if not self._spans_tiles:
             return self._sweep_in_place(products, fits, 1)
-        return self._solve("product", self._with_stores(products, fits, *_equations("product")), fits)
+        return self._solve("product", self._with_stores(products, fits), fits)
 
     def solve_stores(self, products: DataFrame, fits: Sequence[Fit]) -> DataFrame:
         """The store vectors that minimise the loss for the given product vectors."""
@@ -134,14 +140,13 @@ class TrainingMatrix:
 
     def product_equations(self, stores: DataFrame, fits: Sequence[Fit]) -> DataFrame:
         """Each product's summed ``terms``, given a vector for every store of the matrix."""
-        per_tile = self._visit({"store": stores}, fits, *_equations("product"))
-        partials = self._sum_in_tasks("product", per_tile, _pass_on, _PARTIAL_SCHEMA)
+        partials = self._sum_in_tasks("product", {"store": stores}, fits, _pass_on, _PARTIAL_SCHEMA)
         return self._gather("product", partials, until=1).select(*self._by, "fit", "product", "terms")
 
     def squared_errors(self, products: DataFrame, fits: Sequence[Fit]) -> DataFrame:
         """Per fit, the ``added`` error over the grid, and the ``held_out`` cells' ``held_out_error``."""
         schema = "added double, held_out long, held_out_error double"
-        per_tile = self._with_stores(products, fits, RatingTile.squared_errors, schema)
+        per_tile = self._visit(self._with_stores(products, fits), fits, RatingTile.squared_errors, schema)
         sums = (F.sum(name).alias(name) for name in ("added", "held_out", "held_out_error"))
         return per_tile.groupBy(*self._by, "fit").agg(*sums)
 
@@ -183,7 +188,7 @@ class TrainingMatrix:
         def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             strips = itertools.chain.from_iterable(batch.to_struct_array() for batch in batches)
             for _, (row, *others) in itertools.groupby(strips, lambda strip: [strip[name].as_py() for name in place]):
-                tile = RatingTile([row, *others])
+                tile = RatingTile([row, *others], keep_rows=True)
                 for number in _by_repeat(range(row["lane"].as_py(), len(fits), lanes), fits):
                     fit = fits[number]
                     vectors = tile.random_products(fit, seed)
@@ -206,39 +211,44 @@ class TrainingMatrix:
 
     def _solve_stores(self, products: DataFrame, fits: Sequence[Fit]) -> DataFrame:
         if self._tiling.most_blocks["product"] > 1:
-            return self._solve("store", self._visit({"product": products}, fits, *_equations("store")), fits)
+            return self._solve("store", {"product": products}, fits)
 
-        def labelled(tile: RatingTile, fit: Fit, vectors: dict[str, np.ndarray]) -> Columns:
-            return {"store": tile.codes["store"], "features": to_vectors(vectors["store"])}
+        def solve(tile: RatingTile, fit: Fit, vectors: dict[str, np.ndarray]) -> Columns:
+            return {"store": tile.codes["store"], "features": to_vectors(tile.solve("store", fit, vectors["product"]))}
 
-        stores = self._with_stores(products, fits, labelled, "store {store}, features array<double>")
+        stores = self._visit({"product": products}, fits, solve, "store {store}, features array<double>")
         return stores.select(*self._by, "fit", "store", "features")
 
-    def _with_stores(self, products: DataFrame, fits: Sequence[Fit], work: TileWork, schema: str) -> DataFrame:
-        """Run ``work`` on every tile with the product vectors and the store vectors that they imply."""
-        if self._tiling.most_blocks["product"] > 1:
-            products = cut_lineage(products)
-            return self._visit({"product": products, "store": self.solve_stores(products, fits)}, fits, work, schema)
-
-        def solve_first(tile: RatingTile, fit: Fit, vectors: dict[str, np.ndarray]) -> Columns:
-            return work(tile, fit, {**vectors, "store": tile.solve("store", fit, vectors["product"])})
-
-        return self._visit({"product": products}, fits, solve_first, schema)
+    def _with_stores(self, products: DataFrame, fits: Sequence[Fit]) -> dict[str, DataFrame]:
+        """The product vectors, and the store vectors that they imply unless a tile can solve those alone."""
+        if self._tiling.most_blocks["product"] == 1:
+            return {"product": products}
+        products = cut_lineage(products)
+        return {"product": products, "store": self.solve_stores(products, fits)}
 
     def _visit(self, vectors: dict[str, DataFrame], fits: Sequence[Fit], work: TileWork, schema: str) -> DataFrame:
         """Send ``vectors`` to their tiles and run ``work`` there once per fit."""
-        layout, axes = self._layout, list(vectors)
 
-        def visit(key: tuple[pa.Scalar, ...], packed: pa.Table, sent: pa.Table) -> pa.Table:
-            if not len(packed) or not len(sent):
+        def each_fit(group: dict[str, pa.Scalar], tile: RatingTile, sent: SentFits) -> Iterator[pa.RecordBatch]:
+            for number, matrices in sent:
+                yield _fit_batch(group, number, work(tile, fits[number], matrices))
+
+        return self._send(vectors, fits, each_fit, schema)
+
+    def _send(self, vectors: dict[str, DataFrame], fits: Sequence[Fit], visit: TileVisit, schema: str) -> DataFrame:
+        """Send ``vectors`` to their tiles and ``visit`` every tile, even one that gets none."""
+        layout, axes, sweeps_in_place = self._layout, list(vectors), not self._spans_tiles
+
+        def meet(key: tuple[pa.Scalar, ...], packed: pa.Table, sent: pa.Table) -> pa.Table:
+            if not len(packed):
                 return pa.table({})
-            tile, results = RatingTile(packed.to_struct_array()), []
-            for number in _by_repeat(pc.unique(sent["fit"]).to_pylist(), fits):
-                own = sent.filter(pc.equal(sent["fit"], number))
-                matrices = {axis: _matrix_in_code_order(own, axis) for axis in axes}
-                labels = {**dict(zip(layout, key)), "fit": own["fit"][0]}
-                results.append(keyed_batch(labels, work(tile, fits[number], matrices)))
-            return pa.Table.from_batches(results)
+            numbers = _by_repeat(pc.unique(sent["fit"]).to_pylist() if len(sent) else [], fits)
+            share_rows = len({fits[number].repeat_no for number in numbers}) < len(numbers)
+            tile = RatingTile(packed.to_struct_array(), keep_rows=sweeps_in_place or share_rows)
+            by_fit = ((number, sent.filter(pc.equal(sent["fit"], number))) for number in numbers)
+            matrices = ((number, {axis: _matrix_in_code_order(own, axis) for axis in axes}) for number, own in by_fit)
+            results = list(visit(dict(zip(layout, key)), tile, matrices))
+            return pa.Table.from_batches(results) if results else pa.table({})
 
         sides = [
             self._tiling.to_tiles(rows.select(*self._by, "fit", axis, "features"), axis)
@@ -247,41 +257,45 @@ class TrainingMatrix:
         sent = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), sides)
         sent = self._to_tasks(sent.withColumn("lane", F.col("fit") % self._tiling.lanes))
         pairs = self._tiles.groupBy(*self._place).cogroup(sent.groupBy(*self._place))
-        return pairs.applyInArrow(visit, keyed_schema(self._cells, layout, f"fit int, {schema}"))
+        return pairs.applyInArrow(meet, keyed_schema(self._cells, layout, f"fit int, {schema}"))
 
-    def _solve(self, axis: str, per_tile: DataFrame, fits: Sequence[Fit]) -> DataFrame:
+    def _solve(self, axis: str, vectors: dict[str, DataFrame], fits: Sequence[Fit]) -> DataFrame:
         """Add up each code's partial equations from all tiles and solve them."""
 
         def solve(fit: int, bundle: int, terms: np.ndarray) -> Columns:
-            vectors, loss = solve_equations(terms, fits[fit].params.regularization)
-            return {"features": to_vectors(vectors), "loss": loss}
+            features, loss = solve_equations(terms, fits[fit].params.regularization)
+            return {"features": to_vectors(features), "loss": loss}
 
         if self._sources[axis] == 1:
-            solved = self._sum_in_tasks(axis, per_tile, solve, _SOLVED_SCHEMA)
+            solved = self._sum_in_tasks(axis, vectors, fits, solve, _SOLVED_SCHEMA)
         else:
-            partials = self._sum_in_tasks(axis, per_tile, _pass_on, _PARTIAL_SCHEMA)
+            partials = self._sum_in_tasks(axis, vectors, fits, _pass_on, _PARTIAL_SCHEMA)
             solved = self._add_up(axis, self._gather(axis, partials, until=_FAN_IN), solve, _SOLVED_SCHEMA)
         return solved.select(*self._by, "fit", axis, "features", *(["loss"] if axis == "product" else []))
 
-    def _sum_in_tasks(self, axis: str, per_tile: DataFrame, finish: Finish, schema: str) -> DataFrame:
-        """Add up the equations of each task's tiles, without a shuffle, into a row per code and fit."""
-        labels, sources = (*self._layout, "fit"), self._sources[axis]
-        same_codes = (*self._layout, "own_block")
-
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tiles = itertools.chain.from_iterable(batch.to_struct_array() for batch in batches)
-            for _, alike in itertools.groupby(tiles, lambda tile: [tile[name].as_py() for name in same_codes]):
-                sums = defaultdict(float)
-                for tile in alike:
-                    key = tile["fit"].as_py(), tile["other_block"].as_py() % sources
-                    sums[key] += np.frombuffer(tile["terms"].as_buffer())
-                codes = tile["codes"].values
-                for (fit, source), terms in sums.items():
-                    key = {**{name: tile[name] for name in labels}, "fit": pa.scalar(fit, pa.int32())}
-                    yield keyed_batch(key, {axis: codes, **finish(fit, source, terms.reshape(len(codes), -1))})
-
-        schema = keyed_schema(self._cells, self._layout, f"fit int, {axis} {{{axis}}}, {schema}")
-        return per_tile.mapInArrow(add_up, schema)
+    def _sum_in_tasks(
+        self, axis: str, vectors: dict[str, DataFrame], fits: Sequence[Fit], finish: Finish, schema: str
+    ) -> DataFrame:
+        """Add up the equations of each task's tiles, without a shuffle, into a row per code and fit.
+
+        `_to_tasks` gives all tiles of one source to one task, and every attempt at a task starts with its own
+        empty copy of the sums. Adding them up in a step of its own would take a second Python process per task.
+        """
+        other, sources = other_axis(axis), self._sources[axis]
+        sums, tiles_seen = defaultdict(dict), Counter()
+
+        def add_up(group: dict[str, pa.Scalar], tile: RatingTile, sent: SentFits) -> Iterator[pa.RecordBatch]:
+            source = tile.blocks[other] % sources
+            key = (*map(repr, group.values()), tile.blocks[axis], source)
+            for number, matrices in sent:
+                sums[key][number] = tile.add_equations(sums[key].get(number), axis, fits[number], matrices)
+            tiles_seen[key] += 1
+            if tiles_seen[key] == len(range(source, group[f"{other}_blocks"].as_py(), sources)):
+                del tiles_seen[key]
+                for number, terms in sums.pop(key, {}).items():
+                    yield _fit_batch(group, number, {axis: tile.codes[axis], **finish(number, source, terms)})
+
+        return self._send(vectors, fits, add_up, f"{axis} {{{axis}}}, {schema}")
 
     def _gather(self, axis: str, partials: DataFrame, until: int) -> DataFrame:
         """Add partial equations in a tree, ``until`` each code has at most that many left."""
@@ -342,19 +356,8 @@ def _shrink(product_blocks: Column) -> Column:
     return F.when(product_blocks > 1, _SPLIT_CATALOGUE_SHRINK).otherwise(1)
 
 
-def _equations(axis: str) -> tuple[TileWork, str]:
-    """The work that gives a tile's part of one axis' equations as a single row, and its schema."""
-
-    def work(tile: RatingTile, fit: Fit, vectors: dict[str, np.ndarray]) -> Columns:
-        terms = tile.equations(axis, fit, vectors[other_axis(axis)])
-        return {
-            "own_block": np.array([tile.blocks[axis]]),
-            "other_block": np.array([tile.blocks[other_axis(axis)]]),
-            "codes": pa.ListArray.from_arrays([0, len(terms)], tile.codes[axis]),
-            "terms": to_blob(terms),
-        }
-
-    return work, f"own_block long, other_block long, codes array<{{{axis}}}>, terms binary"
+def _fit_batch(group: dict[str, pa.Scalar], number: int, columns: Columns) -> pa.RecordBatch:
+    return keyed_batch({**group, "fit": pa.scalar(number, pa.int32())}, columns)
 
 
 def _pass_on(fit: int, bundle: int, terms: np.ndarray) -> Columns:
