@@ -16,7 +16,7 @@ from nextcase.operators.evaluation import grid_totals
 from nextcase.operators.holdout import draw_folds
 from nextcase.operators.model import FactorModel
 from nextcase.operators.parameters import Fit, Grid, Params, expand_grid, params_of
-from nextcase.operators.scoring import ROWS_PER_CHUNK, Tile, map_tiles
+from nextcase.operators.scoring import Tile, map_pairs, map_tiles
 from nextcase.operators.training_matrix import TrainingMatrix
 from nextcase.session import cut_lineage, spool
 from nextcase.sources.models import load_model, save_model
@@ -46,16 +46,15 @@ class CrossValidation:
         final = self.model.rows().withColumn("repeat_no", F.lit(folds))
         side_by_side = FactorModel.from_rows(self.fold_fits.rows().unionByName(final), ["repeat_no"])
 
-        def both_scores(tile: Tile) -> Iterator[Columns]:
-            for chunk in tile.chunks(ROWS_PER_CHUNK):
-                *by_fold, refitted = ((stores @ products.T).ravel() for stores, products in _fits_in(chunk, folds + 1))
-                pairs = chunk.every_pair("rating", "fold")
-                fold = pairs["fold"].fill_null(folds).to_numpy()
-                unseen = np.array([*by_fold, np.mean(by_fold, axis=0)])[fold, np.arange(len(fold))]
-                yield {**pairs, "cv_prediction": unseen + 0.0, "prediction": refitted + 0.0}
+        def both_scores(tile: Tile) -> Columns:
+            *by_fold, refitted = ((stores @ products.T).ravel() for stores, products in _fits_in(tile, folds + 1))
+            pairs = tile.pair_values("rating", "fold")
+            fold = pairs["fold"].fill_null(folds).to_numpy()
+            unseen = np.array([*by_fold, np.mean(by_fold, axis=0)])[fold, np.arange(len(fold))]
+            return {**pairs, "cv_prediction": unseen + 0.0, "prediction": refitted + 0.0}
 
-        schema = "store {store}, product {product}, rating double, fold int, cv_prediction double, prediction double"
-        scored = map_tiles(blend_repeats(side_by_side, "mean").stored(), both_scores, schema, self.cells)
+        types = {"rating": "double", "fold": "int", "cv_prediction": "double", "prediction": "double"}
+        scored = map_pairs(blend_repeats(side_by_side, "mean").stored(), both_scores, types, self.cells)
         return scored.fillna(0.0, ["rating"])
 
 
