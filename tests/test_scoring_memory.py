@@ -1,11 +1,14 @@
 """What a scoring task holds at a time."""
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
+from nextcase.operators.evaluation import percentile_ranks
 from nextcase.operators.model import FactorModel
-from nextcase.operators.scoring import map_tiles
-from tests.helpers import tuples
+from nextcase.operators.scoring import _in_parts, map_tiles
+from tests.helpers import cells_of, code, model_of, random_ratings, settings, tuples
 
 
 def test_the_stores_of_a_full_tile_pass_in_small_parts_that_each_meet_all_products(spark):
@@ -19,3 +22,28 @@ def test_the_stores_of_a_full_tile_pass_in_small_parts_that_each_meet_all_produc
     stores, products = zip(*tuples(map_tiles(model, shape, "stores long, products long")))
     assert sum(stores) == 16_000 and set(products) == {2_500}
     assert max(stores) * 256 * 8 <= 2**21
+
+
+def test_a_part_is_scored_before_the_next_is_read_and_a_late_product_is_refused():
+    schema = pa.schema({"store": pa.int64(), "product": pa.int64()})
+    rows = [([None], [8]), ([None, 2, 1], [7, None, None]), ([3], [None]), ([None], [9])]
+    parts = _in_parts(pa.record_batch(list(columns), schema=schema) for columns in rows)
+    for stores in ([1, 2], [3]):
+        part = next(parts)
+        assert (part.stores["store"].to_pylist(), part.products["product"].to_pylist()) == (stores, [7, 8])
+    with pytest.raises(RuntimeError, match="before its stores"):
+        next(parts)
+
+
+def test_percentiles_are_exact_when_a_tile_comes_in_parts(spark):
+    generator = np.random.default_rng(0)
+    stores, products = generator.integers(3, size=(30, 2)) * 1.0, generator.integers(3, size=(9, 2)) * 1.0
+    cells = cells_of(spark, random_ratings(30, 9)).withColumn("wanted", F.lit(True))
+    expected = {
+        (code(store), code(product)): (score, ((line > score).sum() + ((line == score).sum() - 1) / 2) / 9)
+        for store, line in enumerate(stores @ products.T)
+        for product, score in enumerate(line)
+    }
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 4}):
+        found = tuples(percentile_ranks(model_of(spark, stores, products), cells))
+    assert found == [(*pair, *expected[pair]) for pair in tuples(cells, "store", "product")]
