@@ -1,10 +1,11 @@
 """Conversions between Arrow and NumPy, and row-wise selection in a block of scores."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import DTypeLike
 
 Columns = Mapping[str, pa.Array | np.ndarray]
 
@@ -30,6 +31,19 @@ def to_blob(matrix: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), 1, [None, pa.py_buffer(ends), pa.py_buffer(matrix.ravel())])
 
 
+def from_blob(blobs: pa.Array, dtype: DTypeLike) -> np.ndarray:
+    """The first binary value as a flat array, without the copy that reading it as a scalar makes."""
+    _, ends, content = blobs.buffers()
+    end_type = np.int64 if pa.types.is_large_binary(blobs.type) else np.int32
+    start, end = np.frombuffer(ends, end_type, count=blobs.offset + 2)[-2:].tolist()
+    return np.frombuffer(content[start:end] if start < end else b"", dtype)
+
+
+def single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every row as a batch of its own, without a copy."""
+    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+
+
 def keyed_batch(key: Mapping[str, pa.Scalar], columns: Columns) -> pa.RecordBatch:
     """A batch of ``columns`` with the values of ``key`` repeated on every row."""
     height = len(next(iter(columns.values())))

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from nextcase.functions.arrays import Columns, positions
+from nextcase.functions.arrays import Columns, from_blob, positions, to_blob
 from nextcase.functions.least_squares import (
     SparseRows,
     error_beyond_zero_scores,
@@ -36,7 +36,7 @@ def pack_tiles(cells: pa.Table, products: pa.Table) -> Columns:
     A zero rating only puts its store on the list.
     """
     stores = pc.unique(cells["store"]).sort()
-    cells = cells.filter(pc.not_equal(cells["rating"], 0))
+    cells = cells.select(["store", "product", "rating", "held_out_in"]).filter(pc.not_equal(cells["rating"], 0))
     products = products.sort_by([("product_block", "ascending"), ("product", "ascending")])
     codes = products["product"].combine_chunks()
     packed = np.empty(len(cells), _CELL)
@@ -56,7 +56,7 @@ def pack_tiles(cells: pa.Table, products: pa.Table) -> Columns:
         "leads": firsts == 0,
         "stores": pa.repeat(pa.scalar(stores, pa.list_(stores.type)), len(blocks)),
         "products": pa.ListArray.from_arrays(np.append(firsts, len(codes)).astype(np.int32), codes),
-        "cells": pa.array([packed[members].tobytes() for members in tiles], pa.binary()),
+        "cells": pa.chunked_array([to_blob(packed[members]) for members in tiles], pa.binary()).combine_chunks(),
         "hidden": pa.array([np.packbits(hidden[:, members], axis=1).tobytes() for members in tiles], pa.binary()),
     }
 
@@ -68,14 +68,15 @@ class RatingTile:
     Methods that take ``vectors`` by axis solve the stores' vectors strip by strip where those are not given.
     """
 
-    def __init__(self, packed: Iterable[pa.StructScalar], keep_rows: bool):
-        strips = sorted(packed, key=lambda strip: strip["strip"].as_py())
-        stores = pa.concat_arrays([strip["stores"].values for strip in strips])
+    def __init__(self, packed: Iterable[pa.RecordBatch], keep_rows: bool):
+        strips = sorted(packed, key=lambda strip: strip["strip"][0].as_py())
+        listed = [strip["stores"].flatten() for strip in strips]
+        stores = pa.concat_arrays(listed)
         order = pc.sort_indices(stores).to_numpy()
-        places = np.split(np.argsort(order), np.cumsum([len(strip["stores"]) for strip in strips]))
-        self.codes = {"store": stores.take(order), "product": strips[0]["products"].values}
-        self.blocks = {axis: strips[0][f"{axis}_block"].as_py() for axis in self.codes}
-        self._leads = strips[0]["leads"].as_py()
+        places = np.split(np.argsort(order), np.cumsum([len(own) for own in listed]))
+        self.codes = {"store": stores.take(order), "product": strips[0]["products"].flatten()}
+        self.blocks = {axis: strips[0][f"{axis}_block"][0].as_py() for axis in self.codes}
+        self._leads = strips[0]["leads"][0].as_py()
         self._strips = [_Strip(strip, own, keep_rows) for strip, own in zip(strips, places)]
 
     def random_products(self, fit: Fit, seed: int) -> np.ndarray:
@@ -137,11 +138,11 @@ class RatingTile:
 class _Strip:
     """The ratings of some of a tile's stores, whose positions in the tile are ``stores``."""
 
-    def __init__(self, packed: pa.StructScalar, stores: np.ndarray, keep_rows: bool):
+    def __init__(self, packed: pa.RecordBatch, stores: np.ndarray, keep_rows: bool):
         self.stores = stores
-        self._heights = {"store": len(stores), "product": len(packed["products"])}
-        self._cells = np.frombuffer(packed["cells"].as_buffer(), _CELL)
-        self._hidden = np.frombuffer(packed["hidden"].as_buffer(), np.uint8)
+        self._heights = {"store": len(stores), "product": len(packed["products"][0])}
+        self._cells = from_blob(packed["cells"], _CELL)
+        self._hidden = from_blob(packed["hidden"], np.uint8)
         self._keep_rows = keep_rows
         self._arranged: dict[str, tuple[int | None, SparseRows]] = {}
 

@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nextcase.functions.arrays import Columns, keyed_batch, to_matrix, to_vectors
+from nextcase.functions.arrays import Columns, keyed_batch, single_rows, to_matrix, to_vectors
 from nextcase.functions.least_squares import solve_equations
 from nextcase.limits import STRIP_RATINGS, TILE_PRODUCTS, TILE_RATINGS
 from nextcase.operators.joins import table_bytes
@@ -186,19 +186,21 @@ class TrainingMatrix:
         by, place, lanes = self._by, self._place, self._tiling.lanes
 
         def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            strips = itertools.chain.from_iterable(batch.to_struct_array() for batch in batches)
-            for _, (row, *others) in itertools.groupby(strips, lambda strip: [strip[name].as_py() for name in place]):
+            tiles = itertools.groupby(single_rows(batches), lambda strip: strip.select(place).to_pylist())
+            for _, (row, *others) in tiles:
                 tile = RatingTile([row, *others], keep_rows=True)
-                for number in _by_repeat(range(row["lane"].as_py(), len(fits), lanes), fits):
+                for number in _by_repeat(range(row["lane"][0].as_py(), len(fits), lanes), fits):
                     fit = fits[number]
                     vectors = tile.random_products(fit, seed)
                     if sweep_in_place:
                         vectors = tile.sweep(fit, vectors, fit.params.iterations)
-                    key = {**{name: row[name] for name in by}, "fit": pa.scalar(number, pa.int32())}
-                    yield keyed_batch(key, {"product": tile.codes["product"], "features": to_vectors(vectors)})
+                    drawn = {"product": tile.codes["product"], "features": to_vectors(vectors)}
+                    yield _fit_batch({name: row[name][0] for name in by}, number, drawn)
 
         schema = keyed_schema(self._cells, by, "fit int, product {product}, features array<double>")
-        return self._tiles.where(F.col("store_block") == 0).mapInArrow(start, schema)
+        # Every strip lists the products, so one is enough unless the ratings are needed too.
+        needed = (F.col("store_block") == 0) & (F.lit(sweep_in_place) | (F.col("strip") == 0))
+        return self._tiles.where(needed).mapInArrow(start, schema)
 
     def _sweep_in_place(self, products: DataFrame, fits: Sequence[Fit], count: int) -> DataFrame:
         def sweep(tile: RatingTile, fit: Fit, vectors: dict[str, np.ndarray]) -> Columns:
@@ -244,7 +246,7 @@ class TrainingMatrix:
                 return pa.table({})
             numbers = _by_repeat(pc.unique(sent["fit"]).to_pylist() if len(sent) else [], fits)
             share_rows = len({fits[number].repeat_no for number in numbers}) < len(numbers)
-            tile = RatingTile(packed.to_struct_array(), keep_rows=sweeps_in_place or share_rows)
+            tile = RatingTile(single_rows(packed.to_batches()), keep_rows=sweeps_in_place or share_rows)
             by_fit = ((number, sent.filter(pc.equal(sent["fit"], number))) for number in numbers)
             matrices = ((number, {axis: _matrix_in_code_order(own, axis) for axis in axes}) for number, own in by_fit)
             results = list(visit(dict(zip(layout, key)), tile, matrices))
