@@ -8,6 +8,9 @@ one row per task, and no task ever needs all of its buyers. Many groups and many
 Equations are shuffled only if they are incomplete. So a catalogue too large for one block makes the
 stores' equations travel as well. If there are enough fits to give each task all tiles of a group, only
 vectors travel, and if no group is larger than a tile, nothing does.
+
+Python gets a tile strip by strip and answers each before it reads the next, so its memory doesn't depend on
+how full the tile is. Only sweeps within a single tile, and sums of the stores' equations, take a tile whole.
 """
 
 import itertools
@@ -50,6 +53,9 @@ _FITS_PER_TASK = 4
 # With several product blocks the stores' equations are shuffled too, so tiles must be smaller.
 _SPLIT_CATALOGUE_SHRINK = 32
 
+# The strip number of product vectors. It sorts them ahead of a tile's strips, which all need them.
+_EVERY_STRIP = -1
+
 _PARTIAL_SCHEMA = "source long, terms array<double>"
 _SOLVED_SCHEMA = "features array<double>, loss double"
 
@@ -96,6 +102,10 @@ class TrainingMatrix:
         # The tasks from which a code of each axis gets a part of its equations.
         self._sources = {"store": blocks["product"], "product": min(blocks["store"], self._tiling.tasks_per_lane)}
         self._spans_tiles = max(blocks.values()) > 1
+        spark = ratings.sparkSession
+        strips = self._tiling.fullest_block * TILE_RATINGS.of(spark) / STRIP_RATINGS.of(spark)
+        # The strips in a tile, by whether its catalogue is split.
+        self._strips = {False: math.ceil(strips), True: math.ceil(strips / _SPLIT_CATALOGUE_SHRINK)}
         self._cells = self._tiling.with_block_counts(_cells(ratings, by)).withColumn("store_block", own_block("store"))
         self._tiles = self._pack(catalogue.where("modelled").select(*by, "product"))
 
@@ -161,10 +171,8 @@ class TrainingMatrix:
 
     def _pack(self, products: DataFrame) -> DataFrame:
         """The tiles' strips, one copy per lane, partitioned and sorted as every later cogroup needs them."""
-        spark, tiling, keys = products.sparkSession, self._tiling, (*self._layout, "store_block", "strip")
-        most_strips = tiling.fullest_block * TILE_RATINGS.of(spark) / STRIP_RATINGS.of(spark)
-        strips = F.ceil(most_strips / _shrink(F.col("product_blocks"))).cast("int")
-        cells = self._cells.withColumn("strip", F.pmod(F.hash("store"), strips))
+        tiling, keys, strips = self._tiling, (*self._layout, "store_block", "strip"), self._strip_count()
+        cells = self._cells.withColumn("strip", self._strip_of("store"))
         products = tiling.to_tiles(products, "product").withColumn("strip", F.explode(F.sequence(F.lit(0), strips - 1)))
 
         def pack(key: tuple[pa.Scalar, ...], cells: pa.Table, products: pa.Table) -> pa.Table:
@@ -175,7 +183,13 @@ class TrainingMatrix:
         left, right = (tiling.route(side, F.col("store_block")).groupBy(*keys, "task") for side in sides)
         packed = left.cogroup(right).applyInArrow(pack, keyed_schema(cells, keys, PACKED_SCHEMA))
         lanes = packed.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(tiling.lanes - 1))))
-        return self._to_tasks(lanes).sortWithinPartitions(*self._place)
+        return self._to_tasks(lanes).sortWithinPartitions(*self._place, "strip")
+
+    def _strip_count(self) -> Column:
+        return F.when(F.col("product_blocks") > 1, self._strips[True]).otherwise(self._strips[False])
+
+    def _strip_of(self, axis: str) -> Column:
+        return F.pmod(F.hash("store"), self._strip_count()) if axis == "store" else F.lit(_EVERY_STRIP)
 
     def _to_tasks(self, rows: DataFrame) -> DataFrame:
         turn = F.col("store_block") * self._tiling.lanes + F.col("lane")
@@ -208,7 +222,7 @@ class TrainingMatrix:
             solved, loss = solve_equations(tile.equations("product", fit, stores), fit.params.regularization)
             return {"product": tile.codes["product"], "features": to_vectors(solved), "loss": loss}
 
-        swept = self._visit({"product": products}, fits, sweep, f"product {{product}}, {_SOLVED_SCHEMA}")
+        swept = self._visit({"product": products}, fits, sweep, f"product {{product}}, {_SOLVED_SCHEMA}", whole=True)
         return swept.drop("store_blocks", "product_blocks")
 
     def _solve_stores(self, products: DataFrame, fits: Sequence[Fit]) -> DataFrame:
@@ -228,20 +242,31 @@ class TrainingMatrix:
         products = cut_lineage(products)
         return {"product": products, "store": self.solve_stores(products, fits)}
 
-    def _visit(self, vectors: dict[str, DataFrame], fits: Sequence[Fit], work: TileWork, schema: str) -> DataFrame:
-        """Send ``vectors`` to their tiles and run ``work`` there once per fit."""
+    def _visit(
+        self, vectors: dict[str, DataFrame], fits: Sequence[Fit], work: TileWork, schema: str, whole: bool = False
+    ) -> DataFrame:
+        """Send ``vectors`` to their tiles and run ``work`` once per fit on every strip, or on every ``whole`` tile."""
 
         def each_fit(group: dict[str, pa.Scalar], tile: RatingTile, sent: SentFits) -> Iterator[pa.RecordBatch]:
             for number, matrices in sent:
                 yield _fit_batch(group, number, work(tile, fits[number], matrices))
 
-        return self._send(vectors, fits, each_fit, schema)
+        return self._send(vectors, fits, each_fit, schema, whole)
 
-    def _send(self, vectors: dict[str, DataFrame], fits: Sequence[Fit], visit: TileVisit, schema: str) -> DataFrame:
-        """Send ``vectors`` to their tiles and ``visit`` every tile, even one that gets none."""
-        layout, axes, sweeps_in_place = self._layout, list(vectors), not self._spans_tiles
+    def _send(
+        self, vectors: dict[str, DataFrame], fits: Sequence[Fit], visit: TileVisit, schema: str, whole: bool
+    ) -> DataFrame:
+        """Send ``vectors`` to their tiles and ``visit`` every tile, even one that gets none.
+
+        Unless tiles are wanted ``whole``, each strip is visited as a tile of its own.
+        """
+        layout, axes, sweeps_in_place = self._layout, list(vectors), whole and not self._spans_tiles
+        received = _TileVectors()
 
         def meet(key: tuple[pa.Scalar, ...], packed: pa.Table, sent: pa.Table) -> pa.Table:
+            if not whole:
+                *place, strip = (part.as_py() for part in key)
+                sent = received.for_strip(repr(place), strip, sent)
             if not len(packed):
                 return pa.table({})
             numbers = _by_repeat(pc.unique(sent["fit"]).to_pylist() if len(sent) else [], fits)
@@ -256,9 +281,11 @@ class TrainingMatrix:
             self._tiling.to_tiles(rows.select(*self._by, "fit", axis, "features"), axis)
             for axis, rows in vectors.items()
         ]
+        sides = [side.withColumn("strip", self._strip_of(axis)) for axis, side in zip(axes, sides)]
         sent = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), sides)
         sent = self._to_tasks(sent.withColumn("lane", F.col("fit") % self._tiling.lanes))
-        pairs = self._tiles.groupBy(*self._place).cogroup(sent.groupBy(*self._place))
+        keys = self._place if whole else (*self._place, "strip")
+        pairs = self._tiles.groupBy(*keys).cogroup(sent.groupBy(*keys))
         return pairs.applyInArrow(meet, keyed_schema(self._cells, layout, f"fit int, {schema}"))
 
     def _solve(self, axis: str, vectors: dict[str, DataFrame], fits: Sequence[Fit]) -> DataFrame:
@@ -284,20 +311,22 @@ class TrainingMatrix:
         empty copy of the sums. Adding them up in a step of its own would take a second Python process per task.
         """
         other, sources = other_axis(axis), self._sources[axis]
-        sums, tiles_seen = defaultdict(dict), Counter()
+        whole, strips = axis == "store", self._strips
+        sums, visits = defaultdict(dict), Counter()
 
         def add_up(group: dict[str, pa.Scalar], tile: RatingTile, sent: SentFits) -> Iterator[pa.RecordBatch]:
             source = tile.blocks[other] % sources
             key = (*map(repr, group.values()), tile.blocks[axis], source)
             for number, matrices in sent:
                 sums[key][number] = tile.add_equations(sums[key].get(number), axis, fits[number], matrices)
-            tiles_seen[key] += 1
-            if tiles_seen[key] == len(range(source, group[f"{other}_blocks"].as_py(), sources)):
-                del tiles_seen[key]
+            visits[key] += 1
+            per_tile = 1 if whole else strips[group["product_blocks"].as_py() > 1]
+            if visits[key] == per_tile * len(range(source, group[f"{other}_blocks"].as_py(), sources)):
+                del visits[key]
                 for number, terms in sums.pop(key, {}).items():
                     yield _fit_batch(group, number, {axis: tile.codes[axis], **finish(number, source, terms)})
 
-        return self._send(vectors, fits, add_up, f"{axis} {{{axis}}}, {schema}")
+        return self._send(vectors, fits, add_up, f"{axis} {{{axis}}}, {schema}", whole)
 
     def _gather(self, axis: str, partials: DataFrame, until: int) -> DataFrame:
         """Add partial equations in a tree, ``until`` each code has at most that many left."""
@@ -331,6 +360,26 @@ class TrainingMatrix:
         )
 
 
+class _TileVectors:
+    """Keeps a tile's product vectors while its strips pass through a task, so that they are shuffled only once."""
+
+    def __init__(self):
+        self._tile: str | None = None
+        self._products: list[pa.Table] = []
+
+    def for_strip(self, tile: str, strip: int, sent: pa.Table) -> pa.Table:
+        """The vectors ``sent`` to one strip, and those sent to every strip of its ``tile``."""
+        if tile != self._tile:
+            self._tile, self._products = tile, []
+        elif strip == _EVERY_STRIP:
+            raise RuntimeError("A tile's product vectors must arrive before its strips")
+        if strip == _EVERY_STRIP:
+            self._products = [sent]
+            return sent
+        parts = [part for part in (*self._products, sent) if len(part)]
+        return pa.concat_tables(parts) if parts else sent
+
+
 def _cells(ratings: DataFrame, by: Sequence[str]) -> DataFrame:
     hidden = F.col("held_out_in") if "held_out_in" in ratings.columns else F.array().cast("array<int>")
     rating = F.coalesce(F.col("rating").cast("double"), F.lit(0.0))
