@@ -114,24 +114,28 @@ def adoption_ranks(model: FactorModel, bought: DataFrame, delivered: DataFrame)
 
 
 def _count_rivals(tile: Tile) -> Iterator[Columns]:
+    """The `_rivals` of each chunk, whose scores are released before the next is scored."""
+    return map(_rivals, tile.chunks())
+
+
+def _rivals(chunk: Tile) -> Columns:
     """For each wanted cell, the tile's candidates in all, scoring higher and scoring the same."""
-    for chunk in tile.chunks():
-        scores = chunk.scores()
-        rows, columns = chunk.cell_positions
-        own, wanted = columns >= 0, chunk.cell_field("wanted").to_numpy(zero_copy_only=False)
-        if "prediction" in chunk.stores["cells"].type.value_type.names:
-            values, asked = chunk.cell_field("prediction").to_numpy(zero_copy_only=False), wanted
-        else:
-            values, asked = scores[rows, columns], wanted & own
-        scores[rows[own], columns[own]] = np.where(wanted, values, -np.inf)[own]
-        scores.sort(axis=1)
-        rows, values, width = rows[asked], values[asked], scores.shape[1]
-        up_to = count_below(scores, rows, np.nextafter(values, np.inf))
-        yield {
-            "store": chunk.stores["store"].take(rows),
-            "product": chunk.cell_field("product").filter(asked),
-            "prediction": values + 0.0,
-            "higher": width - up_to,
-            "equal": up_to - count_below(scores, rows, values),
-            "candidates": np.count_nonzero(scores > -np.inf, axis=1)[rows],
-        }
+    scores = chunk.scores()
+    rows, columns = chunk.cell_positions
+    own, wanted = columns >= 0, chunk.cell_field("wanted").to_numpy(zero_copy_only=False)
+    if "prediction" in chunk.stores["cells"].type.value_type.names:
+        values, asked = chunk.cell_field("prediction").to_numpy(zero_copy_only=False), wanted
+    else:
+        values, asked = scores[rows, columns], wanted & own
+    scores[rows[own], columns[own]] = np.where(wanted, values, -np.inf)[own]
+    scores.sort(axis=1)
+    rows, values, width = rows[asked], values[asked], scores.shape[1]
+    up_to = count_below(scores, rows, np.nextafter(values, np.inf))
+    return {
+        "store": chunk.stores["store"].take(rows),
+        "product": chunk.cell_field("product").filter(asked),
+        "prediction": values + 0.0,
+        "higher": width - up_to,
+        "equal": up_to - count_below(scores, rows, values),
+        "candidates": np.count_nonzero(scores > -np.inf, axis=1)[rows],
+    }

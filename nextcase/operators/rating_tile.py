@@ -29,14 +29,20 @@ PACKED_SCHEMA = (
 _CELL = np.dtype([("store", "<i4"), ("product", "<i4"), ("rating", "<f8")])
 
 
+def compact_cells(cells: pa.Table) -> pa.Table:
+    """A copy of what `pack_tiles` needs of ``cells``, with the codes in dictionaries."""
+    codes = {axis: cells[axis].combine_chunks().dictionary_encode() for axis in ("store", "product")}
+    return pa.table({**codes, **{name: cells[name].combine_chunks() for name in ("rating", "held_out_in")}})
+
+
 def pack_tiles(cells: pa.Table, products: pa.Table) -> Columns:
     """One strip of stores as a row per product block, with positions in place of codes.
 
     ``leads`` marks the first row, and ``hidden`` has a bit for each repeat and cell.
     A zero rating only puts its store on the list.
     """
-    stores = pc.unique(cells["store"]).sort()
-    cells = cells.select(["store", "product", "rating", "held_out_in"]).filter(pc.not_equal(cells["rating"], 0))
+    stores = pc.dictionary_decode(pc.unique(cells["store"])).sort()
+    cells = cells.filter(pc.not_equal(cells["rating"], 0))
     products = products.sort_by([("product_block", "ascending"), ("product", "ascending")])
     codes = products["product"].combine_chunks()
     packed = np.empty(len(cells), _CELL)

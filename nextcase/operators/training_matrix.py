@@ -31,7 +31,7 @@ from nextcase.functions.least_squares import solve_equations
 from nextcase.limits import STRIP_RATINGS, TILE_PRODUCTS, TILE_RATINGS
 from nextcase.operators.joins import table_bytes
 from nextcase.operators.parameters import Fit
-from nextcase.operators.rating_tile import PACKED_SCHEMA, RatingTile, pack_tiles
+from nextcase.operators.rating_tile import PACKED_SCHEMA, RatingTile, compact_cells, pack_tiles
 from nextcase.operators.tiling import Tiling, keyed_schema, other_axis, own_block
 from nextcase.session import cut_lineage
 
@@ -53,6 +53,9 @@ _FITS_PER_TASK = 4
 # With several product blocks the stores' equations are shuffled too, so tiles must be smaller.
 _SPLIT_CATALOGUE_SHRINK = 32
 
+# The ratings that Python gets at a time while they still are rows, at several times their packed size.
+_PARCEL_RATINGS = 32_768
+
 # The strip number of product vectors. It sorts them ahead of a tile's strips, which all need them.
 _EVERY_STRIP = -1
 
@@ -106,6 +109,7 @@ class TrainingMatrix:
         strips = self._tiling.fullest_block * TILE_RATINGS.of(spark) / STRIP_RATINGS.of(spark)
         # The strips in a tile, by whether its catalogue is split.
         self._strips = {False: math.ceil(strips), True: math.ceil(strips / _SPLIT_CATALOGUE_SHRINK)}
+        self._parcels = math.ceil(min(strips, 1) * STRIP_RATINGS.of(spark) / _PARCEL_RATINGS)
         self._cells = self._tiling.with_block_counts(_cells(ratings, by)).withColumn("store_block", own_block("store"))
         self._tiles = self._pack(catalogue.where("modelled").select(*by, "product"))
 
@@ -170,17 +174,26 @@ class TrainingMatrix:
             yield from itertools.batched(numbers, _FITS_PER_TASK * self._tiling.lanes)
 
     def _pack(self, products: DataFrame) -> DataFrame:
-        """The tiles' strips, one copy per lane, partitioned and sorted as every later cogroup needs them."""
+        """The tiles' strips, one copy per lane, partitioned and sorted as every later cogroup needs them.
+
+        A strip's cells reach Python in parcels, and its products come with the last.
+        """
         tiling, keys, strips = self._tiling, (*self._layout, "store_block", "strip"), self._strip_count()
         cells = self._cells.withColumn("strip", self._strip_of("store"))
         products = tiling.to_tiles(products, "product").withColumn("strip", F.explode(F.sequence(F.lit(0), strips - 1)))
+        cells = cells.withColumn("parcel", F.pmod(F.hash("store", "strip"), F.lit(self._parcels)))
+        products = products.withColumn("parcel", F.lit(self._parcels - 1))
+        received = _StripCells()
 
         def pack(key: tuple[pa.Scalar, ...], cells: pa.Table, products: pa.Table) -> pa.Table:
-            return pa.table(keyed_batch(dict(zip(keys, key)), pack_tiles(cells, products)))
+            received.add(repr([part.as_py() for part in key[:-1]]), cells)
+            if not len(products):
+                return pa.table({})
+            return pa.table(keyed_batch(dict(zip(keys, key)), pack_tiles(received.take(), products)))
 
         # Both sides may stem from the ratings, and a cogroup needs columns that it can tell apart.
         sides = (side.toDF(*side.columns) for side in (cells, products))
-        left, right = (tiling.route(side, F.col("store_block")).groupBy(*keys, "task") for side in sides)
+        left, right = (tiling.route(side, F.col("store_block")).groupBy(*keys, "task", "parcel") for side in sides)
         packed = left.cogroup(right).applyInArrow(pack, keyed_schema(cells, keys, PACKED_SCHEMA))
         lanes = packed.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(tiling.lanes - 1))))
         return self._to_tasks(lanes).sortWithinPartitions(*self._place, "strip")
@@ -360,6 +373,28 @@ class TrainingMatrix:
         )
 
 
+class _StripCells:
+    """Keeps a compact copy of a strip's cells while its parcels pass through a task."""
+
+    def __init__(self):
+        self._begun: set[str] = set()
+        self._strip: str | None = None
+        self._parcels: list[pa.Table] = []
+
+    def add(self, strip: str, cells: pa.Table) -> None:
+        if strip != self._strip:
+            if strip in self._begun:
+                raise RuntimeError("A strip's parcels must arrive together, with its products in the last")
+            self._begun.add(strip)
+            self._strip, self._parcels = strip, []
+        self._parcels.append(compact_cells(cells))
+
+    def take(self) -> pa.Table:
+        """All cells of the current strip, which ends it."""
+        parcels, self._strip, self._parcels = self._parcels, None, []
+        return pa.concat_tables(parcels)
+
+
 class _TileVectors:
     """Keeps a tile's product vectors while its strips pass through a task, so that they are shuffled only once."""
 

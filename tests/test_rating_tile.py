@@ -6,7 +6,7 @@ import pytest
 
 from nextcase.functions.arrays import from_blob, keyed_batch, single_rows
 from nextcase.operators.parameters import Fit, Params
-from nextcase.operators.rating_tile import RatingTile, pack_tiles
+from nextcase.operators.rating_tile import RatingTile, compact_cells, pack_tiles
 from tests.helpers import least_squares_rows, peak_bytes, random_ratings
 
 
@@ -32,6 +32,24 @@ def test_stores_are_solved_without_a_second_copy_of_the_tile():
     np.testing.assert_allclose(stores, least_squares_rows(ratings, products, Params()), atol=1e-10)
 
 
+@pytest.mark.parametrize("kind", [pa.string(), pa.large_string(), pa.int64()])
+@pytest.mark.parametrize("count", [0, 1, 7])
+def test_a_strip_is_packed_the_same_however_its_cells_are_cut_into_parcels(kind, count):
+    cells = pa.table(
+        {
+            "store": pa.array([None, 3, 1, 2, 3, 1, 4]).cast(kind),
+            "product": pa.array([7, 8, 7, 7, None, 9, 6]).cast(kind),
+            "rating": [1.0, 2.0, 3.0, 0.0, 4.0, -1.0, 5.0],
+            "held_out_in": pa.array([[], [0, 2], [1], [], [2], [], [0]], pa.list_(pa.int32())),
+        }
+    )[:count]
+    products = pa.table({"product_block": [1, 0, 0, 1], "product": pa.array([8, 9, 7, None]).cast(kind)})
+    expected = pa.record_batch(pack_tiles(cells, products))
+    for size in (1, 3, 8):
+        parcels = pa.concat_tables(compact_cells(cells[start : start + size]) for start in range(0, 8, size))
+        assert pa.record_batch(pack_tiles(parcels, products)) == expected
+
+
 @pytest.mark.parametrize("kind", [pa.binary(), pa.large_binary()])
 def test_a_blob_is_read_from_any_row(kind):
     values = [b"ab", b"", b"cde"]

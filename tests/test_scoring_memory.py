@@ -5,10 +5,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from nextcase.operators.evaluation import percentile_ranks
+from nextcase.functions.arrays import to_vectors
+from nextcase.operators.evaluation import _count_rivals, percentile_ranks
 from nextcase.operators.model import FactorModel
-from nextcase.operators.scoring import _in_parts, map_tiles
-from tests.helpers import cells_of, code, model_of, random_ratings, settings, tuples
+from nextcase.operators.scoring import Tile, _in_parts, map_tiles
+from tests.helpers import cells_of, code, model_of, peak_bytes, random_ratings, settings, tuples
 
 
 def test_the_stores_of_a_full_tile_pass_in_small_parts_that_each_meet_all_products(spark):
@@ -47,3 +48,12 @@ def test_percentiles_are_exact_when_a_tile_comes_in_parts(spark):
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 4}):
         found = tuples(percentile_ranks(model_of(spark, stores, products), cells))
     assert found == [(*pair, *expected[pair]) for pair in tuples(cells, "store", "product")]
+
+
+def test_ranking_holds_the_scores_of_one_chunk_at_a_time():
+    cells = [[{"product": 0, "wanted": True}]] * 3_000
+    stores = pa.record_batch({"store": range(3_000), "features": to_vectors(np.ones((3_000, 2))), "cells": cells})
+    tile = Tile(stores, pa.record_batch({"product": range(1_000), "features": to_vectors(np.ones((1_000, 2)))}))
+    counts, peak = peak_bytes(lambda: list(_count_rivals(tile)))
+    assert len(counts) > 1 and peak < 1.5 * next(tile.chunks()).scores().nbytes
+    assert np.concatenate([part["equal"] for part in counts]).tolist() == [1_000] * 3_000
